@@ -35,7 +35,7 @@ from statpanel.sources.tables import (
 )
 from statpanel.storage import files
 from statpanel.storage.parquet import store_table
-from statpanel.storage.workspace import checkpoint, output_folder
+from statpanel.storage.workspace import output_folder
 
 
 def _newest_where(col: str, value: object, *cells: str):
@@ -54,7 +54,7 @@ def state_change_ranking(
     estimates = all_races(read_table(spark, source, RACE_ROWS))
     start, end = (_newest_where("data_year", year, "name", "pctui_pt") for year in (first, last))
     rates = [f"rate_{first}", f"rate_{last}"]
-    changes = checkpoint(
+    changes = (
         filter_any_of(estimates, "data_year", (first, last))
         .groupBy("state")
         .agg(

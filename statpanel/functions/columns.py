@@ -1,9 +1,11 @@
 """Refer to columns safely, whatever characters a report puts in its headers."""
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 
 def quoted(name: str) -> str:
@@ -50,6 +52,21 @@ def joined_labels(conditions: dict[str, Column]) -> Column:
     return F.nullif(joined, F.lit(""))
 
 
-def constant_map(entries: Mapping[object, object], dtype: str) -> Column:
-    """A small mapping as a constant of the given map type."""
-    return F.create_map(*(F.lit(part) for entry in entries.items() for part in entry)).cast(dtype)
+def constant(value: list | Mapping, dtype: str) -> Column:
+    """A small list or mapping, such as a model's parameters, as a constant of the given type."""
+    if isinstance(value, Mapping):
+        entries = MapType.fromDDL(dtype)
+        keys = constant(list(value), f"array<{entries.keyType.simpleString()}>")
+        values = constant(list(value.values()), f"array<{entries.valueType.simpleString()}>")
+        return F.map_from_arrays(keys, values)
+    return F.from_json(F.lit(json.dumps(value)), dtype)
+
+
+def array_sum(values: Column | str) -> Column:
+    """The sum of an array of numbers, 0 if it is empty."""
+    return F.aggregate(column(values), F.lit(0.0), lambda total, value: total + value)
+
+
+def clipped(value: Column, lowest: float, highest: float) -> Column:
+    """The value, moved into a range if it lies outside."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

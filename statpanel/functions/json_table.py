@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 from statpanel.functions.columns import column
 
 _SPACE = r"[ \t\r\n]*+"
-_STRING = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
+_PLAIN = r'[^"\\\x00-\x1f]*+'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
+_STRING = rf'"{_PLAIN}(?:{_ESCAPE}{_PLAIN})*+"'
 _CELL = rf"(?:{_STRING}|null){_SPACE}"
-_ROW = rf"\[{_SPACE}(?:{_CELL}(?:,{_SPACE}{_CELL})*+)?+\]{_SPACE}"
+_ANY_ROW = rf"\[{_SPACE}(?:{_CELL}(?:,{_SPACE}{_CELL})*+)?+\]"
+# Most rows have no nulls, escapes or spacing, and this shorter pattern matches them much faster.
+_COMPACT_ROW = rf'\["{_PLAIN}(?:","{_PLAIN})*+"\]'
+_ROW = rf"(?>{_COMPACT_ROW}|{_ANY_ROW}){_SPACE}"
 
 
 def is_json_table(text: Column | str, min_data_rows: int = 0) -> Column:

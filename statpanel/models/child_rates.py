@@ -5,11 +5,12 @@ learns that share for each state, pulled towards the national share by one avera
 evidence, so a state with few or no published years still gets a sensible one.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statpanel.domain import COVERAGE_YEARS, UNINSURED_RATE_REPORT
 from statpanel.functions.cells import denoised
+from statpanel.functions.columns import all_present, clipped
 from statpanel.models.parameters import report_errors
 from statpanel.operators import filter_equals
 from statpanel.plans.current import state_rows, yearly_age_figures
@@ -18,6 +19,24 @@ from statpanel.storage import files
 from statpanel.storage.workspace import checkpoint, output_folder
 
 
+def estimate_child_rates(figures: DataFrame, known: Column) -> DataFrame:
+    """Add an ``estimate`` to each state and year, learned from the ``known`` children's rates.
+
+    Also adds ``mean_guess``, the plain mean of those rates, as a yardstick.
+    """
+    teaches = known.between(0, 1) & F.col("total").between(0, 1)
+    taught = {"children": F.when(teaches, known), "total": F.when(teaches, F.col("total"))}
+    state = Window.partitionBy("location")
+    sums = {f"state_{name}": F.zeroifnull(F.sum(rate).over(state)) for name, rate in taught.items()}
+    summed = checkpoint(figures.withColumns(sums))
+
+    means = (F.zeroifnull(denoised(F.avg(rate), 12)) for rate in (*taught.values(), known))
+    mean_children, mean_total, mean_guess = summed.agg(*means).first()
+    share = F.try_divide(F.col("state_children") + mean_children, F.col("state_total") + mean_total)
+    estimate = F.col("total") * F.coalesce(share, F.lit(1.0))
+    return summed.withColumns({"estimate": clipped(estimate, 0, 1), "mean_guess": F.lit(mean_guess)})
+
+
 def impute_child_rates(
     spark: SparkSession, source: str, output: str | None = None, test_year: int = COVERAGE_YEARS[-1]
 ) -> DataFrame:
@@ -27,30 +46,12 @@ def impute_child_rates(
     the mean absolute error on them, and that of always guessing the mean.
     """
     report = filter_equals(read_table(spark, source, AGE_ROWS), "report", UNINSURED_RATE_REPORT)
-    teaches = F.expr(f"year != {test_year:d} AND children BETWEEN 0 AND 1 AND total BETWEEN 0 AND 1")
-    taught = {name: F.when(teaches, F.col(name)) for name in ("children", "total")}
-    state = Window.partitionBy("location").orderBy("year")
-    all_years = state.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    figures = checkpoint(
-        yearly_age_figures(state_rows(report)).withColumns(
-            {f"state_{name}": F.zeroifnull(F.sum(x).over(all_years)) for name, x in taught.items()}
-        )
-    )
-
-    means = figures.agg(*(F.zeroifnull(denoised(F.avg(x))) for x in taught.values())).first()
-    share = F.try_divide(F.col("state_children") + means[0], F.col("state_total") + means[1])
-    estimate = F.col("total") * F.coalesce(share, F.lit(1.0))
-    scored = figures.where(
-        f"adults IS NOT NULL AND total IS NOT NULL AND (children IS NULL OR year = {test_year:d})"
-    ).select(
-        "location",
-        "year",
-        F.col("children").alias("actual"),
-        F.least(F.greatest(estimate, F.lit(0.0)), F.lit(1.0)).alias("estimate"),
-    )
-    report_errors(
-        scored.withColumn("mean", F.lit(means[0])),
-        {"estimate_error": "estimate", "mean_guess_error": "mean"},
-        files.join(output_folder(spark, output), "errors"),
+    known = F.when(F.col("year") != test_year, F.col("children"))
+    scored = (
+        estimate_child_rates(yearly_age_figures(state_rows(report)), known)
+        .where(all_present(["adults", "total"]) & known.isNull())
+        .withColumnRenamed("children", "actual")
     )
-    return scored
+    predictions = {"estimate_error": "estimate", "mean_guess_error": "mean_guess"}
+    report_errors(scored, predictions, files.join(output_folder(spark, output), "errors"))
+    return scored.select("location", "year", "actual", "estimate")

@@ -1,9 +1,11 @@
 """Group counties into types, and find each county's peers, by their eleven yearly rates."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statpanel.domain import ESTIMATE_YEARS
+from statpanel.functions.columns import array_sum, constant
 from statpanel.models.parameters import store_parameters
 from statpanel.operators.neighbours import DEFAULT_REACH, nearest_neighbours
 from statpanel.plans.current import county_profiles
@@ -17,46 +19,77 @@ Centres = dict[int, list[float]]
 SETTLED_SHARE = 0.02
 MAX_PASSES = 100
 
+_LEVEL_QUANTILES = 1000
 
-def _squared_distance_sql(centre: list[float]) -> str:
-    gaps = (f"(profile[{index}] - double('{value!r}'))" for index, value in enumerate(centre))
-    return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+def _squared_distance(centre: Column) -> Column:
+    return array_sum(F.zip_with("profile", centre, lambda rate, mean: F.pow(rate - mean, 2)))
+
+
+def _lookup(centres: Centres) -> Column:
+    return constant(centres, "map<int, array<double>>")
 
 
 def _nearest(centres: Centres) -> Column:
     """The ``cluster`` with the nearest centre, and the ``squared`` distance to it."""
-    options = (
-        f"struct({_squared_distance_sql(centre)} AS squared, {cluster} AS cluster)"
-        for cluster, centre in centres.items()
-    )
-    return F.expr(f"array_min(array({', '.join(options)}))")
+
+    def option(entry: Column) -> Column:
+        squared = _squared_distance(entry["value"])
+        return F.struct(squared.alias("squared"), entry["key"].alias("cluster"))
+
+    return F.array_min(F.transform(F.map_entries(_lookup(centres)), option))
 
 
 def _by_level(profiles: DataFrame, n_clusters: int) -> Column:
-    """The starting clusters: equal shares of the counties, in order of their mean rate."""
-    level = F.expr("aggregate(profile, 0d, (total, rate) -> total + rate)")
-    shares = [cluster / n_clusters for cluster in range(1, n_clusters + 1)]
-    cuts = profiles.select(level.alias("level")).approxQuantile("level", shares, 1e-4)[:-1]
-    return F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut < level)) + 1
+    """The starting clusters: k-means on a quantile sketch of each county's summed rates.
+
+    Counties differ mostly by level, so this start leaves only a few passes over the full data.
+    """
+    shares = F.expr(f"array({', '.join(map(str, np.linspace(0, 1, _LEVEL_QUANTILES + 2)[1:-1]))})")
+    sketch = F.percentile_approx(array_sum("profile"), shares.cast("array<double>"))
+    levels = np.array(profiles.agg(sketch).first()[0] or [0.0])
+    cuts = np.quantile(levels, np.arange(1, n_clusters) / n_clusters)
+    for _ in range(MAX_PASSES):
+        groups = np.searchsorted(cuts, levels)
+        means = np.array([levels[groups == group].mean() for group in np.unique(groups)])
+        cuts = (means[:-1] + means[1:]) / 2
+    below = F.filter(constant(cuts.tolist(), "array<double>"), lambda cut: cut < array_sum("profile"))
+    return F.size(below) + 1
+
+
+def _refill(profiles: DataFrame, centres: Centres, n_clusters: int) -> Centres:
+    """Restart each empty cluster at the profile that is served worst, while there is one."""
+    seeds = dict(centres)
+    for cluster in sorted(set(range(1, n_clusters + 1)) - set(centres)):
+        worst = F.max(F.struct(_nearest(seeds)["squared"], "profile"))
+        squared, profile = profiles.agg(worst).first()[0]
+        if squared < 1e-20:
+            break
+        seeds[cluster] = profile
+    return seeds
 
 
 def fit_clusters(profiles: DataFrame, n_clusters: int, width: int) -> tuple[Column, Centres]:
     """K-means over ``profile``: the expression that gives a row's cluster, and the clusters' means.
 
-    Each pass is one aggregate, without a shuffle of the profiles. Passes only ever lower the sum of
-    squares, so the result is at least as good as cutting the counties by level.
+    Each pass is one aggregate, without a shuffle of the profiles. The means returned are exactly
+    those of the rows that the expression assigns.
     """
-    means = F.expr(f"array({', '.join(f'avg(profile[{index}])' for index in range(width))})")
+    mean = F.expr(f"array({', '.join(f'avg(profile[{index}])' for index in range(width))})")
 
     def summarise(cluster: Column, before: Column) -> tuple[Centres, float]:
         groups = (
             profiles.select("profile", cluster.alias("cluster"), before.alias("before"))
             .groupBy("cluster")
-            .agg(means, F.count("*"), F.expr("count_if(cluster != before)"))
+            .agg(
+                mean.alias("centre"),
+                F.count("*").alias("n"),
+                F.expr("count_if(cluster != before) AS n_moved"),
+            )
             .collect()
         )
-        moved = sum(group[3] for group in groups) / max(1, sum(group[2] for group in groups))
-        return {group[0]: group[1] for group in groups}, moved
+        moved = sum(group.n_moved for group in groups) / max(1, sum(group.n for group in groups))
+        return {group.cluster: group.centre for group in groups}, moved
 
     cluster = _by_level(profiles, n_clusters)
     centres, _ = summarise(cluster, F.lit(None))
@@ -70,33 +103,21 @@ def fit_clusters(profiles: DataFrame, n_clusters: int, width: int) -> tuple[Colu
     return cluster, centres
 
 
-def _refill(profiles: DataFrame, centres: Centres, n_clusters: int) -> Centres:
-    """Restart each empty cluster at the profile that is served worst, while there is one."""
-    seeds = dict(centres)
-    for cluster in sorted(set(range(1, n_clusters + 1)) - set(centres)):
-        worst = profiles.agg(F.max(F.struct(_nearest(seeds)["squared"], "profile"))).first()[0]
-        if not worst[0] > 1e-20:
-            break
-        seeds[cluster] = worst[1]
-    return seeds
-
-
 def cluster_county_trends(
     spark: SparkSession, source: str, output: str | None = None, n_clusters: int = 5
 ) -> DataFrame:
-    """Group the counties rated in every year into five types by the level and course of their rate.
+    """Group the counties rated in every year into five types by their rate's level and course.
 
     ``distance`` is how far a county lies from its type's mean profile. These means are written to
     ``centres``.
     """
-    profiles = checkpoint(county_profiles(read_table(spark, source, COUNTY_ROWS)).drop("state"))
+    profiles = checkpoint(county_profiles(read_table(spark, source, COUNTY_ROWS)))
     cluster, centres = fit_clusters(profiles, n_clusters, len(ESTIMATE_YEARS))
     path = files.join(output_folder(spark, output), "centres")
     store_parameters(spark, sorted(centres.items()), "cluster int, centre array<double>", path)
 
-    cases = (f"if(cluster = {c}, {_squared_distance_sql(centre)}, NULL)" for c, centre in centres.items())
-    distance = F.sqrt(F.coalesce(*map(F.expr, cases), F.lit(None)))
-    return profiles.withColumn("cluster", cluster).select("geoid", "cluster", distance.alias("distance"))
+    distance = F.sqrt(_squared_distance(_lookup(centres)[F.col("cluster")])).alias("distance")
+    return profiles.withColumn("cluster", cluster).select("geoid", "cluster", distance)
 
 
 def approx_peer_counties(
@@ -107,6 +128,6 @@ def approx_peer_counties(
     Only counties rated in every year take part. Distances are exact. A few peers in a hundred may
     not be among the very nearest, unless ``reach`` is 1.
     """
-    profiles = county_profiles(read_table(spark, source, COUNTY_ROWS))
+    profiles = county_profiles(read_table(spark, source, COUNTY_ROWS), "state")
     peers = nearest_neighbours(profiles, "geoid", "state", "profile", n_peers, reach)
     return peers.withColumnRenamed("peer", "peer_geoid")

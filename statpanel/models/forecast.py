@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 
 from statpanel.domain import SNAPSHOT_YEAR
 from statpanel.functions.cells import denoised
-from statpanel.functions.columns import constant_map
+from statpanel.functions.columns import array_sum, clipped, constant
 from statpanel.models.parameters import report_errors, store_parameters
 from statpanel.plans.current import county_rates
 from statpanel.sources.tables import COUNTY_ROWS, read_table
 from statpanel.storage import files
 from statpanel.storage.workspace import checkpoint, output_folder
 
+# The decays to choose from, and the one to use when no county has two years to test on.
 DECAYS = (0.1, 0.25, 0.4, 0.55, 0.7, 0.9)
+UNTESTED_DECAY = 0.5
 
 _MODEL_SCHEMA = "index map<int, double>, step double, decay double"
 
@@ -46,20 +48,27 @@ class RateModel:
         """Read a saved model."""
         return cls(*spark.read.schema(_MODEL_SCHEMA).parquet(path).first())
 
-    def forecast(self, history: Column, year: int) -> Column:
-        """The rate in ``year`` from an ascending array of years and rates; null if it is empty."""
-        index = constant_map(self.index, "map<int, double>")
+    def forecast(self, counties: DataFrame, year: int) -> DataFrame:
+        """Add each county's ``forecast`` from its ``history``; null if that is empty."""
         last = max(self.index, default=year)
-        target = self.index.get(year, self.index.get(last, 0.0) + self.step * (year - last))
-        latest = F.try_element_at(history, F.lit(-1))["data_year"]
+        national = self.index.get(last, 0.0) + self.step * (year - last)
+        return _with_levels(counties, self.index).withColumn(
+            "forecast", F.exp(_average_level(F.lit(self.decay)) + national)
+        )
+
+
+def _with_levels(counties: DataFrame, index: dict[int, float]) -> DataFrame:
+    """Add the ``levels`` of a history relative to the index, and their ``ages`` in years."""
+    national = constant(index, "map<int, double>")
+    levels = F.transform("history", lambda p: F.log(p["rate"]) - national[p["data_year"]])
+    ages = F.expr("transform(history, p -> element_at(history, -1).data_year - p.data_year)")
+    return counties.withColumns({"levels": levels, "ages": ages})
 
-        def add(sums: Column, point: Column) -> Column:
-            weight = F.pow(self.decay, latest - point["data_year"])
-            level = F.log(point["rate"]) - F.coalesce(index[point["data_year"]], F.lit(target))
-            return F.array(sums[0] + weight * level, sums[1] + weight)
 
-        level = F.aggregate(history, F.lit([0.0, 0.0]), add, lambda s: F.try_divide(s[0], s[1]))
-        return F.exp(level + target)
+def _average_level(decay: Column) -> Column:
+    weighted = F.zip_with("levels", "ages", lambda level, age: level * F.pow(decay, age))
+    weights = F.transform("ages", lambda age: F.pow(decay, age))
+    return F.try_divide(array_sum(weighted), array_sum(weights))
 
 
 def fit_rate_model(counties: DataFrame) -> RateModel:
@@ -78,11 +87,18 @@ def fit_rate_model(counties: DataFrame) -> RateModel:
 
     last = max(index, default=0)
     tested = counties.where(f"try_element_at(history, -1).data_year = {last}").selectExpr(
-        "element_at(history, -1).rate AS actual", "slice(history, 1, size(history) - 1) AS earlier"
+        "element_at(history, -1).rate AS actual", "slice(history, 1, size(history) - 1) AS history"
+    )
+    forecast = F.exp(_average_level(F.col("decay")) + index.get(last, 0.0))
+    errors = (
+        _with_levels(tested, index)
+        .withColumn("decay", F.explode(constant(list(DECAYS), "array<double>")))
+        .groupBy("decay")
+        .agg(denoised(F.avg(F.abs(forecast - F.col("actual")))).alias("error"))
+        .where("error IS NOT NULL")
+        .collect()
     )
-    forecasts = (RateModel(index, step, decay).forecast(F.col("earlier"), last) for decay in DECAYS)
-    errors = tested.agg(*(denoised(F.avg(F.abs(f - F.col("actual")))) for f in forecasts)).first()
-    _, decay = min(zip((error or 0.0 for error in errors), DECAYS, strict=True))
+    _, decay = min(((row.error, row.decay) for row in errors), default=(None, UNTESTED_DECAY))
     return RateModel(index, step, decay)
 
 
@@ -112,9 +128,8 @@ def forecast_county_rates(
     fit_rate_model(counties.select("history")).save(spark, files.join(output, "model"))
 
     model = RateModel.load(spark, files.join(output, "model"))
-    forecast = F.coalesce(model.forecast(F.col("history"), year), "last_rate")
-    in_range = F.least(F.greatest(forecast, F.lit(0.0)), F.lit(100.0))
-    scored = counties.select("geoid", "last_rate", "actual", in_range.alias("forecast"))
+    in_range = clipped(F.coalesce("forecast", "last_rate"), 0, 100).alias("forecast")
+    scored = model.forecast(counties, year).select("geoid", "last_rate", "actual", in_range)
     predictions = {"forecast_error": "forecast", "last_rate_error": "last_rate"}
     report_errors(scored, predictions, files.join(output, "errors"))
     return scored

@@ -5,14 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statpanel.storage.parquet import store_table, write_table
+from statpanel.session import small_table
+from statpanel.storage.parquet import write_table
 
 
-def store_parameters(
-    spark: SparkSession, rows: Sequence[tuple], schema: str, path: str
-) -> DataFrame:
-    """Write a model's few rows of parameters as one file, and return the stored table."""
-    return store_table(spark.createDataFrame(rows, schema).coalesce(1), path)
+def store_parameters(spark: SparkSession, rows: Sequence[tuple], schema: str, path: str) -> None:
+    """Write a model's few rows of parameters as one file."""
+    write_table(small_table(spark, rows, schema).coalesce(1), path)
 
 
 def report_errors(scored: DataFrame, predictions: Mapping[str, str], path: str) -> None:

@@ -1,17 +1,17 @@
 """Explain each county rate as a lasting county level plus a nationwide year effect."""
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statpanel.functions.columns import constant_map
+from statpanel.functions.columns import array_sum, constant
 from statpanel.plans.current import county_histories, county_rates
 from statpanel.sources.tables import COUNTY_ROWS, read_table
 from statpanel.storage.workspace import checkpoint
 
 
-def _mean(array: str) -> str:
-    return f"aggregate({array}, 0d, (total, x) -> total + x) / size({array})"
+def _mean(array: str) -> Column:
+    return array_sum(array) / F.size(array)
 
 
 def fit_year_effects(histories: DataFrame) -> dict[int, float]:
@@ -22,7 +22,7 @@ def fit_year_effects(histories: DataFrame) -> dict[int, float]:
     that pattern and then into a table of years by years, which is all that is collected.
     """
     terms = (
-        histories.selectExpr("years", "rates", f"{_mean('rates')} AS mean_rate")
+        histories.withColumn("mean_rate", _mean("rates"))
         .selectExpr("years", "mean_rate", "inline(arrays_zip(years, rates)) AS (year, rate)")
         .groupBy("years", "year")
         .agg(F.count("*").alias("n"), F.expr("sum(rate - mean_rate) AS excess"))
@@ -52,10 +52,10 @@ def county_year_effects(spark: SparkSession, source: str) -> DataFrame:
     """
     histories = checkpoint(county_histories(county_rates(read_table(spark, source, COUNTY_ROWS))))
     effects = fit_year_effects(histories)
-    effect_of = constant_map(effects, "map<int, double>")
+    effect_of = constant(effects, "map<int, double>")
     return (
         histories.withColumn("effects", F.transform("years", lambda year: effect_of[year]))
-        .withColumn("level", F.expr(f"{_mean('rates')} - {_mean('effects')}"))
+        .withColumn("level", _mean("rates") - _mean("effects"))
         .selectExpr("*", "inline(arrays_zip(years, rates, effects)) AS (data_year, rate, effect)")
         .selectExpr("geoid", "data_year", "rate", "level + effect AS expected_rate")
     )

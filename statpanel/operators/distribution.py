@@ -1,9 +1,8 @@
 """Exact ranks and quantiles for groups of any size.
 
 Spark's own ``percentile`` and ``rank`` gather a whole group in one task. Here rows are first counted
-per distinct value, which shrinks rounded statistics to a few hundred rows per group. Those counts
-are then accumulated in narrow bands of values, so even a group of all-different values is spread
-over many tasks.
+per distinct value, which shrinks published statistics to a few hundred rows per group. A group that
+is still large after that is cut into ranges of values, which are accumulated in separate tasks.
 """
 
 from collections.abc import Sequence
@@ -11,19 +10,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statpanel.functions.columns import all_present, quoted
+from statpanel.functions.columns import all_present
 from statpanel.operators.combine import join_lookup
-from statpanel.operators.ordering import Ordering
+from statpanel.operators.ordering import MAX_ROWS_PER_WINDOW, Ordering, apply_in_order
+from statpanel.storage.workspace import checkpoint
 
-
-def _value_band(value: str) -> Column:
-    """A number that never falls as the value rises; a band spans about 1% of its values' size."""
-    x = quoted(value)
-    return F.expr(f"int(least(greatest(sign({x}) * log1p(abs({x}) * 1000) * 100, -1e5), 1e5))")
+# Up to this many distinct values, their standings are sent to the rows instead of shuffling these.
+MAX_BROADCAST_VALUES = 200_000
 
 
 def value_counts(
-    df: DataFrame, keys: Sequence[str], value: str, weight: Column | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    weight: Column | None = None,
+    max_rows: int = MAX_ROWS_PER_WINDOW,
 ) -> DataFrame:
     """The cumulative distribution of a column within each group. Null keys and values go.
 
@@ -32,13 +33,13 @@ def value_counts(
     ``weight_total``.
     """
     sums = {"n": F.count("*")} | ({} if weight is None else {"weight": F.sum(weight)})
-    counts = (
-        df.where(all_present([*keys, value]))
-        .groupBy(*keys, value)
-        .agg(*(total.alias(name) for name, total in sums.items()))
-        .withColumn("_band", _value_band(value))
-    )
-    return Ordering(keys, [value], "_band").with_running_sums(counts, list(sums)).drop("_band")
+    groups = df.where(all_present([*keys, value])).groupBy(*keys, value)
+    counts = checkpoint(groups.agg(*(total.alias(name) for name, total in sums.items())))
+
+    def accumulate(rows: DataFrame, ordering: Ordering) -> DataFrame:
+        return ordering.with_running_sums(rows, list(sums))
+
+    return apply_in_order(counts, Ordering(keys, [value]), accumulate, max_rows=max_rows)
 
 
 def quantile(value: str, p: float) -> Column:
@@ -77,7 +78,10 @@ def gini(value: str) -> Column:
 
 def with_standing(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add how many rows of the group have a lower value, a higher one, and how many it has."""
-    standings = value_counts(df, keys, value).selectExpr(
+    rows = checkpoint(df)
+    standings = value_counts(rows, keys, value).selectExpr(
         *keys, value, "n_through - n AS n_lower", "n_total - n_through AS n_higher", "n_total"
     )
-    return join_lookup(df, standings, [*keys, value])
+    if standings.count() <= MAX_BROADCAST_VALUES:
+        return rows.join(F.broadcast(standings), [*keys, value])
+    return join_lookup(rows, standings, [*keys, value])

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statpanel.operators.kd_tree import KdTree
+from statpanel.session import small_table
 from statpanel.storage.workspace import checkpoint
 
 DEFAULT_REACH = 0.55
@@ -87,7 +88,7 @@ def nearest_neighbours(
     n_points = points.count()
     if n_points == 0:
         schema = f"{id_col} string, place int, peer string, distance double"
-        return df.sparkSession.createDataFrame([], schema)
+        return small_table(df.sparkSession, [], schema)
 
     cores = df.sparkSession.sparkContext.defaultParallelism
     n_cells = max(n_points / points_per_cell, min(cores, n_points / 100), 1)
@@ -153,7 +154,8 @@ def _in_lanes(visits: DataFrame, members: DataFrame, visits_per_lane: int, n_tas
     salts = (F.pmod(F.xxhash64("id"), "lanes"), F.expr("explode(sequence(0L, lanes - 1))"))
     return tuple(
         side.join(lane_counts, "cell")
-        .withColumn("lane", salt)
+        .select(*side.columns, salt)
+        .toDF(*side.columns, "lane")
         .repartition(2 * n_tasks, "cell", "lane")
         .groupBy("cell", "lane")
         for side, salt in zip((visits, members), salts, strict=True)

@@ -8,10 +8,12 @@ is brought together to carry values across the cuts.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from statpanel.storage.workspace import checkpoint
+
 # A key with more rows than this is cut into blocks of about this size.
 MAX_ROWS_PER_WINDOW = 50_000
 
@@ -90,7 +92,7 @@ class Ordering:
         self, df: DataFrame, summary: Mapping[str, Column], carried: Mapping[str, Column]
     ) -> DataFrame:
         """Sum up each block, derive ``carried`` from the summaries, and hand it to the rows."""
-        block_key = [*self.keys, self.block]
+        df, block_key = checkpoint(df), [*self.keys, self.block]
         blocks = df.groupBy(*block_key).agg(*(agg.alias(name) for name, agg in summary.items()))
         return df.join(blocks.withColumns(dict(carried)).select(*block_key, *carried), block_key)
 
@@ -107,13 +109,14 @@ def apply_in_order(
     Crowded keys and their cuts are estimated from a sample of ``sized_by``, a cheaper table with the
     same keys and order (default: ``df``). The estimate affects only the speed, never the result.
     """
-    position = F.struct(F.xxhash64(*ordering.keys).alias("_key"), *ordering.order)
+    key = F.xxhash64(F.lit(0), *ordering.keys)
+    position = F.struct(key.alias("_key"), *ordering.order)
     positions = (df if sized_by is None else sized_by).select(position.alias("position"))
     cuts = _sample_cuts(positions, max_rows)
     if not cuts:
         return step(df, ordering)
 
-    crowded = F.xxhash64(*ordering.keys).isin({cut.key for cut in cuts})
+    crowded = key.isin({cut.key for cut in cuts})
     listed = F.lit("[" + ",".join(cut.position for cut in cuts) + "]")
     sorted_cuts = F.sort_array(F.from_json(listed, ArrayType(positions.schema[0].dataType)))
     blocks = df.where(crowded).withColumn("_block", _count_below(sorted_cuts, len(cuts), position))
@@ -121,7 +124,7 @@ def apply_in_order(
     return step(df.where(~crowded), ordering).unionByName(split)
 
 
-def _sample_cuts(positions: DataFrame, max_rows: int) -> list:
+def _sample_cuts(positions: DataFrame, max_rows: int) -> list[Row]:
     """Evenly spaced positions within the keys that fill more than one block."""
     n_rows = positions.count()
     if n_rows <= max_rows:

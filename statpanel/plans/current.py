@@ -55,15 +55,18 @@ def county_histories(rates: DataFrame) -> DataFrame:
     return histories.selectExpr("geoid", "series.data_year AS years", "series.rate AS rates")
 
 
-def county_profiles(county_rows: DataFrame, years: Sequence[int] = ESTIMATE_YEARS) -> DataFrame:
-    """Each county rated in all the years: its latest ``state``, and its rates as ``profile``."""
-    rates = county_rates(filter_any_of(county_rows, "data_year", years), "state")
-    series = F.sort_array(F.collect_list(F.struct("data_year", "rate", "state")))
+def county_profiles(
+    county_rows: DataFrame, *cols: str, years: Sequence[int] = ESTIMATE_YEARS
+) -> DataFrame:
+    """Each county rated in all the years: its rates as ``profile``, and its last year's ``cols``."""
+    rates = county_rates(filter_any_of(county_rows, "data_year", years), *cols)
+    series = F.sort_array(F.collect_list(F.struct("data_year", "rate", *cols)))
+    latest = (f"element_at(series, -1).{name} AS {name}" for name in cols)
     return (
         rates.groupBy("geoid")
         .agg(series.alias("series"))
         .where(F.size("series") == len(years))
-        .selectExpr("geoid", "element_at(series, -1).state AS state", "series.rate AS profile")
+        .selectExpr("geoid", *latest, "series.rate AS profile")
     )
 
 

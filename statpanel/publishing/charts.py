@@ -36,10 +36,11 @@ def _coded_by_trend(plan: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 
 def _national(report: str) -> Feed:
-    return Feed(feeds.NATIONAL_AGES, (f"{report}.csv",))
+    return Feed(feeds.AGES, (f"{report}.csv",), _IS_NATIONAL)
 
 
-_RACE = Feed(feeds.ESTIMATES, ("race",))
+_IS_NATIONAL = f"location = '{domain.NATIONAL}'"
+_RACE = Feed(feeds.ESTIMATES, ("race",), f"race_desc = '{domain.ALL_RACES}'")
 _POLICY = Feed(feeds.POLICY, (domain.POLICY_FILE,))
 _COMPARED_FILES = tuple(domain.COVERAGE_FILE_PATTERN.format(year=year) for year in COMPARED_YEARS)
 _RACE_SCHEMA = """
@@ -49,7 +50,7 @@ _RACE_SCHEMA = """
 
 GROUP_SNAPSHOT = Chart(
     name="group_snapshot",
-    feeds=(_RACE,),
+    feeds=(Feed(feeds.ESTIMATES, ("race",), f"contains(time, '{domain.SNAPSHOT_YEAR}')"),),
     plan=plans.group_snapshot,
     measure="percent_uninsured",
     schema=f"{_RACE_SCHEMA}, race_cat_short string",
@@ -63,7 +64,7 @@ OVERALL_TREND = Chart(
 )
 COUNTY_SNAPSHOT = Chart(
     name="county_snapshot",
-    feeds=(Feed(feeds.ESTIMATES, ("county",)),),
+    feeds=(Feed(feeds.ESTIMATES, ("county",), f"request_year = {domain.SNAPSHOT_YEAR}"),),
     plan=plans.county_snapshot,
     measure="percent_uninsured",
     schema="""
@@ -83,7 +84,7 @@ COVERAGE_BY_STATE = Chart(
 )
 COVERAGE_NATIONAL = Chart(
     name="coverage_national",
-    feeds=(Feed(feeds.COVERAGE, domain.COVERAGE_FILES),),
+    feeds=(Feed(feeds.COVERAGE, domain.COVERAGE_FILES, _IS_NATIONAL),),
     plan=plans.coverage_national,
     measure="percent",
     schema="batch_id bigint, year int, source string, percent double, color_order int",

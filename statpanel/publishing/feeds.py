@@ -1,11 +1,11 @@
 """Decode the documents that a run needs, each of them once, and report what is wrong with them."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statpanel.domain import (
@@ -13,7 +13,6 @@ from statpanel.domain import (
     INCOME_BAND_HEADERS,
     INCOME_BANDS,
     LOCATION_HEADER,
-    NATIONAL,
     POLICY_COLUMNS,
     POLICY_COUNTS,
     SHARES,
@@ -35,7 +34,6 @@ from statpanel.sources.reports import (
 from statpanel.sources.tables import PAYLOADS, REPORTS
 from statpanel.storage import files
 from statpanel.storage.parquet import store_table, write_table
-from statpanel.storage.workspace import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -64,20 +62,25 @@ class Layout:
 
 @dataclass(frozen=True)
 class Feed:
-    """One input of a table: the documents with these dataset or file names."""
+    """One input of a table: the documents with these dataset or file names.
+
+    ``rows`` is a SQL condition that holds for every row the table can use. Most tables use few of
+    their documents' rows, and the others are neither stored nor searched for junk.
+    """
 
     layout: Layout
     names: tuple[str, ...]
+    rows: str = "true"
+
+    def selects(self) -> Column:
+        """Whether a decoded row belongs to the feed."""
+        return F.col(self.layout.kind.name_col).isin(*self.names) & F.expr(self.rows)
 
 
 def _decode_coverage(reports: DataFrame) -> DataFrame:
     return decode_named(period_files(reports, periods=None), SHARE_COLUMNS)
 
 
-def _decode_national_ages(reports: DataFrame) -> DataFrame:
-    return decode_compound(reports).where((F.col("location") == NATIONAL) | F.expr("row_no = 0"))
-
-
 def _doubles(names: Iterable[str]) -> dict[str, str]:
     return dict.fromkeys(names, "double")
 
@@ -97,7 +100,6 @@ INCOME = Layout(
     _doubles(INCOME_BANDS),
 )
 AGES = Layout("ages", EXPORTS, decode_compound, _doubles(AGE_GROUPS))
-NATIONAL_AGES = Layout("national_ages", EXPORTS, _decode_national_ages, _doubles(AGE_GROUPS))
 LIMITS = Layout(
     "limits", EXPORTS, partial(decode_periods, value_col="elig_limit"), _doubles(["elig_limit"])
 )
@@ -118,8 +120,7 @@ class DecodedFeeds:
 
     def rows(self, feed: Feed) -> DataFrame:
         """The data rows of a feed, as text."""
-        decoded = self.tables[feed.layout]
-        return data_rows(filter_any_of(decoded, feed.layout.kind.name_col, feed.names))
+        return data_rows(self.tables[feed.layout]).where(feed.selects())
 
     def problems(self) -> DataFrame:
         """Unusable responses, and reports that lack a header or a needed column."""
@@ -144,7 +145,7 @@ class DecodedFeeds:
         ]
 
 
-def _origin(kind: DocumentKind) -> list:
+def _origin(kind: DocumentKind) -> list[Column]:
     return [
         F.lit(kind.table).alias("input_table"),
         F.col(kind.id_col).alias("input_id"),
@@ -174,23 +175,23 @@ def _junk_cells(layout: Layout, decoded: DataFrame) -> DataFrame:
     )
 
 
-@contextmanager
-def decoded_feeds(
-    spark: SparkSession, documents: Documents, feeds: Iterable[Feed]
-) -> Iterator[DecodedFeeds]:
-    """Decode the feeds into scratch tables that last as long as the block.
+def decode_feeds(
+    spark: SparkSession, documents: Documents, feeds: Iterable[Feed], folder: str
+) -> DecodedFeeds:
+    """Decode the feeds into tables in ``folder``, one per layout.
 
-    Decoding is the costly part of a run. Its result is stored by column in the shared folder, so
-    that each chart reads just its own columns and a lost executor costs no second decoding.
+    Decoding is the costly part of a run. Its result is stored by column, so that each chart reads
+    just its own columns and a lost executor costs no second decoding.
     """
-    names: dict[Layout, set[str]] = {}
-    for feed in feeds:
-        names.setdefault(feed.layout, set()).update(feed.names)
-
-    def decode(layout: Layout, folder: str) -> DataFrame:
-        wanted = filter_any_of(documents(layout.kind), layout.kind.name_col, sorted(names[layout]))
-        return store_table(layout.decode(spread(wanted)), files.join(folder, layout.name))
-
-    with scratch_folder(spark) as folder:
-        tables = run_together(spark, [partial(decode, layout, folder) for layout in names])
-        yield DecodedFeeds(dict(zip(names, tables, strict=True)))
+    by_layout: dict[Layout, list[Feed]] = {}
+    for feed in dict.fromkeys(feeds):
+        by_layout.setdefault(feed.layout, []).append(feed)
+
+    def decode(layout: Layout) -> DataFrame:
+        names = sorted({name for feed in by_layout[layout] for name in feed.names})
+        wanted = filter_any_of(documents(layout.kind), layout.kind.name_col, names)
+        used = reduce(or_, map(Feed.selects, by_layout[layout]), F.expr("row_no = 0"))
+        return store_table(layout.decode(spread(wanted)).where(used), files.join(folder, layout.name))
+
+    tables = run_together(spark, [partial(decode, layout) for layout in by_layout])
+    return DecodedFeeds(dict(zip(by_layout, tables, strict=True)))

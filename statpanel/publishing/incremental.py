@@ -23,13 +23,13 @@ from statpanel.publishing.feeds import (
     RESPONSES,
     DocumentKind,
     Documents,
-    decoded_feeds,
+    decode_feeds,
     documents_at,
 )
 from statpanel.session import run_together
 from statpanel.storage import files
 from statpanel.storage.increments import INCREMENT, AppendTable
-from statpanel.storage.workspace import checkpoint, output_folder
+from statpanel.storage.workspace import checkpoint, output_folder, scratch_folder
 
 
 class ChartStore:
@@ -75,7 +75,8 @@ class ChartStore:
     def build_tables(self, run: int, documents: Documents, charts: Sequence[Chart]) -> None:
         """Write the run's findings, and its rows of those charts that do not have them yet."""
         needed = [feed for chart in charts for feed in chart.feeds]
-        with decoded_feeds(self.spark, self._documents_of(run, documents), needed) as decoded:
+        with scratch_folder(self.spark) as scratch:
+            decoded = decode_feeds(self.spark, self._documents_of(run, documents), needed, scratch)
 
             def write(chart: Chart) -> None:
                 if run not in self._stored(chart).increments():

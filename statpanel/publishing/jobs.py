@@ -20,11 +20,11 @@ from statpanel.operators import union_by_name
 from statpanel.operators.cleaning import Scope
 from statpanel.publishing import charts
 from statpanel.publishing.charts import PUBLISHED_CHARTS, Chart
-from statpanel.publishing.feeds import DecodedFeeds, decoded_feeds, documents_at
+from statpanel.publishing.feeds import DecodedFeeds, decode_feeds, documents_at
 from statpanel.session import run_together
 from statpanel.storage import files
-from statpanel.storage.csv import read_csv, write_csv
-from statpanel.storage.workspace import checkpoint, output_folder
+from statpanel.storage.csv import read_csv, sink_csv
+from statpanel.storage.workspace import output_folder, scratch_folder, work_folder
 
 
 def publish_chart_tables(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -35,13 +35,10 @@ def publish_chart_tables(spark: SparkSession, source: str, output: str | None =
     """
     output = output_folder(spark, output)
     needed = [feed for chart in PUBLISHED_CHARTS for feed in chart.feeds]
-    with decoded_feeds(spark, documents_at(spark, source), needed) as decoded:
-
-        def write(chart: Chart) -> None:
-            write_csv(chart.build(decoded), files.join(output, chart.name))
-
-        findings = _finding_writers(decoded, output, "publish_chart_tables")
-        run_together(spark, [*findings, *(partial(write, chart) for chart in PUBLISHED_CHARTS)])
+    with scratch_folder(spark) as scratch:
+        decoded = decode_feeds(spark, documents_at(spark, source), needed, scratch)
+        tables = {chart.name: chart.build(decoded) for chart in PUBLISHED_CHARTS}
+        _write(spark, tables, decoded, output, "publish_chart_tables")
 
     written = union_by_name(
         read_csv(spark, files.join(output, chart.name), chart.schema).selectExpr(
@@ -60,20 +57,17 @@ def publish_chart(
     spark: SparkSession, source: str, output: str | None, chart: Chart, **options: object
 ) -> DataFrame:
     """Publish one table and return its typed rows. The options go to the table's plan."""
-    output = output_folder(spark, output)
-
-    def write_chart(table: DataFrame) -> DataFrame:
-        rows = checkpoint(table)
-        write_csv(rows, files.join(output, chart.name))
-        return rows
-
-    with decoded_feeds(spark, documents_at(spark, source), chart.feeds) as decoded:
-        writer = partial(write_chart, chart.build(decoded, **options))
-        return run_together(spark, [writer, *_finding_writers(decoded, output, chart.name)])[0]
+    decoded = decode_feeds(spark, documents_at(spark, source), chart.feeds, work_folder(spark))
+    table = chart.build(decoded, **options)
+    _write(spark, {chart.name: table}, decoded, output_folder(spark, output), chart.name)
+    return table
 
 
-def _finding_writers(decoded: DecodedFeeds, output: str, job: str) -> list:
-    return decoded.finding_writers(files.join(output, "findings", job))
+def _write(
+    spark: SparkSession, tables: dict[str, DataFrame], decoded: DecodedFeeds, output: str, job: str
+) -> None:
+    findings = decoded.finding_writers(files.join(output, "findings", job))
+    run_together(spark, [partial(sink_csv, tables, output), *findings])
 
 
 def group_snapshot(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

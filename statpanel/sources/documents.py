@@ -63,11 +63,13 @@ def _read_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     )
     path = F.col("_metadata.file_path")
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    # Counted from the epoch, so that the time is UTC whatever the session's time zone.
+    since_epoch = "unix_millis(_metadata.file_modification_time) * INTERVAL 1 MILLISECOND"
     return texts.select(
         F.coalesce(_number_in(name, _ID_PREFIX), F.xxhash64(path)).alias("id"),
         F.coalesce(_number_in(path, _BATCH_FOLDER), F.lit(0)).alias("batch_id"),
         F.regexp_replace(name, _ID_PREFIX, "").alias("name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+        F.expr(f"TIMESTAMP_NTZ '1970-01-01' + ({since_epoch}) AS fetched_at"),
         "value",
     )
 
@@ -85,4 +87,4 @@ def spread(documents: DataFrame) -> DataFrame:
     cores = documents.sparkSession.sparkContext.defaultParallelism
     if 2 * documents.rdd.getNumPartitions() > cores:
         return documents
-    return documents.repartition(cores, documents.columns[0])
+    return documents.repartition(documents.columns[0])

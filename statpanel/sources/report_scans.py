@@ -1,6 +1,6 @@
 """Read the reports of a source, a table or a folder of files, into one table."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,7 +74,7 @@ def scan_period_files(
     source: str,
     output: str | None = None,
     pattern: str = COVERAGE_FILE_PATTERN,
-    periods: Iterable[int] = COVERAGE_YEARS,
+    periods: Sequence[int] = COVERAGE_YEARS,
     columns: Mapping[str, str] = COVERAGE_COLUMNS,
     frame: Frame = STATE_FRAME,
 ) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 from urllib.parse import urlencode
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statpanel.domain import ESTIMATE_YEARS, SNAPSHOT_YEAR
+from statpanel.session import small_table
 from statpanel.sources.decoded import data_rows
 from statpanel.sources.documents import HTTP_OK, read_payloads
 from statpanel.sources.download import (
@@ -65,13 +65,6 @@ ESTIMATE_SELECTIONS = (
 )
 
 
-class ApiScan(NamedTuple):
-    """The rows of all answers, and the requests that got none."""
-
-    rows: DataFrame
-    unanswered: DataFrame
-
-
 def plan_requests(
     spark: SparkSession, endpoint: str, selections: Iterable[Selection], batch_id: int = 0
 ) -> DataFrame:
@@ -82,7 +75,7 @@ def plan_requests(
         for year in selection.years
     ]
     schema = "batch_id bigint, dataset string, request_year int, url string"
-    return spark.createDataFrame(requests, schema)
+    return small_table(spark, requests, schema)
 
 
 def request_outcomes(attempts: DataFrame) -> DataFrame:
@@ -101,30 +94,6 @@ def request_outcomes(attempts: DataFrame) -> DataFrame:
     )
 
 
-def scan_selection(
-    spark: SparkSession, endpoint: str, selection: Selection, policy: FetchPolicy = DEFAULT_POLICY
-) -> ApiScan:
-    """Answer each request of a selection by its first usable attempt.
-
-    An ``http`` or ``https`` endpoint is asked from the executors. Anything else is a folder of
-    saved responses, whose attempts are gone through in the order in which they were made.
-    """
-    if endpoint.startswith(("http://", "https://")):
-        attempts = checkpoint(download(plan_requests(spark, endpoint, [selection]), policy))
-    else:
-        attempts = read_payloads(spark, endpoint).where(
-            (F.col("dataset") == selection.dataset) & F.col("request_year").isin(*selection.years)
-        )
-    outcomes = request_outcomes(attempts)
-    answers = outcomes.where("answered").withColumn("http_status", F.lit(HTTP_OK))
-    columns = selection.columns()
-    rows = data_rows(decode_payloads(answers, columns))
-    return ApiScan(
-        rows.select("batch_id", "request_year", "row_no", *columns),
-        outcomes.where("NOT answered").drop("answered", "body"),
-    )
-
-
 def scan_stat_api(
     spark: SparkSession,
     endpoint: str,
@@ -132,17 +101,32 @@ def scan_stat_api(
     variables: Sequence[str] = ("NAME", "PCTUI_PT"),
     geography: str = "county",
     years: Sequence[int] = (2018, 2019),
+    live: bool = False,
+    policy: FetchPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Scan the statistics service, or saved responses, for chosen variables, places and years.
+    """Scan the statistics service, or its saved responses, for chosen variables, places and years.
 
-    Cells stay text. Requests that no attempt answered give no rows and are listed in
-    ``unanswered``, so that a hole in the data can be told from a hole in the download.
+    With ``live``, the endpoint is the service's address and is asked from the executors. Otherwise
+    it is a source of saved responses, whose attempts are gone through in the order they were made.
+    Either way the first usable attempt answers a request, and its cells stay text. Requests without
+    one are listed in ``unanswered``, to tell a hole in the download from a hole in the data.
     """
     by_age = any(name.startswith("AGE") for name in variables)
     dataset = "county" if geography == "county" else "age" if by_age else "race"
-    scan = scan_selection(spark, str(endpoint), Selection(dataset, variables, geography, years))
-    write_table(scan.unanswered, files.join(output_folder(spark, output), "unanswered"))
-    return scan.rows
+    selection = Selection(dataset, variables, geography, years)
+    if live:
+        attempts = checkpoint(download(plan_requests(spark, endpoint, [selection]), policy))
+    else:
+        asked = (F.col("dataset") == dataset) & F.col("request_year").isin(*years)
+        attempts = read_payloads(spark, endpoint).where(asked)
+
+    outcomes = request_outcomes(attempts)
+    unanswered = outcomes.where("NOT answered").drop("answered", "body")
+    write_table(unanswered, files.join(output_folder(spark, output), "unanswered"))
+
+    answers = outcomes.where("answered").withColumn("http_status", F.lit(HTTP_OK))
+    rows = data_rows(decode_payloads(answers, selection.columns()))
+    return rows.select("batch_id", "request_year", "row_no", *selection.columns())
 
 
 def save_responses(

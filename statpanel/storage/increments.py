@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from statpanel.operators import current_rows
+from statpanel.session import small_table
 from statpanel.storage import files
 from statpanel.storage.parquet import COMPLETE_MARK, write_table
 
@@ -65,8 +66,7 @@ class AppendTable:
     def _read_folders(self, kind: str, numbers: list[int]) -> DataFrame:
         schema = f"{self.schema}, {kind} int"
         if not numbers:
-            # The limit tells the optimizer that there are no rows, so joins with them fall away.
-            return self.spark.createDataFrame([], schema).limit(0)
+            return small_table(self.spark, [], schema)
         folders = [self._folder(kind, number) for number in numbers]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 

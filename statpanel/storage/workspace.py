@@ -16,31 +16,32 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder. Only a single-machine session may fall back to its own disk."""
+    """The session's part of the shared folder. Only a single machine may use its own disk."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="statpanel-")
     if context.getCheckpointDir() is None:
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
+        if folder is None:
+            if context.master != "local" and not context.master.startswith("local["):
+                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
+            folder = tempfile.mkdtemp(prefix="statpanel-")
         context.setCheckpointDir(folder)
-    return folder
+    return context.getCheckpointDir()
 
 
-def _fresh_folder(spark: SparkSession) -> str:
+def work_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder."""
     return files.join(shared_folder(spark), f"statpanel-{uuid.uuid4().hex}")
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a job writes: the given folder or, without one, a new one in the shared folder."""
-    return _fresh_folder(spark) if output is None else str(output)
+    return work_folder(spark) if output is None else str(output)
 
 
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """Make a new folder with a unique name, and remove that folder again after the block."""
-    folder = _fresh_folder(spark)
+    folder = work_folder(spark)
     system, path = files.resolve(spark, folder)
     system.mkdirs(path)
     try:
@@ -49,6 +50,21 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         system.delete(path, True)
 
 
+@contextmanager
+def temporary_workspace(spark: SparkSession) -> Iterator[None]:
+    """Put the intermediate results of the block's jobs into a scratch folder of their own.
+
+    The DataFrame that a job returns may still read from them, so use it up inside the block.
+    """
+    lasting = shared_folder(spark).rpartition("/")[0]
+    with scratch_folder(spark) as folder:
+        spark.sparkContext.setCheckpointDir(folder)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setCheckpointDir(lasting)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, cutting their lineage."""
     shared_folder(df.sparkSession)

@@ -1,12 +1,15 @@
-"""Compare results as bags of rows."""
+"""Work out expected results in DuckDB, and compare results as bags of rows."""
 
 import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from statpanel.sqlspec import complete
+
 
 def run_sql(source: Path | str, sql: str) -> pa.Table:
     """Run SQL in DuckDB, with a view for each table of the source."""
@@ -17,6 +20,18 @@ def run_sql(source: Path | str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def query(source: Path | str, sql: str) -> pd.DataFrame:
+    """Run SQL that may select from the library's statements."""
+    return run_sql(source, complete(sql)).to_pandas()
+
+
+def complete_profiles(source: Path | str) -> tuple[pd.DataFrame, list[str]]:
+    """The rates of the counties rated in all eleven years, by geoid, and their states."""
+    rates = query(source, "SELECT * FROM rated_counties WHERE data_year BETWEEN 2008 AND 2018")
+    wide = rates.pivot(index="geoid", columns="data_year", values=["rate", "state"]).dropna()
+    return wide["rate"].astype(float), wide["state"][2018].tolist()
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that noise in a float cannot reorder rows that differ elsewhere."""
     exact = repr([None if isinstance(value, float) else value for value in row])

@@ -4,6 +4,10 @@ from pathlib import Path
 import pytest
 
 from statpanel.session import build_session
+from statpanel.sources.tables import SCHEMAS, WIDE_TABLE_IDS
+from statpanel.storage.workspace import temporary_workspace
+from tests.awkward import write_awkward_source
+from tests.building import deliver
 
 
 @pytest.fixture(scope="session")
@@ -12,14 +16,42 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # A zone with daylight saving time, on which no result may depend.
+        "spark.sql.session.timeZone": "America/Chicago",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
+    with temporary_workspace(session):
+        yield session
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> Path:
-    """The folder that holds the sample sources, one per scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_source() -> str:
+    """The medium-sized sample tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_source(tmp_path_factory) -> str:
+    return write_awkward_source(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["sample_source", "awkward_source"])
+def any_source(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def empty_source(tmp_path_factory) -> str:
+    return deliver(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS | WIDE_TABLE_IDS, []))
+
+
+@pytest.fixture
+def source(tmp_path) -> Path:
+    """A folder for the test's own tables."""
+    return tmp_path / "source"
+
+
+@pytest.fixture
+def output(tmp_path) -> Path:
+    return tmp_path / "output"
