@@ -126,10 +126,11 @@ def county_limit_in_force(spark: SparkSession, source: str) -> DataFrame:
     histories = limits.groupBy("location").agg(latest_first.alias("limits"))
     by_code = join_lookup(state_names(read_table(spark, source, RACE_ROWS)), histories, "location")
 
-    counties = current_rows(read_table(spark, source, COUNTY_ROWS), COUNTY_KEY, ["state", "pctui_pt"])
+    county_rows = read_table(spark, source, COUNTY_ROWS)
+    counties = current_rows(county_rows, COUNTY_KEY, ["state", "pctui_pt"])
     in_force = F.expr("get(filter(limits, period -> period.year <= data_year), 0)")
     return (
         join_lookup(counties, by_code, "state", "limits", "left")
-        .withColumns({"rate": plain_decimal("pctui_pt"), "in_force": in_force})
-        .selectExpr(*COUNTY_KEY, "state", "rate", "in_force.year AS limit_year", "in_force.elig_limit")
+        .withColumns({"rate": plain_decimal("pctui_pt"), "latest": in_force})
+        .selectExpr(*COUNTY_KEY, "state", "rate", "latest.year AS limit_year", "latest.elig_limit")
     )

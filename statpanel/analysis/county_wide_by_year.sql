@@ -1,5 +1,7 @@
 SELECT *
-FROM (SELECT geoid, first(name ORDER BY data_year DESC) AS name FROM current_counties GROUP BY geoid)
+FROM (
+    SELECT geoid, first(name ORDER BY data_year DESC) AS name FROM current_counties GROUP BY geoid
+)
 JOIN (
     SELECT * FROM (SELECT geoid, 'rate_' || data_year AS heading, rate FROM current_counties)
     PIVOT (max(rate) FOR heading IN (

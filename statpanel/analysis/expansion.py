@@ -103,7 +103,7 @@ def bootstrap_cohort_change(spark: SparkSession, source: str) -> DataFrame:
 
 
 def income_band_spread(spark: SparkSession, source: str) -> DataFrame:
-    """Give exact box-plot figures of the state uninsured rates, by cohort and poverty-level band."""
+    """Give exact box-plot figures of the state uninsured rates, by cohort and income band."""
     income = state_rows(read_table(spark, source, INCOME_ROWS))
     current = _in_cohorts(current_rows(income, "location", INCOME_BANDS), spark, source)
     rates = melt(current, COHORT, INCOME_BANDS, "income_level", "rate", plain_decimal)

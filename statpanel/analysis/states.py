@@ -1,6 +1,6 @@
 """How states compare and how they changed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statpanel.domain import BASE_YEAR, BLACK, SNAPSHOT_YEAR, UNINSURED_RATE_REPORT, WHITE
@@ -38,7 +38,7 @@ from statpanel.storage.parquet import store_table
 from statpanel.storage.workspace import output_folder
 
 
-def _newest_where(col: str, value: object, *cells: str):
+def _newest_where(col: str, value: object, *cells: str) -> Column:
     """An aggregate: the cells of the newest row among those whose column has the value."""
     return F.max(F.when(F.col(col) == value, F.struct(*RECENCY, *cells)))
 
@@ -142,13 +142,14 @@ def state_year_profile(spark: SparkSession, source: str, output: str | None = No
     # Each lookup has one row per key, so no key can be hot and the rows keep their partitioning.
     profile = cast_numeric(current_rows(coverage, COVERAGE_KEY, shares), shares)
     for lookup in yearly_lookups:
-        profile = profile.join(lookup.withColumnRenamed("year", "data_year"), [*COVERAGE_KEY], "left")
+        dated = lookup.withColumnRenamed("year", "data_year")
+        profile = profile.join(dated, list(COVERAGE_KEY), "left")
     flags = expansion_flags(read_table(spark, source, POLICY_ROWS))
+    profile = join_lookup(profile, flags, "location", how="left")
+
     looked_up = ["expanded_medicaid", "child_uninsured", "elig_limit", "state", "percent_uninsured"]
-    return store_table(
-        join_lookup(profile, flags, "location", how="left").select(*COVERAGE_KEY, *shares, *looked_up),
-        files.join(output_folder(spark, output), "state_year_profile"),
-    )
+    path = files.join(output_folder(spark, output), "state_year_profile")
+    return store_table(profile.select(*COVERAGE_KEY, *shares, *looked_up), path)
 
 
 def _estimates_by_name(race_rows: DataFrame) -> DataFrame:

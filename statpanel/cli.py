@@ -20,7 +20,7 @@ _CONVERTERS = {int: int, float: float, str: str, date: date.fromisoformat}
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
-    """Offer a parameter as an option, or each field of a dataclass. Mappings are for Python only."""
+    """Offer a parameter as an option, or each field of a dataclass. Mappings are left out."""
     flag = "--" + name.replace("_", "-")
     shown = {"default": default, "help": "default: %(default)s"}
     if dataclasses.is_dataclass(kind):
@@ -58,7 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument("output", help="the folder for the job's tables")
             else:
                 _add_option(command, option.name, option.annotation, option.default)
-        command.add_argument("--save", metavar="PATH", help="write the returned rows, not show them")
+        command.add_argument("--save", metavar="PATH", help="write the returned rows here")
         command.add_argument("--format", choices=WRITERS, default="parquet", help="for --save")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
     return parser

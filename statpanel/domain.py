@@ -34,6 +34,9 @@ ESTIMATE_HEADERS = {
     "county": "county",
 }
 
+# The two figures of an estimate: the uninsured persons, and their percentage.
+MEASURE_TYPES = {"nui_pt": "bigint", "pctui_pt": "double"}
+
 # Output column -> header in a coverage, income or age report.
 SHARE_HEADERS = {
     "employer": "Employer",

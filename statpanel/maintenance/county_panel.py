@@ -32,7 +32,8 @@ def current_county_panel(spark: SparkSession, source: str, output: str | None =
     different rows an estimate has had.
     """
     cells = ["name", "state", "nui_pt", "pctui_pt", "fetched_at"]
-    versions = distinct_rows(read_table(spark, source, COUNTY_ROWS), ["row_id", *COUNTY_KEY, *cells])
+    county_rows = read_table(spark, source, COUNTY_ROWS)
+    versions = distinct_rows(county_rows, ["row_id", *COUNTY_KEY, *cells])
     panel = current_rows(versions, COUNTY_KEY, cells, count_col="n_versions").select(
         *COUNTY_KEY,
         "name",
@@ -95,7 +96,7 @@ def merge_county_release(table: KeyedTable, payloads: DataFrame, set_aside: str)
 def upsert_county_release(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge newly downloaded county responses into the stored county rates, and return them.
 
-    The table, ``county_rates``, starts from the landed county rows. Nothing is ever deleted from it.
+    The table, ``county_rates``, starts from the landed county rows. Nothing is ever deleted.
     """
     output = output_folder(spark, output)
     table = county_rates_table(spark, files.join(output, "county_rates"))

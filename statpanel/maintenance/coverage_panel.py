@@ -65,7 +65,7 @@ def coverage_release_diff(spark: SparkSession, source: str) -> DataFrame:
         "new": released_shares(read_reports(spark, source), COVERAGE_YEARS, SHARES),
     }
     old, new = (rows.select(*COVERAGE_KEY, F.struct(*SHARES).alias(s)) for s, rows in sides.items())
-    differing = joined_labels({share: F.expr(f"NOT old.{share} <=> new.{share}") for share in SHARES})
+    differing = joined_labels({name: F.expr(f"NOT old.{name} <=> new.{name}") for name in SHARES})
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
     return (
         old.join(new, list(COVERAGE_KEY), "full")

@@ -8,7 +8,8 @@ WITH known AS (
         PARTITION BY as_of, state, data_year ORDER BY fetched_at DESC, row_id DESC
     ) = 1
 )
-SELECT as_of, state, data_year, known.name, plain_decimal(known.pctui_pt) / 100 AS percent_uninsured,
+SELECT as_of, state, data_year, known.name,
+       plain_decimal(known.pctui_pt) / 100 AS percent_uninsured,
        rate / 100 AS percent_now, percent_uninsured IS DISTINCT FROM percent_now AS revised
 FROM known
 JOIN current_races USING (state, data_year, race_desc)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statpanel.functions.cells import percent_as_fraction, plain_decimal, whole_number
@@ -28,8 +28,9 @@ def estimate_versions(county_rows: DataFrame, max_rows: int = MAX_ROWS_PER_WINDO
     )
 
     def number_changes(rows: DataFrame, ordering: Ordering) -> DataFrame:
-        changes = ordering.with_previous(rows, "figures", "earlier").where("NOT figures <=> earlier")
-        numbered = ordering.with_position(changes.drop("earlier"), "version")
+        compared = ordering.with_previous(rows, "figures", "earlier")
+        changes = compared.where("NOT figures <=> earlier").drop("earlier")
+        numbered = ordering.with_position(changes, "version")
         return ordering.with_next(numbered, "fetched_at", "valid_to")
 
     by_fetch = Ordering(COUNTY_KEY, ["fetched_at"])
@@ -56,7 +57,7 @@ def overall_trend_as_of(
     """Reproduce the state trend as it was known when each day began, and mark later revisions."""
     row = F.struct(*RECENCY, "name", "pctui_pt")
 
-    def known_on(day: date):
+    def known_on(day: date) -> Column:
         fetched = F.col("fetched_at") < F.lit(day).cast("timestamp_ntz")
         return F.struct(F.lit(day).alias("as_of"), F.max(F.when(fetched, row)).alias("known"))
 
@@ -65,7 +66,7 @@ def overall_trend_as_of(
         all_races(read_table(spark, source, RACE_ROWS))
         .groupBy(*STATE_KEY)
         .agg(F.max(row).alias("now"), F.array(*map(known_on, days)).alias("looks"))
-        .select(*STATE_KEY, percent_as_fraction(F.col("now.pctui_pt")).alias("percent_now"), "looks")
+        .withColumn("percent_now", percent_as_fraction(F.col("now.pctui_pt")))
     )
     then = percent_as_fraction(F.col("known.pctui_pt")).alias("percent_uninsured")
     return (

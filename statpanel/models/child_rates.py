@@ -33,8 +33,8 @@ def estimate_child_rates(figures: DataFrame, known: Column) -> DataFrame:
     means = (F.zeroifnull(denoised(F.avg(rate), 12)) for rate in (*taught.values(), known))
     mean_children, mean_total, mean_guess = summed.agg(*means).first()
     share = F.try_divide(F.col("state_children") + mean_children, F.col("state_total") + mean_total)
-    estimate = F.col("total") * F.coalesce(share, F.lit(1.0))
-    return summed.withColumns({"estimate": clipped(estimate, 0, 1), "mean_guess": F.lit(mean_guess)})
+    estimate = clipped(F.col("total") * F.coalesce(share, F.lit(1.0)), 0, 1)
+    return summed.withColumns({"estimate": estimate, "mean_guess": F.lit(mean_guess)})
 
 
 def impute_child_rates(

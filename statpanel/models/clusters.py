@@ -45,15 +45,16 @@ def _by_level(profiles: DataFrame, n_clusters: int) -> Column:
 
     Counties differ mostly by level, so this start leaves only a few passes over the full data.
     """
-    shares = F.expr(f"array({', '.join(map(str, np.linspace(0, 1, _LEVEL_QUANTILES + 2)[1:-1]))})")
-    sketch = F.percentile_approx(array_sum("profile"), shares.cast("array<double>"))
+    level = array_sum("profile")
+    shares = np.linspace(0, 1, _LEVEL_QUANTILES + 2)[1:-1]
+    sketch = F.percentile_approx(level, constant(shares.tolist(), "array<double>"))
     levels = np.array(profiles.agg(sketch).first()[0] or [0.0])
     cuts = np.quantile(levels, np.arange(1, n_clusters) / n_clusters)
     for _ in range(MAX_PASSES):
         groups = np.searchsorted(cuts, levels)
         means = np.array([levels[groups == group].mean() for group in np.unique(groups)])
         cuts = (means[:-1] + means[1:]) / 2
-    below = F.filter(constant(cuts.tolist(), "array<double>"), lambda cut: cut < array_sum("profile"))
+    below = F.filter(constant(cuts.tolist(), "array<double>"), lambda cut: cut < level)
     return F.size(below) + 1
 
 

@@ -3,7 +3,7 @@
 A county's published rate is a noisy sample, so its latest value is a poor forecast. The model works
 on logarithms, because rates move in proportion, and has two learned parts:
 
-* a national *index* of how all counties moved from year to year, which continues at its median step;
+* a national *index* of how all counties moved from year to year, continued at its median step;
 * a *decay*, by which each earlier year counts less in a county's average level relative to that
   index. It is the one that would have forecast the last training year best.
 """

@@ -27,6 +27,10 @@ def _weighted_sum(weights: np.ndarray) -> Column:
     return F.expr(" + ".join(f"x[{i}] * double('{w!r}')" for i, w in enumerate(weights.tolist())))
 
 
+def _logistic(score: Column | str) -> Column:
+    return 1 / (1 + F.exp(F.negative(score)))
+
+
 def fit_logistic(examples: DataFrame, width: int, penalty: float = PENALTY) -> np.ndarray:
     """Ridge logistic regression of ``label`` on the array ``x``, whose first term is not penalised.
 
@@ -43,7 +47,7 @@ def fit_logistic(examples: DataFrame, width: int, penalty: float = PENALTY) -> n
     weights, step, least_loss = np.zeros(width), np.zeros(width), np.inf
     for _ in range(MAX_STEPS):
         trial = weights - step
-        scored = examples.withColumn("z", _weighted_sum(trial)).selectExpr("*", "1 / (1 + exp(-z)) p")
+        scored = examples.withColumn("z", _weighted_sum(trial)).withColumn("p", _logistic("z"))
         loss, *derivatives = scored.selectExpr(*(f"avg({moment})" for moment in moments)).first()
         loss += trial @ ridge @ trial / 2
         if loss > least_loss + 1e-12:
@@ -61,9 +65,10 @@ def _situations(spark: SparkSession, source: str) -> DataFrame:
     """The states whose features are all known, with ``label`` 1, 0 or null."""
     coverage = state_rows(read_table(spark, source, COVERAGE_ROWS))
     that_year = filter_equals(coverage, "data_year", YEAR_BEFORE_EXPANSION)
+    limits = current_rows(read_table(spark, source, LIMIT_ROWS), "location", LIMIT_FEATURE)
     joined = (
         current_rows(that_year, "location", SHARE_FEATURES)
-        .join(current_rows(read_table(spark, source, LIMIT_ROWS), "location", LIMIT_FEATURE), "location")
+        .join(limits, "location")
         .join(expansion_flags(read_table(spark, source, POLICY_ROWS)), "location", "left")
     )
     typed = cast_numeric(joined, dict.fromkeys(FEATURES, "double")).where(all_present(FEATURES))
@@ -97,7 +102,7 @@ def expansion_propensity(spark: SparkSession, source: str, output: str | None =
         weights = fit_logistic(states.where(labelled), 1 + len(FEATURES))
         terms = [("intercept", None, None), *scaling]
         model = [(*term, weight) for term, weight in zip(terms, weights.tolist(), strict=True)]
-        propensity = 1 / (1 + F.exp(-_weighted_sum(weights)))
+        propensity = _logistic(_weighted_sum(weights))
 
     schema = "term string, mean double, deviation double, weight double"
     store_parameters(spark, model, schema, files.join(output_folder(spark, output), "model"))

@@ -17,9 +17,9 @@ def _mean(array: str) -> Column:
 def fit_year_effects(histories: DataFrame) -> dict[int, float]:
     """The least-squares effect of each year, exactly and in one pass.
 
-    Measuring rates from their county's mean removes the county levels, which leaves one equation per
-    year. Counties rated in the same years add the same coefficients, so Spark first sums them up by
-    that pattern and then into a table of years by years, which is all that is collected.
+    Measuring rates from their county's mean removes the county levels, which leaves one equation
+    per year. Counties rated in the same years add the same coefficients, so Spark first sums them
+    up by that pattern and then into a table of years by years, which is all that is collected.
     """
     terms = (
         histories.withColumn("mean_rate", _mean("rates"))

@@ -6,11 +6,11 @@ number of passes over ever fewer links (Bögeholz, Brand and Todor, "In-database
 analysis", 2020). A hub is only ever aggregated or looked up, never gathered with its neighbours.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statpanel.operators.combine import join_lookup
-from statpanel.storage.workspace import checkpoint
+from statpanel.storage.parquet import store_table
+from statpanel.storage.workspace import work_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,30 +20,44 @@ def connected_components(links: DataFrame) -> DataFrame:
     are not returned.
     """
     pairs = links.toDF("node", "other").where("node != other")
-    edges = checkpoint(pairs.selectExpr("stack(2, node, other, other, node) AS (node, other)"))
+    edges = _stored(pairs.selectExpr("stack(2, node, other, other, node) AS (node, other)"))
 
     merges = []
     while not edges.isEmpty():
-        merges.append(checkpoint(_choose_leaders(edges, seed=len(merges))))
-        edges = checkpoint(_contract(edges, merges[-1]))
+        merges.append(_stored(_choose_leaders(edges, turn=len(merges))))
+        edges = _stored(_contract(edges, merges[-1]))
 
     labels = merges.pop() if merges else edges.toDF("node", "leader")
     for merge in reversed(merges):
-        followed = join_lookup(merge, labels.toDF("leader", "final"), "leader", how="left")
+        followed = merge.join(labels.toDF("leader", "final"), "leader", "left")
         labels = followed.selectExpr("node", "coalesce(final, leader) AS leader")
     return labels.toDF("node", "component")
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    own, other = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("candidate"))
-        for end in ("node", "other")
-    )
-    return edges.groupBy("node").agg(F.min(F.least(own, other))["candidate"].alias("leader"))
+def _stored(df: DataFrame) -> DataFrame:
+    """Cut the lineage with a table, whose true size Spark then knows.
+
+    A checkpoint would keep the estimate of the joins behind it, which compounds from pass to pass.
+    """
+    return store_table(df, work_folder(df.sparkSession))
+
+
+def _choose_leaders(edges: DataFrame, turn: int) -> DataFrame:
+    """Each node's first-ranked neighbour, or itself.
+
+    The first pass ranks by the nodes themselves, which settles a star around a least node at once.
+    """
+
+    def ranked(end: str) -> Column:
+        draw = F.xxhash64(F.lit(turn), end) if turn else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("candidate"))
+
+    first = F.min(F.least(ranked("node"), ranked("other")))
+    return edges.groupBy("node").agg(first["candidate"].alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Move both ends of every edge to their leaders, and drop the edges that close up."""
+    """Move one end of every edge to its leader, then the other; drop the edges that close up."""
     for _ in range(2):
-        edges = join_lookup(edges, leaders, "node").selectExpr("other AS node", "leader AS other")
+        edges = edges.join(leaders, "node").selectExpr("other AS node", "leader AS other")
     return edges.where("node != other").distinct()

@@ -1,8 +1,9 @@
 """Exact ranks and quantiles for groups of any size.
 
-Spark's own ``percentile`` and ``rank`` gather a whole group in one task. Here rows are first counted
-per distinct value, which shrinks published statistics to a few hundred rows per group. A group that
-is still large after that is cut into ranges of values, which are accumulated in separate tasks.
+Spark's own ``percentile`` and ``rank`` gather a whole group in one task. Here rows are first
+counted per distinct value, which shrinks published statistics to a few hundred rows per group. A
+group that is still large after that is cut into ranges of values, which are accumulated in separate
+tasks.
 """
 
 from collections.abc import Sequence
@@ -67,8 +68,8 @@ def mean(value: str) -> Column:
 def gini(value: str) -> Column:
     """An aggregate over ``value_counts``: the Gini coefficient, null unless the sum is positive.
 
-    In the sum of all differences, a value is added once per row below it and subtracted once per row
-    above it, so no pairs need to be formed.
+    In the sum of all differences, a value is added once per row below it and subtracted once per
+    row above it, so no pairs need to be formed.
     """
     amount = F.col(value) * F.col("n")
     below_minus_above = F.expr("(n_through - n) - (n_total - n_through)")

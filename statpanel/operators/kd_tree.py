@@ -65,7 +65,8 @@ class KdTree:
             far_gaps[np.arange(len(rows)), self.axes[node]] = offset**2
             cross = far_gaps.sum(axis=1) < radii[rows] ** 2
             near = 2 * node + (offset > 0)
-            rows, node = np.concatenate([rows, rows[cross]]), np.concatenate([near, near[cross] ^ 1])
+            rows = np.concatenate([rows, rows[cross]])
+            node = np.concatenate([near, near[cross] ^ 1])
             gaps = np.concatenate([gaps, far_gaps[cross]])
             if owners is not None:
                 foreign = owners[node] != groups[rows]

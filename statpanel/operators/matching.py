@@ -1,10 +1,10 @@
 """Match texts to known names that are at most one edit away, with an equi-join.
 
 Two texts differ by one replacement if they agree on what stands before and after some character. So
-each known name is filed under all such "before, after" pairs and under its whole text, and each text
-asks for the keys that one insertion, deletion or replacement would lead to. Every shared key is a
-true match. There are no candidates to verify, and a key can be reduced to its best name before the
-join, however many names resemble each other.
+each known name is filed under all such "before, after" pairs and under its whole text, and each
+text asks for the keys that one insertion, deletion or replacement would lead to. Every shared key
+is a true match. There are no candidates to verify, and a key can be reduced to its best name before
+the join, however many names resemble each other.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -108,8 +108,8 @@ def nearest_neighbours(
             lambda cell: _search_home(cell, space, k, reach), f"{_SEARCH}, {_FINDS}"
         )
     )
-    sole_groups = home.groupBy("cell").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    owners = dict(sole_groups.where("low = high").select("cell", "low").collect())
+    groups = home.groupBy("cell").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    owners = dict(groups.where("low = high").select("cell", "low").collect())
 
     searches = home.drop("peers", "distances")
     visits = searches.mapInArrow(lambda rows: _plan_visits(rows, space, owners), _SEARCH)

@@ -17,8 +17,8 @@ from statpanel.storage.workspace import checkpoint
 # A key with more rows than this is cut into blocks of about this size.
 MAX_ROWS_PER_WINDOW = 50_000
 
-# Blocks are found from this many sampled rows each. Beyond this many blocks they grow instead, which
-# bounds both the sample and the list of cuts.
+# Blocks are found from this many sampled rows each. Beyond this many blocks they grow instead,
+# which bounds both the sample and the list of cuts.
 SAMPLES_PER_BLOCK = 16
 MAX_BLOCKS = 4096
 
@@ -79,7 +79,8 @@ class Ordering:
         summary = {"_edge": edge(col, F.struct(*self.order))}
         carried = self._carry(df, summary, {out: shift("_edge").over(self._across())})
         at_cut = shift(self.block).over(within).isNull()
-        return carried.withColumn(out, F.when(at_cut, F.col(out)).otherwise(shift(col).over(within)))
+        inside = shift(col).over(within)
+        return carried.withColumn(out, F.when(at_cut, F.col(out)).otherwise(inside))
 
     def _within(self) -> WindowSpec:
         block = [] if self.block is None else [self.block]
@@ -106,8 +107,9 @@ def apply_in_order(
 ) -> DataFrame:
     """Run ``step`` with plain windows on ordinary keys, and block by block on crowded ones.
 
-    Crowded keys and their cuts are estimated from a sample of ``sized_by``, a cheaper table with the
-    same keys and order (default: ``df``). The estimate affects only the speed, never the result.
+    Crowded keys and their cuts are estimated from a sample of ``sized_by``, a cheaper table with
+    the same keys and order (default: ``df``). The estimate affects only the speed, never the
+    result.
     """
     key = F.xxhash64(F.lit(0), *ordering.keys)
     position = F.struct(key.alias("_key"), *ordering.order)

@@ -54,7 +54,7 @@ def bootstrap_means(
         .applyInArrow(resample, schema)
     )
     means = (
-        shard_sums.select(*keys, "size", "observed", F.posexplode("drawn").alias("replicate", "sum"))
+        shard_sums.select("*", F.posexplode("drawn").alias("replicate", "sum"))
         .groupBy(*keys, "replicate")
         .agg(
             F.sum("size").alias("n"),

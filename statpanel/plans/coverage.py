@@ -43,7 +43,8 @@ COLOR_ORDER = {"Medicaid": 1, "Employer": 2, "Other": 3, "Uninsured": 4}
 
 def with_other_share(coverage: DataFrame) -> DataFrame:
     """Type the six shares and add ``other``, the sum of the three small ones."""
-    return sum_columns(cast_numeric(coverage, dict.fromkeys(SHARES, "double")), OTHER_SHARES, "other")
+    typed = cast_numeric(coverage, dict.fromkeys(SHARES, "double"))
+    return sum_columns(typed, OTHER_SHARES, "other")
 
 
 def coverage_shares(coverage: DataFrame, scope: Scope = "cell") -> DataFrame:

@@ -58,7 +58,7 @@ def county_histories(rates: DataFrame) -> DataFrame:
 def county_profiles(
     county_rows: DataFrame, *cols: str, years: Sequence[int] = ESTIMATE_YEARS
 ) -> DataFrame:
-    """Each county rated in all the years: its rates as ``profile``, and its last year's ``cols``."""
+    """Each county rated in all the years: its rates as ``profile``, and its latest ``cols``."""
     rates = county_rates(filter_any_of(county_rows, "data_year", years), *cols)
     series = F.sort_array(F.collect_list(F.struct("data_year", "rate", *cols)))
     latest = (f"element_at(series, -1).{name} AS {name}" for name in cols)

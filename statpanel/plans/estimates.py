@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from statpanel.domain import ALL_RACES, BLACK, SNAPSHOT_YEAR, WHITE
+from statpanel.domain import ALL_RACES, BLACK, MEASURE_TYPES, SNAPSHOT_YEAR, WHITE
 from statpanel.operators import (
     case_map,
     cast_numeric,
@@ -17,7 +17,7 @@ from statpanel.operators import (
 )
 from statpanel.operators.cleaning import Scope
 
-ESTIMATE_TYPES = {"nui_pt": "bigint", "pctui_pt": "double", "time": "int"}
+ESTIMATE_TYPES = MEASURE_TYPES | {"time": "int"}
 
 # The states that the trend chart singles out: the largest decrease (1) and the smallest (2).
 HIGHLIGHTS = {"New Mexico": 1, "Massachusetts": 2}
@@ -44,12 +44,16 @@ def _by_category(estimates: DataFrame, code: str, label: str) -> DataFrame:
     return _typed(estimates, "name", "stabrev", "nui_pt", "pctui_pt", code, label, "time", "state")
 
 
+def _of_groups(race: DataFrame, groups: Sequence[str]) -> DataFrame:
+    chosen = filter_any_of(race, "race_desc", groups)
+    return _for_charts(_by_category(chosen, "racecat", "race_desc"))
+
+
 def group_snapshot(
     race: DataFrame, year: int = SNAPSHOT_YEAR, groups: Sequence[str] = (WHITE, BLACK)
 ) -> DataFrame:
     """One year's uninsured count and rate per state for some race groups, with a short label."""
-    chosen = filter_any_of(race, "race_desc", groups)
-    snapshot = filter_equals(_for_charts(_by_category(chosen, "racecat", "race_desc")), "time", year)
+    snapshot = filter_equals(_of_groups(race, groups), "time", year)
     return string_prefix(snapshot, "race_category", SHORT_LABEL_LENGTH, "race_cat_short")
 
 
@@ -57,9 +61,7 @@ def overall_trend(
     race: DataFrame, group: str = ALL_RACES, highlights: Mapping[str, int] = HIGHLIGHTS
 ) -> DataFrame:
     """The uninsured count and rate per state and year, with a code for highlighted states."""
-    chosen = filter_equals(race, "race_desc", group)
-    trend = _for_charts(_by_category(chosen, "racecat", "race_desc"))
-    return case_map(trend, "name", highlights, 0, "highlight")
+    return case_map(_of_groups(race, [group]), "name", highlights, 0, "highlight")
 
 
 def county_snapshot(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statpanel.domain import OTHER_SHARES, POLICY_COUNTS, SHARES
+from statpanel.domain import MEASURE_TYPES, OTHER_SHARES, POLICY_COUNTS, SHARES
 from statpanel.operators import (
     add_literal,
     case_map,
@@ -20,7 +20,6 @@ from statpanel.plans.estimates import HIGHLIGHTS, SHORT_LABEL_LENGTH
 from statpanel.sources.tables import COUNTY_ROWS, COVERAGE_ROWS, POLICY_ROWS, RACE_ROWS, read_table
 
 SCOPES = ("cell", "row")
-MEASURE_TYPES = {"nui_pt": "bigint", "pctui_pt": "double"}
 
 
 def typed_county_measures(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:

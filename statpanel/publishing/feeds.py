@@ -191,7 +191,8 @@ def decode_feeds(
         names = sorted({name for feed in by_layout[layout] for name in feed.names})
         wanted = filter_any_of(documents(layout.kind), layout.kind.name_col, names)
         used = reduce(or_, map(Feed.selects, by_layout[layout]), F.expr("row_no = 0"))
-        return store_table(layout.decode(spread(wanted)).where(used), files.join(folder, layout.name))
+        decoded = layout.decode(spread(wanted))
+        return store_table(decoded.where(used), files.join(folder, layout.name))
 
     tables = run_together(spark, [partial(decode, layout) for layout in by_layout])
     return DecodedFeeds(dict(zip(by_layout, tables, strict=True)))

@@ -6,8 +6,8 @@ A run takes three steps, and each leaves an increment with the run's number:
 2. ``tables/<name>/`` gets the rebuilt rows of the batches that gained any;
 3. ``batches/`` lists those batches. This last write publishes the run, for all ten tables at once.
 
-A batch's rows are those of the last published run that built it. A run that was stopped is invisible
-to readers, and the next call finishes it, skipping whatever is complete.
+A batch's rows are those of the last published run that built it. A run that was stopped is
+invisible to readers, and the next call finishes it, skipping whatever is complete.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statpanel.operators import join_lookup, union_by_name
+from statpanel.operators import filter_equals, join_lookup, union_by_name
 from statpanel.publishing.charts import PUBLISHED_CHARTS, Chart
 from statpanel.publishing.feeds import (
     EXPORTS,
@@ -134,10 +134,10 @@ class ChartStore:
         lowest, highest = inputs.agg(F.min("batch_id"), F.max("batch_id")).first()
 
         def narrowed(kind: DocumentKind) -> DataFrame:
-            ids = inputs.where(F.col("input_table") == kind.table)
+            ids = filter_equals(inputs, "input_table", kind.table).select("input_id")
             # The range reaches the scan, which can then skip the files of all other batches.
             nearby = documents(kind).where(F.col("batch_id").between(lowest, highest))
-            return nearby.join(ids.select(F.col("input_id").alias(kind.id_col)), kind.id_col, "semi")
+            return nearby.join(ids.toDF(kind.id_col), kind.id_col, "left_semi")
 
         return narrowed
 

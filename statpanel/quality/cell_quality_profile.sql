@@ -7,7 +7,8 @@ WITH cells AS (
     FROM policy_rows UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS('enrollment')))
     UNION ALL SELECT 'coverage_rows', column_name, cell
     FROM coverage_rows UNPIVOT INCLUDE NULLS (
-        cell FOR column_name IN (employer, non_group, medicaid, medicare, military, uninsured, total)
+        cell FOR column_name
+        IN (employer, non_group, medicaid, medicare, military, uninsured, total)
     )
     UNION ALL SELECT 'income_rows', column_name, cell
     FROM income_rows UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS('\d|total')))

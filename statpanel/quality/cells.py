@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statpanel.domain import INCOME_BANDS, POLICY_COUNTS, SHARES
+from statpanel.domain import INCOME_BANDS, MEASURE_TYPES, POLICY_COUNTS, SHARES
 from statpanel.functions.cells import is_censored, is_missing, plain_decimal, whole_number
 from statpanel.functions.columns import labels_where
 from statpanel.operators import add_literal, cast_numeric, melt, union_by_name
@@ -18,8 +18,8 @@ from statpanel.storage.parquet import store_table, write_table
 from statpanel.storage.workspace import output_folder
 
 MEASURES = {
-    tables.COUNTY_ROWS: ("nui_pt", "pctui_pt"),
-    tables.RACE_ROWS: ("nui_pt", "pctui_pt"),
+    tables.COUNTY_ROWS: tuple(MEASURE_TYPES),
+    tables.RACE_ROWS: tuple(MEASURE_TYPES),
     tables.POLICY_ROWS: POLICY_COUNTS,
     tables.COVERAGE_ROWS: (*SHARES, "total"),
     tables.INCOME_ROWS: (*INCOME_BANDS, "total"),
@@ -40,7 +40,7 @@ def _cells_and_placeholders(rows: DataFrame, measures: Sequence[str]) -> DataFra
 
 
 def cell_quality_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Count the numbers, missing, censored and junk cells of every measure column, with its range."""
+    """Count the number, missing, censored and junk cells of each measure, and give its range."""
     cells = union_by_name(_measure_cells(spark, source, t) for t in (*MEASURES, *WIDE_TABLE_IDS))
     counts = (
         cells.withColumn("value", plain_decimal("cell"))
@@ -86,7 +86,7 @@ def validate_county_rows(spark: SparkSession, source: str, output: str | None =
     sound = F.least(*checks.values())
     reasons = labels_where({reason: ~passed for reason, passed in checks.items()})
 
-    accepted = cast_numeric(rows.where(sound).distinct(), {"nui_pt": "bigint", "pctui_pt": "double"})
+    accepted = cast_numeric(rows.where(sound).distinct(), MEASURE_TYPES)
     failing = rows.where(~sound).distinct().withColumn("reasons", reasons)
     quarantined, _ = run_together(
         spark,

@@ -1,5 +1,6 @@
 SELECT payload_id,
-       CASE WHEN http_status IS DISTINCT FROM 200 THEN 'failed' WHEN records IS NULL THEN 'malformed'
+       CASE WHEN http_status IS DISTINCT FROM 200 THEN 'failed'
+            WHEN records IS NULL THEN 'malformed'
             WHEN len(records) = 1 THEN 'empty' ELSE 'ok' END AS verdict,
        (len(records) - 1)::INTEGER AS n_rows,
        len([r FOR r IN records IF len(r) != len(records[1])])::INTEGER AS n_ragged,

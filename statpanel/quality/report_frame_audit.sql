@@ -2,7 +2,8 @@ WITH counts AS (
     SELECT file_id, coalesce(max(width), 0)::INTEGER AS n_columns,
            (count(*) FILTER (kept))::INTEGER AS n_rows,
            (count(*) FILTER (kept AND place = 'United States'))::INTEGER AS n_national,
-           (count(place) FILTER (kept) - count(DISTINCT place) FILTER (kept))::INTEGER AS n_repeated,
+           (count(place) FILTER (kept) - count(DISTINCT place) FILTER (kept))::INTEGER
+               AS n_repeated,
            (count(*) FILTER (kept AND n_cells = 1))::INTEGER AS n_notes,
            (count(*) FILTER (kept AND n_cells > width))::INTEGER AS n_wide,
            (count(*) FILTER (row_no > 52 AND n_cells > 1))::INTEGER AS n_cut_rows

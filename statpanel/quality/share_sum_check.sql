@@ -1,5 +1,6 @@
 WITH sums AS (
-    SELECT location, data_year, CASE WHEN count(share) = 6 THEN round(sum(share), 9) END AS share_sum,
+    SELECT location, data_year,
+           CASE WHEN count(share) = 6 THEN round(sum(share), 9) END AS share_sum,
            (count(*) FILTER (cell = '<.01'))::INTEGER AS n_censored
     FROM (
         SELECT *, if(cell = '<.01', 0, plain_decimal(cell)) AS share

@@ -24,7 +24,7 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A full run compiles more than the 100 classes that Spark would keep.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python line of every column expression doubles the time it takes to build a plan.
+    # Recording the Python line of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -39,6 +39,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the settings that the user has not chosen a value for."""

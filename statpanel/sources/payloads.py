@@ -69,6 +69,6 @@ def scan_header_json(
     Unusable responses give no rows, and are written to ``set_aside`` with the reason.
     """
     payloads = spread(read_payloads(spark, source))
-    unusable = payloads.where(payload_problem().isNotNull()).withColumn("problem", payload_problem())
+    unusable = payloads.withColumn("problem", payload_problem()).where("problem IS NOT NULL")
     write_table(unusable.hint("rebalance"), files.join(output_folder(spark, output), "set_aside"))
     return data_rows(decode_payloads(payloads, columns)).select("payload_id", "row_no", *columns)

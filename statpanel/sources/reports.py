@@ -126,12 +126,13 @@ def _decode_by_period(
     frame: Frame,
 ) -> DataFrame:
     """One row per data row and period; ``headers_of`` names a period's measure columns."""
+
+    def slot(period: Column) -> Column:
+        return F.struct(period.alias("period"), _positions(headers_of(period)).alias("_of"))
+
     id_headers = text_array(ids.values())
     dated = frame_reports(reports, frame).withColumn("_periods", F.array_distinct(periods))
-    slots = F.transform(
-        "_periods",
-        lambda period: F.struct(period.alias("period"), _positions(headers_of(period)).alias("_of")),
-    )
+    slots = F.transform("_periods", slot)
     bound = dated.withColumns({"_at": _positions(id_headers), "_slots": slots})
     wanted = F.concat(id_headers, F.flatten(F.transform("_periods", headers_of)))
     problem = F.when(F.size("_periods") == 0, "no period columns").otherwise(_lacking(wanted))

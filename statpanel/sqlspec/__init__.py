@@ -9,14 +9,13 @@ import re
 from functools import cache
 from pathlib import Path
 
-_WHOLE = r"CASE WHEN regexp_full_match({0}, ' *[+-]?(\d+\.?0*|\.0+) *') THEN try_cast({0} AS %s) END"
+_IF_DECIMAL = r"CASE WHEN regexp_full_match({0}, ' *[+-]?(\d+\.?\d*|\.\d+) *') THEN "
+_IF_WHOLE = r"CASE WHEN regexp_full_match({0}, ' *[+-]?(\d+\.?0*|\.0+) *') THEN "
 
 SHORTHANDS = {
-    "plain_decimal": (
-        r"CASE WHEN regexp_full_match({0}, ' *[+-]?(\d+\.?\d*|\.\d+) *') THEN {0}::DOUBLE END"
-    ),
-    "whole_bigint": _WHOLE % "BIGINT",
-    "whole_int": _WHOLE % "INTEGER",
+    "plain_decimal": _IF_DECIMAL + "try_cast({0} AS DOUBLE) END",
+    "whole_bigint": _IF_WHOLE + "try_cast({0} AS BIGINT) END",
+    "whole_int": _IF_WHOLE + "try_cast({0} AS INTEGER) END",
     "cell_headed": "cells[list_position(header, {0})]",
 }
 

@@ -29,7 +29,9 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a folder written by ``write_csv``. The declared schema keeps codes like ``01`` text."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    # Left unset, this is the NUL character, which would then vanish from quoted text.
+    return reader.option("charToEscapeQuoteEscaping", '"').csv(path)
 
 
 def sink_csv(tables: Mapping[str, DataFrame], directory: str) -> None:

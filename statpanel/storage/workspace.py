@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from statpanel.session import is_single_machine
 from statpanel.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -21,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
         if folder is None:
-            if context.master != "local" and not context.master.startswith("local["):
+            if not is_single_machine(spark):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
             folder = tempfile.mkdtemp(prefix="statpanel-")
         context.setCheckpointDir(folder)

@@ -53,9 +53,10 @@ def _revise_alerts(
         join_lookup(table.read(before=number), touched, COUNTY_KEY, how="left_semi")
         for table in (history, alerts)
     )
-    due = add_literal(large_revisions(union_by_name([arrived, earlier]), points), "withdrawn", False)
+    due = large_revisions(union_by_name([arrived, earlier]), points)
     lapsed = standing.where("NOT withdrawn").join(due, "row_id", "left_anti")
-    alerts.upsert(union_by_name([due, add_literal(lapsed, "withdrawn", True)]), number)
+    changes = [add_literal(due, "withdrawn", False), add_literal(lapsed, "withdrawn", True)]
+    alerts.upsert(union_by_name(changes), number)
 
 
 def stream_revision_alerts(
@@ -67,9 +68,9 @@ def stream_revision_alerts(
 ) -> DataFrame:
     """Raise an alert whenever a revision moves a county's rate by two points or more.
 
-    A late row takes its place by fetch time, so it can alter an alert or withdraw it. The rates seen
-    so far are kept in the table ``rates`` rather than in memory, and ``alerts`` keeps withdrawn
-    alerts with a mark. Returns those that stand.
+    A late row takes its place by fetch time, so it can alter an alert or withdraw it. The rates
+    seen so far are kept in the table ``rates`` rather than in memory, and ``alerts`` keeps
+    withdrawn alerts with a mark. Returns those that stand.
     """
     output = output_folder(spark, output)
     history = AppendTable(spark, files.join(output, "rates"), _RATES_SCHEMA)

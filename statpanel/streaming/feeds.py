@@ -9,7 +9,7 @@ from statpanel.plans.current import STATE_KEY, expansion_flags, state_rows
 from statpanel.sources.tables import COUNTY_ROWS, COVERAGE_ROWS, POLICY_ROWS, RACE_ROWS, read_table
 from statpanel.storage import files
 from statpanel.storage.increments import AppendTable, KeyedTable
-from statpanel.storage.workspace import output_folder
+from statpanel.storage.workspace import checkpoint, output_folder
 from statpanel.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
 
 LATE_AFTER = "INTERVAL 24 HOURS"
@@ -59,7 +59,7 @@ def stream_flagged_coverage(
     """
     output = output_folder(spark, output)
     coverage = AppendTable(spark, files.join(output, "coverage"), _COVERAGE_SCHEMA)
-    flags = fill_missing(expansion_flags(read_table(spark, source, POLICY_ROWS)))
+    flags = checkpoint(fill_missing(expansion_flags(read_table(spark, source, POLICY_ROWS))))
     shares = {"medicaid": "double", "uninsured": "double"}
 
     def store(rows: DataFrame, number: int) -> None:

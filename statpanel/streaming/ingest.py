@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statpanel.domain import EXPECTED_FILES, NATIONAL, SNAPSHOT_YEAR
@@ -13,7 +13,6 @@ from statpanel.functions.json_table import is_json_table
 from statpanel.operators import union_by_name
 from statpanel.plans.coverage import coverage_shares
 from statpanel.session import run_together
-from statpanel.sources.decoded import data_rows, problem_rows
 from statpanel.sources.documents import HTTP_OK, spread
 from statpanel.sources.payloads import decode_payloads
 from statpanel.sources.report_scans import SHARE_COLUMNS, period_files
@@ -136,7 +135,7 @@ def stream_batch_readiness(
     output = output_folder(spark, output)
     status = KeyedTable(spark, files.join(output, "status"), _STATUS_SCHEMA, ("batch_id",))
 
-    def times_met(needs: tuple[str, ...]):
+    def times_met(needs: tuple[str, ...]) -> Column:
         firsts = (F.expr(f"min(if(need = '{need}', fetched_at, NULL))") for need in needs)
         return F.array_compact(F.array(*firsts))
 

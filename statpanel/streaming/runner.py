@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statpanel.session import default_settings
+from statpanel.session import default_settings, is_single_machine
 from statpanel.sources.tables import SCHEMAS, table_path
 from statpanel.storage import files
 
@@ -13,13 +13,15 @@ from statpanel.storage import files
 # worked off in steps that are each saved.
 BYTES_PER_CORE = 256 * 2**20
 
-# State is as large as the table that it maintains, so it is kept on disk, and only its changes are
-# uploaded with each micro-batch.
-STATE_SETTINGS = {
+STREAM_SETTINGS = {
+    # State is as large as the table that it maintains, so it is kept on disk, and only its changes
+    # are uploaded with each micro-batch.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Lets a small micro-batch that is cached for several tables be written as few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -61,7 +63,11 @@ def run_stream(
         .option("checkpointLocation", files.join(output, "progress"))
         .trigger(**trigger)
     )
-    with default_settings(rows.sparkSession, STATE_SETTINGS):
+    spark, settings = rows.sparkSession, dict(STREAM_SETTINGS)
+    if is_single_machine(spark):
+        # State partitions are never merged at run time, and Spark's 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, settings):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -2,8 +2,8 @@ WITH needs AS (
     SELECT batch_id, 'file' AS kind, min(fetched_at) AS met_at
     FROM report_data_rows
     WHERE regexp_full_match(file_name, 'coverage_by_state_20(0[89]|1\d)\.csv') OR file_name IN (
-        'medicaid_expansion_enrollment.csv', 'uninsured_by_fpl_2018.csv', 'medicaid_age_percent.csv',
-        'medicaid_age_number.csv', 'uninsured_by_age_2008_2019.csv',
+        'medicaid_expansion_enrollment.csv', 'uninsured_by_fpl_2018.csv',
+        'medicaid_age_percent.csv', 'medicaid_age_number.csv', 'uninsured_by_age_2008_2019.csv',
         'medicaid_parents_income_eligibility.csv'
     )
     GROUP BY batch_id, file_name

@@ -68,7 +68,9 @@ class _Maker(Random):
 
     def county_row(self) -> dict:
         row = self.estimate() | {"county": self.choice(["001", "002", "003", "004", "005", "006"])}
-        names = ['A "B", C, D', " padded ", "back\\slash\\", "two\nlines", "c\r\nd", "e\rf", "Ö, ZZ"]
+        names = [
+            'A "B", C, D', " padded ", "back\\slash\\", "two\nlines", "c\r\nd", "e\rf", "Ö, ZZ"
+        ]
         geoid = self.choice([row["state"]] * 9 + ["01"]) + row["county"]
         return row | {"geoid": geoid, "name": self.choice([*names, "#1", '"', "", "  ", None])}
 
@@ -81,7 +83,8 @@ class _Maker(Random):
         location = self.choice(LOCATIONS)
         flag = "Yes" if location in STATES[:3] else "No" if location in STATES[3:5] else None
         counts = {name: self.cell(0, 900, None) for name in domain.POLICY_COUNTS}
-        return {"location": location, "expanded_medicaid": flag or self.choice([None, "yes"])} | counts
+        unclear = self.choice([None, "yes"]) if flag is None else None
+        return {"location": location, "expanded_medicaid": flag or unclear, **counts}
 
     def wide_row(self, measures: list[str] | tuple[str, ...], **more: object) -> dict:
         return {"location": self.choice(LOCATIONS), **self.shares(measures), **more}
@@ -104,7 +107,9 @@ class _Maker(Random):
     def payload(self, payload_id: int) -> dict:
         dataset = self.choice(["race", "race", "county", "county", "age"])
         ages = [name.replace("RACE", "AGE") for name in RACE_HEADER]
-        header = self.disturbed({"race": RACE_HEADER, "age": ages, "county": COUNTY_HEADER}[dataset])
+        header = self.disturbed(
+            {"race": RACE_HEADER, "age": ages, "county": COUNTY_HEADER}[dataset]
+        )
         records = [header]
         for _ in range(self.choice([0, 5, 30])):
             row = self.county_row() if dataset == "county" else self.race_row()

@@ -30,7 +30,9 @@ def complete_download(batch_id: int = 1) -> dict[str, list[dict]]:
         ["Location", *(f"2008__{group}" for group in domain.AGE_GROUP_HEADERS.values())],
         [domain.NATIONAL, 2_000_000, "N/A", 2_500_000],
     ]
-    limits = [["Location", "May 2003", "January 2009", "December 2009"], ["Northland", 1, 1.25, 1.5]]
+    limits = [
+        ["Location", "May 2003", "January 2009", "December 2009"], ["Northland", 1, 1.25, 1.5]
+    ]
     reports = {
         **dict.fromkeys(domain.COVERAGE_FILES, coverage),
         **dict.fromkeys(domain.AGE_FILES, ages),

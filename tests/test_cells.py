@@ -36,7 +36,10 @@ def test_numbers_are_read_by_type(spark):
     [
         ([None, "", "  ", "N/A", " NaN "], (True, False, False)),
         (["<.01"], (False, True, False)),
-        (["n/a", " <.01", "1e3", "2d", "Infinity", "1,204", "7\n", "\t7", "١", "."], (False, False, True)),
+        (
+            ["n/a", " <.01", "1e3", "2d", "Infinity", "1,204", "7\n", "\t7", "١", "."],
+            (False, False, True),
+        ),
     ],
     ids=["missing", "censored", "junk"],
 )

@@ -30,7 +30,9 @@ def test_a_job_takes_its_folders_and_options(run, source, output, capsys):
 def test_returned_rows_can_be_saved(spark, run, source, output):
     deliver(source, county_rows=[county("01001", 2009, 7.5)])
     run("county_wide_by_year", source, "--years", 2008, 2009, "--save", output, "--format", "csv")
-    saved = read_csv(spark, str(output), "geoid string, name string, rate_2008 double, rate_2009 double")
+    saved = read_csv(
+        spark, str(output), "geoid string, name string, rate_2008 double, rate_2009 double"
+    )
     assert_rows(saved, [("01001", "County 01001", None, 7.5)])
 
 

@@ -48,7 +48,9 @@ def test_a_damaged_body_is_judged_as_by_a_strict_parser(spark):
         patch = random.choice(["", *'[],"\\ \n\t\f1un{'])
         texts.add(text[:cut] + patch + text[cut + random.randrange(3) :])
 
-    judged = small_table(spark, [(t,) for t in texts], "body string").select("*", is_json_table("body"))
+    judged = small_table(spark, [(t,) for t in texts], "body string").select(
+        "*", is_json_table("body")
+    )
     assert_rows(judged, [(text, is_table_in_python(text)) for text in texts])
 
 
@@ -88,7 +90,9 @@ _contents = st.builds(str.join, st.sampled_from(["\n", "\r\n"]), st.lists(_lines
 def test_any_report_is_cut_as_by_the_csv_module(spark, contents):
     frame = Frame(skip=1, rows=3)
     reports = small_table(spark, enumerate(contents), "file_id bigint, content string")
-    expected = [(i, *cell) for i, text in enumerate(contents) for cell in cells_in_python(text, frame)]
+    expected = [
+        (i, *cell) for i, text in enumerate(contents) for cell in cells_in_python(text, frame)
+    ]
     assert_rows(report_cells(reports, frame), expected)
 
 
@@ -103,7 +107,11 @@ def test_a_byte_order_mark_is_no_part_of_the_header(spark, source):
     [
         (lambda r: decode_named(r, {"a": "A", "b": "B", "c": "C"}), ["B"], "lacks A, C"),
         (lambda r: decode_positional(r, ["a", "b"]), ["A", "B", "C"], "3 columns, not 2"),
-        (decode_compound, ["Location", "2008__Total", "2008__Adults 19-64"], "lacks 2008__Children 0-18"),
+        (
+            decode_compound,
+            ["Location", "2008__Total", "2008__Adults 19-64"],
+            "lacks 2008__Children 0-18",
+        ),
         (lambda r: decode_periods(r, "limit"), ["Location", "2008"], "no period columns"),
     ],
 )
@@ -116,7 +124,9 @@ def test_unfit_headers_are_reported(spark, source, decode, header, problem):
 
 def test_file_paths_stand_in_for_the_columns_of_the_response_table(spark, source):
     (source / "7").mkdir(parents=True)
-    names = ["race.json", "7/12~county_2018.json", "7/13~age_2009.503.json", "7/14~age.timeout.json"]
+    names = [
+        "race.json", "7/12~county_2018.json", "7/13~age_2009.503.json", "7/14~age.timeout.json"
+    ]
     for name in names:
         (source / name).write_text("[]")
         os.utime(source / name, (0, 86_400))

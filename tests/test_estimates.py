@@ -22,7 +22,9 @@ def test_decile_breaks_are_real_rates_close_in_rank(spark, any_source):
 
 
 def test_distinct_counties_are_within_five_percent(spark, any_source):
-    rows = query(any_source, "SELECT strftime(fetched_at, '%Y-%m-01') AS month, geoid FROM county_rows")
+    rows = query(
+        any_source, "SELECT strftime(fetched_at, '%Y-%m-01') AS month, geoid FROM county_rows"
+    )
     months = approx_distinct_counties(spark, any_source).collect()
 
     assert sorted(str(month.month_start) for month in months) == sorted(set(rows.month))

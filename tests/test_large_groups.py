@@ -20,7 +20,10 @@ def skewed(spark):
     random = Random(3)
     keys = ["hot"] * 1500 + [f"cold {i % 100}" for i in range(500)]
     values = (random.choice([None, 7.0, *[random.gauss(10, 4)] * 8]) for _ in keys)
-    rows = [(key, step, value, random.randrange(4)) for step, (key, value) in enumerate(zip(keys, values))]
+    rows = [
+        (key, step, value, random.randrange(4))
+        for step, (key, value) in enumerate(zip(keys, values))
+    ]
     return small_table(spark, rows, "key string, step int, value double, size int")
 
 
@@ -44,7 +47,9 @@ def test_a_crowded_key_is_cut_into_small_blocks_with_the_same_result(skewed):
 def test_distributions_are_exact(skewed, max_rows):
     counts = value_counts(skewed, ["key"], "value", F.col("size"), max_rows)
     quantiles = [quantile("value", p) for p in (0, 0.25, 0.5, 1)]
-    figures = counts.groupBy("key").agg(*quantiles, mean("value"), gini("value"), weighted_median("value"))
+    figures = counts.groupBy("key").agg(
+        *quantiles, mean("value"), gini("value"), weighted_median("value")
+    )
 
     expected = []
     for key, group in skewed.dropna().toPandas().groupby("key"):

@@ -59,11 +59,15 @@ class TestMergingARelease:
         assert_rows(merge(), self.MERGED)
 
 
-@pytest.mark.parametrize("reloaded", [[("South", 2019, 0.25, "reloaded")], []], ids=["some", "none"])
+@pytest.mark.parametrize(
+    "reloaded", [[("South", 2019, 0.25, "reloaded")], []], ids=["some", "none"]
+)
 def test_reloading_a_year_replaces_it_whole_and_touches_no_other(spark, source, output, reloaded):
     stored = [{"location": "North", "data_year": year, "employer": "0.5"} for year in (2018, 2019)]
     records = [COVERAGE_HEADER, *([row[0], row[2]] for row in reloaded)]
-    deliver(source, coverage_rows=stored, report_files=[report("coverage_by_state_2019.csv", records)])
+    deliver(
+        source, coverage_rows=stored, report_files=[report("coverage_by_state_2019.csv", records)]
+    )
 
     other_years = []
     for _ in range(2):
@@ -74,7 +78,9 @@ def test_reloading_a_year_replaces_it_whole_and_touches_no_other(spark, source,
 
 
 def test_the_history_is_the_same_when_crowded_estimates_are_split(spark, source):
-    fetches = [county("01001", 2018, i // 3 % 2 or None, fetched_at=day(i // 2)) for i in range(600)]
+    fetches = [
+        county("01001", 2018, i // 3 % 2 or None, fetched_at=day(i // 2)) for i in range(600)
+    ]
     deliver(source, county_rows=[*fetches, county("01002", 2018, 5)])
     versions = estimate_versions(read_table(spark, source, COUNTY_ROWS), max_rows=40)
     assert assert_matches_sql(versions, source, statement("county_revision_history")) > 100

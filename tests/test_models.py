@@ -20,12 +20,15 @@ class TestYearEffects:
         fitted = county_year_effects(spark, any_source).toPandas()
         assert len(fitted) == len(query(any_source, "SELECT * FROM rated_counties"))
         for key in ("geoid", "data_year"):
-            assert (fitted.rate - fitted.expected_rate).groupby(fitted[key]).mean().abs().max() < 1e-9
+            residuals = (fitted.rate - fitted.expected_rate).groupby(fitted[key])
+            assert residuals.mean().abs().max() < 1e-9
 
     def test_a_panel_in_unconnected_pieces_gets_the_least_squares_fit(self, spark, source):
         random = Random(7)
         spans = [[2008, 2009], [2009, 2010], [2008, 2009, 2010], [2015, 2016], [2015, 2016], [2018]]
-        rows = [county(f"01{i}", y, random.randrange(30)) for i, span in enumerate(spans) for y in span]
+        rows = [
+            county(f"01{i}", y, random.randrange(30)) for i, span in enumerate(spans) for y in span
+        ]
         fitted = county_year_effects(spark, deliver(source, county_rows=rows)).toPandas()
 
         dummies = pd.get_dummies(fitted[["geoid", "data_year"]].astype(str)).to_numpy(float)
@@ -37,7 +40,8 @@ class TestClusters:
     @staticmethod
     def check(spark, source, output):
         profiles, _ = complete_profiles(source)
-        found = cluster_county_trends(spark, source, output).toPandas().set_index("geoid").sort_index()
+        found = cluster_county_trends(spark, source, output).toPandas()
+        found = found.set_index("geoid").sort_index()
         assert list(found.index) == list(profiles.index)
         assert set(found.cluster) <= {1, 2, 3, 4, 5}
         assert found.cluster.nunique() == min(5, len(profiles.drop_duplicates()))
@@ -46,13 +50,14 @@ class TestClusters:
         stored = sorted(spark.read.parquet(str(output / "centres")).collect())
         assert np.array([row.centre for row in stored]) == pytest.approx(centres.to_numpy())
         own = np.linalg.norm(profiles - centres.loc[found.cluster].to_numpy(), axis=1)
-        least = np.linalg.norm(profiles.to_numpy()[:, None] - centres.to_numpy(), axis=2).min(axis=1)
+        to_each = np.linalg.norm(profiles.to_numpy()[:, None] - centres.to_numpy(), axis=2)
         assert found.distance.to_numpy() == pytest.approx(own, abs=1e-9)
-        assert np.mean(own <= least + 1e-9) >= 0.95
+        assert np.mean(own <= to_each.min(axis=1) + 1e-9) >= 0.95
 
         by_level = profiles.to_numpy()[np.argsort(profiles.mean(axis=1).to_numpy(), kind="stable")]
         fifths = [part for part in np.array_split(by_level, 5) if len(part)]
-        assert (own**2).sum() <= sum(((part - part.mean(axis=0)) ** 2).sum() for part in fifths) + 1e-9
+        baseline = sum(((part - part.mean(axis=0)) ** 2).sum() for part in fifths)
+        assert (own**2).sum() <= baseline + 1e-9
 
     def test_clusters_are_settled_and_beat_cutting_by_level(self, spark, any_source, output):
         self.check(spark, any_source, output)
@@ -84,7 +89,9 @@ class TestForecast:
         assert_rows(spark.read.parquet(str(output / "errors")), [(scored.actual.count(), *errors)])
         assert max(RateModel.load(spark, str(output / "model")).index) == 2017
 
-    def test_every_county_gets_one_and_the_test_year_has_no_say(self, spark, awkward_source, source):
+    def test_every_county_gets_one_and_the_test_year_has_no_say(
+        self, spark, awkward_source, source
+    ):
         scored = forecast_county_rates(spark, awkward_source)
         expected = """
             SELECT geoid, arg_max(rate, data_year) FILTER (data_year < 2018) AS last_rate
@@ -101,7 +108,9 @@ class TestForecast:
     def test_without_a_usable_history_the_last_rate_is_kept_in_range(self, spark, source):
         rows = [county("01001", 2010, 12), county("01002", 2017, -1), county("01003", 2017, 250)]
         scored = forecast_county_rates(spark, deliver(source, county_rows=rows))
-        assert_rows(scored.select("last_rate", "forecast"), [(12.0, 12.0), (-1.0, 0.0), (250.0, 100.0)])
+        assert_rows(
+            scored.select("last_rate", "forecast"), [(12.0, 12.0), (-1.0, 0.0), (250.0, 100.0)]
+        )
 
 
 class TestChildRates:
@@ -139,7 +148,8 @@ class TestPropensity:
 
     def check(self, spark, source, output):
         """The scores are those that plain gradient descent arrives at."""
-        scored = expansion_propensity(spark, source, output).toPandas().set_index("location").sort_index()
+        scored = expansion_propensity(spark, source, output).toPandas()
+        scored = scored.set_index("location").sort_index()
         features = query(source, self.FEATURES).dropna().set_index("location").sort_index()
         assert list(scored.index) == list(features.index)
 
@@ -151,7 +161,8 @@ class TestPropensity:
             misses = 1 / (1 + np.exp(-x[taught] @ weights)) - y
             weights -= x[taught].T @ misses / len(y) + 0.01 * weights * [0, 1, 1, 1]
 
-        assert scored.propensity.to_numpy() == pytest.approx(1 / (1 + np.exp(-x @ weights)), abs=1e-10)
+        expected = 1 / (1 + np.exp(-x @ weights))
+        assert scored.propensity.to_numpy() == pytest.approx(expected, abs=1e-10)
         assert_rows(spark.read.parquet(str(output / "model")).select("weight"), weights[:, None])
 
     @staticmethod

@@ -45,7 +45,8 @@ def test_peer_counties_are_nearly_all_the_nearest(spark, sample_source):
 def test_recall_holds_over_many_cells_and_full_reach_is_exact(spark, options, recall):
     random = np.random.default_rng(4)
     groups = random.choice(["large", "large", "a", "b", "c", "d"], 3000).tolist()
-    assert search(spark, groups, random.normal(size=(3000, 11)), points_per_cell=100, **options) >= recall
+    vectors = random.normal(size=(3000, 11))
+    assert search(spark, groups, vectors, points_per_cell=100, **options) >= recall
 
 
 @pytest.mark.parametrize("spread", [0.0, 1.0], ids=["copies", "cloud"])
@@ -57,7 +58,9 @@ def test_a_large_group_far_from_all_others_still_finds_its_peers(spark, spread):
 
 
 @pytest.mark.parametrize(
-    "groups", [["a"], ["a"] * 9, ["a", "b", "b"], ["a"] * 900 + ["b", "c"], ["a"] * 900 + ["b"] * 6], ids=len
+    "groups",
+    [["a"], ["a"] * 9, ["a", "b", "b"], ["a"] * 900 + ["b", "c"], ["a"] * 900 + ["b"] * 6],
+    ids=len,
 )
 def test_points_get_fewer_peers_only_if_fewer_exist(spark, groups):
     vectors = np.random.default_rng(6).integers(0, 3, size=(len(groups), 3)).astype(float)

@@ -73,7 +73,9 @@ class TestCleaning:
         with pytest.raises(ValueError):
             ops.cast_numeric(shares, types)
 
-    @pytest.mark.parametrize(("scope", "hit"), [("cell", ("North", 2008, "0")), ("row", ("0", 0, "0"))])
+    @pytest.mark.parametrize(
+        ("scope", "hit"), [("cell", ("North", 2008, "0")), ("row", ("0", 0, "0"))]
+    )
     def test_a_censored_cell_is_zeroed_in_its_scope(self, shares, scope, hit):
         replaced = ops.replace_censored(shares, SHARE, scope=scope)
         assert_rows(replaced, [("United States", 2008, "0.5"), hit, (None, 2018, "N/A")])
@@ -117,10 +119,14 @@ class TestReshaping:
     @pytest.fixture
     def wide(self, spark):
         rows = [("partly", "1", "N/A", "3"), ("empty", None, "x", None)]
-        return small_table(spark, rows, "id string, `2008__a` string, `2008__b` string, `2009__b` string")
+        return small_table(
+            spark, rows, "id string, `2008__a` string, `2008__b` string, `2009__b` string"
+        )
 
     def test_melting_keeps_missing_values(self, wide):
-        long = ops.melt(wide, "id", {"2008__a": "A", "2008__b": "B"}, "name", "value", plain_decimal)
+        long = ops.melt(
+            wide, "id", {"2008__a": "A", "2008__b": "B"}, "name", "value", plain_decimal
+        )
         gaps = [("partly", "B", None), ("empty", "A", None), ("empty", "B", None)]
         assert_rows(long, [("partly", "A", 1.0), *gaps])
 
@@ -134,7 +140,9 @@ class TestReshaping:
         assert_rows(long, [("partly", 2008, 1.0, None), ("partly", 2009, None, 3.0)])
 
     def test_a_null_never_turns_into_zero(self, spark):
-        wide = spark.range(1).selectExpr("id", "1d AS y2008__a", "double(NULL) AS y2009__a", "2d AS y2009__b")
+        wide = spark.range(1).selectExpr(
+            "id", "1d AS y2008__a", "double(NULL) AS y2009__a", "2d AS y2009__b"
+        )
         assert_rows(ops.stack_compound(wide, "id"), [(0, 2008, 1.0, None), (0, 2009, None, 2.0)])
 
     def test_a_table_without_compound_names_is_rejected(self, shares):
@@ -144,19 +152,24 @@ class TestReshaping:
 
 class TestCombining:
     def test_null_keys_match_nothing_and_repeats_multiply(self, spark, shares):
-        flags = small_table(spark, [("North", "Yes"), ("North", "No"), (None, "?")], "location string, flag string")
+        flags = small_table(
+            spark, [("North", "Yes"), ("North", "No"), (None, "?")], "location string, flag string"
+        )
         joined = ops.join_lookup(shares, flags, "location", "flag").select("location", "flag")
         assert_rows(joined, [("North", "Yes"), ("North", "No")])
 
     def test_a_crosswalk_counts_each_complete_pair_once(self, spark, shares):
-        rows = [("North", "01", 2008), ("North", "01", 2009), ("North", "02", 2010), ("North", None, 2011)]
+        rows = [("North", code, year) for year, code in enumerate(["01", "01", "02", None], 2008)]
         trend = small_table(spark, rows, "name string, state string, time int")
         joined = ops.join_crosswalk(shares, trend, "location", "name", "state", keep_right_key=True)
         assert_rows(joined.select("name", "state"), [("North", "01"), ("North", "02")])
         assert "name" not in ops.join_crosswalk(shares, trend, "location", "name", "state").columns
 
     def test_tables_are_stacked_by_name(self, spark):
-        tables = [small_table(spark, [(1, "x")], "a int, b string"), small_table(spark, [("y",)], "b string")]
+        tables = [
+            small_table(spark, [(1, "x")], "a int, b string"),
+            small_table(spark, [("y",)], "b string"),
+        ]
         assert_rows(ops.union_by_name(tables), [(1, "x"), (None, "y")])
 
     def test_the_newest_fetch_wins_whole_even_if_it_came_first(self, spark):
@@ -167,5 +180,7 @@ class TestCombining:
             ("tie", 4, day(1), "second"),
             (None, 5, day(9), "keyless"),
         ]
-        landed = small_table(spark, rows, "key string, row_id bigint, fetched_at timestamp_ntz, cell string")
+        landed = small_table(
+            spark, rows, "key string, row_id bigint, fetched_at timestamp_ntz, cell string"
+        )
         assert_rows(ops.current_rows(landed, "key", "cell"), [("late", None), ("tie", "second")])

@@ -13,7 +13,9 @@ from tests.downloads import complete_download
 
 ADULTS, CHILDREN, TOTAL = domain.AGE_GROUP_HEADERS.values()
 NATIONAL_BY_AGE = [(2008, ADULTS, 2e6), (2008, CHILDREN, None), (2008, TOTAL, 2.5e6)]
-NATIONAL_SHARES = [("Medicaid", 0.25, 1), ("Employer", 0.5, 2), ("Other", 0.125, 3), ("Uninsured", 0.125, 4)]
+NATIONAL_SHARES = [
+    ("Medicaid", 0.25, 1), ("Employer", 0.5, 2), ("Other", 0.125, 3), ("Uninsured", 0.125, 4)
+]
 
 # What the download should give, worked out by hand and without the batch.
 EXPECTED = {
@@ -28,7 +30,9 @@ EXPECTED = {
         ("New Mexico", 0.5, 0.25, 0.0625, year, None, "Yes", "New Mexico", "35")
         for year in (2008, 2018)
     ],
-    "coverage_national": [(year, *share) for year in range(2008, 2020) for share in NATIONAL_SHARES],
+    "coverage_national": [
+        (year, *share) for year in range(2008, 2020) for share in NATIONAL_SHARES
+    ],
     "rate_by_income_band": [
         ("Northland", band, rate, "0", "01")
         for band, rate in zip(domain.INCOME_BAND_HEADERS.values(), [0.4, 0.3, None, 0.1])
@@ -58,7 +62,9 @@ def published(spark, tmp_path_factory):
 def test_a_whole_run_writes_each_table(spark, published, chart):
     written = read_csv(spark, str(published / chart.name), chart.schema)
     assert_rows(written.drop("batch_id"), EXPECTED[chart.name])
-    headers = {part.read_text().partition("\n")[0] for part in (published / chart.name).glob("*.csv")}
+    headers = {
+        part.read_text().partition("\n")[0] for part in (published / chart.name).glob("*.csv")
+    }
     assert headers == {",".join(written.columns)}
 
 
@@ -67,7 +73,9 @@ def test_a_whole_run_reports_unusable_inputs_and_junk(spark, published):
     problems = spark.read.parquet(str(findings / "problems"))
     assert_rows(problems.select("problem", "rejected_text"), [("malformed", '[["NAME"')])
     junk = spark.read.parquet(str(findings / "junk_cells"))
-    assert_rows(junk.select("input_name", "row_no", "column_name", "cell"), [("race", 3, "nui_pt", "1,204")])
+    assert_rows(
+        junk.select("input_name", "row_no", "column_name", "cell"), [("race", 3, "nui_pt", "1,204")]
+    )
 
 
 def test_every_table_has_its_declared_columns(spark, source, tmp_path):

@@ -19,21 +19,30 @@ def test_each_county_row_is_accepted_or_quarantined_once(spark, source, output):
     accepted = spark.read.parquet(str(output / "accepted"))
     assert_rows(accepted.select("row_id", "nui_pt", "pctui_pt"), [(1, 12, None)])
     quarantine = spark.read.parquet(str(output / "quarantine"))
-    assert_rows(quarantine.select("row_id", "pctui_pt", "reasons"), [(2, "100.1", ["name", "rate"])])
+    assert_rows(
+        quarantine.select("row_id", "pctui_pt", "reasons"), [(2, "100.1", ["name", "rate"])]
+    )
 
 
 def test_unusable_responses_are_quarantined_whole(spark, source, output):
-    responses = [payload("race", [["NAME"]]), payload("race", {}), payload("race", [], http_status=500)]
+    responses = [
+        payload("race", [["NAME"]]), payload("race", {}), payload("race", [], http_status=500)
+    ]
     payload_audit(spark, deliver(source, api_payloads=responses), output)
     quarantine = spark.read.parquet(str(output / "quarantine"))
     assert_rows(quarantine.select("verdict", "body"), [("malformed", "{}"), ("failed", "[]")])
 
 
 def test_a_sum_exactly_on_a_bound_passes(spark, source):
-    rest = {"data_year": 2018, "non_group": ".1", "medicaid": ".2", "medicare": ".1", "uninsured": ".1"}
-    cases = [(".502", "0"), (".503", "0"), (".498", "0"), (".497", "0"), (".488", "<.01"), (".487", "<.01")]
+    rest = {
+        "data_year": 2018, "non_group": ".1", "medicaid": ".2", "medicare": ".1", "uninsured": ".1"
+    }
+    cases = [(".502", "0"), (".503", "0"), (".498", "0"), (".497", "0")]
+    cases += [(".488", "<.01"), (".487", "<.01")]
     rows = [rest | {"location": a, "employer": a, "military": b} for a, b in cases]
-    problems = share_sum_check(spark, deliver(source, coverage_rows=rows)).select("location", "problem")
+    problems = share_sum_check(spark, deliver(source, coverage_rows=rows)).select(
+        "location", "problem"
+    )
     assert_rows(problems, [(".503", "over"), (".497", "under"), (".487", "under")])
 
 
@@ -74,10 +83,14 @@ def test_name_repair_finds_what_comparing_all_pairs_finds(spark, source):
 
 
 def test_codes_are_linked_through_names_but_not_through_blanks(spark, source):
-    usage = [("03", "A"), ("02", "A"), ("02", "B"), ("01", "B"), ("04", ""), ("05", ""), ("05", None)]
+    usage = [
+        ("03", "A"), ("02", "A"), ("02", "B"), ("01", "B"), ("04", ""), ("05", ""), ("05", None)
+    ]
     deliver(source, race_rows=[{"state": state, "name": name} for state, name in usage])
     linked = [(state, "01", 3, 2) for state in ("01", "02", "03")]
-    assert_rows(state_identity_groups(spark, source), [*linked, ("04", "04", 1, 0), ("05", "05", 1, 0)])
+    assert_rows(
+        state_identity_groups(spark, source), [*linked, ("04", "04", 1, 0), ("05", "05", 1, 0)]
+    )
 
 
 def test_a_long_chain_and_a_hub_each_form_one_component(spark):

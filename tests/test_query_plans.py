@@ -42,7 +42,9 @@ def nodes(plan: str, name: str) -> int:
         (states.eligibility_spells, 2),
     ],
 )
-def test_jobs_stay_in_the_jvm_and_shuffle_no_more_than_needed(spark, sample_source, plan_of, job, shuffles):
+def test_jobs_stay_in_the_jvm_and_shuffle_no_more_than_needed(
+    spark, sample_source, plan_of, job, shuffles
+):
     plan = plan_of(job(spark, sample_source))
     assert nodes(plan, "Exchange") == shuffles
     assert "Python" not in plan
@@ -68,7 +70,9 @@ def test_documents_are_shuffled_only_if_they_would_idle_the_cores(spark):
 
 
 def test_the_top_counties_are_cut_before_the_shuffle(spark, sample_source, plan_of):
-    assert "row_number(), 5, Partial" in plan_of(county_comparisons.top_counties_per_state(spark, sample_source))
+    assert "row_number(), 5, Partial" in plan_of(
+        county_comparisons.top_counties_per_state(spark, sample_source)
+    )
 
 
 def test_a_hot_key_is_split_when_an_aggregated_lookup_is_too_large_to_broadcast(spark, plan_of):
@@ -76,7 +80,9 @@ def test_a_hot_key_is_split_when_an_aggregated_lookup_is_too_large_to_broadcast(
     scaled_down.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     scaled_down.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     scaled_down.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    facts = scaled_down.range(50_000, numPartitions=8).selectExpr("id", "if(id > 999, 0, id) AS key")
+    facts = scaled_down.range(50_000, numPartitions=8).selectExpr(
+        "id", "if(id > 999, 0, id) AS key"
+    )
 
     joined = join_lookup(facts, facts.groupBy("key").agg(F.max("id").alias("last")), "key")
     assert len(joined.collect()) == 50_000

@@ -55,7 +55,10 @@ def test_retries_are_bounded_and_back_off(monkeypatch, responses, waits):
     ("error", "expected"),
     [
         (TimeoutError(), Response(None, None)),
-        (urllib.error.HTTPError("", 503, "", {}, io.BytesIO(b"Back soon")), Response(503, "Back soon")),
+        (
+            urllib.error.HTTPError("", 503, "", {}, io.BytesIO(b"Back soon")),
+            Response(503, "Back soon"),
+        ),
     ],
 )
 def test_a_failure_is_recorded_not_raised(monkeypatch, error, expected):

@@ -21,7 +21,8 @@ def rows(spark, *pairs):
 
 
 def test_csv_keeps_any_text_for_spark_and_for_other_tools(spark, output):
-    texts = ["01", " a ", 'b, "c"', '"', "d\\", "e\nf", "g\r\nh", "i\rj", "Öl", "#", "null", "k" * 70_000]
+    texts = ["01", " a ", 'b, "c"', '"', "d\\", "e\nf", "g\r\nh", "i\rj", '"\0j', "Öl", "#", "null"]
+    texts.append("long" * 20_000)
     written = [*enumerate(texts), (98, ""), (99, None)]
     sink_csv({"table": rows(spark, (1, "to be overwritten"))}, output)
     sink_csv({"table": rows(spark, *written).coalesce(1)}, output)
@@ -62,7 +63,9 @@ def test_compaction_comes_by_itself_and_changes_no_row(spark, output, monkeypatc
         table.upsert(rows(spark, (number, "own"), (9, f"from {number}")), number)
 
     assert_rows(table.read(), [*((number, "own") for number in range(4)), (9, "from 3")])
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot=2", "increment=3"}
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {
+        "snapshot=2", "increment=3"
+    }
     assert_rows(table.read(before=2).where("id = 9"), [(9, "from 1")])
 
 
