@@ -1,4 +1,4 @@
-"""Run a job on a source. ``statpanel JOB --help`` describes a job and its options."""
+"""Run a job on a source. "statpanel JOB --help" describes a job and its options."""
 
 import argparse
 import dataclasses
@@ -38,6 +38,12 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default:
         parser.add_argument(flag, type=_CONVERTERS[kind], **shown)
 
 
+def setting(text: str) -> tuple[str, str]:
+    """Split ``KEY=VALUE``."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _options_of(job: Callable) -> list[inspect.Parameter]:
     """A job's parameters after the session and the source."""
     return list(inspect.signature(job).parameters.values())[2:]
@@ -61,6 +67,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="PATH", help="write the returned rows here")
         command.add_argument("--format", choices=WRITERS, default="parquet", help="for --save")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
+        command.add_argument(
+            "--conf", type=setting, action="append", metavar="KEY=VALUE", help="a Spark setting"
+        )
     return parser
 
 
@@ -80,7 +89,7 @@ def _keywords(arguments: argparse.Namespace) -> dict[str, Any]:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the command line names, and show or save the rows that it returns."""
     arguments = build_parser().parse_args(argv)
-    spark = build_session(arguments.master)
+    spark = build_session(arguments.master, dict(arguments.conf or ()))
     with temporary_workspace(spark):
         result = arguments.job(spark, arguments.source, **_keywords(arguments))
         if arguments.save:

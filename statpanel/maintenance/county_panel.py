@@ -16,7 +16,7 @@ from statpanel.sources.payloads import decode_payloads, estimate_columns
 from statpanel.sources.tables import COUNTY_ROWS, read_table
 from statpanel.storage import files
 from statpanel.storage.increments import KeyedTable
-from statpanel.storage.parquet import store_table, write_table
+from statpanel.storage.parquet import materialize, store_table, write_table
 from statpanel.storage.workspace import checkpoint, output_folder
 
 _RATES_SCHEMA = """
@@ -73,7 +73,7 @@ def merge_county_release(table: KeyedTable, payloads: DataFrame, set_aside: str)
     """
     responses = spread(filter_equals(payloads, "dataset", "county"))
     decoded = decode_payloads(responses, estimate_columns("name", "geoid", "pctui_pt", "time"))
-    decoded = checkpoint(decoded.withColumn("data_year", whole_number("time", "int")))
+    decoded = materialize(decoded.withColumn("data_year", whole_number("time", "int")))
     keyless = decoded.where(~all_present(COUNTY_KEY)).fillna({"problem": "no key"})
 
     def merge() -> None:

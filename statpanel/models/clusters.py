@@ -1,5 +1,7 @@
 """Group counties into types, and find each county's peers, by their eleven yearly rates."""
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,19 @@ MAX_PASSES = 100
 _LEVEL_QUANTILES = 1000
 
 
+class Clustering(NamedTuple):
+    """The expression that gives a row's ``cluster``, and the means of the rows that it assigns.
+
+    ``squares`` is the sum of squared distances, and ``moved`` the share of rows that changed
+    cluster.
+    """
+
+    cluster: Column
+    centres: Centres
+    squares: float
+    moved: float
+
+
 def _squared_distance(centre: Column) -> Column:
     return array_sum(F.zip_with("profile", centre, lambda rate, mean: F.pow(rate - mean, 2)))
 
@@ -40,22 +55,29 @@ def _nearest(centres: Centres) -> Column:
     return F.array_min(F.transform(F.map_entries(_lookup(centres)), option))
 
 
-def _by_level(profiles: DataFrame, n_clusters: int) -> Column:
-    """The starting clusters: k-means on a quantile sketch of each county's summed rates.
+def _starts(profiles: DataFrame, n_clusters: int) -> list[Column]:
+    """Two ways to cut the counties by their summed rates, both from one quantile sketch.
 
-    Counties differ mostly by level, so this start leaves only a few passes over the full data.
+    One makes equal groups. The other is k-means on the sketch: counties differ mostly by level, so
+    that usually leaves only a few passes over the full data.
     """
     level = array_sum("profile")
     shares = np.linspace(0, 1, _LEVEL_QUANTILES + 2)[1:-1]
     sketch = F.percentile_approx(level, constant(shares.tolist(), "array<double>"))
-    levels = np.array(profiles.agg(sketch).first()[0] or [0.0])
-    cuts = np.quantile(levels, np.arange(1, n_clusters) / n_clusters)
+    n_counties, levels = profiles.agg(F.count("*"), sketch).first()
+    levels = np.array(levels or np.zeros(_LEVEL_QUANTILES))
+
+    sizes = n_counties // n_clusters + (np.arange(n_clusters - 1) < n_counties % n_clusters)
+    equal_cuts = cuts = levels[np.searchsorted(shares * n_counties, sizes.cumsum() - 0.5) - 1]
     for _ in range(MAX_PASSES):
         groups = np.searchsorted(cuts, levels)
         means = np.array([levels[groups == group].mean() for group in np.unique(groups)])
         cuts = (means[:-1] + means[1:]) / 2
-    below = F.filter(constant(cuts.tolist(), "array<double>"), lambda cut: cut < level)
-    return F.size(below) + 1
+
+    def cut_at(bounds: np.ndarray) -> Column:
+        return F.size(F.filter(constant(bounds.tolist(), "array<double>"), lambda b: b < level)) + 1
+
+    return [cut_at(equal_cuts), cut_at(cuts)]
 
 
 def _refill(profiles: DataFrame, centres: Centres, n_clusters: int) -> Centres:
@@ -70,38 +92,41 @@ def _refill(profiles: DataFrame, centres: Centres, n_clusters: int) -> Centres:
     return seeds
 
 
-def fit_clusters(profiles: DataFrame, n_clusters: int, width: int) -> tuple[Column, Centres]:
-    """K-means over ``profile``: the expression that gives a row's cluster, and the clusters' means.
+def _summarise(profiles: DataFrame, width: int, cluster: Column, before: Column) -> Clustering:
+    rates = [f"profile[{index}]" for index in range(width)]
+    groups = (
+        profiles.select("profile", cluster.alias("cluster"), before.alias("before"))
+        .groupBy("cluster")
+        .agg(
+            F.expr(f"array({', '.join(f'avg({rate})' for rate in rates)}) AS centre"),
+            F.expr(f"{' + '.join(f'var_pop({rate})' for rate in rates)} AS variance"),
+            F.expr("count(*) AS n"),
+            F.expr("count_if(cluster != before) AS n_moved"),
+        )
+        .collect()
+    )
+    return Clustering(
+        cluster,
+        centres={group.cluster: group.centre for group in groups},
+        squares=sum(group.n * group.variance for group in groups),
+        moved=sum(group.n_moved for group in groups) / max(1, sum(group.n for group in groups)),
+    )
+
+
+def fit_clusters(profiles: DataFrame, n_clusters: int, width: int) -> Clustering:
+    """K-means over the array ``profile``. Each pass is one aggregate and shuffles no profile.
 
-    Each pass is one aggregate, without a shuffle of the profiles. The means returned are exactly
-    those of the rows that the expression assigns.
+    No pass raises the sum of squares, so the result is at least as good as either start.
     """
-    mean = F.expr(f"array({', '.join(f'avg(profile[{index}])' for index in range(width))})")
-
-    def summarise(cluster: Column, before: Column) -> tuple[Centres, float]:
-        groups = (
-            profiles.select("profile", cluster.alias("cluster"), before.alias("before"))
-            .groupBy("cluster")
-            .agg(
-                mean.alias("centre"),
-                F.count("*").alias("n"),
-                F.expr("count_if(cluster != before) AS n_moved"),
-            )
-            .collect()
-        )
-        moved = sum(group.n_moved for group in groups) / max(1, sum(group.n for group in groups))
-        return {group.cluster: group.centre for group in groups}, moved
-
-    cluster = _by_level(profiles, n_clusters)
-    centres, _ = summarise(cluster, F.lit(None))
-    for _ in range(MAX_PASSES if centres else 0):
-        seeds = _refill(profiles, centres, n_clusters)
-        nearest = _nearest(seeds)["cluster"]
-        next_centres, moved = summarise(nearest, cluster)
-        if moved <= SETTLED_SHARE and len(seeds) == len(centres):
+    starts = (_summarise(profiles, width, start, start) for start in _starts(profiles, n_clusters))
+    current = min(starts, key=lambda clustering: clustering.squares)
+    for _ in range(MAX_PASSES if current.centres else 0):
+        seeds = _refill(profiles, current.centres, n_clusters)
+        following = _summarise(profiles, width, _nearest(seeds)["cluster"], current.cluster)
+        if following.moved <= SETTLED_SHARE and len(seeds) == len(current.centres):
             break
-        cluster, centres = nearest, next_centres
-    return cluster, centres
+        current = following
+    return current
 
 
 def cluster_county_trends(
@@ -113,7 +138,7 @@ def cluster_county_trends(
     ``centres``.
     """
     profiles = checkpoint(county_profiles(read_table(spark, source, COUNTY_ROWS)))
-    cluster, centres = fit_clusters(profiles, n_clusters, len(ESTIMATE_YEARS))
+    cluster, centres, _, _ = fit_clusters(profiles, n_clusters, len(ESTIMATE_YEARS))
     path = files.join(output_folder(spark, output), "centres")
     store_parameters(spark, sorted(centres.items()), "cluster int, centre array<double>", path)
 

@@ -9,8 +9,7 @@ analysis", 2020). A hub is only ever aggregated or looked up, never gathered wit
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statpanel.storage.parquet import store_table
-from statpanel.storage.workspace import work_folder
+from statpanel.storage.parquet import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,12 +19,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     are not returned.
     """
     pairs = links.toDF("node", "other").where("node != other")
-    edges = _stored(pairs.selectExpr("stack(2, node, other, other, node) AS (node, other)"))
+    edges = materialize(pairs.selectExpr("stack(2, node, other, other, node) AS (node, other)"))
 
     merges = []
     while not edges.isEmpty():
-        merges.append(_stored(_choose_leaders(edges, turn=len(merges))))
-        edges = _stored(_contract(edges, merges[-1]))
+        merges.append(materialize(_choose_leaders(edges, turn=len(merges))))
+        edges = materialize(_contract(edges, merges[-1]))
 
     labels = merges.pop() if merges else edges.toDF("node", "leader")
     for merge in reversed(merges):
@@ -34,14 +33,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels.toDF("node", "component")
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """Cut the lineage with a table, whose true size Spark then knows.
-
-    A checkpoint would keep the estimate of the joins behind it, which compounds from pass to pass.
-    """
-    return store_table(df, work_folder(df.sparkSession))
-
-
 def _choose_leaders(edges: DataFrame, turn: int) -> DataFrame:
     """Each node's first-ranked neighbour, or itself.
 

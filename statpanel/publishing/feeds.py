@@ -21,7 +21,7 @@ from statpanel.functions.cells import is_junk
 from statpanel.operators import filter_any_of, union_by_name
 from statpanel.plans.estimates import ESTIMATE_TYPES
 from statpanel.session import run_together
-from statpanel.sources.decoded import data_rows, problem_rows
+from statpanel.sources.decoded import data_rows
 from statpanel.sources.documents import read_payloads, read_reports, spread
 from statpanel.sources.payloads import decode_payloads
 from statpanel.sources.report_scans import SHARE_COLUMNS, period_files
@@ -35,6 +35,8 @@ from statpanel.sources.tables import PAYLOADS, REPORTS
 from statpanel.storage import files
 from statpanel.storage.parquet import store_table, write_table
 
+JUNK_CELL = "junk cell"
+
 
 @dataclass(frozen=True)
 class DocumentKind:
@@ -122,57 +124,35 @@ class DecodedFeeds:
         """The data rows of a feed, as text."""
         return data_rows(self.tables[feed.layout]).where(feed.selects())
 
-    def problems(self) -> DataFrame:
-        """Unusable responses, and reports that lack a header or a needed column."""
-        return union_by_name(
-            problem_rows(decoded, *_origin(layout.kind)) for layout, decoded in self.tables.items()
-        )
-
-    def junk_cells(self) -> DataFrame:
-        """Every cell that should hold a number but holds something else, and where it stands."""
-        return union_by_name(_junk_cells(*entry) for entry in self.tables.items())
-
-    def finding_writers(self, folder: str) -> list[Callable[[], None]]:
-        """The actions that write ``problems`` and ``junk_cells`` into a folder."""
-
-        def write(findings: Callable[[], DataFrame], name: str) -> None:
-            # Findings are rare; unbalanced, every task would write a nearly empty file.
-            write_table(findings().hint("rebalance"), files.join(folder, name))
-
-        return [
-            partial(write, self.problems, "problems"),
-            partial(write, self.junk_cells, "junk_cells"),
-        ]
-
-
-def _origin(kind: DocumentKind) -> list[Column]:
-    return [
-        F.lit(kind.table).alias("input_table"),
-        F.col(kind.id_col).alias("input_id"),
-        F.col("batch_id"),
-        F.col(kind.name_col).alias("input_name"),
-    ]
-
-
-def _junk_cells(layout: Layout, decoded: DataFrame) -> DataFrame:
-    period = next((name for name in ("period", "year") if name in decoded.columns), None)
-    cells = [
-        F.when(
-            is_junk(name, dtype),
-            F.struct(F.lit(name).alias("column_name"), F.col(name).alias("cell")),
-        )
-        for name, dtype in layout.numbers.items()
-    ]
-    return (
-        data_rows(decoded)
-        .select(
-            *_origin(layout.kind),
-            "row_no",
-            (F.col(period) if period else F.lit(None)).cast("string").alias("period"),
-            F.inline_outer(F.array(*cells)),
-        )
-        .where("cell IS NOT NULL")
-    )
+    def write_findings(self, path: str) -> None:
+        """Write what was wrong with the inputs, with a ``problem`` and the offending ``text``.
+
+        Unusable responses and reports that lack a header or a column have ``row_no`` 0. A junk cell
+        has its row, its ``column_name`` and, in a report, its ``period``.
+        """
+        suspects = union_by_name(_suspects(*entry) for entry in self.tables.items())
+        dtypes = sorted({dtype for layout in self.tables for dtype in layout.numbers.values()})
+        junk = reduce(or_, ((F.col("dtype") == dtype) & is_junk("text", dtype) for dtype in dtypes))
+        findings = suspects.where(F.expr("row_no = 0") | junk).drop("dtype")
+        # Findings are rare; unbalanced, every task would write a nearly empty file.
+        write_table(findings.hint("rebalance"), path)
+
+
+def _suspects(layout: Layout, decoded: DataFrame) -> DataFrame:
+    """A row per troubled document, and one per cell that should hold a number of its ``dtype``."""
+    cells = ", ".join(f"'{name}', '{dtype}', {name}" for name, dtype in layout.numbers.items())
+    texts = f"stack({len(layout.numbers) + 1}, NULL, NULL, rejected_text, {cells})"
+    period = next((name for name in ("period", "year") if name in decoded.columns), "NULL")
+    return decoded.selectExpr(
+        f"'{layout.kind.table}' AS input_table",
+        f"{layout.kind.id_col} AS input_id",
+        "batch_id",
+        f"{layout.kind.name_col} AS input_name",
+        "row_no",
+        f"string({period}) AS period",
+        f"if(row_no = 0, problem, '{JUNK_CELL}') AS problem",
+        f"{texts} AS (column_name, dtype, text)",
+    ).where("(row_no = 0) = (column_name IS NULL)")
 
 
 def decode_feeds(

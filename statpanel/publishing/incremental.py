@@ -82,8 +82,9 @@ class ChartStore:
                 if run not in self._stored(chart).increments():
                     self._stored(chart).write(chart.build(decoded), run)
 
-            findings = decoded.finding_writers(files.join(self.path, "findings", f"run={run}"))
-            run_together(self.spark, [*findings, *(partial(write, chart) for chart in charts)])
+            findings = files.join(self.path, "findings", f"run={run}")
+            writers = (partial(write, chart) for chart in charts)
+            run_together(self.spark, [partial(decoded.write_findings, findings), *writers])
 
     def finish_run(self, run: int, documents: Documents) -> int:
         """Build what the run still lacks, and publish it."""

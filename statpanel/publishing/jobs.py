@@ -4,8 +4,8 @@ Every job reads the responses and reports in ``source``, as tables or as plain f
 into ``output``:
 
 * ``<table>/``, a CSV folder with a header, overwriting the earlier one;
-* ``findings/<job>/problems``, the documents that were unusable or lacked a column, with the reason;
-* ``findings/<job>/junk_cells``, the cells that should have been numbers.
+* ``findings/<job>/``, where unusable documents are set aside with the reason, along with the
+  reports that lacked a column and the cells that should have been numbers.
 
 A broken or lost input removes only the rows that depend on it. All inputs are read and decoded
 before the first write, so a run that fails on them leaves the earlier output as it was.
@@ -66,8 +66,8 @@ def publish_chart(
 def _write(
     spark: SparkSession, tables: dict[str, DataFrame], decoded: DecodedFeeds, output: str, job: str
 ) -> None:
-    findings = decoded.finding_writers(files.join(output, "findings", job))
-    run_together(spark, [partial(sink_csv, tables, output), *findings])
+    findings = partial(decoded.write_findings, files.join(output, "findings", job))
+    run_together(spark, [partial(sink_csv, tables, output), findings])
 
 
 def group_snapshot(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

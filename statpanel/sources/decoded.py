@@ -1,8 +1,9 @@
 """The shape that all decoders return, so that one pass yields both the data and the trouble.
 
 A *decoded* table has a row for each data row of a document, with ``row_no`` counting from 1. A
-document with something wrong also has a row 0, whose ``problem`` says what. The document's own
-columns, such as its id and batch, are on every row.
+document with something wrong also has a row 0, whose ``problem`` says what; if nothing could be
+read from it, ``rejected_text`` holds it whole. The document's own columns, such as its id and
+batch, are on every row.
 """
 
 from collections.abc import Iterable
@@ -10,6 +11,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statpanel.functions.columns import constant
+
 
 def unpack_records(documents: DataFrame, records: Column, *spent: str) -> DataFrame:
     """Explode each document's records, header first, into ``row_no`` and the array ``_fields``.
@@ -26,7 +29,7 @@ def unpack_records(documents: DataFrame, records: Column, *spent: str) -> DataFr
 
 def text_array(texts: Iterable[str]) -> Column:
     """A constant array of strings."""
-    return F.array(*map(F.lit, texts)).cast("array<string>")
+    return constant(list(texts), "array<string>")
 
 
 def header_positions(header: Column, names: Column) -> Column:
@@ -37,8 +40,3 @@ def header_positions(header: Column, names: Column) -> Column:
 def data_rows(decoded: DataFrame) -> DataFrame:
     """The data rows of a decoded table."""
     return decoded.where("row_no > 0").drop("problem", "rejected_text")
-
-
-def problem_rows(decoded: DataFrame, *document_columns: str | Column) -> DataFrame:
-    """One row per troubled document. One that gave no rows at all comes with its text."""
-    return decoded.where("row_no = 0").select(*document_columns, "problem", "rejected_text")

@@ -51,9 +51,9 @@ def read_payload_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_report_files(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
-    """All matching files below a folder, with the columns of the report table."""
-    found = _read_files(spark, folder, glob)
+def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All ``*.csv`` files below a folder, with the columns of the report table."""
+    found = _read_files(spark, folder, "*.csv")
     return found.toDF("file_id", "batch_id", "file_name", "fetched_at", "content")
 
 
@@ -61,6 +61,10 @@ def _read_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     texts = spark.read.text(
         str(folder), wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob
     )
+    # Most likely the wrong folder, and going on would replace good output with empty tables.
+    if not texts.select().take(1):
+        raise FileNotFoundError(f"{folder} holds neither a document table nor any {glob} file")
+
     path = F.col("_metadata.file_path")
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     # Counted from the epoch, so that the time is UTC whatever the session's time zone.

@@ -1,8 +1,9 @@
 """Read the reports of a source, a table or a folder of files, into one table."""
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statpanel.domain import (
@@ -12,7 +13,8 @@ from statpanel.domain import (
     LOCATION_HEADER,
     SHARE_HEADERS,
 )
-from statpanel.functions.columns import any_present
+from statpanel.functions.cells import whole_number
+from statpanel.functions.columns import any_present, constant
 from statpanel.operators import cast_numeric, filter_any_of
 from statpanel.sources.decoded import data_rows
 from statpanel.sources.documents import read_reports, spread
@@ -30,6 +32,8 @@ from statpanel.storage.workspace import output_folder
 SHARE_COLUMNS = LOCATION_HEADER | SHARE_HEADERS
 COVERAGE_COLUMNS = SHARE_COLUMNS | {"total": "Total", "footnotes": "Footnotes"}
 
+_YEAR = "{year}"
+
 
 def period_files(
     reports: DataFrame,
@@ -40,25 +44,27 @@ def period_files(
 
     ``{year}`` in the pattern stands for four digits. Without ``periods``, any year counts.
     """
-    prefix, marker, suffix = pattern.partition("{year}")
-    if not marker:
-        raise ValueError(f"the pattern {pattern!r} has no {{year}}")
-    digits = F.substring("file_name", len(prefix) + 1, 4)
+    year = _year_in_name(pattern)
     if periods is None:
-        name = F.concat(F.lit(prefix), digits, F.lit(suffix))
-        chosen = reports.where((F.col("file_name") == name) & digits.rlike("[0-9]{4}"))
-    else:
-        names = [f"{prefix}{year:04d}{suffix}" for year in periods]
-        chosen = filter_any_of(reports, "file_name", names)
-    return chosen.withColumn("year", digits.try_cast("int"))
+        return reports.withColumn("year", year).where("year IS NOT NULL")
+    # A list of names, unlike a pattern, is pushed down into the scan.
+    names = [pattern.replace(_YEAR, f"{period:04d}") for period in periods]
+    return filter_any_of(reports, "file_name", names).withColumn("year", year)
+
+
+def _year_in_name(pattern: str) -> Column:
+    """The year of a report that is named like the pattern, else null."""
+    if pattern.count(_YEAR) != 1:
+        raise ValueError(f"the pattern {pattern!r} must hold {_YEAR} once")
+    named = r"\A" + "([0-9]{4})".join(map(re.escape, pattern.split(_YEAR))) + r"\z"
+    return whole_number(F.regexp_extract("file_name", named, 1), "int")
 
 
-def missing_periods(reports: DataFrame, pattern: str, periods: list[int]) -> DataFrame:
+def missing_periods(reports: DataFrame, pattern: str, periods: Sequence[int]) -> DataFrame:
     """The years for which a batch has no report named like ``pattern``."""
-    found = period_files(reports, pattern, periods).select("batch_id", "year")
-    batches = reports.select("batch_id").unionByName(found, allowMissingColumns=True)
-    lacking = F.array_except(F.lit(periods).cast("array<int>"), F.collect_set("year"))
-    return batches.groupBy("batch_id").agg(F.explode(lacking).alias("year"))
+    found = F.collect_set(_year_in_name(pattern))
+    lacking = F.array_except(constant(list(periods), "array<int>"), found)
+    return reports.groupBy("batch_id").agg(F.explode(lacking).alias("year"))
 
 
 def scan_report_csv(
@@ -82,7 +88,6 @@ def scan_period_files(
 
     The years for which a batch has no report are listed in ``missing_periods``.
     """
-    periods = list(periods)
     reports = read_reports(spark, source)
     missing = missing_periods(reports, pattern, periods)
     write_table(missing, files.join(output_folder(spark, output), "missing_periods"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from statpanel.storage import files
-from statpanel.storage.workspace import checkpoint
+from statpanel.storage.workspace import checkpoint, work_folder
 
 # Spark writes this file into a folder last, once everything else in it is complete.
 COMPLETE_MARK = "_SUCCESS"
@@ -25,6 +25,15 @@ def store_table(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the rows' lineage with a table in the shared folder.
+
+    This is slower than a checkpoint, but Spark then knows their true size. A checkpoint keeps the
+    old estimate, which is too low after decoding and compounds over repeated joins.
+    """
+    return store_table(df, work_folder(df.sparkSession))
+
+
 def replace_partition(df: DataFrame, path: str, partition_by: str, value: int) -> None:
     """Make the rows the whole of one partition, leaving the files of all others as they are.
 

@@ -10,7 +10,7 @@ from tests.downloads import complete_download
 
 @pytest.fixture
 def run(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
     return lambda *arguments: cli.main([str(argument) for argument in arguments])
 
 

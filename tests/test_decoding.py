@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from statpanel.functions.json_table import is_json_table
 from statpanel.session import small_table
-from statpanel.sources.decoded import data_rows, problem_rows
+from statpanel.sources.decoded import data_rows
 from statpanel.sources.documents import read_payloads, read_reports
 from statpanel.sources.payloads import decode_payloads, scan_header_json
 from statpanel.sources.report_scans import scan_period_files, scan_report_csv
@@ -118,7 +118,8 @@ def test_a_byte_order_mark_is_no_part_of_the_header(spark, source):
 def test_unfit_headers_are_reported(spark, source, decode, header, problem):
     error_page = {"file_name": "b.csv", "content": "<html>"}
     deliver(source, report_files=[report("a.csv", [header, ["x"]]), error_page])
-    problems = problem_rows(decode(read_reports(spark, source)), "file_name")
+    decoded = decode(read_reports(spark, source))
+    problems = decoded.where("row_no = 0").select("file_name", "problem", "rejected_text")
     assert_rows(problems, [("a.csv", problem, None), ("b.csv", "no header", "<html>")])
 
 

@@ -14,6 +14,9 @@ from tests.awkward import awkward_rows
 from tests.building import county, deliver
 from tests.comparing import assert_rows, complete_profiles, query
 
+# Levels whose gaps fall inside the pairs that equal fifths would form.
+UNEVEN = [1, 1.2, 1.21, 1.5, 1.51, 1.8, 1.81, 2.1, 2.11, 3]
+
 
 class TestYearEffects:
     def test_residuals_average_zero_in_every_county_and_year(self, spark, any_source):
@@ -68,8 +71,9 @@ class TestClusters:
             [[10.1] * 11] * 60 + [[10.1 + step] * 11 for step in (0.1, 0.2, 0.3, 900)],
             [[9 if year == peak else 5 for year in range(11)] for peak in range(7)] * 3,
             [[3.3] * 11, [3.3] * 11, [8] * 11],
+            [[base + 9 * (year == i // 2) for year in range(11)] for i, base in enumerate(UNEVEN)],
         ],
-        ids=["mostly copies", "all of one level", "too few"],
+        ids=["mostly copies", "all of one level", "too few", "shapes in pairs"],
     )
     def test_as_many_clusters_are_used_as_can_be(self, spark, source, output, profiles):
         rows = [

@@ -69,12 +69,10 @@ def test_a_whole_run_writes_each_table(spark, published, chart):
 
 
 def test_a_whole_run_reports_unusable_inputs_and_junk(spark, published):
-    findings = published / "findings" / "publish_chart_tables"
-    problems = spark.read.parquet(str(findings / "problems"))
-    assert_rows(problems.select("problem", "rejected_text"), [("malformed", '[["NAME"')])
-    junk = spark.read.parquet(str(findings / "junk_cells"))
+    findings = spark.read.parquet(str(published / "findings" / "publish_chart_tables"))
     assert_rows(
-        junk.select("input_name", "row_no", "column_name", "cell"), [("race", 3, "nui_pt", "1,204")]
+        findings.select("input_name", "row_no", "problem", "column_name", "text"),
+        [("race", 0, "malformed", None, '[["NAME"'), ("race", 3, "junk cell", "nui_pt", "1,204")],
     )
 
 
@@ -106,3 +104,9 @@ def test_a_rerun_replaces_the_output_and_a_failed_one_leaves_it(spark, source, o
     with pytest.raises(Py4JJavaError):
         jobs.publish_chart_tables(spark, source, output)
     assert files_below(output) == before
+
+
+def test_a_folder_without_documents_publishes_nothing(spark, tmp_path, output):
+    with pytest.raises(FileNotFoundError):
+        jobs.overall_trend(spark, tmp_path, output)
+    assert not output.exists()
