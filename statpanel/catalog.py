@@ -13,6 +13,7 @@ JOBS = (
     # Publishing
     jobs.publish_chart_tables,
     incremental.incremental_publish,
+    incremental.export_stored_charts,
     jobs.group_snapshot,
     jobs.overall_trend,
     jobs.county_snapshot,

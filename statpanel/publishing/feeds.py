@@ -50,6 +50,7 @@ class DocumentKind:
 
 RESPONSES = DocumentKind(PAYLOADS, "payload_id", "dataset", read_payloads)
 EXPORTS = DocumentKind(REPORTS, "file_id", "file_name", read_reports)
+DOCUMENT_KINDS = (RESPONSES, EXPORTS)
 
 
 @dataclass(frozen=True, eq=False)
@@ -111,7 +112,7 @@ Documents = Callable[[DocumentKind], DataFrame]
 
 def documents_at(spark: SparkSession, source: str) -> Documents:
     """The responses and reports of a source, read only when asked for."""
-    return lambda kind: kind.read(spark, source)
+    return lambda kind: spread(kind.read(spark, source))
 
 
 @dataclass(frozen=True)
@@ -171,8 +172,7 @@ def decode_feeds(
         names = sorted({name for feed in by_layout[layout] for name in feed.names})
         wanted = filter_any_of(documents(layout.kind), layout.kind.name_col, names)
         used = reduce(or_, map(Feed.selects, by_layout[layout]), F.expr("row_no = 0"))
-        decoded = layout.decode(spread(wanted))
-        return store_table(decoded.where(used), files.join(folder, layout.name))
+        return store_table(layout.decode(wanted).where(used), files.join(folder, layout.name))
 
     tables = run_together(spark, [partial(decode, layout) for layout in by_layout])
     return DecodedFeeds(dict(zip(by_layout, tables, strict=True)))

@@ -18,16 +18,10 @@ from pyspark.sql import functions as F
 
 from statpanel.operators import filter_equals, join_lookup, union_by_name
 from statpanel.publishing.charts import PUBLISHED_CHARTS, Chart
-from statpanel.publishing.feeds import (
-    EXPORTS,
-    RESPONSES,
-    DocumentKind,
-    Documents,
-    decode_feeds,
-    documents_at,
-)
+from statpanel.publishing.feeds import DOCUMENT_KINDS, Documents, decode_feeds, documents_at
 from statpanel.session import run_together
 from statpanel.storage import files
+from statpanel.storage.csv import sink_csv
 from statpanel.storage.increments import INCREMENT, AppendTable
 from statpanel.storage.workspace import checkpoint, output_folder, scratch_folder
 
@@ -57,15 +51,7 @@ class ChartStore:
     def begin_run(self, documents: Documents) -> int | None:
         """Record the unpublished documents as the next run's inputs; None if there are none."""
         run = max(self.batches.increments(), default=0) + 1
-        present = union_by_name(
-            documents(kind).select(
-                F.lit(kind.table).alias("input_table"),
-                F.col(kind.id_col).alias("input_id"),
-                "batch_id",
-            )
-            for kind in (RESPONSES, EXPORTS)
-        )
-        published = self.inputs.read(before=run)
+        present, published = _identities(documents), self.inputs.read(before=run)
         new = checkpoint(present.join(published, ["input_table", "input_id"], "left_anti"))
         if new.isEmpty():
             return None
@@ -132,15 +118,29 @@ class ChartStore:
     def _documents_of(self, run: int, documents: Documents) -> Documents:
         """Narrow the documents to the run's inputs; later arrivals wait for the next run."""
         inputs = checkpoint(self._inputs_of(run))
-        lowest, highest = inputs.agg(F.min("batch_id"), F.max("batch_id")).first()
-
-        def narrowed(kind: DocumentKind) -> DataFrame:
-            ids = filter_equals(inputs, "input_table", kind.table).select("input_id")
-            # The range reaches the scan, which can then skip the files of all other batches.
-            nearby = documents(kind).where(F.col("batch_id").between(lowest, highest))
-            return nearby.join(ids.toDF(kind.id_col), kind.id_col, "left_semi")
-
-        return narrowed
+        lowest, highest, n_inputs = inputs.selectExpr(
+            "min(batch_id)", "max(batch_id)", "count(*)"
+        ).first()
+        # The range reaches the scans, which can then skip the files of all other batches.
+        in_range = F.col("batch_id").between(lowest, highest)
+        chosen = {kind: documents(kind).where(in_range) for kind in DOCUMENT_KINDS}
+
+        # In a first run, or one of new batches only, the range is exact and no text is shuffled.
+        if _identities(chosen.get).count() != n_inputs:
+            for kind in DOCUMENT_KINDS:
+                ids = filter_equals(inputs, "input_table", kind.table).select("input_id")
+                chosen[kind] = chosen[kind].join(ids.toDF(kind.id_col), kind.id_col, "left_semi")
+        return chosen.get
+
+
+def _identities(documents: Documents) -> DataFrame:
+    """The table, id and batch of every response and report."""
+    return union_by_name(
+        documents(kind).select(
+            F.lit(kind.table).alias("input_table"), F.col(kind.id_col).alias("input_id"), "batch_id"
+        )
+        for kind in DOCUMENT_KINDS
+    )
 
 
 def incremental_publish(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -152,3 +152,15 @@ def incremental_publish(spark: SparkSession, source: str, output: str | None = N
     store = ChartStore(spark, output_folder(spark, output))
     store.publish(documents_at(spark, source))
     return store.status()
+
+
+def export_stored_charts(spark: SparkSession, store_path: str, output: str) -> DataFrame:
+    """Write the ten tables that ``incremental_publish`` maintains as CSV folders.
+
+    The source is that job's output folder. Returns the status of every batch.
+    """
+    store = ChartStore(spark, store_path)
+    if not store.batches.increments():
+        raise FileNotFoundError(f"no run has been published in {store_path}")
+    sink_csv({chart.name: store.table(chart) for chart in PUBLISHED_CHARTS}, output)
+    return store.status()

@@ -1,6 +1,5 @@
 """Check the cells and rows of the landed tables one by one."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,8 +8,8 @@ from pyspark.sql import functions as F
 from statpanel.domain import INCOME_BANDS, MEASURE_TYPES, POLICY_COUNTS, SHARES
 from statpanel.functions.cells import is_censored, is_missing, plain_decimal, whole_number
 from statpanel.functions.columns import labels_where
-from statpanel.operators import add_literal, cast_numeric, melt, union_by_name
-from statpanel.session import run_together
+from statpanel.operators import cast_numeric, melt, union_by_name
+from statpanel.session import run_together, small_table
 from statpanel.sources import tables
 from statpanel.sources.tables import COUNTY_ROWS, WIDE_TABLE_IDS, read_table
 from statpanel.storage import files
@@ -26,24 +25,24 @@ MEASURES = {
 }
 
 
-def _measure_cells(spark: SparkSession, source: str, name: str) -> DataFrame:
-    rows = read_table(spark, source, name)
-    measures = MEASURES.get(name) or [c for c in rows.columns if c not in WIDE_TABLE_IDS[name]]
-    return add_literal(_cells_and_placeholders(rows, measures), "table_name", name)
-
-
-def _cells_and_placeholders(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Every cell, plus an uncounted one per column so that an empty table is profiled too."""
-    blank = rows.sparkSession.range(1, numPartitions=1).select(F.lit(False).alias("counted"))
-    padded = union_by_name([add_literal(rows.select(*measures), "counted", True), blank])
-    return melt(padded, "counted", measures, "column_name", "cell")
+def _measure_cells(spark: SparkSession, source: str) -> DataFrame:
+    """Every measure cell, and one per column that is not ``counted``, so none goes unlisted."""
+    cells, placeholders = [], []
+    for name in (*MEASURES, *WIDE_TABLE_IDS):
+        rows = read_table(spark, source, name)
+        measures = MEASURES.get(name) or [c for c in rows.columns if c not in WIDE_TABLE_IDS[name]]
+        labelled = rows.withColumns({"table_name": F.lit(name), "counted": F.lit(True)})
+        cells.append(melt(labelled, ["table_name", "counted"], measures, "column_name", "cell"))
+        placeholders += [(name, measure, False) for measure in measures]
+    schema = "table_name string, column_name string, counted boolean"
+    return union_by_name([*cells, small_table(spark, placeholders, schema)])
 
 
 def cell_quality_profile(spark: SparkSession, source: str) -> DataFrame:
     """Count the number, missing, censored and junk cells of each measure, and give its range."""
-    cells = union_by_name(_measure_cells(spark, source, t) for t in (*MEASURES, *WIDE_TABLE_IDS))
     counts = (
-        cells.withColumn("value", plain_decimal("cell"))
+        _measure_cells(spark, source)
+        .withColumn("value", plain_decimal("cell"))
         .groupBy("table_name", "column_name")
         .agg(
             F.count_if("counted").alias("n_cells"),

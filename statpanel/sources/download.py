@@ -1,5 +1,6 @@
 """Send a table of requests from the executors, and record every attempt."""
 
+import json
 import time
 import urllib.error
 import urllib.request
@@ -8,7 +9,6 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from http import HTTPStatus
 from http.client import HTTPException
-from json import loads
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -75,15 +75,22 @@ def http_get(request: Mapping[str, Any], attempt: int, timeout: float) -> Respon
         return Response(None, None)
 
 
-def is_final(response: Response) -> bool:
-    """Whether trying again is pointless: the answer is a whole table, or the request is wrong."""
-    status = response.status
-    if status != HTTPStatus.OK:
-        return status is not None and 400 <= status < 500 and status not in _PASSING_CLIENT_ERRORS
+def _is_table(body: str | None) -> bool:
     try:
-        return isinstance(loads(response.body or ""), list)
+        rows = json.loads(body or "")
     except (ValueError, RecursionError):
         return False
+    if not (isinstance(rows, list) and rows and all(isinstance(row, list) for row in rows)):
+        return False
+    return all(cell is None or isinstance(cell, str) for row in rows for cell in row)
+
+
+def is_final(response: Response) -> bool:
+    """Whether trying again is pointless: the answer is a whole table, or the request is wrong."""
+    status = response.status
+    if status == HTTPStatus.OK:
+        return _is_table(response.body)
+    return status is not None and 400 <= status < 500 and status not in _PASSING_CLIENT_ERRORS
 
 
 def attempts(request: Mapping[str, Any], send: Sender, policy: FetchPolicy) -> Iterator[Response]:

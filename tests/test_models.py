@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from statpanel.domain import ESTIMATE_YEARS, UNINSURED_RATE_REPORT
+from statpanel.domain import ESTIMATE_YEARS
 from statpanel.models.child_rates import impute_child_rates
 from statpanel.models.clusters import cluster_county_trends
 from statpanel.models.forecast import RateModel, forecast_county_rates
@@ -97,11 +97,8 @@ class TestForecast:
         self, spark, awkward_source, source
     ):
         scored = forecast_county_rates(spark, awkward_source)
-        expected = """
-            SELECT geoid, arg_max(rate, data_year) FILTER (data_year < 2018) AS last_rate
-            FROM rated_counties GROUP BY geoid HAVING last_rate IS NOT NULL
-        """
-        assert_rows(scored.select("geoid", "last_rate"), query(awkward_source, expected).values)
+        expected = query(awkward_source, "FROM last_training_rates")
+        assert_rows(scored.select("geoid", "last_rate"), expected.values)
         assert scored.toPandas().forecast.between(0, 100).all()
 
         rows = awkward_rows()["county_rows"]
@@ -118,14 +115,10 @@ class TestForecast:
 
 
 class TestChildRates:
-    FIGURES = f"""
-        SELECT * FROM current_ages
-        WHERE report = '{UNINSURED_RATE_REPORT}' AND location != 'United States'
-    """
-
     def test_it_beats_guessing_the_mean(self, spark, sample_source, output):
         scored = impute_child_rates(spark, sample_source, output).toPandas()
-        mean = query(sample_source, self.FIGURES).query("year < 2019").children.mean()
+        figures = query(sample_source, "FROM state_uninsured_by_age")
+        mean = figures.children[figures.year < 2019].mean()
         errors = [(guess - scored.actual).abs().mean() for guess in (scored.estimate, mean)]
 
         assert errors[0] <= 0.7 * errors[1]
@@ -133,7 +126,8 @@ class TestChildRates:
 
     def test_every_gap_is_filled_and_the_test_year_has_no_say(self, spark, awkward_source, source):
         scored = impute_child_rates(spark, awkward_source)
-        known = query(awkward_source, self.FIGURES).dropna(subset=["adults", "total"])
+        figures = query(awkward_source, "FROM state_uninsured_by_age")
+        known = figures.dropna(subset=["adults", "total"])
         wanted = known[known.children.isna() | (known.year == 2019)]
         assert_rows(scored.select("location", "year"), wanted[["location", "year"]].values)
         assert scored.toPandas().estimate.between(0, 1).all()
@@ -144,17 +138,11 @@ class TestChildRates:
 
 
 class TestPropensity:
-    FEATURES = """
-        SELECT location, plain_decimal(uninsured) AS a, plain_decimal(medicaid) AS b, elig_limit
-        FROM current_coverage JOIN current_limits USING (location)
-        WHERE data_year = 2013 AND year = 2013 AND location != 'United States'
-    """
-
     def check(self, spark, source, output):
         """The scores are those that plain gradient descent arrives at."""
         scored = expansion_propensity(spark, source, output).toPandas()
         scored = scored.set_index("location").sort_index()
-        features = query(source, self.FEATURES).dropna().set_index("location").sort_index()
+        features = query(source, "FROM expansion_features").set_index("location").sort_index()
         assert list(scored.index) == list(features.index)
 
         taught = scored.label.notna().to_numpy()
