@@ -18,7 +18,8 @@ WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint")
 FRACTIONAL_TYPES = ("float", "double")
 
 _DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++) *+\z"
-_WHOLE = r"\A *+[+-]?+(?:[0-9]++(?:\.0*+)?+|\.0++) *+\z"
+_WHOLE = r"\A *+[+-]?+[0-9]++(?:\.0*+)?+ *+\z"
+_ZERO_WITHOUT_UNITS = r"\A *+[+-]?+\.0++ *+\z"
 
 
 def is_decimal(cell: Column | str) -> Column:
@@ -35,7 +36,9 @@ def plain_decimal(cell: Column | str, dtype: str = "double") -> Column:
 def whole_number(cell: Column | str, dtype: str = "bigint") -> Column:
     """The cell's value if it has no fraction (``1200.0`` counts) and fits the type, else null."""
     cell = column(cell)
-    return F.when(F.rlike(cell, F.lit(_WHOLE)), cell.try_cast("decimal(19, 0)").try_cast(dtype))
+    # Not cast by way of a decimal: in a comparison, Spark would then skip the check of the range.
+    units = F.when(F.rlike(cell, F.lit(_WHOLE)), F.substring_index(cell, ".", 1))
+    return units.when(F.rlike(cell, F.lit(_ZERO_WITHOUT_UNITS)), "0").try_cast(dtype)
 
 
 def percent_as_fraction(cell: Column | str) -> Column:

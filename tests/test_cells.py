@@ -31,6 +31,11 @@ def test_numbers_are_read_by_type(spark):
     assert_rows(parsed, expected)
 
 
+def test_a_number_too_large_for_its_type_is_null_in_comparisons_too(spark):
+    too_large = spark.range(1).selectExpr("concat('922337203685477580', id + 8) AS cell")
+    assert_rows(too_large.select(whole_number("cell") >= 0), [(None,)])
+
+
 @pytest.mark.parametrize(
     ("texts", "classes"),
     [
