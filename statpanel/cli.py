@@ -10,6 +10,7 @@ from typing import Any, Literal, get_args, get_origin
 
 from statpanel.catalog import JOBS
 from statpanel.session import build_session
+from statpanel.storage import files
 from statpanel.storage.csv import write_csv
 from statpanel.storage.parquet import write_table
 from statpanel.storage.workspace import temporary_workspace
@@ -64,7 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument("output", help="the folder for the job's tables")
             else:
                 _add_option(command, option.name, option.annotation, option.default)
-        command.add_argument("--save", metavar="PATH", help="write the returned rows here")
+        command.add_argument("--save", metavar="PATH", help="a new folder for the returned rows")
         command.add_argument("--format", choices=WRITERS, default="parquet", help="for --save")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
         command.add_argument(
@@ -90,6 +91,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the command line names, and show or save the rows that it returns."""
     arguments = build_parser().parse_args(argv)
     spark = build_session(arguments.master, dict(arguments.conf or ()))
+    if arguments.save and files.exists(spark, arguments.save):
+        raise SystemExit(f"statpanel: {arguments.save} exists already; --save needs a new path")
     with temporary_workspace(spark):
         result = arguments.job(spark, arguments.source, **_keywords(arguments))
         if arguments.save:

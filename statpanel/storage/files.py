@@ -14,6 +14,12 @@ def resolve(spark: SparkSession, path: str) -> tuple:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme."""
+    system, target = resolve(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, target = resolve(spark, path)

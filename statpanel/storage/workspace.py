@@ -19,13 +19,14 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The session's part of the shared folder. Only a single machine may use its own disk."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if folder is None:
-            if not is_single_machine(spark):
-                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
-            folder = tempfile.mkdtemp(prefix="statpanel-")
-        context.setCheckpointDir(folder)
+    named, in_use = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if named is not None:
+        if in_use is None or not in_use.startswith(files.qualified(spark, named) + "/"):
+            context.setCheckpointDir(named)
+    elif in_use is None:
+        if not is_single_machine(spark):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="statpanel-"))
     return context.getCheckpointDir()
 
 
@@ -53,7 +54,7 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
 
 @contextmanager
 def temporary_workspace(spark: SparkSession) -> Iterator[None]:
-    """Put the intermediate results of the block's jobs into a scratch folder of their own.
+    """Keep the block's intermediate results in a scratch folder inside the shared one.
 
     The DataFrame that a job returns may still read from them, so use it up inside the block.
     """

@@ -15,6 +15,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Tests run many short queries, for which the optimizing compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time, on which no result may depend.
         "spark.sql.session.timeZone": "America/Chicago",

@@ -36,6 +36,13 @@ def test_returned_rows_can_be_saved(spark, run, source, output):
     assert_rows(saved, [("01001", "County 01001", None, 7.5)])
 
 
+def test_saving_never_replaces_a_folder(run, source):
+    deliver(source, county_rows=[county("01001", 2009, 7.5)])
+    with pytest.raises(SystemExit, match="exists already"):
+        run("county_wide_by_year", source, "--save", source)
+    assert (source / "county_rows.parquet").exists()
+
+
 def test_a_stream_takes_its_pace_from_options(run, source, output):
     for year in (2008, 2009):
         deliver(source, county_rows=[county("01001", year, 7.5)])

@@ -35,9 +35,9 @@ def search(spark, groups, vectors, **options) -> float:
     return share_among_nearest(found, ids, groups, vectors)
 
 
-def test_peer_counties_are_nearly_all_the_nearest(spark, sample_source):
-    profiles, states = complete_profiles(sample_source)
-    found = approx_peer_counties(spark, sample_source)
+def test_peer_counties_are_nearly_all_the_nearest(spark, any_source):
+    profiles, states = complete_profiles(any_source)
+    found = approx_peer_counties(spark, any_source)
     assert share_among_nearest(found, profiles.index, states, profiles.to_numpy()) >= 0.95
 
 
