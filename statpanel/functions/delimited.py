@@ -11,8 +11,10 @@ from statpanel.functions.cells import NOT_AVAILABLE
 from statpanel.functions.columns import column
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
-_BLANK_FIELDS = ("", '""', NOT_AVAILABLE, f'"{NOT_AVAILABLE}"')
+
+# A comma and the field after it. A quoted field is captured with its opening quote only.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+(?="(?:,|\z))|[^,]*+)'
+_BLANKS = ("", '"', NOT_AVAILABLE, f'"{NOT_AVAILABLE}')
 
 
 def counted_lines(text: Column | str, skip: int) -> Column:
@@ -24,17 +26,20 @@ def counted_lines(text: Column | str, skip: int) -> Column:
     return F.filter(lines, lambda line, index: (index >= skip) & (F.trim(line) != ""))
 
 
-def split_fields(line: Column | str) -> Column:
-    """The fields of one record as written, quotes included."""
+def _fields(line: Column | str) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), column(line)), F.lit(_FIELD), 1)
 
 
-def unquote(field: Column) -> Column:
-    """A field's text: without its outer quotes, if any, and with doubled inner ones undone."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(F.like(field, F.lit('"%"')), inner).otherwise(field)
+def _text(field: Column) -> Column:
+    unquoted = F.replace(F.substr(field, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
+
+
+def header_names(line: Column | str) -> Column:
+    """The texts of one record, without outer quotes and with doubled inner ones undone."""
+    return F.transform(_fields(line), _text)
 
 
-def cell_value(field: Column) -> Column:
-    """A data field's text, null if it is empty or marked as not available."""
-    return F.when(~field.isin(*_BLANK_FIELDS), unquote(field))
+def data_cells(line: Column | str) -> Column:
+    """The same for a data record, in which empty and unavailable cells are null."""
+    return F.transform(_fields(line), lambda field: F.when(~field.isin(*_BLANKS), _text(field)))

@@ -42,5 +42,5 @@ def uninsured_rate_by_age(report: DataFrame, national: str = NATIONAL) -> DataFr
 def state_age_panel(reports: DataFrame, national: str = NATIONAL) -> DataFrame:
     """A row per report, state and year, with a column per age group."""
     years = _reported_years(split_rollup(reports, "location", national).detail)
-    report = F.regexp_replace("file_name", r"\.csv\z", "").alias("report")
+    report = F.substring_index("file_name", ".csv", 1).alias("report")
     return years.select("batch_id", report, "location", "year", *AGE_GROUPS)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statpanel.domain import NATIONAL
-from statpanel.functions.delimited import cell_value, split_fields
+from statpanel.functions.delimited import data_cells
 from statpanel.operators import join_lookup
 from statpanel.sources.decoded import text_array
 from statpanel.sources.documents import read_payloads, read_reports, spread
@@ -71,7 +71,7 @@ def report_frame_audit(spark: SparkSession, source: str, frame: Frame = STATE_FR
     reports = spread(read_reports(spark, source).select("file_id", "content"))
 
     def records(start: int, length: Column | int) -> Column:
-        return F.transform(F.slice("lines", start + 1, length), split_fields)
+        return F.transform(F.slice("lines", start + 1, length), data_cells)
 
     framed = frame_reports(reports, frame).select(
         "file_id",
@@ -79,15 +79,15 @@ def report_frame_audit(spark: SparkSession, source: str, frame: Frame = STATE_FR
         records(1, frame.rows).alias("kept"),
         records(frame.rows + 1, F.array_size("lines")).alias("cut"),
     )
-    locations = F.array_compact(F.transform("kept", lambda fields: cell_value(F.get(fields, 0))))
+    locations = F.array_compact(F.transform("kept", lambda cells: F.get(cells, 0)))
     counts = {
         "n_columns": "width",
         "n_rows": "array_size(kept)",
         "n_national": f"array_size(filter(locations, location -> location = '{NATIONAL}'))",
         "n_repeated": "array_size(locations) - array_size(array_distinct(locations))",
-        "n_notes": "array_size(filter(kept, fields -> array_size(fields) = 1))",
-        "n_wide": "array_size(filter(kept, fields -> array_size(fields) > width))",
-        "n_cut_rows": "array_size(filter(cut, fields -> array_size(fields) > 1))",
+        "n_notes": "array_size(filter(kept, cells -> array_size(cells) = 1))",
+        "n_wide": "array_size(filter(kept, cells -> array_size(cells) > width))",
+        "n_cut_rows": "array_size(filter(cut, cells -> array_size(cells) > 1))",
     }
     flaws = "n_repeated + n_notes + n_wide + n_cut_rows"
     return (

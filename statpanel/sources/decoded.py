@@ -15,13 +15,13 @@ from statpanel.functions.columns import constant
 
 
 def unpack_records(documents: DataFrame, records: Column, *spent: str) -> DataFrame:
-    """Explode each document's records, header first, into ``row_no`` and the array ``_fields``.
+    """Explode each document's records, header first, into ``row_no`` and the array ``_cells``.
 
     The documents must have a ``problem`` column; their ``spent`` columns are left behind.
     """
     kept = [name for name in documents.columns if name not in spent]
     return (
-        documents.select(*kept, F.posexplode_outer(records).alias("row_no", "_fields"))
+        documents.select(*kept, F.posexplode_outer(records).alias("row_no", "_cells"))
         .fillna({"row_no": 0})
         .where("row_no > 0 OR problem IS NOT NULL")
     )
@@ -37,6 +37,11 @@ def header_positions(header: Column, names: Column) -> Column:
     return F.transform(names, lambda name: (F.array_position(header, name) - 1).cast("int"))
 
 
+def cell_at(position_sql: str) -> Column:
+    """The cell of an unpacked record at a position from 0, null if it has none there."""
+    return F.expr(f"get(_cells, {position_sql})")
+
+
 def data_rows(decoded: DataFrame) -> DataFrame:
     """The data rows of a decoded table."""
     return decoded.where("row_no > 0").drop("problem", "rejected_text")

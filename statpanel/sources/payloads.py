@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from statpanel.domain import ESTIMATE_HEADERS
 from statpanel.functions.json_table import is_json_table, parse_json_table
-from statpanel.sources.decoded import data_rows, header_positions, text_array, unpack_records
+from statpanel.sources.decoded import (
+    cell_at,
+    data_rows,
+    header_positions,
+    text_array,
+    unpack_records,
+)
 from statpanel.sources.documents import HTTP_OK, read_payloads, spread
 from statpanel.storage import files
 from statpanel.storage.parquet import write_table
@@ -48,9 +54,9 @@ def decode_payloads(
     """
     positions = header_positions(F.get("records", 0), text_array(columns.values()))
     bound = parse_payloads(payloads).withColumn("_at", positions)
-    cells = {name: F.expr(f"get(_fields, _at[{index}])") for index, name in enumerate(columns)}
+    cells = {name: cell_at(f"_at[{index}]") for index, name in enumerate(columns)}
     rows = unpack_records(bound, F.col("records"), "records")
-    return rows.withColumns(cells).drop("_at", "_fields")
+    return rows.withColumns(cells).drop("_at", "_cells")
 
 
 def estimate_columns(*names: str) -> dict[str, str]:

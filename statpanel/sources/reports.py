@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statpanel.domain import AGE_GROUP_HEADERS, LOCATION_HEADER
-from statpanel.functions.delimited import cell_value, counted_lines, split_fields, unquote
-from statpanel.sources.decoded import header_positions, text_array, unpack_records
+from statpanel.functions.delimited import counted_lines, data_cells, header_names
+from statpanel.sources.decoded import cell_at, header_positions, text_array, unpack_records
 
 NO_HEADER = "no header"
 
@@ -40,7 +40,7 @@ STATE_FRAME = Frame()
 
 def frame_reports(reports: DataFrame, frame: Frame = STATE_FRAME) -> DataFrame:
     """Add each report's counted ``lines``, header first, and its ``header`` names, null if none."""
-    header = F.transform(split_fields(F.get("lines", 0)), unquote)
+    header = header_names(F.get("lines", 0))
     lines = counted_lines("content", frame.skip)
     return reports.withColumn("lines", lines).withColumn("header", header)
 
@@ -60,7 +60,7 @@ def report_cells(reports: DataFrame, frame: Frame = STATE_FRAME) -> DataFrame:
         "row_no",
         F.expr("_at + 1 AS col_no"),
         F.expr("nullif(_name, '') AS header"),
-        _cell("_at").alias("cell"),
+        cell_at("_at").alias("cell"),
     )
 
 
@@ -70,7 +70,7 @@ def decode_named(
     """Decode reports to text columns; ``columns`` maps each output name to its header."""
     wanted = text_array(columns.values())
     bound = frame_reports(reports, frame).withColumn("_at", _positions(wanted))
-    cells = {name: _cell(f"_at[{index}]") for index, name in enumerate(columns)}
+    cells = {name: cell_at(f"_at[{index}]") for index, name in enumerate(columns)}
     return _finish(_unpack(bound, _lacking(wanted), frame).withColumns(cells))
 
 
@@ -80,7 +80,7 @@ def decode_positional(
     """Decode reports whose header texts vary, naming their cells by position."""
     width = F.size("header")
     problem = F.when(width != len(names), F.format_string(f"%d columns, not {len(names)}", width))
-    cells = {name: _cell(str(index)) for index, name in enumerate(names)}
+    cells = {name: cell_at(str(index)) for index, name in enumerate(names)}
     return _finish(_unpack(frame_reports(reports, frame), problem, frame).withColumns(cells))
 
 
@@ -138,9 +138,9 @@ def _decode_by_period(
     problem = F.when(F.size("_periods") == 0, "no period columns").otherwise(_lacking(wanted))
     rows = (
         _unpack(bound, problem, frame)
-        .withColumns({name: _cell(f"_at[{index}]") for index, name in enumerate(ids)})
+        .withColumns({name: cell_at(f"_at[{index}]") for index, name in enumerate(ids)})
         .select("*", F.expr("inline_outer(if(row_no > 0, _slots, NULL))"))
-        .withColumns({name: _cell(f"_of[{index}]") for index, name in enumerate(measures)})
+        .withColumns({name: cell_at(f"_of[{index}]") for index, name in enumerate(measures)})
     )
     return _finish(rows)
 
@@ -154,10 +154,6 @@ def _lacking(wanted: Column) -> Column:
     return F.concat(F.lit("lacks "), absent)
 
 
-def _cell(position_sql: str) -> Column:
-    return cell_value(F.expr(f"get(_fields, {position_sql})"))
-
-
 def _unpack(framed: DataFrame, header_problem: Column, frame: Frame) -> DataFrame:
     headless = F.isnull("header")
     judged = framed.withColumns(
@@ -166,9 +162,9 @@ def _unpack(framed: DataFrame, header_problem: Column, frame: Frame) -> DataFram
             "rejected_text": F.when(headless, F.col("content")),
         }
     )
-    records = F.transform(F.slice("lines", 1, frame.rows + 1), split_fields)
+    records = F.transform(F.slice("lines", 1, frame.rows + 1), data_cells)
     return unpack_records(judged, records, "content", "lines")
 
 
 def _finish(rows: DataFrame) -> DataFrame:
-    return rows.drop("header", "_fields", "_at", "_periods", "_slots", "_of")
+    return rows.drop("header", "_cells", "_at", "_periods", "_slots", "_of")
