@@ -49,7 +49,7 @@ class RateModel:
         return cls(*spark.read.schema(_MODEL_SCHEMA).parquet(path).first())
 
     def forecast(self, counties: DataFrame, year: int) -> DataFrame:
-        """Add each county's ``forecast`` from its ``history``; null if that is empty."""
+        """Add each county's ``forecast`` from its ``history`` in the index's years, if any."""
         last = max(self.index, default=year)
         national = self.index.get(last, 0.0) + self.step * (year - last)
         return _with_levels(counties, self.index).withColumn(
@@ -71,26 +71,23 @@ def _average_level(decay: Column) -> Column:
     return F.try_divide(array_sum(weighted), array_sum(weights))
 
 
-def fit_rate_model(counties: DataFrame) -> RateModel:
-    """Learn from each county's ``history``, in two passes that collect a few numbers each."""
+def _national_moves(counties: DataFrame) -> dict[int, float | None]:
+    """Per year, the mean log change of the counties that also have the year before, if any do."""
     pairs = "inline(arrays_zip(history, array_prepend(history, NULL))) AS (point, earlier)"
     follows_on = "point.data_year - 1 = earlier.data_year"
-    moves = sorted(
-        counties.selectExpr(pairs)
-        .where("point IS NOT NULL")
-        .groupBy("point.data_year")
-        .agg(denoised(F.expr(f"avg(ln(point.rate / earlier.rate)) FILTER (WHERE {follows_on})")))
-        .collect()
-    )
-    index = dict(zip((year for year, _ in moves), accumulate(move or 0.0 for _, move in moves)))
-    step = statistics.median([move for _, move in moves if move is not None] or [0.0])
+    move = F.expr(f"avg(ln(point.rate / earlier.rate)) FILTER (WHERE {follows_on})")
+    points = counties.selectExpr(pairs).where("point IS NOT NULL")
+    return dict(sorted(points.groupBy("point.data_year").agg(denoised(move)).collect()))
+
 
+def _best_decay(counties: DataFrame, index: dict[int, float]) -> float:
+    """The decay with the least error when the index's last year is forecast from those before."""
     last = max(index, default=0)
     tested = counties.where(f"try_element_at(history, -1).data_year = {last}").selectExpr(
         "element_at(history, -1).rate AS actual", "slice(history, 1, size(history) - 1) AS history"
     )
     forecast = F.exp(_average_level(F.col("decay")) + index.get(last, 0.0))
-    errors = (
+    errors = dict(
         _with_levels(tested, index)
         .withColumn("decay", F.explode(constant(list(DECAYS), "array<double>")))
         .groupBy("decay")
@@ -98,8 +95,15 @@ def fit_rate_model(counties: DataFrame) -> RateModel:
         .where("error IS NOT NULL")
         .collect()
     )
-    _, decay = min(((row.error, row.decay) for row in errors), default=(None, UNTESTED_DECAY))
-    return RateModel(index, step, decay)
+    return min(sorted(errors), key=errors.get, default=UNTESTED_DECAY)
+
+
+def fit_rate_model(counties: DataFrame) -> RateModel:
+    """Learn from each county's ``history`` of years and rates, in two aggregating passes."""
+    moves = _national_moves(counties)
+    index = dict(zip(moves, accumulate(move or 0.0 for move in moves.values()), strict=True))
+    step = statistics.median([move for move in moves.values() if move is not None] or [0.0])
+    return RateModel(index, step, _best_decay(counties, index))
 
 
 def forecast_county_rates(

@@ -1,12 +1,29 @@
-"""Cut a vector space into cells of equal population, and find the cells near a point."""
+"""Cut a vector space into cells of equal population, and search the points that one task holds."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 # Marks a cell, or a branch of cells, that holds points of more than one group.
 MIXED = np.iinfo(np.int64).min
 
+# A search cuts its points into buckets of about this size, and takes so many queries at a time.
+POINTS_PER_BUCKET = 256
+_QUERIES_PER_CHUNK = 8192
+
+
+class Points(NamedTuple):
+    """Distances are measured between ``vectors``; cells are cut through ``places``."""
+
+    vectors: np.ndarray
+    places: np.ndarray
+    groups: np.ndarray
+
+    def take(self, rows: np.ndarray) -> "Points":
+        """Some of the points, by index or mask."""
+        return Points(*(part[rows] for part in self))
+
 
 @dataclass(frozen=True)
 class KdTree:
@@ -74,3 +91,55 @@ class KdTree:
         cells = node - 2**self.depth
         elsewhere = cells != self.cell_of(points)[rows]
         return rows[elsewhere], cells[elsewhere]
+
+
+def search(
+    queries: Points, points: Points, radii: np.ndarray, reaches: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's ``k`` least distances to points of other groups, and those points' indices.
+
+    Distances ascend and are padded with infinity. After its own bucket, a query visits those within
+    its reach times its radius, or times its ``k``-th distance so far if that is less.
+    """
+    tree = KdTree.grow(points.places, (len(points.places) // POINTS_PER_BUCKET // 2).bit_length())
+    members = _by_label(np.arange(len(points.places)), tree.cell_of(points.places))
+    best = np.full((len(radii), k), np.inf)
+    peers = np.zeros((len(radii), k), dtype=int)
+
+    def visit(query_rows: np.ndarray, buckets: np.ndarray) -> None:
+        for bucket, rows in _by_label(query_rows, buckets).items():
+            if bucket in members:
+                distances, found = _closest(queries.take(rows), points.take(members[bucket]), k)
+                distances = np.hstack([best[rows], distances])
+                found = np.hstack([peers[rows], members[bucket][found]])
+                keep = np.argsort(distances, axis=1)[:, :k]
+                best[rows] = np.take_along_axis(distances, keep, axis=1)
+                peers[rows] = np.take_along_axis(found, keep, axis=1)
+
+    own = tree.cell_of(queries.places)
+    by_bucket = np.argsort(own)
+    for chunk in np.split(by_bucket, range(_QUERIES_PER_CHUNK, len(own), _QUERIES_PER_CHUNK)):
+        visit(chunk, own[chunk])
+        within = np.minimum(radii[chunk], best[chunk, -1]) * reaches[chunk]
+        rows, buckets = tree.other_cells_within(queries.places[chunk], within)
+        visit(chunk[rows], buckets)
+    return best, peers
+
+
+def _closest(queries: Points, points: Points, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rank one bucket's points by a matrix product, then measure the best ``k`` exactly."""
+    origin = points.vectors[0]
+    shifted = points.vectors - origin
+    scores = (queries.vectors - origin) @ (-2 * shifted.T) + (shifted**2).sum(axis=1)
+    same_group = queries.groups[:, None] == points.groups
+    scores[same_group] = np.inf
+    found = np.argpartition(scores, min(k, len(shifted)) - 1, axis=1)[:, :k]
+    distances = np.linalg.norm(queries.vectors[:, None] - points.vectors[found], axis=2)
+    distances[np.take_along_axis(same_group, found, axis=1)] = np.inf
+    return distances, found
+
+
+def _by_label(items: np.ndarray, labels: np.ndarray) -> dict[int, np.ndarray]:
+    order = np.argsort(labels, kind="stable")
+    distinct, starts = np.unique(labels[order], return_index=True)
+    return dict(zip(distinct, np.split(items[order], starts)[1:], strict=True))

@@ -12,15 +12,14 @@ nor the candidates are capped.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from statpanel.operators.kd_tree import KdTree
+from statpanel.operators.kd_tree import POINTS_PER_BUCKET, KdTree, Points, search
 from statpanel.session import small_table
 from statpanel.storage.workspace import checkpoint
 
@@ -31,10 +30,6 @@ POINTS_PER_CELL = 50_000
 SAMPLES_PER_CELL = 32
 MAX_DEPTH = 14
 
-# Inside a task, a cell is cut further into buckets, and searched for so many points at a time.
-_POINTS_PER_BUCKET = 256
-_QUERIES_PER_CHUNK = 8192
-
 # Equal points are placed up to this far apart, so that cuts can divide any number of copies.
 _JITTER = 1e-9
 
@@ -43,24 +38,16 @@ _SEARCH = f"{_POINT}, cell long, radius double, reach double"
 _FINDS = "peers array<string>, distances array<double>"
 
 
-class _Points(NamedTuple):
-    """Distances are measured between ``vectors``; cells are cut through ``places``."""
-
-    vectors: np.ndarray
-    places: np.ndarray
-    groups: np.ndarray
-
-    def take(self, rows: np.ndarray | slice) -> "_Points":
-        return _Points(*(part[rows] for part in self))
-
-
 @dataclass(frozen=True)
 class _Space:
-    """What every task knows: the turn onto the principal axes, the cells, and the sample."""
+    """The turn onto the data's principal axes, and the cells cut along them."""
 
     rotation: np.ndarray
     tree: KdTree
-    sample: _Points
+
+    @property
+    def n_partitions(self) -> int:
+        return 2 * 2**self.tree.depth
 
 
 def nearest_neighbours(
@@ -91,36 +78,18 @@ def nearest_neighbours(
         return small_table(df.sparkSession, [], schema)
 
     cores = df.sparkSession.sparkContext.defaultParallelism
-    n_cells = max(n_points / points_per_cell, min(cores, n_points / 100), 1)
+    n_cells = max(n_points / points_per_cell, min(cores, n_points / POINTS_PER_BUCKET), 1)
     depth = min(math.ceil(math.log2(n_cells)), MAX_DEPTH)
-    space = _map_space(points, n_points, depth, k)
-
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            cells = space.tree.cell_of(_read_points(batch, space.rotation).places)
-            yield batch.append_column("cell", pa.array(cells))
-
-    home = checkpoint(
-        points.mapInArrow(locate, f"{_POINT}, cell long")
-        .repartition(2 ** (depth + 1), "cell")
-        .groupBy("cell")
-        .applyInArrow(
-            lambda cell: _search_home(cell, space, k, reach), f"{_SEARCH}, {_FINDS}"
-        )
-    )
-    groups = home.groupBy("cell").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    owners = dict(groups.where("low = high").select("cell", "low").collect())
-
-    searches = home.drop("peers", "distances")
-    visits = searches.mapInArrow(lambda rows: _plan_visits(rows, space, owners), _SEARCH)
-    visitors, hosts = _in_lanes(visits, searches, 4 * points_per_cell, 2**depth)
-    abroad = visitors.cogroup(hosts).applyInArrow(
-        lambda queries, cell: _search_abroad(queries, cell, space, k), f"id string, {_FINDS}"
-    )
+    sample = _draw_sample(points, min(1.0, SAMPLES_PER_CELL * 2**depth / n_points), k)
+    rotation = _principal_axes(_read_vectors(sample))
+    sampled = _read_points(sample, rotation)
+    space = _Space(rotation, KdTree.grow(sampled.places, depth))
 
+    at_home = checkpoint(_search_own_cells(points, space, sampled, k, reach))
+    abroad = _search_other_cells(at_home.drop("peers", "distances"), space, k, 4 * points_per_cell)
     by_distance = Window.partitionBy(id_col).orderBy("distance", "peer")
     return (
-        home.select(*abroad.columns)
+        at_home.select(*abroad.columns)
         .union(abroad)
         .selectExpr(f"id AS {id_col}", "inline(arrays_zip(peers, distances)) AS (peer, distance)")
         .select(id_col, F.row_number().over(by_distance).alias("place"), "peer", "distance")
@@ -128,130 +97,102 @@ def nearest_neighbours(
     )
 
 
-def _map_space(points: DataFrame, n_points: int, depth: int, k: int) -> _Space:
-    """Draw a sample that has ``k`` points outside any group, if the data has, and cut it."""
-    sample = points.sample(min(1.0, SAMPLES_PER_CELL * 2**depth / n_points), seed=0).toArrow()
+def _draw_sample(points: DataFrame, fraction: float, k: int) -> pa.Table:
+    """A random sample that has ``k`` points outside any one group, if the data has."""
+    sample = points.sample(fraction, seed=0).toArrow()
     _, group_sizes = np.unique(sample["group"].to_numpy(), return_counts=True)
-    if len(sample) - group_sizes.max(initial=0) < k:
-        turn = F.row_number().over(Window.partitionBy("group").orderBy("id"))
-        varied = points.withColumn("turn", turn).where(F.col("turn") <= k).drop("turn").limit(2 * k)
-        sample = pa.concat_tables([sample, varied.toArrow()])
-        sample = sample.take(np.unique(sample["id"].to_numpy(), return_index=True)[1])
+    if len(sample) - group_sizes.max(initial=0) >= k:
+        return sample
+    turn = F.row_number().over(Window.partitionBy("group").orderBy("id"))
+    varied = points.withColumn("turn", turn).where(F.col("turn") <= k).drop("turn").limit(2 * k)
+    sample = pa.concat_tables([sample, varied.toArrow()])
+    return sample.take(np.unique(sample["id"].to_numpy(), return_index=True)[1])
+
 
-    vectors = _read_vectors(sample)
+def _principal_axes(vectors: np.ndarray) -> np.ndarray:
     trimmed = np.clip(vectors, *np.quantile(vectors, [0.01, 0.99], axis=0))
     centred = trimmed - trimmed.mean(axis=0)
-    rotation = np.linalg.eigh(centred.T @ centred)[1]
-    sampled = _read_points(sample, rotation)
-    return _Space(rotation, KdTree.grow(sampled.places, depth), sampled)
+    return np.linalg.eigh(centred.T @ centred)[1]
 
 
-def _in_lanes(visits: DataFrame, members: DataFrame, visits_per_lane: int, n_tasks: int) -> tuple:
-    """Group both by cell, salting a much-visited cell into lanes that each get all its members."""
-    lanes = F.ceil(F.count("*") / visits_per_lane).alias("lanes")
-    # One row per cell, so at most 2**MAX_DEPTH of them.
-    lane_counts = F.broadcast(visits.groupBy("cell").agg(lanes))
-    salts = (F.pmod(F.xxhash64("id"), "lanes"), F.expr("explode(sequence(0L, lanes - 1))"))
-    return tuple(
-        side.join(lane_counts, "cell")
-        .select(*side.columns, salt)
-        .toDF(*side.columns, "lane")
-        .repartition(2 * n_tasks, "cell", "lane")
-        .groupBy("cell", "lane")
-        for side, salt in zip((visits, members), salts, strict=True)
+def _search_own_cells(
+    points: DataFrame, space: _Space, sample: Points, k: int, reach: float
+) -> DataFrame:
+    """Each point's finds in its own cell, and the radius and reach for its search beyond it."""
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            cells = space.tree.cell_of(_read_points(batch, space.rotation).places)
+            yield batch.append_column("cell", pa.array(cells))
+
+    def search_cell(cell: pa.Table) -> pa.Table:
+        members = _read_points(cell, space.rotation)
+        reaches = np.full(len(cell), reach)
+        distances, peers = search(members, members, np.full(len(cell), np.inf), reaches, k)
+
+        # A point surrounded by its own group takes a radius from the sample, and covers all of it.
+        radii = distances[:, -1].copy()
+        for group in np.unique(members.groups[np.isinf(radii)]):
+            rows = members.groups == group
+            radii[rows], reaches[rows] = _radii_by_sample(members.take(rows), sample, k), 1.0
+        return _with_finds(cell, cell["id"], distances, peers, radius=radii, reach=reaches)
+
+    return (
+        points.mapInArrow(locate, f"{_POINT}, cell long")
+        .repartition(space.n_partitions, "cell")
+        .groupBy("cell")
+        .applyInArrow(search_cell, f"{_SEARCH}, {_FINDS}")
     )
 
 
-def _search_home(cell: pa.Table, space: _Space, k: int, reach: float) -> pa.Table:
-    """Search a cell for its own members, and work out how far each has to look beyond it."""
-    points = _read_points(cell, space.rotation)
-    reaches = np.full(len(cell), reach)
-    distances, peers = _search(points, points, np.full(len(cell), np.inf), reaches, k)
-
-    # A point among its own group only takes its radius from the sample, and searches all of it.
-    radii = distances[:, -1].copy()
-    stranded = np.isinf(radii)
-    reaches[stranded] = 1.0
-    for group in np.unique(points.groups[stranded]):
-        rows = np.flatnonzero(stranded & (points.groups == group))
-        foreign = space.sample.take(space.sample.groups != group)
-        offsets = np.linalg.norm(foreign.vectors - points.vectors[rows].mean(axis=0), axis=1)
-        closest = foreign.take(np.argsort(offsets)[: max(k, _POINTS_PER_BUCKET)])
-        found, _ = _search(points.take(rows), closest, radii[rows], reaches[rows], k)
-        radii[rows] = found[:, -1] * 1.000001 + 1000 * _JITTER
-    return _with_finds(cell, cell["id"], distances, peers, radius=radii, reach=reaches)
-
-
-def _plan_visits(
-    batches: Iterator[pa.RecordBatch], space: _Space, cell_owners: dict[int, int]
-) -> Iterator[pa.RecordBatch]:
-    """Repeat each point once for every other cell that it has to visit."""
-    owners = space.tree.branch_owners(cell_owners)
-    for batch in filter(len, batches):
-        points = _read_points(batch, space.rotation)
-        radii = batch["radius"].to_numpy() * batch["reach"].to_numpy()
-        rows, cells = space.tree.other_cells_within(points.places, radii, points.groups, owners)
-        yield batch.take(rows).set_column(batch.column_names.index("cell"), "cell", pa.array(cells))
-
-
-def _search_abroad(visitors: pa.Table, cell: pa.Table, space: _Space, k: int) -> pa.Table:
-    """Search a cell for its visitors, returning only what beats their radius."""
-    distances, peers = np.full((len(visitors), k), np.inf), np.zeros((len(visitors), k), dtype=int)
-    if len(visitors) and len(cell):
+def _radii_by_sample(members: Points, sample: Points, k: int) -> np.ndarray:
+    """For points of one group, radii that safely enclose ``k`` sampled points of other groups."""
+    foreign = sample.take(sample.groups != members.groups[0])
+    offsets = np.linalg.norm(foreign.vectors - members.vectors.mean(axis=0), axis=1)
+    closest = foreign.take(np.argsort(offsets)[: max(k, POINTS_PER_BUCKET)])
+    ones = np.ones(len(members.groups))
+    distances, _ = search(members, closest, np.inf * ones, ones, k)
+    return distances[:, -1] * 1.000001 + 1000 * _JITTER
+
+
+def _search_other_cells(points: DataFrame, space: _Space, k: int, lane_size: int) -> DataFrame:
+    """Send each point to the other cells within its reach, and return what beats its radius there.
+
+    A much-visited cell is salted into lanes, each of which gets all of the cell's members.
+    """
+    groups = points.groupBy("cell").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    unmixed = dict(groups.where("low = high").select("cell", "low").collect())
+    owners = space.tree.branch_owners(unmixed)
+
+    def plan_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            _, places, own_groups = _read_points(batch, space.rotation)
+            radii = batch["radius"].to_numpy() * batch["reach"].to_numpy()
+            rows, cells = space.tree.other_cells_within(places, radii, own_groups, owners)
+            position = batch.column_names.index("cell")
+            yield batch.take(rows).set_column(position, "cell", pa.array(cells))
+
+    def search_cell(visitors: pa.Table, cell: pa.Table) -> pa.Table:
         radii, reaches = visitors["radius"].to_numpy(), visitors["reach"].to_numpy()
-        queries, points = (_read_points(table, space.rotation) for table in (visitors, cell))
-        distances, peers = _search(queries, points, radii, reaches, k)
-        distances[distances >= radii[:, None]] = np.inf
-    finds = _with_finds(visitors.select(["id"]), cell["id"], distances, peers)
-    return finds.filter(np.isfinite(distances[:, 0]))
-
-
-def _search(
-    queries: _Points, points: _Points, radii: np.ndarray, reaches: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's ``k`` least distances, ascending and padded with infinity, and their points."""
-    tree = KdTree.grow(points.places, (len(points.places) // _POINTS_PER_BUCKET // 2).bit_length())
-    members = _by_label(np.arange(len(points.places)), tree.cell_of(points.places))
-    best = np.full((len(radii), k), np.inf)
-    peers = np.zeros((len(radii), k), dtype=int)
-
-    def visit(query_rows: np.ndarray, buckets: np.ndarray) -> None:
-        for bucket, rows in _by_label(query_rows, buckets).items():
-            if bucket in members:
-                distances, found = _closest(queries.take(rows), points.take(members[bucket]), k)
-                distances = np.hstack([best[rows], distances])
-                found = np.hstack([peers[rows], members[bucket][found]])
-                keep = np.argsort(distances, axis=1)[:, :k]
-                best[rows] = np.take_along_axis(distances, keep, axis=1)
-                peers[rows] = np.take_along_axis(found, keep, axis=1)
-
-    own = tree.cell_of(queries.places)
-    by_bucket = np.argsort(own)
-    for chunk in np.split(by_bucket, range(_QUERIES_PER_CHUNK, len(own), _QUERIES_PER_CHUNK)):
-        visit(chunk, own[chunk])
-        within = np.minimum(radii[chunk], best[chunk, -1]) * reaches[chunk]
-        rows, buckets = tree.other_cells_within(queries.places[chunk], within)
-        visit(chunk[rows], buckets)
-    return best, peers
-
-
-def _closest(queries: _Points, points: _Points, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rank one bucket's points by a matrix product, then measure the best ``k`` exactly."""
-    origin = points.vectors[0]
-    shifted = points.vectors - origin
-    scores = (queries.vectors - origin) @ (-2 * shifted.T) + (shifted**2).sum(axis=1)
-    same_group = queries.groups[:, None] == points.groups
-    scores[same_group] = np.inf
-    found = np.argpartition(scores, min(k, len(shifted)) - 1, axis=1)[:, :k]
-    distances = np.linalg.norm(queries.vectors[:, None] - points.vectors[found], axis=2)
-    distances[np.take_along_axis(same_group, found, axis=1)] = np.inf
-    return distances, found
-
-
-def _by_label(items: np.ndarray, labels: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(labels, kind="stable")
-    distinct, starts = np.unique(labels[order], return_index=True)
-    return dict(zip(distinct, np.split(items[order], starts)[1:], strict=True))
+        distances, peers = np.full((len(radii), k), np.inf), np.zeros((len(radii), k), dtype=int)
+        if len(visitors) and len(cell):
+            queries, members = (_read_points(table, space.rotation) for table in (visitors, cell))
+            distances, peers = search(queries, members, radii, reaches, k)
+            distances[distances >= radii[:, None]] = np.inf
+        finds = _with_finds(visitors.select(["id"]), cell["id"], distances, peers)
+        return finds.filter(np.isfinite(distances[:, 0]))
+
+    visits = points.mapInArrow(plan_visits, _SEARCH)
+    # One row per cell, so at most 2**MAX_DEPTH of them.
+    lanes = F.broadcast(visits.groupBy("cell").agg(F.ceil(F.count("*") / lane_size).alias("lanes")))
+
+    def by_lane(side: DataFrame, lane: Column) -> GroupedData:
+        salted = side.join(lanes, "cell").select(*side.columns, lane).toDF(*side.columns, "lane")
+        return salted.repartition(space.n_partitions, "cell", "lane").groupBy("cell", "lane")
+
+    visitors = by_lane(visits, F.pmod(F.xxhash64("id"), "lanes"))
+    hosts = by_lane(points, F.expr("explode(sequence(0L, lanes - 1))"))
+    return visitors.cogroup(hosts).applyInArrow(search_cell, f"id string, {_FINDS}")
 
 
 def _read_vectors(table: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -260,10 +201,10 @@ def _read_vectors(table: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.clip(values, -1e150, 1e150).reshape(len(table), -1)
 
 
-def _read_points(table: pa.Table | pa.RecordBatch, rotation: np.ndarray) -> _Points:
+def _read_points(table: pa.Table | pa.RecordBatch, rotation: np.ndarray) -> Points:
     vectors = _read_vectors(table)
     places = vectors @ rotation + table["jitter"].to_numpy()[:, None]
-    return _Points(vectors, places, table["group"].to_numpy())
+    return Points(vectors, places, table["group"].to_numpy())
 
 
 def _with_finds(

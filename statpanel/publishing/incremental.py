@@ -7,7 +7,8 @@ A run takes three steps, and each leaves an increment with the run's number:
 3. ``batches/`` lists those batches. This last write publishes the run, for all ten tables at once.
 
 A batch's rows are those of the last published run that built it. A run that was stopped is
-invisible to readers, and the next call finishes it, skipping whatever is complete.
+invisible to readers, and the next call finishes it, skipping the tables that are complete.
+Documents are known by their ids, so a correction must arrive as a new document.
 """
 
 from collections.abc import Sequence
@@ -25,6 +26,9 @@ from statpanel.storage.csv import sink_csv
 from statpanel.storage.increments import INCREMENT, AppendTable
 from statpanel.storage.workspace import checkpoint, output_folder, scratch_folder
 
+# One batch as one run built it.
+_BUILD = ["batch_id", INCREMENT]
+
 
 class ChartStore:
     """The stored chart tables, and the record of the inputs that they were built from."""
@@ -82,18 +86,19 @@ class ChartStore:
     def table(self, chart: Chart) -> DataFrame:
         """The published rows of a chart table."""
         runs = self.batches.increments()
+        # Few batches are ever rebuilt, so it is the replaced builds that are looked up.
+        builds = self.batches.read_increments(runs).select(*_BUILD)
+        replaced = builds.join(self._last_builds(runs), _BUILD, "left_anti")
         rows = self._stored(chart).read_increments(runs)
-        live = join_lookup(rows, self._last_builds(runs), ["batch_id", INCREMENT], [], "left_semi")
-        return live.drop(INCREMENT)
+        return join_lookup(rows, replaced, _BUILD, how="left_anti").drop(INCREMENT)
 
     def status(self) -> DataFrame:
         """Per batch: its number of inputs, the run that last built it, and its stored rows."""
         runs = self.batches.increments()
-        build = ["batch_id", INCREMENT]
         stored = union_by_name(
-            self._stored(chart).read_increments(runs).select(*build) for chart in PUBLISHED_CHARTS
+            self._stored(chart).read_increments(runs).select(*_BUILD) for chart in PUBLISHED_CHARTS
         )
-        counted = self._last_builds(runs).join(stored.groupBy(*build).count(), build, "left")
+        counted = self._last_builds(runs).join(stored.groupBy(*_BUILD).count(), _BUILD, "left")
         return counted.selectExpr(
             "batch_id", "n_inputs", f"{INCREMENT} AS last_run", "coalesce(count, 0) AS n_rows"
         )
@@ -118,9 +123,8 @@ class ChartStore:
     def _documents_of(self, run: int, documents: Documents) -> Documents:
         """Narrow the documents to the run's inputs; later arrivals wait for the next run."""
         inputs = checkpoint(self._inputs_of(run))
-        lowest, highest, n_inputs = inputs.selectExpr(
-            "min(batch_id)", "max(batch_id)", "count(*)"
-        ).first()
+        extent = inputs.selectExpr("min(batch_id)", "max(batch_id)", "count(*)")
+        lowest, highest, n_inputs = extent.first()
         # The range reaches the scans, which can then skip the files of all other batches.
         in_range = F.col("batch_id").between(lowest, highest)
         chosen = {kind: documents(kind).where(in_range) for kind in DOCUMENT_KINDS}
