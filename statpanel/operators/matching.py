@@ -5,6 +5,8 @@ each known name is filed under all such "before, after" pairs and under its whol
 text asks for the keys that one insertion, deletion or replacement would lead to. Every shared key
 is a true match. There are no candidates to verify, and a key can be reduced to its best name before
 the join, however many names resemble each other.
+
+The work per text grows with the square of its length, so this is for names and not for documents.
 """
 
 from pyspark.sql import Column, DataFrame

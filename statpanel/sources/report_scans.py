@@ -23,6 +23,7 @@ from statpanel.sources.reports import (
     Frame,
     decode_compound,
     decode_named,
+    frame_reports,
     report_cells,
 )
 from statpanel.storage import files
@@ -32,6 +33,9 @@ from statpanel.storage.workspace import output_folder
 SHARE_COLUMNS = LOCATION_HEADER | SHARE_HEADERS
 COVERAGE_COLUMNS = SHARE_COLUMNS | {"total": "Total", "footnotes": "Footnotes"}
 
+# More different headers than this do not belong to reports of one kind.
+MAX_COLUMNS = 2000
+
 _YEAR = "{year}"
 
 
@@ -75,6 +79,23 @@ def scan_report_csv(
     return report_cells(reports, Frame(skip, rows))
 
 
+def scan_report_table(spark: SparkSession, path: str, frame: Frame = STATE_FRAME) -> DataFrame:
+    """Read a report, or a folder of like ones, as a wide table of text under its own headers.
+
+    This is the form that the general operators take. Reports are aligned by name, and a column that
+    one lacks is null in its rows. Only the distinct header names are collected.
+    """
+    reports = spread(read_reports(spark, path).select("file_id", "content"))
+    headers = frame_reports(reports, frame).select(F.posexplode_outer("header").alias("at", "name"))
+    first_places = headers.where("name != ''").groupBy("name").agg(F.min("at").alias("at"))
+    names = [row.name for row in first_places.orderBy("at", "name").take(MAX_COLUMNS + 1)]
+    if not 0 < len(names) <= MAX_COLUMNS:
+        raise ValueError(f"the reports in {path} must have 1 to {MAX_COLUMNS} different headers")
+
+    columns = {f"cell_{index}": name for index, name in enumerate(names)}
+    return data_rows(decode_named(reports, columns, frame)).select(*columns).toDF(*names)
+
+
 def scan_period_files(
     spark: SparkSession,
     source: str,

@@ -42,7 +42,8 @@ CATCH_UP = Pace()
 
 def stream_table(spark: SparkSession, source: str, name: str, pace: Pace = CATCH_UP) -> DataFrame:
     """A landed table as a stream of its files, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark would skip a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if pace.max_files is None:
         reader.option("maxBytesPerTrigger", BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     else:

@@ -10,12 +10,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from statpanel import operators as ops
+from statpanel.functions.cells import plain_decimal
 from statpanel.functions.json_table import is_json_table
 from statpanel.session import small_table
 from statpanel.sources.decoded import data_rows
 from statpanel.sources.documents import read_payloads, read_reports
 from statpanel.sources.payloads import decode_payloads, scan_header_json
-from statpanel.sources.report_scans import scan_period_files, scan_report_csv
+from statpanel.sources.report_scans import scan_period_files, scan_report_csv, scan_report_table
 from statpanel.sources.reports import (
     Frame,
     decode_compound,
@@ -166,3 +168,18 @@ def test_yearly_files_are_tagged_and_their_gaps_listed(spark, source, output):
     assert_rows(rows.select("year", "location"), [(2008, "North")])
     missing = spark.read.parquet(str(output / "missing_periods"))
     assert_rows(missing, [(1, 2009), (2, 2008), (2, 2009)])
+
+
+def test_reports_can_be_read_wide_and_reshaped_by_the_general_operators(spark, tmp_path):
+    exports = {
+        "a.csv": [["Location", "December 2009", "Footnotes"], ["North", 1.5, "1"]],
+        "b.csv": [["Location", "", "May 2003", "December 2009"], ["South", "x", 0.5, "N/A"]],
+    }
+    for name, records in exports.items():
+        (tmp_path / name).write_text(report(name, records)["content"])
+    assert scan_report_table(spark, tmp_path / "a.csv").columns == exports["a.csv"][0]
+
+    wide = ops.drop_columns(scan_report_table(spark, tmp_path), "Footnotes")
+    relabelled = ops.relabel_period(wide, {"December 2009": "January 2010"})
+    long = ops.stack_columns(relabelled, "Location", "period", "limit", plain_decimal)
+    assert_rows(long, [("North", "January 2010", 1.5), ("South", "May 2003", 0.5)])

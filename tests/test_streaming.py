@@ -1,5 +1,6 @@
 """However a stream is cut, ordered, stopped or replayed, it ends with the rows of a batch run."""
 
+import os
 from random import Random
 
 import pytest
@@ -69,3 +70,12 @@ def test_a_batch_is_ready_from_when_its_last_need_was_first_met(spark, source, o
 
     deliver(source, api_payloads=[counties | {"fetched_at": day(when)} for when in (7, 4)])
     assert_rows(ingest.stream_batch_readiness(spark, source, output), [(1, 18, 2, day(4))])
+
+
+def test_a_file_that_turns_up_long_after_it_was_written_still_counts(spark, source, output):
+    deliver(source, county_rows=[county("01001", 2018, 10)])
+    feeds.stream_load_windows(spark, source, output)
+
+    deliver(source, county_rows=[county("01002", 2018, 10)])
+    os.utime(max((source / "county_rows.parquet").iterdir()), (0, day(0).timestamp()))
+    assert_rows(feeds.stream_load_windows(spark, source, output).select("n_rows"), [(2,)])
