@@ -43,6 +43,7 @@ JOBS = (
     revisions.overall_trend_as_of,
     # Quality checks
     documents.payload_audit,
+    documents.repeated_estimates,
     documents.report_frame_audit,
     documents.header_drift,
     cells.cell_quality_profile,

@@ -3,6 +3,7 @@
 import argparse
 import dataclasses
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from types import UnionType
@@ -90,6 +91,8 @@ def _keywords(arguments: argparse.Namespace) -> dict[str, Any]:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the command line names, and show or save the rows that it returns."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("statpanel").setLevel(logging.INFO)
     spark = build_session(arguments.master, dict(arguments.conf or ()))
     if arguments.save and files.exists(spark, arguments.save):
         raise SystemExit(f"statpanel: {arguments.save} exists already; --save needs a new path")

@@ -11,6 +11,7 @@ invisible to readers, and the next call finishes it, skipping the tables that ar
 Documents are known by their ids, so a correction must arrive as a new document.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -26,6 +27,8 @@ from statpanel.storage.csv import sink_csv
 from statpanel.storage.increments import INCREMENT, AppendTable
 from statpanel.storage.workspace import checkpoint, output_folder, scratch_folder
 
+log = logging.getLogger(__name__)
+
 # One batch as one run built it.
 _BUILD = ["batch_id", INCREMENT]
 
@@ -43,6 +46,7 @@ class ChartStore:
         """Finish a stopped run, then publish what is new. Returns the numbers of the runs made."""
         runs = []
         if (stopped := self.stopped_run()) is not None:
+            log.warning("finishing run %d, which was stopped", stopped)
             runs.append(self.finish_run(stopped, documents))
         if (run := self.begin_run(documents)) is not None:
             runs.append(self.finish_run(run, documents))
@@ -58,6 +62,7 @@ class ChartStore:
         present, published = _identities(documents), self.inputs.read(before=run)
         new = checkpoint(present.join(published, ["input_table", "input_id"], "left_anti"))
         if new.isEmpty():
+            log.info("no new inputs")
             return None
         self.inputs.write(new, run)
         return run

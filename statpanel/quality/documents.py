@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statpanel.domain import NATIONAL
+from statpanel.functions.cells import plain_decimal, whole_number
+from statpanel.functions.columns import all_present, any_present
 from statpanel.functions.delimited import data_cells
 from statpanel.operators import join_lookup
-from statpanel.sources.decoded import text_array
+from statpanel.sources.decoded import data_rows, text_array
 from statpanel.sources.documents import read_payloads, read_reports, spread
-from statpanel.sources.payloads import parse_payloads
+from statpanel.sources.payloads import decode_payloads, parse_payloads
 from statpanel.sources.reports import STATE_FRAME, Frame, frame_reports
 from statpanel.storage import files
 from statpanel.storage.parquet import write_table
@@ -61,6 +63,34 @@ def payload_audit(spark: SparkSession, source: str, output: str | None = None) -
     )
 
 
+def repeated_estimates(spark: SparkSession, source: str) -> DataFrame:
+    """Find the estimates that one download holds more than once, and whether their rates disagree.
+
+    The chart tables keep every row, so such an estimate is drawn twice. If it is ``conflicting``, a
+    chart shows two values; the rate of the latest response is given to settle which is right.
+    """
+    rows = data_rows(decode_payloads(spread(read_payloads(spark, source)))).withColumns(
+        {
+            "category": F.coalesce("race_desc", "age_desc"),
+            "year": whole_number("time", "int"),
+            "rate": plain_decimal("pctui_pt"),
+        }
+    )
+    latest = F.max(F.struct("fetched_at", "payload_id", "row_no", "rate"))
+    agreeing = F.expr("count(rate) = 0 OR (count(rate) = count(*) AND min(rate) = max(rate))")
+    return (
+        rows.where(all_present(["state", "year"]) & any_present(["county", "category"]))
+        .groupBy("batch_id", "dataset", "state", "county", "category", "year")
+        .agg(
+            F.count("*").alias("n_rows"),
+            (~agreeing).alias("conflicting"),
+            latest["payload_id"].alias("latest_payload_id"),
+            latest["rate"].alias("latest_rate"),
+        )
+        .where("n_rows > 1")
+    )
+
+
 def report_frame_audit(spark: SparkSession, source: str, frame: Frame = STATE_FRAME) -> DataFrame:
     """Check that each report fits its fixed frame: no notes read as states, and no states cut.
 

@@ -39,7 +39,7 @@ def complete(sql: str) -> str:
     used: dict[str, str] = {}
 
     def gather(text: str) -> None:
-        for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
+        for name in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text, re.IGNORECASE):
             if name in _statement_files() and name not in used:
                 gather(_text(name))
                 used[name] = _text(name)

@@ -6,6 +6,7 @@ and the cost of a write depends on the increment and not on the table. There is
 time.
 """
 
+import logging
 import re
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ from statpanel.session import small_table
 from statpanel.storage import files
 from statpanel.storage.parquet import COMPLETE_MARK, write_table
 
+log = logging.getLogger(__name__)
+
 INCREMENT = "increment"
 SNAPSHOT = "snapshot"
 
@@ -46,6 +49,7 @@ class AppendTable:
     def write(self, rows: DataFrame, number: int) -> None:
         """Store the table's columns of the rows as the increment of this number."""
         write_table(rows.select(*self.columns), self._folder(INCREMENT, number))
+        log.info("stored increment %d of %s", number, self.path)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The stored rows or, with ``before``, those stored ahead of that increment."""
@@ -103,6 +107,7 @@ class KeyedTable(AppendTable):
         _, _, changes = self._live_folders()
         if changes:
             write_table(self.read(), self._folder(SNAPSHOT, changes[-1]))
+            log.info("compacted %s up to increment %d", self.path, changes[-1])
 
     def _live_folders(self, before: int | None = None) -> tuple[str, list[int], list[int]]:
         """The folder that holds the bulk of the rows, if any, and the increments after it."""

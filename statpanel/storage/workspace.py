@@ -3,6 +3,7 @@
 What lies there outlives any executor, and every machine of the cluster can read it.
 """
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from statpanel.session import is_single_machine
 from statpanel.storage import files
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,7 +40,9 @@ def work_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a job writes: the given folder or, without one, a new one in the shared folder."""
-    return work_folder(spark) if output is None else str(output)
+    folder = work_folder(spark) if output is None else str(output)
+    log.info("writing to %s", folder)
+    return folder
 
 
 @contextmanager
