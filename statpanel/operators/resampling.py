@@ -6,12 +6,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructType
+from pyspark.sql.types import StructType
 
 from statpanel.operators.combine import join_lookup
 
 ROWS_PER_SHARD = 50_000
 
+_SHARD_SUMS = "size bigint, observed double, drawn array<double>"
+
+
+def _resample(shard: pa.Table, keys: Sequence[str], replicates: int) -> pa.Table:
+    """From a shard's value counts: its size, its sum, and the sum of each resample."""
+    shard = shard.sort_by("_value")
+    values, counts = shard["_value"].to_numpy().astype(float), shard["count"].to_numpy()
+    size = counts.sum()
+    chances = counts / size
+    random = np.random.default_rng(abs(shard["_seed"][0].as_py()))
+    drawn = [random.multinomial(size, chances) @ values for _ in range(replicates)]
+    sums = {"size": [size], "observed": [counts @ values], "drawn": [drawn]}
+    return pa.table({key: shard[key][:1] for key in keys} | sums)
+
 
 def bootstrap_means(
     df: DataFrame,
@@ -31,27 +45,15 @@ def bootstrap_means(
     lowers the variance by only one part in ``rows_per_shard``. Draws are seeded by group and shard,
     so neither partitioning nor a retried task changes the result.
     """
-
-    def resample(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by(value)
-        values, counts = shard[value].to_numpy(), shard["count"].to_numpy()
-        size = counts.sum()
-        chances = counts / size
-        random = np.random.default_rng(abs(shard["_seed"][0].as_py()))
-        drawn = [random.multinomial(size, chances) @ values for _ in range(replicates)]
-        sums = {"size": [size], "observed": [counts @ values], "drawn": [drawn]}
-        return pa.table({key: shard[key][:1] for key in keys} | sums)
-
     n_shards = df.groupBy(*keys).agg(F.ceil(F.count(value) / rows_per_shard).alias("_shards"))
     shard_seed = F.xxhash64(F.lit(seed), *keys, F.pmod(F.xxhash64(unit), "_shards"))
-    schema = StructType(list(df.select(*keys).schema))
-    schema.add("size", "long").add("observed", "double").add("drawn", ArrayType(DoubleType()))
+    schema = StructType([*df.select(*keys).schema, *StructType.fromDDL(_SHARD_SUMS)])
     shard_sums = (
         join_lookup(df.where(F.isnotnull(value)), n_shards, keys)
-        .groupBy(*keys, shard_seed.alias("_seed"), value)
+        .groupBy(*keys, shard_seed.alias("_seed"), F.col(value).alias("_value"))
         .count()
         .groupBy(*keys, "_seed")
-        .applyInArrow(resample, schema)
+        .applyInArrow(lambda shard: _resample(shard, keys, replicates), schema)
     )
     means = (
         shard_sums.select("*", F.posexplode("drawn").alias("replicate", "sum"))

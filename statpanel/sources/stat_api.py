@@ -20,7 +20,7 @@ from statpanel.sources.download import (
     http_get,
 )
 from statpanel.sources.payloads import decode_payloads, payload_problem
-from statpanel.sources.tables import PAYLOADS, table_path
+from statpanel.sources.tables import PAYLOADS, read_table, table_path
 from statpanel.storage import files
 from statpanel.storage.parquet import write_table
 from statpanel.storage.workspace import checkpoint, output_folder
@@ -106,15 +106,15 @@ def scan_stat_api(
 ) -> DataFrame:
     """Scan the statistics service, or its saved responses, for chosen variables, places and years.
 
-    With ``live``, the endpoint is the service's address and is asked from the executors. Otherwise
-    it is a source of saved responses, whose attempts are gone through in the order they were made.
+    A web address, or with ``live`` any other URL, is asked from the executors. Any other endpoint
+    is a source of saved responses, whose attempts are gone through in the order they were made.
     Either way the first usable attempt answers a request, and its cells stay text. Requests without
     one are listed in ``unanswered``, to tell a hole in the download from a hole in the data.
     """
     by_age = any(name.startswith("AGE") for name in variables)
     dataset = "county" if geography == "county" else "age" if by_age else "race"
     selection = Selection(dataset, variables, geography, years)
-    if live:
+    if live or str(endpoint).startswith(("http://", "https://")):
         attempts = checkpoint(download(plan_requests(spark, endpoint, [selection]), policy))
     else:
         asked = (F.col("dataset") == dataset) & F.col("request_year").isin(*years)
@@ -132,10 +132,24 @@ def scan_stat_api(
 def save_responses(
     requests: DataFrame, output: str, policy: FetchPolicy = DEFAULT_POLICY, send: Sender = http_get
 ) -> DataFrame:
-    """Send the requests, add every attempt to the response table in ``output``, and sum them up."""
-    attempts = checkpoint(download(requests, policy, send))
-    attempts.write.mode("append").parquet(table_path(output, PAYLOADS))
-    return request_outcomes(attempts).drop("body")
+    """Send the requests that the response table in ``output`` does not answer yet.
+
+    Every attempt is added to that table. Returns how each request has fared so far.
+    """
+    spark, path = requests.sparkSession, table_path(output, PAYLOADS)
+    # Compared as one struct, so that two requests without a year are equal.
+    request = F.struct(*REQUEST_KEY)
+    requests = checkpoint(requests.withColumn("request", request))
+
+    def saved_outcomes() -> DataFrame:
+        outcomes = request_outcomes(read_table(spark, output, PAYLOADS)).drop("body")
+        return outcomes.withColumn("request", request)
+
+    pending = requests
+    if files.exists(spark, path):
+        pending = requests.join(saved_outcomes().where("answered"), "request", "left_anti")
+    download(pending.drop("request"), policy, send).write.mode("append").parquet(path)
+    return saved_outcomes().join(requests, "request", "left_semi").drop("request")
 
 
 def fetch_live_estimates(
@@ -147,8 +161,9 @@ def fetch_live_estimates(
 ) -> DataFrame:
     """Download the race, age and county estimates in parallel, and save every response.
 
-    Each request has a timeout, a status check and a bounded number of retries. The output folder
-    can serve as the source of the publishing jobs. Returns how each request fared.
+    Each request has a timeout, a status check and a bounded number of retries. Run again for the
+    same batch, it asks only for what is still unanswered. The output folder can serve as the source
+    of the publishing jobs. Returns how each request fared.
     """
     requests = plan_requests(spark, endpoint, ESTIMATE_SELECTIONS, batch_id)
     return save_responses(requests, output_folder(spark, output), policy)

@@ -61,7 +61,8 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
 def temporary_workspace(spark: SparkSession) -> Iterator[None]:
     """Keep the block's intermediate results in a scratch folder inside the shared one.
 
-    The DataFrame that a job returns may still read from them, so use it up inside the block.
+    The DataFrame that a job returns may still read from them, so use it up inside the block. A job
+    that is given no output folder writes there too.
     """
     lasting = shared_folder(spark).rpartition("/")[0]
     with scratch_folder(spark) as folder:

@@ -76,7 +76,7 @@ def mirror(tmp_path, selection, year, records) -> str:
     return f"file://{tmp_path}/service"
 
 
-def test_a_download_is_saved_as_a_source_for_publishing(spark, tmp_path, output):
+def test_a_download_can_be_resumed_and_is_a_source_for_publishing(spark, tmp_path, output):
     row = ["North", "NO", "100", "12.5", "0", "All Races", "2010", "01"]
     endpoint = mirror(tmp_path, ESTIMATE_SELECTIONS[0], 2010, [RACE_HEADER, row])
 
@@ -84,6 +84,9 @@ def test_a_download_is_saved_as_a_source_for_publishing(spark, tmp_path, output)
     assert_rows(outcomes.groupBy("answered", "n_attempts").count(), [(True, 1, 1), (False, 2, 22)])
     saved = spark.read.parquet(str(output / "api_payloads.parquet"))
     assert saved.select("payload_id").distinct().count() == 45
+
+    again = fetch_live_estimates(spark, endpoint, output, batch_id=5, policy=IMPATIENT)
+    assert_rows(again.groupBy("answered", "n_attempts").count(), [(True, 1, 1), (False, 4, 22)])
     trend = overall_trend(spark, output).select("batch_id", "name", "percent_uninsured")
     assert_rows(trend, [(5, "North", 0.125)])
 
