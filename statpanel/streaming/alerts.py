@@ -13,7 +13,7 @@ from statpanel.plans.current import COUNTY_KEY
 from statpanel.sources.tables import COUNTY_ROWS
 from statpanel.storage import files
 from statpanel.storage.increments import INCREMENT, AppendTable, KeyedTable
-from statpanel.storage.workspace import output_folder
+from statpanel.storage.workspace import checkpoint, output_folder
 from statpanel.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
 
 ALERT_POINTS = 2.0
@@ -53,7 +53,9 @@ def _revise_alerts(
         join_lookup(table.read(before=number), touched, COUNTY_KEY, how="left_semi")
         for table in (history, alerts)
     )
-    due = large_revisions(union_by_name([arrived, earlier]), points)
+    # Both are used more than once, and the stored rates should be scanned only once.
+    rates = union_by_name([arrived, checkpoint(earlier)])
+    due = checkpoint(large_revisions(rates, points))
     lapsed = standing.where("NOT withdrawn").join(due, "row_id", "left_anti")
     changes = [add_literal(due, "withdrawn", False), add_literal(lapsed, "withdrawn", True)]
     alerts.upsert(union_by_name(changes), number)
