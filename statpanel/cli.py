@@ -51,11 +51,11 @@ def _options_of(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
     """One command per job, described by its docstring and with its parameters as options."""
     parser = argparse.ArgumentParser(prog="statpanel", description=__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(job.__name__, help=summary, description=description)
@@ -88,9 +88,9 @@ def _keywords(arguments: argparse.Namespace) -> dict[str, Any]:
     return keywords
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
     """Run the job that the command line names, and show or save the rows that it returns."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("statpanel").setLevel(logging.INFO)
     spark = build_session(arguments.master, dict(arguments.conf or ()))

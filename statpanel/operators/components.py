@@ -6,25 +6,34 @@ number of passes over ever fewer links (Bögeholz, Brand and Todor, "In-database
 analysis", 2020). A hub is only ever aggregated or looked up, never gathered with its neighbours.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statpanel.storage.parquet import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, finish_at: int = 0) -> DataFrame:
     """Label each linked ``node`` with a ``component``: one arbitrary but repeatable node of it.
 
     ``links`` has two columns of one type, in either direction. Nodes without a link to another node
-    are not returned.
+    are not returned. Once no more than ``finish_at`` links are left, one task resolves them, which
+    saves the last passes.
     """
     pairs = links.toDF("node", "other").where("node != other")
     edges = materialize(pairs.selectExpr("stack(2, node, other, other, node) AS (node, other)"))
 
     merges = []
-    while not edges.isEmpty():
+    while (n_links := edges.count() // 2) > finish_at:
         merges.append(materialize(_choose_leaders(edges, turn=len(merges))))
         edges = materialize(_contract(edges, merges[-1]))
+    if n_links:
+        labelled = edges.coalesce(1).mapInArrow(_label_with_least_nodes, edges.schema)
+        merges.append(materialize(labelled.toDF("node", "leader")))
 
     labels = merges.pop() if merges else edges.toDF("node", "leader")
     for merge in reversed(merges):
@@ -33,6 +42,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels.toDF("node", "component")
 
 
+def least_reachable(n_nodes: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For a small graph on the nodes from 0, with links ``first[i]``-``second[i]``, the components.
+
+    Returns the least node that each node can reach.
+    """
+    labels = np.arange(n_nodes)
+    while len(first):
+        np.minimum.at(labels, np.maximum(first, second), np.minimum(first, second))
+        while not np.array_equal(followed := labels[labels], labels):
+            labels = followed
+        first, second = labels[first], labels[second]
+        first, second = first[first != second], second[first != second]
+    return labels
+
+
+def _label_with_least_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    edges = pa.Table.from_batches(list(batches))
+    nodes = edges["node"].unique().sort()
+    ends = (pc.index_in(end, nodes).to_numpy() for end in edges.columns)
+    yield pa.record_batch([nodes, nodes.take(least_reachable(len(nodes), *ends))], edges.schema)
+
+
 def _choose_leaders(edges: DataFrame, turn: int) -> DataFrame:
     """Each node's first-ranked neighbour, or itself.
 
