@@ -55,6 +55,16 @@ def parse_number(cell: Column | str, dtype: str) -> Column:
     raise ValueError(f"{dtype!r} is not one of {WHOLE_TYPES + FRACTIONAL_TYPES}")
 
 
+def convert_number(value: Column | str, dtype: str) -> Column:
+    """A value that is numeric already as the given type, null if it is NaN or no such number."""
+    value = column(value)
+    if dtype in WHOLE_TYPES:
+        return F.when(value % 1 == 0, value.try_cast(dtype))
+    if dtype in FRACTIONAL_TYPES:
+        return F.when(~F.isnan(value), value.cast(dtype))
+    raise ValueError(f"{dtype!r} is not one of {WHOLE_TYPES + FRACTIONAL_TYPES}")
+
+
 def is_missing(cell: Column | str) -> Column:
     """True where the publisher gave no figure; never null."""
     return F.coalesce(F.trim(column(cell)), F.lit("")).isin(*MISSING_MARKS)

@@ -5,8 +5,16 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from statpanel.functions.cells import CENSORED, NOT_AVAILABLE, is_decimal, is_missing, parse_number
+from pyspark.sql.types import NumericType
+
+from statpanel.functions.cells import (
+    CENSORED,
+    NOT_AVAILABLE,
+    convert_number,
+    is_decimal,
+    is_missing,
+    parse_number,
+)
 from statpanel.functions.columns import column, joined_labels, name_list, quoted, require_columns
 
 Scope = Literal["cell", "row"]
@@ -21,14 +29,17 @@ def check_scope(scope: str) -> None:
 def cast_numeric(
     df: DataFrame, types: Mapping[str, str], strict: bool = False, bad_col: str | None = None
 ) -> DataFrame:
-    """Convert text columns to the given number types.
+    """Convert columns of text or numbers to the given number types.
 
     A missing cell becomes null. So does a *bad* one, which is neither missing nor a number of its
     type, unless ``strict`` makes the job fail on it. ``bad_col`` adds a column that lists each
     row's bad columns, joined with commas.
     """
     require_columns(df, types)
-    parsed = {name: parse_number(name, dtype) for name, dtype in types.items()}
+    parsed = {
+        name: (convert_number if _is_numeric(df, name) else parse_number)(name, dtype)
+        for name, dtype in types.items()
+    }
     if not strict and bad_col is None:
         return df.withColumns(parsed)
 
@@ -42,13 +53,18 @@ def cast_numeric(
     return df.withColumns(parsed | listing)
 
 
+def _is_numeric(df: DataFrame, name: str) -> bool:
+    return isinstance(df.schema[name].dataType, NumericType)
+
+
 def _cast_error(name: str, dtype: str) -> Column:
     return F.raise_error(F.concat(F.lit(f"column {name} holds no {dtype}: "), column(name)))
 
 
 def keep_numbers(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
     """Keep the rows whose cell is a number, and replace that column by its value, named ``out``."""
-    numbers = df.where(is_decimal(col)).withColumn(col, column(col).try_cast("double"))
+    is_number = ~is_missing(col) if _is_numeric(df, col) else is_decimal(col)
+    numbers = df.where(is_number).withColumn(col, column(col).try_cast("double"))
     return numbers if out is None else numbers.withColumnRenamed(col, out)
 
 

@@ -27,8 +27,10 @@ def case_map(
     df: DataFrame, col: str, mapping: Mapping[object, object], default: object, out: str
 ) -> DataFrame:
     """Translate labels to codes. Other labels and nulls get ``default``, a value or a column."""
-    cases = (F.when(column(col) == label, code) for label, code in mapping.items())
-    return df.withColumn(out, F.coalesce(*cases, F.lit(default)))
+    cases = F.when(F.lit(False), None)
+    for label, code in mapping.items():
+        cases = cases.when(column(col) == label, code)
+    return df.withColumn(out, cases.otherwise(default))
 
 
 def string_prefix(df: DataFrame, col: str, length: int, out: str) -> DataFrame:

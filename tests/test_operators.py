@@ -184,3 +184,22 @@ class TestCombining:
             spark, rows, "key string, row_id bigint, fetched_at timestamp_ntz, cell string"
         )
         assert_rows(ops.current_rows(landed, "key", "cell"), [("late", None), ("tie", "second")])
+
+
+class TestColumnsThatAreNumbersAlready:
+    def test_casting_twice_equals_casting_once(self, spark):
+        cells = [(text, text) for text in ("13779800.0", "0.0005", "0.25", "N/A")]
+        types = {"a": "double", "b": "bigint"}
+        once = ops.cast_numeric(small_table(spark, cells, "a string, b string"), types)
+        assert_rows(ops.cast_numeric(once, types, strict=True), once.collect())
+
+    def test_fractions_and_overflows_are_no_whole_numbers_and_nan_is_missing(self, spark):
+        numbers = small_table(spark, [(1.37798e7,), (5e-4,), (1e30,), (float("nan"),)], "a double")
+        whole = ops.cast_numeric(numbers, {"a": "int"}, bad_col="bad")
+        assert_rows(whole, [(13779800, None), (None, "a"), (None, "a"), (None, None)])
+        assert_rows(ops.keep_numbers(numbers, "a"), [(1.37798e7,), (5e-4,), (1e30,)])
+
+
+def test_a_label_can_be_mapped_to_null(shares):
+    coded = ops.case_map(shares, "location", {"North": None, "United States": 1}, 0, "code")
+    assert_rows(coded.drop("year", SHARE), [("United States", 1), ("North", None), (None, 0)])
