@@ -7,6 +7,9 @@ other cells that come within ``reach`` times this radius, and the best finds of
 A reach of 1 is exact. Less is much cheaper and loses little, because a neighbour's distance is
 spread over all dimensions while a cell wall is crossed along one or two. Neither the cells visited
 nor the candidates are capped.
+
+A cell that turns out overfull is hashed into shards, and whoever searches it searches them all. So
+no task outgrows its bound at any size. The cells depend on the data alone, not on the cluster.
 """
 
 import math
@@ -19,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from statpanel.functions.columns import constant
 from statpanel.operators.kd_tree import POINTS_PER_BUCKET, KdTree, Points, search
 from statpanel.session import small_table
 from statpanel.storage.workspace import checkpoint
@@ -26,6 +30,9 @@ from statpanel.storage.workspace import checkpoint
 DEFAULT_REACH = 0.55
 POINTS_PER_CELL = 50_000
 
+# Even a small input gets this many cells, if it can fill a bucket in each.
+MIN_CELLS = 8
+
 # The sample holds this many points per cell, in at most 2**14 cells: about half a million points.
 SAMPLES_PER_CELL = 32
 MAX_DEPTH = 14
@@ -34,7 +41,7 @@ MAX_DEPTH = 14
 _JITTER = 1e-9
 
 _POINT = "id string, group long, vector array<double>, jitter double"
-_SEARCH = f"{_POINT}, cell long, radius double, reach double"
+_SEARCH = f"{_POINT}, cell long, shards long, shard long, radius double, reach double"
 _FINDS = "peers array<string>, distances array<double>"
 
 
@@ -44,10 +51,8 @@ class _Space:
 
     rotation: np.ndarray
     tree: KdTree
-
-    @property
-    def n_partitions(self) -> int:
-        return 2 * 2**self.tree.depth
+    shard_size: int
+    n_partitions: int
 
 
 def nearest_neighbours(
@@ -77,13 +82,13 @@ def nearest_neighbours(
         schema = f"{id_col} string, place int, peer string, distance double"
         return small_table(df.sparkSession, [], schema)
 
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    n_cells = max(n_points / points_per_cell, min(cores, n_points / POINTS_PER_BUCKET), 1)
+    n_cells = max(n_points / points_per_cell, min(MIN_CELLS, n_points / POINTS_PER_BUCKET), 1)
     depth = min(math.ceil(math.log2(n_cells)), MAX_DEPTH)
     sample = _draw_sample(points, min(1.0, SAMPLES_PER_CELL * 2**depth / n_points), k)
     rotation = _principal_axes(_read_vectors(sample))
     sampled = _read_points(sample, rotation)
-    space = _Space(rotation, KdTree.grow(sampled.places, depth))
+    tree = KdTree.grow(sampled.places, depth)
+    space = _Space(rotation, tree, 2 * points_per_cell, n_partitions=2 * math.ceil(n_cells))
 
     at_home = checkpoint(_search_own_cells(points, space, sampled, k, reach))
     abroad = _search_other_cells(at_home.drop("peers", "distances"), space, k, 4 * points_per_cell)
@@ -98,14 +103,15 @@ def nearest_neighbours(
 
 
 def _draw_sample(points: DataFrame, fraction: float, k: int) -> pa.Table:
-    """A random sample that has ``k`` points outside any one group, if the data has."""
-    sample = points.sample(fraction, seed=0).toArrow()
+    """A repeatable sample that has ``k`` points outside any one group, if the data has."""
+    is_drawn = F.abs(F.xxhash64("id", F.lit("sample")) / 2.0**63) <= fraction
+    sample = points.where(is_drawn).toArrow().sort_by("id")
     _, group_sizes = np.unique(sample["group"].to_numpy(), return_counts=True)
     if len(sample) - group_sizes.max(initial=0) >= k:
         return sample
     turn = F.row_number().over(Window.partitionBy("group").orderBy("id"))
-    varied = points.withColumn("turn", turn).where(F.col("turn") <= k).drop("turn").limit(2 * k)
-    sample = pa.concat_tables([sample, varied.toArrow()])
+    varied = points.withColumn("turn", turn).where(F.col("turn") <= k).drop("turn")
+    sample = pa.concat_tables([sample, varied.orderBy("id").limit(2 * k).toArrow()])
     return sample.take(np.unique(sample["id"].to_numpy(), return_index=True)[1])
 
 
@@ -118,7 +124,8 @@ def _principal_axes(vectors: np.ndarray) -> np.ndarray:
 def _search_own_cells(
     points: DataFrame, space: _Space, sample: Points, k: int, reach: float
 ) -> DataFrame:
-    """Each point's finds in its own cell, and the radius and reach for its search beyond it."""
+    """Each point's finds in its own shard, and the radius and reach for its search beyond it."""
+    shared_sample = points.sparkSession.sparkContext.broadcast(tuple(sample))
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -126,6 +133,7 @@ def _search_own_cells(
             yield batch.append_column("cell", pa.array(cells))
 
     def search_cell(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("id")
         members = _read_points(cell, space.rotation)
         reaches = np.full(len(cell), reach)
         distances, peers = search(members, members, np.full(len(cell), np.inf), reaches, k)
@@ -133,14 +141,18 @@ def _search_own_cells(
         # A point surrounded by its own group takes a radius from the sample, and covers all of it.
         radii = distances[:, -1].copy()
         for group in np.unique(members.groups[np.isinf(radii)]):
-            rows = members.groups == group
-            radii[rows], reaches[rows] = _radii_by_sample(members.take(rows), sample, k), 1.0
+            rows, sampled = members.groups == group, Points(*shared_sample.value)
+            radii[rows], reaches[rows] = _radii_by_sample(members.take(rows), sampled, k), 1.0
         return _with_finds(cell, cell["id"], distances, peers, radius=radii, reach=reaches)
 
+    located = points.mapInArrow(locate, f"{_POINT}, cell long")
+    # One row per cell, so at most 2**MAX_DEPTH of them.
+    sizes = located.groupBy("cell").agg(F.ceil(F.count("*") / space.shard_size).alias("shards"))
     return (
-        points.mapInArrow(locate, f"{_POINT}, cell long")
-        .repartition(space.n_partitions, "cell")
-        .groupBy("cell")
+        located.join(F.broadcast(sizes), "cell")
+        .select(*located.columns, "shards", F.pmod(F.hash("id"), "shards").alias("shard"))
+        .repartition(space.n_partitions, "cell", "shard")
+        .groupBy("cell", "shard")
         .applyInArrow(search_cell, f"{_SEARCH}, {_FINDS}")
     )
 
@@ -156,23 +168,28 @@ def _radii_by_sample(members: Points, sample: Points, k: int) -> np.ndarray:
 
 
 def _search_other_cells(points: DataFrame, space: _Space, k: int, lane_size: int) -> DataFrame:
-    """Send each point to the other cells within its reach, and return what beats its radius there.
+    """Send each point to the other shards within its reach, and return what beats its radius.
 
     A much-visited cell is salted into lanes, each of which gets all of the cell's members.
     """
-    groups = points.groupBy("cell").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    unmixed = dict(groups.where("low = high").select("cell", "low").collect())
-    owners = space.tree.branch_owners(unmixed)
+    cells = points.groupBy("cell").agg(F.min("group"), F.max("group"), F.max("shards")).collect()
+    owners = space.tree.branch_owners({cell: low for cell, low, high, _ in cells if low == high})
+    n_shards = [1] * 2**space.tree.depth
+    for cell, *_, shards in cells:
+        n_shards[cell] = shards
 
     def plan_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             _, places, own_groups = _read_points(batch, space.rotation)
             radii = batch["radius"].to_numpy() * batch["reach"].to_numpy()
             rows, cells = space.tree.other_cells_within(places, radii, own_groups, owners)
-            position = batch.column_names.index("cell")
-            yield batch.take(rows).set_column(position, "cell", pa.array(cells))
+            # Where a point's own cell has further shards, it visits that cell too.
+            sharded = np.flatnonzero((batch["shards"].to_numpy() > 1) & (radii > 0))
+            visited = pa.array(np.concatenate([cells, batch["cell"].to_numpy()[sharded]]))
+            yield batch.take(np.concatenate([rows, sharded])).append_column("visited", visited)
 
     def search_cell(visitors: pa.Table, cell: pa.Table) -> pa.Table:
+        visitors, cell = visitors.sort_by("id"), cell.sort_by("id")
         radii, reaches = visitors["radius"].to_numpy(), visitors["reach"].to_numpy()
         distances, peers = np.full((len(radii), k), np.inf), np.zeros((len(radii), k), dtype=int)
         if len(visitors) and len(cell):
@@ -182,13 +199,21 @@ def _search_other_cells(points: DataFrame, space: _Space, k: int, lane_size: int
         finds = _with_finds(visitors.select(["id"]), cell["id"], distances, peers)
         return finds.filter(np.isfinite(distances[:, 0]))
 
-    visits = points.mapInArrow(plan_visits, _SEARCH)
+    last_shard = F.get(constant(n_shards, "array<long>"), F.col("visited").cast("int")) - 1
+    visits = (
+        points.mapInArrow(plan_visits, f"{_SEARCH}, visited long")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), last_shard)))
+        .where("visited != cell OR part != shard")
+        .drop("cell", "shard")
+        .withColumnsRenamed({"visited": "cell", "part": "shard"})
+    )
     # One row per cell, so at most 2**MAX_DEPTH of them.
     lanes = F.broadcast(visits.groupBy("cell").agg(F.ceil(F.count("*") / lane_size).alias("lanes")))
 
     def by_lane(side: DataFrame, lane: Column) -> GroupedData:
         salted = side.join(lanes, "cell").select(*side.columns, lane).toDF(*side.columns, "lane")
-        return salted.repartition(space.n_partitions, "cell", "lane").groupBy("cell", "lane")
+        task = "cell", "shard", "lane"
+        return salted.repartition(space.n_partitions, *task).groupBy(*task)
 
     visitors = by_lane(visits, F.pmod(F.xxhash64("id"), "lanes"))
     hosts = by_lane(points, F.expr("explode(sequence(0L, lanes - 1))"))

@@ -9,21 +9,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statpanel.operators.combine import join_lookup
+from statpanel.storage.workspace import checkpoint
 
 ROWS_PER_SHARD = 50_000
 
 _SHARD_SUMS = "size bigint, observed double, drawn array<double>"
 
 
-def _resample(shard: pa.Table, keys: Sequence[str], replicates: int) -> pa.Table:
-    """From a shard's value counts: its size, its sum, and the sum of each resample."""
+def _resample(
+    shard: pa.Table, sizes: pa.Table, keys: Sequence[str], replicates: int
+) -> pa.Table:
+    """From a shard's value counts: its size, its sum, and its part of the sum of each resample.
+
+    All shards of a group share a seed, and so agree on how many draws fall into each of them.
+    """
     shard = shard.sort_by("_value")
     values, counts = shard["_value"].to_numpy().astype(float), shard["count"].to_numpy()
-    size = counts.sum()
-    chances = counts / size
-    random = np.random.default_rng(abs(shard["_seed"][0].as_py()))
-    drawn = [random.multinomial(size, chances) @ values for _ in range(replicates)]
-    sums = {"size": [size], "observed": [counts @ values], "drawn": [drawn]}
+    seed, own = abs(shard["_seed"][0].as_py()), shard["_shard"][0].as_py()
+    numbers, n_rows = (part.to_numpy() for part in sizes["_sizes"][0].values.flatten())
+    shared, private = np.random.default_rng(seed), np.random.default_rng([seed, own + 1])
+    drawn = []
+    for _ in range(replicates):
+        n_draws = shared.multinomial(n_rows.sum(), n_rows / n_rows.sum())[numbers.searchsorted(own)]
+        drawn.append(private.multinomial(n_draws, counts / counts.sum()) @ values)
+    sums = {"size": [counts.sum()], "observed": [counts @ values], "drawn": [drawn]}
     return pa.table({key: shard[key][:1] for key in keys} | sums)
 
 
@@ -39,21 +48,31 @@ def bootstrap_means(
 ) -> DataFrame:
     """Per group: its size ``n``, its ``mean``, and the percentile interval ``low`` to ``high``.
 
-    ``unit`` identifies a row within its group. A resample draws ``n`` rows with replacement, which
-    is one multinomial draw over the counts of the distinct values, so rows are never multiplied by
-    the replicates. A large group is dealt at random into shards that are resampled apart; that
-    lowers the variance by only one part in ``rows_per_shard``. Draws are seeded by group and shard,
-    so neither partitioning nor a retried task changes the result.
+    ``unit`` identifies a row within its group. A resample draws ``n`` rows with replacement. That is
+    one multinomial draw over the group's shards, then one over the value counts within each shard,
+    so it is the plain bootstrap at every size and rows are never multiplied by the replicates. Draws
+    are seeded by group and shard, so neither partitioning nor a retried task changes the result.
     """
     n_shards = df.groupBy(*keys).agg(F.ceil(F.count(value) / rows_per_shard).alias("_shards"))
-    shard_seed = F.xxhash64(F.lit(seed), *keys, F.pmod(F.xxhash64(unit), "_shards"))
+    placed = join_lookup(df.where(F.isnotnull(value)), n_shards, keys).select(
+        *keys,
+        F.xxhash64(F.lit(seed), *keys).alias("_seed"),
+        F.pmod(F.xxhash64(unit), "_shards").alias("_shard"),
+        F.col(value).alias("_value"),
+    )
+    counts, shard_key = checkpoint(placed.groupBy(*placed.columns).count()), [*keys, "_shard"]
+    sizes = (
+        counts.groupBy(*shard_key)
+        .agg(F.sum("count").alias("n_rows"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("_shard", "n_rows"))).alias("_sizes"))
+        .withColumn("_shard", F.explode("_sizes._shard"))
+    )
     schema = StructType([*df.select(*keys).schema, *StructType.fromDDL(_SHARD_SUMS)])
     shard_sums = (
-        join_lookup(df.where(F.isnotnull(value)), n_shards, keys)
-        .groupBy(*keys, shard_seed.alias("_seed"), F.col(value).alias("_value"))
-        .count()
-        .groupBy(*keys, "_seed")
-        .applyInArrow(lambda shard: _resample(shard, keys, replicates), schema)
+        counts.groupBy(*shard_key)
+        .cogroup(sizes.groupBy(*shard_key))
+        .applyInArrow(lambda shard, sizes: _resample(shard, sizes, keys, replicates), schema)
     )
     means = (
         shard_sums.select("*", F.posexplode("drawn").alias("replicate", "sum"))

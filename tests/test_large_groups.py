@@ -78,3 +78,9 @@ def test_a_sharded_bootstrap_has_the_width_that_theory_gives(skewed):
     assert (interval.n, interval["mean"]) == (len(values), pytest.approx(values.mean()))
     assert values.mean() - interval.low == pytest.approx(margin, rel=0.15)
     assert interval.high - values.mean() == pytest.approx(margin, rel=0.15)
+
+
+def test_even_tiny_shards_give_the_plain_bootstrap(spark):
+    rows = spark.range(40).selectExpr("'all' AS key", "id", "id % 2 AS value")
+    interval = bootstrap_means(rows, ["key"], "id", "value", rows_per_shard=1).first()
+    assert (interval.low, interval.high) == pytest.approx((0.35, 0.65), abs=0.03)

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from statpanel.models.clusters import approx_peer_counties
+from statpanel.operators import kd_tree, neighbours
 from statpanel.operators.neighbours import nearest_neighbours
 from statpanel.session import small_table
 from tests.comparing import complete_profiles
@@ -65,3 +66,26 @@ def test_a_large_group_far_from_all_others_still_finds_its_peers(spark, spread):
 def test_points_get_fewer_peers_only_if_fewer_exist(spark, groups):
     vectors = np.random.default_rng(6).integers(0, 3, size=(len(groups), 3)).astype(float)
     assert search(spark, groups, vectors) >= 0.95
+
+
+def test_overfull_cells_are_sharded_and_lose_no_peer(spark, monkeypatch):
+    def bounded_search(queries, points, *options):
+        assert len(points.groups) <= 150
+        return kd_tree.search(queries, points, *options)
+
+    monkeypatch.setattr(neighbours, "MAX_DEPTH", 1)
+    monkeypatch.setattr(neighbours, "search", bounded_search)
+    vectors = np.random.default_rng(7).normal(size=(1000, 3))
+    assert search(spark, list("abcd") * 250, vectors, points_per_cell=50, reach=1.0) == 1.0
+
+
+def test_peers_depend_on_neither_the_cores_nor_the_order_of_the_rows(spark, monkeypatch):
+    vectors = np.random.default_rng(8).integers(0, 4, size=(3000, 11)).astype(float).tolist()
+    rows = [(f"p{index}", f"s{index % 7}", vector) for index, vector in enumerate(vectors)]
+    points = small_table(spark, rows, "point string, state string, profile array<double>")
+    results = []
+    for cores in (2, 9):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        found = nearest_neighbours(points.repartition(cores), "point", "state", "profile", 5)
+        results.append(sorted(found.collect()))
+    assert results[0] == results[1]
