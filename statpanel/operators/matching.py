@@ -6,7 +6,8 @@ text asks for the keys that one insertion, deletion or replacement would lead to
 is a true match. There are no candidates to verify, and a key can be reduced to its best name before
 the join, however many names resemble each other.
 
-The work per text grows with the square of its length, so this is for names and not for documents.
+The work per text grows with the square of its length. So texts and names take part only if the other
+side has one whose length is within one of theirs, which loses no match.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from statpanel.functions.columns import column
 from statpanel.operators.combine import join_lookup
+from statpanel.storage.workspace import checkpoint
 
 
 def comparable(text: Column | str) -> Column:
@@ -22,19 +24,18 @@ def comparable(text: Column | str) -> Column:
 
 
 def _edit_keys(texts: DataFrame, edits: list[tuple[str, int]]) -> DataFrame:
-    """Cut each ``text`` at every place, and give a ``key`` and ``distance`` for each edit.
+    """Cut each ``plain`` text at every place, and give its ``id`` a key and distance per edit.
 
     An edit is SQL over the parts ``head`` and ``tail``, null where it does not apply. A line feed
     marks an open place, since comparable text has none. Keys are digests of a fixed size.
     """
     variants = ", ".join(f"{edit}, {distance}" for edit, distance in edits)
     return (
-        texts.withColumn("plain", comparable("text"))
-        .selectExpr("text", "plain", "explode(sequence(0, length(plain))) AS cut")
-        .selectExpr("text", "left(plain, cut) AS head", "substr(plain, cut + 1) AS tail")
-        .selectExpr("text", f"stack({len(edits)}, {variants}) AS (variant, distance)")
+        texts.selectExpr("id", "plain", "explode(sequence(0, length(plain))) AS cut")
+        .selectExpr("id", "left(plain, cut) AS head", "substr(plain, cut + 1) AS tail")
+        .selectExpr("id", f"stack({len(edits)}, {variants}) AS (variant, distance)")
         .where("variant IS NOT NULL")
-        .selectExpr("text", "unhex(md5(variant)) AS key", "distance")
+        .selectExpr("id", "unhex(md5(variant)) AS key", "distance")
     )
 
 
@@ -44,17 +45,28 @@ _INSERTED = r"head || '\n' || tail"
 _DELETED = "if(tail != '', head || substr(tail, 2), NULL)"
 
 
+def _prepared(texts: DataFrame) -> DataFrame:
+    plain = texts.toDF("text").dropna().distinct().withColumn("plain", comparable("text"))
+    return checkpoint(plain.withColumn("length", F.length("plain")))
+
+
+def _near_in_length(texts: DataFrame, others: DataFrame) -> DataFrame:
+    lengths = others.selectExpr("explode(sequence(length - 1, length + 1)) AS length").distinct()
+    return join_lookup(texts, lengths, "length", how="left_semi")
+
+
 def match_within_one_edit(texts: DataFrame, names: DataFrame) -> DataFrame:
     """Each distinct ``text`` with its closest name, as ``match``, and their ``distance``, 0 or 1.
 
     Both inputs have one column, and nulls are ignored. Case and spacing do not count as edits. Ties
     go to the least name. A text without a name that close keeps its row, with nulls.
     """
-    filed = _edit_keys(names.toDF("text"), [(_UNCHANGED, 0), (_REPLACED, 1)])
-    best_names = filed.groupBy("key").agg(F.min("text").alias("match"))
-    asked = _edit_keys(
-        texts.toDF("text"), [(_UNCHANGED, 0), (_REPLACED, 1), (_INSERTED, 1), (_DELETED, 1)]
-    )
-    best = F.min(F.when(F.isnotnull("match"), F.struct("distance", "match"))).alias("best")
-    found = join_lookup(asked, best_names, "key", how="left").groupBy("text").agg(best)
-    return found.select("text", "best.match", "best.distance")
+    # A text travels as its digest, and a name as itself because the least one wins.
+    texts = _prepared(texts).withColumn("id", F.unhex(F.md5("text")))
+    names = _prepared(names).withColumnRenamed("text", "id")
+    filed = _edit_keys(_near_in_length(names, texts), [(_UNCHANGED, 0), (_REPLACED, 1)])
+    best_names = filed.groupBy("key").agg(F.min("id").alias("match"))
+    edits = [(_UNCHANGED, 0), (_REPLACED, 1), (_INSERTED, 1), (_DELETED, 1)]
+    found = join_lookup(_edit_keys(_near_in_length(texts, names), edits), best_names, "key")
+    closest = found.groupBy("id").agg(F.min(F.struct("distance", "match")).alias("best"))
+    return texts.join(closest, "id", "left").select("text", "best.match", "best.distance")

@@ -99,3 +99,20 @@ def test_a_long_chain_and_a_hub_each_form_one_component(spark):
     labels = connected_components(small_table(spark, chain + hub, "a int, b int"))
     spans = labels.groupBy("component").agg({"node": "min", "*": "count"})
     assert_rows(spans.select("`min(node)`", "`count(1)`"), [(0, 500), (1000, 300)])
+
+
+def test_a_huge_location_is_listed_whole_beside_the_repairs(spark, source):
+    huge = "Northland " * 7000
+    locations = [{"location": huge}, {"location": "Nortland"}]
+    tables = dict.fromkeys(REPORT_TABLES, locations)
+    deliver(source, race_rows=[{"name": "Northland"}, {"name": "x" * 50_000}], **tables)
+    repairs = location_name_repair(spark, source)
+    assert_rows(repairs, [(huge, None, None), ("Nortland", "Northland", 1)])
+
+
+def test_a_small_remainder_of_links_can_be_finished_in_one_task(spark):
+    chains = [(f"{chain}{step}", f"{chain}{step + 1}") for chain in "ab" for step in range(40)]
+    links = small_table(spark, chains, "one string, other string")
+    found = connected_components(links, finish_at=50)
+    sizes = found.selectExpr("left(node, 1) AS chain", "component").groupBy("chain", "component")
+    assert_rows(sizes.count().drop("component"), [("a", 41), ("b", 41)])
