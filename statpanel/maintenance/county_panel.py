@@ -2,12 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statpanel.functions.cells import percent_as_fraction, whole_number
 from statpanel.functions.columns import all_present
-from statpanel.operators import add_literal, current_rows, distinct_rows, filter_equals
+from statpanel.operators import add_literal, current_rows, filter_equals
 from statpanel.plans.current import COUNTY_KEY
 from statpanel.session import run_together
 from statpanel.sources.decoded import data_rows
@@ -19,6 +19,9 @@ from statpanel.storage.increments import KeyedTable
 from statpanel.storage.parquet import materialize, store_table, write_table
 from statpanel.storage.workspace import checkpoint, output_folder
 
+# How tables of county estimates are laid out: a folder per year, sorted by county.
+BY_YEAR_AND_COUNTY = ("data_year", "geoid")
+
 _RATES_SCHEMA = """
     geoid string, data_year int, name string, percent_uninsured double, fetched_at timestamp_ntz,
     action string
@@ -33,8 +36,10 @@ def current_county_panel(spark: SparkSession, source: str, output: str | None =
     """
     cells = ["name", "state", "nui_pt", "pctui_pt", "fetched_at"]
     county_rows = read_table(spark, source, COUNTY_ROWS)
-    versions = distinct_rows(county_rows, ["row_id", *COUNTY_KEY, *cells])
-    panel = current_rows(versions, COUNTY_KEY, cells, count_col="n_versions").select(
+    # Copies cannot change which row is newest, so only the narrow ids are deduplicated.
+    versions = county_rows.groupBy(*COUNTY_KEY).agg(F.count_distinct("row_id").alias("n_versions"))
+    counted = current_rows(county_rows, COUNTY_KEY, cells).join(versions, list(COUNTY_KEY))
+    panel = counted.select(
         *COUNTY_KEY,
         "name",
         "state",
@@ -48,7 +53,14 @@ def current_county_panel(spark: SparkSession, source: str, output: str | None =
 
 def county_rates_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored rate of each county and year; ``action`` tells how a row got there."""
-    return KeyedTable(spark, path, _RATES_SCHEMA, COUNTY_KEY)
+    return KeyedTable(spark, path, _RATES_SCHEMA, COUNTY_KEY, ordered_by=BY_YEAR_AND_COUNTY)
+
+
+def extent_of(estimates: DataFrame) -> Column:
+    """The years and the range of counties of some rows, as a condition that prunes stored files."""
+    bounds = F.collect_set("data_year"), F.min("geoid"), F.max("geoid")
+    years, first, last = estimates.where(all_present(COUNTY_KEY)).agg(*bounds).first()
+    return F.col("data_year").isin(years) & F.col("geoid").between(first, last)
 
 
 def _newest_rates(rows: DataFrame, order: list[str]) -> DataFrame:
@@ -79,8 +91,8 @@ def merge_county_release(table: KeyedTable, payloads: DataFrame, set_aside: str)
     def merge() -> None:
         release = _newest_rates(data_rows(decoded), ["fetched_at", "payload_id", "row_no"])
         key = list(COUNTY_KEY)
-        # Narrowed first, so that a small release does not shuffle the whole panel.
-        stored = table.read().join(release.select(*key), key, "left_semi")
+        # Narrowed first, so that a small release neither reads nor shuffles the whole panel.
+        stored = table.read(where=extent_of(decoded)).join(release.select(*key), key, "left_semi")
         changes = checkpoint(
             release.join(stored.selectExpr(*key, "fetched_at AS stored_at"), key, "left")
             .where("stored_at IS NULL OR fetched_at > stored_at")

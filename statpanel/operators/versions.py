@@ -16,12 +16,10 @@ def current_rows(
     keys: str | Iterable[str],
     cols: str | Iterable[str] | None = None,
     order: Sequence[str] = RECENCY,
-    count_col: str | None = None,
 ) -> DataFrame:
     """The key and the columns ``cols`` (default: all) of each key's greatest row by ``order``.
 
     The whole row wins, so a newer blank hides an older figure. Rows with a null in their key go.
-    ``count_col`` adds the number of rows that the key had.
 
     This is an aggregate rather than a window: each task sends on one row per key, so a key that
     holds much of the table costs no more to shuffle than any other.
@@ -29,10 +27,9 @@ def current_rows(
     keys = name_list(keys)
     cols = [name for name in (df.columns if cols is None else name_list(cols)) if name not in keys]
     newest = F.max(F.struct(*map(quoted, dict.fromkeys([*order, *cols])))).alias("_newest")
-    counts = [] if count_col is None else [count_col]
     return (
         df.where(all_present(keys))
         .groupBy(*map(quoted, keys))
-        .agg(newest, *(F.count("*").alias(name) for name in counts))
-        .select(*map(quoted, keys), *(f"_newest.{quoted(name)}" for name in cols), *counts)
+        .agg(newest)
+        .select(*map(quoted, keys), *(f"_newest.{quoted(name)}" for name in cols))
     )

@@ -8,9 +8,9 @@ time.
 
 import logging
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from statpanel.operators import current_rows
@@ -31,11 +31,16 @@ COMPACT_AT_SIZE_SHARE = 0.25
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table whose rows are those of all its increments."""
+    """A table whose rows are those of all its increments.
+
+    With ``ordered_by``, an increment has a folder per value of the first of these columns, and its
+    files are sorted by the others. A read with a condition on them skips what it does not need.
+    """
 
     spark: SparkSession
     path: str
     schema: str
+    ordered_by: tuple[str, ...] = field(default=(), kw_only=True)
 
     @property
     def columns(self) -> list[str]:
@@ -48,12 +53,12 @@ class AppendTable:
 
     def write(self, rows: DataFrame, number: int) -> None:
         """Store the table's columns of the rows as the increment of this number."""
-        write_table(rows.select(*self.columns), self._folder(INCREMENT, number))
+        self._write_folder(rows, INCREMENT, number)
         log.info("stored increment %d of %s", number, self.path)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: int | None = None, where: Column | str = "true") -> DataFrame:
         """The stored rows or, with ``before``, those stored ahead of that increment."""
-        return self.read_increments(self._complete(INCREMENT, before)).drop(INCREMENT)
+        return self.read_increments(self._complete(INCREMENT, before)).where(where).drop(INCREMENT)
 
     def read_increments(self, numbers: list[int]) -> DataFrame:
         """The rows of the given increments, with their number in the column ``increment``."""
@@ -62,6 +67,12 @@ class AppendTable:
     def _folder(self, kind: str, number: int | str) -> str:
         return files.join(self.path, f"{kind}={number}")
 
+    def _write_folder(self, rows: DataFrame, kind: str, number: int) -> None:
+        rows = rows.select(*self.columns)
+        if self.ordered_by:
+            rows = rows.sortWithinPartitions(*self.ordered_by)
+        write_table(rows, self._folder(kind, number), *self.ordered_by[:1])
+
     def _complete(self, kind: str, before: int | None = None) -> list[int]:
         marks = files.matching(self.spark, files.join(self._folder(kind, "*"), COMPLETE_MARK))
         numbers = (int(re.search(r"=(\d+)/[^/]+$", mark)[1]) for mark in marks)
@@ -72,7 +83,8 @@ class AppendTable:
         if not numbers:
             return small_table(self.spark, [], schema)
         folders = [self._folder(kind, number) for number in numbers]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return stored.select(*self.columns, kind)
 
 
 @dataclass(frozen=True)
@@ -90,13 +102,16 @@ class KeyedTable(AppendTable):
         if self._compaction_due():
             self.compact()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The latest row of each key. Only the changes are shuffled while they are small."""
+    def read(self, before: int | None = None, where: Column | str = "true") -> DataFrame:
+        """The latest row of each key that meets ``where``, a condition on the key's columns.
+
+        Only the changes are shuffled while they are small.
+        """
         kind, base, changes = self._live_folders(before)
-        rows = self._read_folders(kind, base).drop(kind)
+        rows = self._read_folders(kind, base).where(where).drop(kind)
         if not changes:
             return rows
-        changed = self.read_increments(changes)
+        changed = self.read_increments(changes).where(where)
         if len(changes) > 1:
             changed = current_rows(changed, self.keys, order=[INCREMENT])
         untouched = rows.join(changed.select(*self.keys), list(self.keys), "left_anti")
@@ -106,7 +121,7 @@ class KeyedTable(AppendTable):
         """Fold all changes into one snapshot. Folders with lower numbers are not read again."""
         _, _, changes = self._live_folders()
         if changes:
-            write_table(self.read(), self._folder(SNAPSHOT, changes[-1]))
+            self._write_folder(self.read(), SNAPSHOT, changes[-1])
             log.info("compacted %s up to increment %d", self.path, changes[-1])
 
     def _live_folders(self, before: int | None = None) -> tuple[str, list[int], list[int]]:

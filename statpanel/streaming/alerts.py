@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statpanel.functions.cells import denoised
+from statpanel.maintenance.county_panel import BY_YEAR_AND_COUNTY, extent_of
 from statpanel.operators import add_literal, join_lookup, keep_numbers, union_by_name
 from statpanel.operators.ordering import MAX_ROWS_PER_WINDOW, Ordering, apply_in_order
 from statpanel.operators.versions import RECENCY
 from statpanel.plans.current import COUNTY_KEY
 from statpanel.sources.tables import COUNTY_ROWS
 from statpanel.storage import files
-from statpanel.storage.increments import INCREMENT, AppendTable, KeyedTable
+from statpanel.storage.increments import INCREMENT, KeyedTable
 from statpanel.storage.workspace import checkpoint, output_folder
 from statpanel.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
 
 ALERT_POINTS = 2.0
 
+_ROW_KEY = (*COUNTY_KEY, "row_id")
 _RATES_SCHEMA = "row_id bigint, geoid string, data_year int, fetched_at timestamp_ntz, rate double"
 _ALERTS_SCHEMA = """
     row_id bigint, geoid string, data_year int, fetched_at timestamp_ntz, old_rate double,
@@ -43,14 +45,14 @@ def large_revisions(
 
 
 def _revise_alerts(
-    history: AppendTable, alerts: KeyedTable, points: float, rows: DataFrame, number: int
+    history: KeyedTable, alerts: KeyedTable, points: float, rows: DataFrame, number: int
 ) -> None:
     """Store a micro-batch, and work out anew the alerts of just the estimates that it touches."""
-    history.write(rows, number)
+    history.upsert(rows.distinct(), number)
     arrived = history.read_increments([number]).drop(INCREMENT)
-    touched = arrived.select(*COUNTY_KEY).distinct()
+    touched, extent = arrived.select(*COUNTY_KEY).distinct(), extent_of(arrived)
     earlier, standing = (
-        join_lookup(table.read(before=number), touched, COUNTY_KEY, how="left_semi")
+        join_lookup(table.read(number, where=extent), touched, COUNTY_KEY, how="left_semi")
         for table in (history, alerts)
     )
     # Both are used more than once, and the stored rates should be scanned only once.
@@ -72,11 +74,14 @@ def stream_revision_alerts(
 
     A late row takes its place by fetch time, so it can alter an alert or withdraw it. The rates
     seen so far are kept in the table ``rates`` rather than in memory, and ``alerts`` keeps
-    withdrawn alerts with a mark. Returns those that stand.
+    withdrawn alerts with a mark. Both are compacted as they grow, and a micro-batch reads only its
+    own years and range of counties. Returns the alerts that stand.
     """
     output = output_folder(spark, output)
-    history = AppendTable(spark, files.join(output, "rates"), _RATES_SCHEMA)
-    alerts = KeyedTable(spark, files.join(output, "alerts"), _ALERTS_SCHEMA, ("row_id",))
+    history, alerts = (
+        KeyedTable(spark, files.join(output, name), schema, _ROW_KEY, ordered_by=BY_YEAR_AND_COUNTY)
+        for name, schema in {"rates": _RATES_SCHEMA, "alerts": _ALERTS_SCHEMA}.items()
+    )
     rates = keep_numbers(stream_table(spark, source, COUNTY_ROWS, pace), "pctui_pt", "rate")
     store = partial(_revise_alerts, history, alerts, points)
     run_stream(rates.select(*history.columns), output, store, pace)

@@ -93,3 +93,11 @@ def report(file_name: str, records: Iterable[Iterable[object]], **columns: objec
 def files_below(folder: Path) -> dict[str, bytes]:
     """Every file below a folder with its content, to tell whether anything was rewritten."""
     return {str(path): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
+def spoil_year(folder: Path, year: int) -> None:
+    """Make a year's stored files unreadable, so that a job which opens one fails."""
+    stored = list(folder.rglob(f"data_year={year}/*.parquet"))
+    assert stored
+    for path in stored:
+        path.write_text("made up, and no Parquet")

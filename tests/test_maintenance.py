@@ -5,7 +5,16 @@ from statpanel.maintenance.coverage_panel import replace_coverage_year
 from statpanel.maintenance.revisions import estimate_versions
 from statpanel.sources.tables import COUNTY_ROWS, read_table
 from statpanel.sqlspec import statement
-from tests.building import COVERAGE_HEADER, county, day, deliver, files_below, payload, report
+from tests.building import (
+    COVERAGE_HEADER,
+    county,
+    day,
+    deliver,
+    files_below,
+    payload,
+    report,
+    spoil_year,
+)
 from tests.comparing import assert_matches_sql, assert_rows
 
 
@@ -55,7 +64,7 @@ class TestMergingARelease:
         merge()
         unfinished = output / "county_rates" / "increment=1"
         (unfinished / "_SUCCESS").unlink()
-        next(unfinished.glob("*.parquet")).write_text("made up, as if cut off")
+        next(unfinished.rglob("*.parquet")).write_text("made up, as if cut off")
         assert_rows(merge(), self.MERGED)
 
 
@@ -84,3 +93,13 @@ def test_the_history_is_the_same_when_crowded_estimates_are_split(spark, source)
     deliver(source, county_rows=[*fetches, county("01002", 2018, 5)])
     versions = estimate_versions(read_table(spark, source, COUNTY_ROWS), max_rows=40)
     assert assert_matches_sql(versions, source, statement("county_revision_history")) > 100
+
+
+def test_a_release_of_one_year_reads_no_other_year(spark, source, output):
+    stored = [county("01001", year, 10) for year in (2008, 2018)]
+    upsert_county_release(spark, deliver(source, county_rows=stored, api_payloads=[]), output)
+    spoil_year(output, 2008)
+    release = [["GEOID", "time", "PCTUI_PT"], ["01001", "2018", "20"]]
+    deliver(source, api_payloads=[payload("county", release, fetched_at=day(1))])
+    merged = upsert_county_release(spark, source, output).where("data_year = 2018")
+    assert_rows(merged.select("percent_uninsured", "action"), [(0.2, "updated")])

@@ -9,7 +9,7 @@ from statpanel.sqlspec import statement
 from statpanel.streaming import alerts, feeds, ingest
 from statpanel.streaming.runner import Pace
 from tests.awkward import awkward_rows
-from tests.building import county, day, deliver
+from tests.building import county, day, deliver, spoil_year
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.downloads import complete_download
 
@@ -79,3 +79,12 @@ def test_a_file_that_turns_up_long_after_it_was_written_still_counts(spark, sour
     deliver(source, county_rows=[county("01002", 2018, 10)])
     os.utime(max((source / "county_rows.parquet").iterdir()), (0, day(0).timestamp()))
     assert_rows(feeds.stream_load_windows(spark, source, output).select("n_rows"), [(2,)])
+
+
+def test_alerts_for_one_year_read_no_other_year(spark, source, output):
+    revised = [county("01001", year, n, fetched_at=day(n)) for year in (2008, 2018) for n in (1, 5)]
+    alerts.stream_revision_alerts(spark, deliver(source, county_rows=revised), output)
+    spoil_year(output, 2008)
+    deliver(source, county_rows=[county("01001", 2018, 9, fetched_at=day(9))])
+    standing = alerts.stream_revision_alerts(spark, source, output).where("data_year = 2018")
+    assert_rows(standing.select("old_rate", "new_rate"), [(1.0, 5.0), (5.0, 9.0)])
