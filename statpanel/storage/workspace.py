@@ -3,6 +3,7 @@
 What lies there outlives any executor, and every machine of the cluster can read it.
 """
 
+import atexit
 import logging
 import tempfile
 import uuid
@@ -20,7 +21,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's part of the shared folder. Only a single machine may use its own disk."""
+    """The session's part of the shared folder.
+
+    Only a single machine may do without one. It gets a temporary folder until the process ends.
+    """
     context = spark.sparkContext
     named, in_use = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
     if named is not None:
@@ -29,7 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif in_use is None:
         if not is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="statpanel-"))
+        own_folder = tempfile.TemporaryDirectory(prefix="statpanel-", ignore_cleanup_errors=True)
+        atexit.register(own_folder.cleanup)
+        context.setCheckpointDir(own_folder.name)
     return context.getCheckpointDir()
 
 
