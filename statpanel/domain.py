@@ -7,6 +7,8 @@ NATIONAL = "United States"
 ALL_RACES = "All Races"
 WHITE = "White alone, not Hispanic"
 BLACK = "Black alone, not Hispanic"
+OTHER_RACES = "Other groups combined"
+RACE_GROUPS = (WHITE, BLACK, OTHER_RACES)
 
 # The expansion flags that put a state in a cohort.
 EXPANDED = "Yes"
@@ -34,6 +36,13 @@ ESTIMATE_HEADERS = {
     "county": "county",
 }
 
+# The headers of a complete response of each dataset.
+DATASET_HEADERS = {
+    "race": ("NAME", "STABREV", "NUI_PT", "PCTUI_PT", "RACECAT", "RACE_DESC", "time", "state"),
+    "age": ("NAME", "STABREV", "NUI_PT", "PCTUI_PT", "AGECAT", "AGE_DESC", "time", "state"),
+    "county": ("NAME", "GEOID", "STABREV", "PCTUI_PT", "time", "state", "county"),
+}
+
 # The two figures of an estimate: the uninsured persons, and their percentage.
 MEASURE_TYPES = {"nui_pt": "bigint", "pctui_pt": "double"}
 

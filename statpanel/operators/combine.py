@@ -1,7 +1,7 @@
 """Join, stack and deduplicate tables.
 
-No join here forces a broadcast: every lookup table grows with the data, so Spark decides from its
-size. Above that size the join is shuffled, and adaptive execution splits the partitions of hot
+No join here broadcasts unchecked: every lookup table grows with the data, so its size decides.
+Above that size the join is shuffled, and adaptive execution splits the partitions of hot
 keys.
 """
 
@@ -16,6 +16,9 @@ from statpanel.operators.projection import rename_columns, select_columns
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
+# A list of up to this many ids is broadcast, as a hash table of some 64 MB.
+MAX_BROADCAST_IDS = 2_000_000
+
 
 def distinct_rows(df: DataFrame, cols: str | Iterable[str]) -> DataFrame:
     """The distinct combinations of the columns; copies collapse before the shuffle."""
@@ -30,6 +33,14 @@ def union_by_name(dfs: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def as_id_lookup(ids: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a table of at most ``n_rows`` ids for a join with whole documents, which is not to sort.
+
+    A short list is broadcast. A longer one is shuffled, and hashed one partition at a time.
+    """
+    return ids.hint("broadcast" if n_rows <= MAX_BROADCAST_IDS else "shuffle_hash")
+
+
 def join_lookup(
     df: DataFrame,
     dim: DataFrame,

@@ -1,16 +1,35 @@
 """The published tables: their columns, and the feeds and plan that make each."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from statpanel import domain, plans
-from statpanel.plans.coverage import COMPARED_YEARS
+from statpanel.operators.cleaning import Scope
+from statpanel.plans.estimates import HIGHLIGHTS
 from statpanel.publishing import feeds
 from statpanel.publishing.feeds import DecodedFeeds, Feed
 
 
+@dataclass(frozen=True)
+class Edition:
+    """What the charts are about: a year and the one it is compared with, race groups, and states.
+
+    The highlighted states are coded from 1 in their order. The national coverage series runs from
+    the base year through the year after the edition's, as those reports appear a year earlier.
+    """
+
+    year: int = domain.SNAPSHOT_YEAR
+    base_year: int = domain.BASE_YEAR
+    groups: Sequence[str] = (domain.WHITE, domain.BLACK)
+    highlights: Sequence[str] = tuple(HIGHLIGHTS)
+
+
+STANDARD_EDITION = Edition()
+
+
 @dataclass(frozen=True)
 class Chart:
     """A published table. ``plan`` takes the rows of the ``feeds``; ``measure`` is what is drawn."""
@@ -21,74 +40,101 @@ class Chart:
     measure: str
     schema: str
 
-    def build(self, decoded: DecodedFeeds, **options: object) -> DataFrame:
-        """The table's rows; the options go to its plan."""
-        return self.plan(*map(decoded.rows, self.feeds), **options)
+    def build(self, decoded: DecodedFeeds) -> DataFrame:
+        """The table's rows."""
+        return self.plan(*map(decoded.rows, self.feeds))
+
+
+def feeds_of(charts: Iterable[Chart]) -> list[Feed]:
+    """The feeds of all the charts."""
+    return [feed for chart in charts for feed in chart.feeds]
 
 
 def _coded_by_trend(plan: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Adapt a plan that takes its state codes from the trend table to the race estimates."""
+    return lambda report, policy, race: plan(report, policy, plans.overall_trend(race))
 
-    def from_feeds(report: DataFrame, policy: DataFrame, race: DataFrame, **options) -> DataFrame:
-        return plan(report, policy, plans.overall_trend(race), **options)
 
-    return from_feeds
+def _age_report(report: str) -> Feed:
+    return Feed(feeds.AGES, (f"{report}.csv",))
 
 
-def _national(report: str) -> Feed:
-    return Feed(feeds.AGES, (f"{report}.csv",), _IS_NATIONAL)
+def _coverage_reports(years: Iterable[int]) -> Feed:
+    return Feed(feeds.COVERAGE, tuple(domain.COVERAGE_FILE_PATTERN.format(year=x) for x in years))
 
 
-_IS_NATIONAL = f"location = '{domain.NATIONAL}'"
-_RACE = Feed(feeds.ESTIMATES, ("race",), f"race_desc = '{domain.ALL_RACES}'")
+_RACE = Feed(feeds.ESTIMATES, ("race",))
 _POLICY = Feed(feeds.POLICY, (domain.POLICY_FILE,))
-_COMPARED_FILES = tuple(domain.COVERAGE_FILE_PATTERN.format(year=year) for year in COMPARED_YEARS)
 _RACE_SCHEMA = """
     batch_id bigint, name string, stabrev string, number_uninsured bigint,
     percent_uninsured double, racecat string, race_category string, time int, state string
 """
 
-GROUP_SNAPSHOT = Chart(
-    name="group_snapshot",
-    feeds=(Feed(feeds.ESTIMATES, ("race",), f"contains(time, '{domain.SNAPSHOT_YEAR}')"),),
-    plan=plans.group_snapshot,
-    measure="percent_uninsured",
-    schema=f"{_RACE_SCHEMA}, race_cat_short string",
-)
-OVERALL_TREND = Chart(
-    name="overall_trend",
-    feeds=(_RACE,),
-    plan=plans.overall_trend,
-    measure="percent_uninsured",
-    schema=f"{_RACE_SCHEMA}, highlight int",
-)
-COUNTY_SNAPSHOT = Chart(
-    name="county_snapshot",
-    feeds=(Feed(feeds.ESTIMATES, ("county",), f"request_year = {domain.SNAPSHOT_YEAR}"),),
-    plan=plans.county_snapshot,
-    measure="percent_uninsured",
-    schema="""
-        batch_id bigint, name string, geoid string, stabrev string, percent_uninsured double,
-        time int, state string, county string
-    """,
-)
-COVERAGE_BY_STATE = Chart(
-    name="coverage_by_state",
-    feeds=(Feed(feeds.COVERAGE, _COMPARED_FILES), _POLICY, _RACE),
-    plan=_coded_by_trend(plans.coverage_by_state),
-    measure="uninsured",
-    schema="""
-        batch_id bigint, location string, employer double, medicaid double, uninsured double,
-        year int, other double, expanded_medicaid string, name string, state string
-    """,
-)
-COVERAGE_NATIONAL = Chart(
-    name="coverage_national",
-    feeds=(Feed(feeds.COVERAGE, domain.COVERAGE_FILES, _IS_NATIONAL),),
-    plan=plans.coverage_national,
-    measure="percent",
-    schema="batch_id bigint, year int, source string, percent double, color_order int",
-)
+
+def group_snapshot(edition: Edition) -> Chart:
+    """The edition's race groups in its year."""
+    return Chart(
+        name="group_snapshot",
+        feeds=(_RACE,),
+        plan=partial(plans.group_snapshot, year=edition.year, groups=edition.groups),
+        measure="percent_uninsured",
+        schema=f"{_RACE_SCHEMA}, race_cat_short string",
+    )
+
+
+def overall_trend(edition: Edition) -> Chart:
+    """All years, with the edition's highlighted states."""
+    codes = {state: code for code, state in enumerate(edition.highlights, 1)}
+    return Chart(
+        name="overall_trend",
+        feeds=(_RACE,),
+        plan=partial(plans.overall_trend, highlights=codes),
+        measure="percent_uninsured",
+        schema=f"{_RACE_SCHEMA}, highlight int",
+    )
+
+
+def county_snapshot(edition: Edition, scope: Scope = "row") -> Chart:
+    """The counties in the edition's year."""
+    return Chart(
+        name="county_snapshot",
+        feeds=(Feed(feeds.ESTIMATES, ("county",), f"request_year = {edition.year:d}"),),
+        plan=partial(plans.county_snapshot, year=edition.year, scope=scope),
+        measure="percent_uninsured",
+        schema="""
+            batch_id bigint, name string, geoid string, stabrev string, percent_uninsured double,
+            time int, state string, county string
+        """,
+    )
+
+
+def coverage_by_state(edition: Edition, scope: Scope = "row") -> Chart:
+    """The states' shares in the edition's two years."""
+    years = (edition.base_year, edition.year)
+    return Chart(
+        name="coverage_by_state",
+        feeds=(_coverage_reports(years), _POLICY, _RACE),
+        plan=_coded_by_trend(partial(plans.coverage_by_state, years=years, scope=scope)),
+        measure="uninsured",
+        schema="""
+            batch_id bigint, location string, employer double, medicaid double, uninsured double,
+            year int, other double, expanded_medicaid string, name string, state string
+        """,
+    )
+
+
+def coverage_national(edition: Edition, scope: Scope = "row") -> Chart:
+    """The national shares from the base year through the year after the edition's."""
+    return Chart(
+        name="coverage_national",
+        feeds=(_coverage_reports(range(edition.base_year, edition.year + 2)),),
+        plan=partial(plans.coverage_national, scope=scope),
+        measure="percent",
+        schema="batch_id bigint, year int, source string, percent double, color_order int",
+    )
+
+
+# These tables are the same in every edition.
 RATE_BY_INCOME_BAND = Chart(
     name="rate_by_income_band",
     feeds=(Feed(feeds.INCOME, (domain.INCOME_FILE,)), _POLICY, _RACE),
@@ -101,14 +147,14 @@ RATE_BY_INCOME_BAND = Chart(
 )
 ENROLLMENT_RATE_BY_AGE = Chart(
     name="enrollment_rate_by_age",
-    feeds=(_national(domain.MEDICAID_RATE_REPORT),),
+    feeds=(_age_report(domain.MEDICAID_RATE_REPORT),),
     plan=plans.enrollment_rate_by_age,
     measure="perc_medicaid",
     schema="batch_id bigint, year int, age_group string, perc_medicaid double",
 )
 ENROLLMENT_COUNT_BY_AGE = Chart(
     name="enrollment_count_by_age",
-    feeds=(_national(domain.MEDICAID_COUNT_REPORT),),
+    feeds=(_age_report(domain.MEDICAID_COUNT_REPORT),),
     plan=plans.enrollment_count_by_age,
     measure="num_medicaid",
     schema="""
@@ -117,7 +163,7 @@ ENROLLMENT_COUNT_BY_AGE = Chart(
 )
 UNINSURED_RATE_BY_AGE = Chart(
     name="uninsured_rate_by_age",
-    feeds=(_national(domain.UNINSURED_RATE_REPORT),),
+    feeds=(_age_report(domain.UNINSURED_RATE_REPORT),),
     plan=plans.uninsured_rate_by_age,
     measure="perc_uninsured",
     schema="batch_id bigint, year int, age_group string, perc_uninsured double",
@@ -130,19 +176,22 @@ ELIGIBILITY_HISTORY = Chart(
     schema="batch_id bigint, location string, elig_limit double, year int",
 )
 
-# The ten tables of a full run.
-PUBLISHED_CHARTS = (
-    GROUP_SNAPSHOT,
-    OVERALL_TREND,
-    COUNTY_SNAPSHOT,
-    COVERAGE_BY_STATE,
-    COVERAGE_NATIONAL,
-    RATE_BY_INCOME_BAND,
-    ENROLLMENT_RATE_BY_AGE,
-    ENROLLMENT_COUNT_BY_AGE,
-    UNINSURED_RATE_BY_AGE,
-    ELIGIBILITY_HISTORY,
-)
+
+def published_charts(edition: Edition = STANDARD_EDITION) -> tuple[Chart, ...]:
+    """The ten tables of a full run."""
+    return (
+        group_snapshot(edition),
+        overall_trend(edition),
+        county_snapshot(edition),
+        coverage_by_state(edition),
+        coverage_national(edition),
+        RATE_BY_INCOME_BAND,
+        ENROLLMENT_RATE_BY_AGE,
+        ENROLLMENT_COUNT_BY_AGE,
+        UNINSURED_RATE_BY_AGE,
+        ELIGIBILITY_HISTORY,
+    )
+
 
 # Supporting tables, built on request.
 AGE_ESTIMATES = Chart(

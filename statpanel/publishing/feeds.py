@@ -1,4 +1,4 @@
-"""Decode the documents that a run needs, each of them once, and report what is wrong with them."""
+"""Decode the documents that a run needs, in one pass, and report what is wrong with them."""
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
@@ -18,20 +18,15 @@ from statpanel.domain import (
     SHARES,
 )
 from statpanel.functions.cells import is_junk
-from statpanel.operators import filter_any_of, union_by_name
+from statpanel.operators import union_by_name
 from statpanel.plans.estimates import ESTIMATE_TYPES
-from statpanel.session import run_together
+from statpanel.session import run_together, small_table
+from statpanel.sources import reports
 from statpanel.sources.decoded import data_rows
-from statpanel.sources.documents import read_payloads, read_reports, spread
-from statpanel.sources.payloads import decode_payloads
-from statpanel.sources.report_scans import SHARE_COLUMNS, period_files
-from statpanel.sources.reports import (
-    decode_compound,
-    decode_named,
-    decode_periods,
-    decode_positional,
-)
-from statpanel.sources.tables import PAYLOADS, REPORTS
+from statpanel.sources.documents import NoDocumentsError, read_payloads, read_reports, spread
+from statpanel.sources.payloads import dataset_headers, decode_payloads
+from statpanel.sources.report_scans import SHARE_COLUMNS, year_in_name
+from statpanel.sources.tables import PAYLOADS, REPORTS, SCHEMAS
 from statpanel.storage import files
 from statpanel.storage.parquet import store_table, write_table
 
@@ -55,64 +50,69 @@ DOCUMENT_KINDS = (RESPONSES, EXPORTS)
 
 @dataclass(frozen=True, eq=False)
 class Layout:
-    """How documents of one shape are decoded, and the types of the columns that hold numbers."""
+    """Documents of one shape: the types of their number columns and, for reports, their binding."""
 
     name: str
     kind: DocumentKind
-    decode: Callable[[DataFrame], DataFrame]
     numbers: Mapping[str, str]
+    binding: Callable[[], reports.Binding] | None = None
 
 
 @dataclass(frozen=True)
 class Feed:
-    """One input of a table: the documents with these dataset or file names.
-
-    ``rows`` is a SQL condition that holds for every row the table can use. Most tables use few of
-    their documents' rows, and the others are neither stored nor searched for junk.
-    """
+    """One input of a table: documents with these dataset or file names, under a SQL condition."""
 
     layout: Layout
     names: tuple[str, ...]
-    rows: str = "true"
+    condition: str = "true"
 
     def selects(self) -> Column:
-        """Whether a decoded row belongs to the feed."""
-        return F.col(self.layout.kind.name_col).isin(*self.names) & F.expr(self.rows)
-
-
-def _decode_coverage(reports: DataFrame) -> DataFrame:
-    return decode_named(period_files(reports, periods=None), SHARE_COLUMNS)
+        """Whether a document, or a row decoded from it, belongs to the feed."""
+        return F.col(self.layout.kind.name_col).isin(*self.names) & F.expr(self.condition)
 
 
 def _doubles(names: Iterable[str]) -> dict[str, str]:
     return dict.fromkeys(names, "double")
 
 
-ESTIMATES = Layout("estimates", RESPONSES, decode_payloads, ESTIMATE_TYPES)
+ESTIMATES = Layout("estimates", RESPONSES, ESTIMATE_TYPES)
 POLICY = Layout(
     "policy",
     EXPORTS,
-    partial(decode_positional, names=POLICY_COLUMNS),
     dict.fromkeys(POLICY_COUNTS, "bigint"),
+    partial(reports.by_position, POLICY_COLUMNS),
+)
+COVERAGE = Layout(
+    "coverage", EXPORTS, _doubles(SHARES), lambda: reports.by_name(SHARE_COLUMNS, year_in_name())
 )
-COVERAGE = Layout("coverage", EXPORTS, _decode_coverage, _doubles(SHARES))
 INCOME = Layout(
     "income",
     EXPORTS,
-    partial(decode_named, columns=LOCATION_HEADER | INCOME_BAND_HEADERS),
     _doubles(INCOME_BANDS),
+    partial(reports.by_name, LOCATION_HEADER | INCOME_BAND_HEADERS),
 )
-AGES = Layout("ages", EXPORTS, decode_compound, _doubles(AGE_GROUPS))
+AGES = Layout("ages", EXPORTS, _doubles(AGE_GROUPS), reports.by_year_and_group)
 LIMITS = Layout(
-    "limits", EXPORTS, partial(decode_periods, value_col="elig_limit"), _doubles(["elig_limit"])
+    "limits", EXPORTS, _doubles(["elig_limit"]), partial(reports.by_period, "elig_limit")
 )
 
 Documents = Callable[[DocumentKind], DataFrame]
 
 
-def documents_at(spark: SparkSession, source: str) -> Documents:
-    """The responses and reports of a source, read only when asked for."""
-    return lambda kind: spread(kind.read(spark, source))
+def documents_at(
+    spark: SparkSession, source: str, kinds: Iterable[DocumentKind] = DOCUMENT_KINDS
+) -> Documents:
+    """The documents of a source. A kind that it lacks is empty, unless it lacks them all."""
+    found, errors = {}, []
+    for kind in dict.fromkeys(kinds):
+        try:
+            found[kind] = kind.read(spark, source)
+        except NoDocumentsError as error:
+            found[kind] = small_table(spark, [], SCHEMAS[kind.table])
+            errors.append(error)
+    if len(errors) == len(found):
+        raise errors[0]
+    return found.__getitem__
 
 
 @dataclass(frozen=True)
@@ -125,20 +125,32 @@ class DecodedFeeds:
         """The data rows of a feed, as text."""
         return data_rows(self.tables[feed.layout]).where(feed.selects())
 
-    def write_findings(self, path: str) -> None:
-        """Write what was wrong with the inputs, with a ``problem`` and the offending ``text``.
+    def write_findings(self, feeds: Iterable[Feed], path: str) -> None:
+        """Write what was wrong with the feeds, with a ``problem`` and the offending ``text``.
 
-        Unusable responses and reports that lack a header or a column have ``row_no`` 0. A junk cell
-        has its row, its ``column_name`` and, in a report, its ``period``.
+        Documents that are unusable or lack a column have ``row_no`` 0. A junk cell has its row, its
+        ``column_name`` and, in a report, its ``period``. Every row is checked, published or not.
         """
-        suspects = union_by_name(_suspects(*entry) for entry in self.tables.items())
-        dtypes = sorted({dtype for layout in self.tables for dtype in layout.numbers.values()})
+        chosen = _selections(feeds)
+        suspects = union_by_name(
+            _suspects(layout, self.tables[layout].where(selects))
+            for layout, selects in chosen.items()
+        )
+        dtypes = sorted({dtype for layout in chosen for dtype in layout.numbers.values()})
         junk = reduce(or_, ((F.col("dtype") == dtype) & is_junk("text", dtype) for dtype in dtypes))
         findings = suspects.where(F.expr("row_no = 0") | junk).drop("dtype")
         # Findings are rare; unbalanced, every task would write a nearly empty file.
         write_table(findings.hint("rebalance"), path)
 
 
+def _selections(feeds: Iterable[Feed]) -> dict[Layout, Column]:
+    """For each layout, whether a document belongs to any of its feeds."""
+    by_layout: dict[Layout, list[Column]] = {}
+    for feed in dict.fromkeys(feeds):
+        by_layout.setdefault(feed.layout, []).append(feed.selects())
+    return {layout: reduce(or_, conditions) for layout, conditions in by_layout.items()}
+
+
 def _suspects(layout: Layout, decoded: DataFrame) -> DataFrame:
     """A row per troubled document, and one per cell that should hold a number of its ``dtype``."""
     cells = ", ".join(f"'{name}', '{dtype}', {name}" for name, dtype in layout.numbers.items())
@@ -159,20 +171,22 @@ def _suspects(layout: Layout, decoded: DataFrame) -> DataFrame:
 def decode_feeds(
     spark: SparkSession, documents: Documents, feeds: Iterable[Feed], folder: str
 ) -> DecodedFeeds:
-    """Decode the feeds into tables in ``folder``, one per layout.
+    """Decode the feeds into tables in ``folder``, scanning each kind of document once.
 
-    Decoding is the costly part of a run. Its result is stored by column, so that each chart reads
-    just its own columns and a lost executor costs no second decoding.
+    Decoding is the costly part of a run. Its result is stored by column and layout, so that each
+    chart reads just its own part and a lost executor costs no second decoding.
     """
-    by_layout: dict[Layout, list[Feed]] = {}
-    for feed in dict.fromkeys(feeds):
-        by_layout.setdefault(feed.layout, []).append(feed)
-
-    def decode(layout: Layout) -> DataFrame:
-        names = sorted({name for feed in by_layout[layout] for name in feed.names})
-        wanted = filter_any_of(documents(layout.kind), layout.kind.name_col, names)
-        used = reduce(or_, map(Feed.selects, by_layout[layout]), F.expr("row_no = 0"))
-        return store_table(layout.decode(wanted).where(used), files.join(folder, layout.name))
-
-    tables = run_together(spark, [partial(decode, layout) for layout in by_layout])
-    return DecodedFeeds(dict(zip(by_layout, tables, strict=True)))
+    chosen = _selections(feeds)
+
+    def decode(kind: DocumentKind) -> dict[Layout, DataFrame]:
+        own = {layout: selects for layout, selects in chosen.items() if layout.kind == kind}
+        wanted = spread(documents(kind).where(reduce(or_, own.values())))
+        path = files.join(folder, kind.table)
+        if kind == RESPONSES:
+            return {ESTIMATES: store_table(decode_payloads(wanted, needed=dataset_headers()), path)}
+        mixture = reports.Mixture([(selects, layout.binding()) for layout, selects in own.items()])
+        stored = store_table(mixture.decode(wanted), path, partition_by=reports.LAYOUT)
+        return dict(zip(own, mixture.separate(stored), strict=True))
+
+    kinds = dict.fromkeys(layout.kind for layout in chosen)
+    return DecodedFeeds(reduce(or_, run_together(spark, [partial(decode, kind) for kind in kinds])))

@@ -2,15 +2,19 @@
 
 A run takes three steps, and each leaves an increment with the run's number:
 
-1. ``inputs/`` records the documents that are new, which fixes what the run covers;
-2. ``tables/<name>/`` gets the rebuilt rows of the batches that gained any;
+1. ``inputs/`` records the documents of the batches that changed, which fixes what the run covers;
+2. ``tables/<name>/`` gets the rebuilt rows of those batches;
 3. ``batches/`` lists those batches. This last write publishes the run, for all ten tables at once.
 
 A batch's rows are those of the last published run that built it. A run that was stopped is
 invisible to readers, and the next call finishes it, skipping the tables that are complete.
-Documents are known by their ids, so a correction must arrive as a new document.
+
+A batch has changed if its fingerprint has: a hash over its documents' ids and times of fetching, and
+the edition. So a file that is added, downloaded again or removed rebuilds its batch. A batch that
+has left the source altogether stays published.
 """
 
+import json
 import logging
 from collections.abc import Sequence
 from functools import partial
@@ -18,8 +22,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statpanel.operators import filter_equals, join_lookup, union_by_name
-from statpanel.publishing.charts import PUBLISHED_CHARTS, Chart
+from statpanel.operators import current_rows, filter_equals, join_lookup, union_by_name
+from statpanel.operators.combine import as_id_lookup
+from statpanel.publishing.charts import STANDARD_EDITION, Chart, Edition, feeds_of, published_charts
 from statpanel.publishing.feeds import DOCUMENT_KINDS, Documents, decode_feeds, documents_at
 from statpanel.session import run_together
 from statpanel.storage import files
@@ -32,15 +37,20 @@ log = logging.getLogger(__name__)
 # One batch as one run built it.
 _BUILD = ["batch_id", INCREMENT]
 
+_INPUTS = "input_table string, input_id bigint, batch_id bigint, fingerprint bigint"
+_BATCHES = "batch_id bigint, n_inputs bigint, fingerprint bigint"
+
 
 class ChartStore:
     """The stored chart tables, and the record of the inputs that they were built from."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, edition: Edition = STANDARD_EDITION) -> None:
         self.spark = spark
         self.path = path
-        self.inputs = self._table("inputs", "input_table string, input_id bigint, batch_id bigint")
-        self.batches = self._table("batches", "batch_id bigint, n_inputs bigint")
+        self.edition = edition
+        self.charts = published_charts(edition)
+        self.inputs = self._table("inputs", _INPUTS)
+        self.batches = self._table("batches", _BATCHES)
 
     def publish(self, documents: Documents) -> list[int]:
         """Finish a stopped run, then publish what is new. Returns the numbers of the runs made."""
@@ -57,10 +67,12 @@ class ChartStore:
         return max(set(self.inputs.increments()) - set(self.batches.increments()), default=None)
 
     def begin_run(self, documents: Documents) -> int | None:
-        """Record the unpublished documents as the next run's inputs; None if there are none."""
-        run = max(self.batches.increments(), default=0) + 1
-        present, published = _identities(documents), self.inputs.read(before=run)
-        new = checkpoint(present.join(published, ["input_table", "input_id"], "left_anti"))
+        """Record the changed batches' documents as the next run's inputs; None without any."""
+        runs = self.batches.increments()
+        run, present = max(runs, default=0) + 1, self._identities(documents)
+        built = self._last_builds(runs)
+        changed = _by_batch(present).join(built, ["batch_id", "fingerprint"], "left_anti")
+        new = checkpoint(join_lookup(present, changed, "batch_id", [], how="left_semi"))
         if new.isEmpty():
             log.info("no new inputs")
             return None
@@ -69,7 +81,7 @@ class ChartStore:
 
     def build_tables(self, run: int, documents: Documents, charts: Sequence[Chart]) -> None:
         """Write the run's findings, and its rows of those charts that do not have them yet."""
-        needed = [feed for chart in charts for feed in chart.feeds]
+        needed = feeds_of(charts)
         with scratch_folder(self.spark) as scratch:
             decoded = decode_feeds(self.spark, self._documents_of(run, documents), needed, scratch)
 
@@ -79,13 +91,12 @@ class ChartStore:
 
             findings = files.join(self.path, "findings", f"run={run}")
             writers = (partial(write, chart) for chart in charts)
-            run_together(self.spark, [partial(decoded.write_findings, findings), *writers])
+            run_together(self.spark, [partial(decoded.write_findings, needed, findings), *writers])
 
     def finish_run(self, run: int, documents: Documents) -> int:
         """Build what the run still lacks, and publish it."""
-        self.build_tables(run, documents, PUBLISHED_CHARTS)
-        counts = self._inputs_of(run).groupBy("batch_id").agg(F.count("*").alias("n_inputs"))
-        self.batches.write(counts, run)
+        self.build_tables(run, documents, self.charts)
+        self.batches.write(_by_batch(self.inputs.read_increments([run])), run)
         return run
 
     def table(self, chart: Chart) -> DataFrame:
@@ -101,7 +112,7 @@ class ChartStore:
         """Per batch: its number of inputs, the run that last built it, and its stored rows."""
         runs = self.batches.increments()
         stored = union_by_name(
-            self._stored(chart).read_increments(runs).select(*_BUILD) for chart in PUBLISHED_CHARTS
+            self._stored(chart).read_increments(runs).select(*_BUILD) for chart in self.charts
         )
         counted = self._last_builds(runs).join(stored.groupBy(*_BUILD).count(), _BUILD, "left")
         return counted.selectExpr(
@@ -115,19 +126,24 @@ class ChartStore:
         return self._table(f"tables/{chart.name}", chart.schema)
 
     def _last_builds(self, runs: list[int]) -> DataFrame:
-        builds = self.batches.read_increments(runs).groupBy("batch_id")
-        return builds.agg(F.max(INCREMENT).alias(INCREMENT), F.max("n_inputs").alias("n_inputs"))
-
-    def _inputs_of(self, run: int) -> DataFrame:
-        """All inputs, old and new, of the batches that the run rebuilds."""
-        new = self.inputs.read_increments([run]).drop(INCREMENT)
-        affected = new.select("batch_id").distinct()
-        old = join_lookup(self.inputs.read(before=run), affected, "batch_id", how="left_semi")
-        return new.unionByName(old)
+        return current_rows(self.batches.read_increments(runs), "batch_id", order=[INCREMENT])
+
+    def _identities(self, documents: Documents) -> DataFrame:
+        """The table, id, batch and fingerprint of every response and report."""
+        edition = json.dumps(vars(self.edition))
+        return union_by_name(
+            documents(kind).select(
+                F.lit(kind.table),
+                kind.id_col,
+                "batch_id",
+                F.xxhash64(F.lit(kind.table + edition), kind.id_col, "fetched_at"),
+            ).toDF(*self.inputs.columns)
+            for kind in DOCUMENT_KINDS
+        )
 
     def _documents_of(self, run: int, documents: Documents) -> Documents:
         """Narrow the documents to the run's inputs; later arrivals wait for the next run."""
-        inputs = checkpoint(self._inputs_of(run))
+        inputs = self.inputs.read_increments([run])
         extent = inputs.selectExpr("min(batch_id)", "max(batch_id)", "count(*)")
         lowest, highest, n_inputs = extent.first()
         # The range reaches the scans, which can then skip the files of all other batches.
@@ -135,30 +151,28 @@ class ChartStore:
         chosen = {kind: documents(kind).where(in_range) for kind in DOCUMENT_KINDS}
 
         # In a first run, or one of new batches only, the range is exact and no text is shuffled.
-        if _identities(chosen.get).count() != n_inputs:
+        if self._identities(chosen.get).count() != n_inputs:
             for kind in DOCUMENT_KINDS:
                 ids = filter_equals(inputs, "input_table", kind.table).select("input_id")
-                chosen[kind] = chosen[kind].join(ids.toDF(kind.id_col), kind.id_col, "left_semi")
+                wanted = as_id_lookup(ids.toDF(kind.id_col), n_inputs)
+                chosen[kind] = chosen[kind].join(wanted, kind.id_col, "left_semi")
         return chosen.get
 
 
-def _identities(documents: Documents) -> DataFrame:
-    """The table, id and batch of every response and report."""
-    return union_by_name(
-        documents(kind).select(
-            F.lit(kind.table).alias("input_table"), F.col(kind.id_col).alias("input_id"), "batch_id"
-        )
-        for kind in DOCUMENT_KINDS
-    )
+def _by_batch(inputs: DataFrame) -> DataFrame:
+    fingerprint = F.bit_xor("fingerprint").alias("fingerprint")
+    return inputs.groupBy("batch_id").agg(F.count("*").alias("n_inputs"), fingerprint)
 
 
-def incremental_publish(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Bring the stored chart tables up to date, rebuilding only the batches that gained inputs.
+def incremental_publish(
+    spark: SparkSession, source: str, output: str | None = None, edition: Edition = STANDARD_EDITION
+) -> DataFrame:
+    """Bring the stored chart tables up to date, rebuilding only the batches whose inputs changed.
 
     Run it again with the same ``output`` after new downloads or after a stop. Returns the status of
     every batch.
     """
-    store = ChartStore(spark, output_folder(spark, output))
+    store = ChartStore(spark, output_folder(spark, output), edition)
     store.publish(documents_at(spark, source))
     return store.status()
 
@@ -171,5 +185,5 @@ def export_stored_charts(spark: SparkSession, store_path: str, output: str) -> D
     store = ChartStore(spark, store_path)
     if not store.batches.increments():
         raise FileNotFoundError(f"no run has been published in {store_path}")
-    sink_csv({chart.name: store.table(chart) for chart in PUBLISHED_CHARTS}, output)
+    sink_csv({chart.name: store.table(chart) for chart in store.charts}, output)
     return store.status()

@@ -5,89 +5,150 @@ into ``output``:
 
 * ``<table>/``, a CSV folder with a header, overwriting the earlier one;
 * ``findings/<job>/``, where unusable documents are set aside with the reason, along with the
-  reports that lacked a column and the cells that should have been numbers.
+  documents that lacked a column and the cells that should have been numbers.
+
+An ``Edition`` chooses other years, race groups or highlighted states than those named below.
 
 A broken or lost input removes only the rows that depend on it. All inputs are read and decoded
 before the first write, so a run that fails on them leaves the earlier output as it was.
 """
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statpanel.domain import BLACK, OTHER_RACES
 from statpanel.operators import union_by_name
 from statpanel.operators.cleaning import Scope
 from statpanel.publishing import charts
-from statpanel.publishing.charts import PUBLISHED_CHARTS, Chart
+from statpanel.publishing.charts import STANDARD_EDITION, Chart, Edition, feeds_of, published_charts
 from statpanel.publishing.feeds import DecodedFeeds, decode_feeds, documents_at
 from statpanel.session import run_together
 from statpanel.storage import files
-from statpanel.storage.csv import read_csv, sink_csv
+from statpanel.storage.csv import read_csv, write_csv
 from statpanel.storage.workspace import output_folder, scratch_folder, work_folder
 
 
-def publish_chart_tables(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def publish_chart_tables(
+    spark: SparkSession, source: str, output: str | None = None, edition: Edition = STANDARD_EDITION
+) -> DataFrame:
     """The whole run: from saved responses and report exports to the ten published chart tables.
 
     Returns a receipt, computed from the written files: per table and batch, the number of rows and
     the count and sum of the table's measure.
     """
+    output, tables = output_folder(spark, output), published_charts(edition)
+    with scratch_folder(spark) as scratch:
+        _publish(spark, source, {output: tables}, "publish_chart_tables", scratch)
+    return _receipt(spark, output, tables).drop("highlight_sum")
+
+
+def publish_editions(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    years: Sequence[int] = (STANDARD_EDITION.year,),
+    base_year: int = STANDARD_EDITION.base_year,
+    groups: Sequence[str] = STANDARD_EDITION.groups,
+    highlights: Sequence[str] = STANDARD_EDITION.highlights,
+) -> DataFrame:
+    """Publish the ten chart tables for each of some years side by side, decoding the inputs once.
+
+    An edition goes to the folder of its year and leaves the others as they are, so editions with
+    other groups or highlights can be added by further runs. Returns the receipts of all, with the
+    sum of the trend's highlight codes.
+    """
     output = output_folder(spark, output)
-    needed = [feed for chart in PUBLISHED_CHARTS for feed in chart.feeds]
+    folders = {year: files.join(output, str(year)) for year in years}
+    editions = {
+        folder: published_charts(Edition(year, base_year, groups, highlights))
+        for year, folder in folders.items()
+    }
     with scratch_folder(spark) as scratch:
-        decoded = decode_feeds(spark, documents_at(spark, source), needed, scratch)
-        tables = {chart.name: chart.build(decoded) for chart in PUBLISHED_CHARTS}
-        _write(spark, tables, decoded, output, "publish_chart_tables")
+        _publish(spark, source, editions, "publish_chart_tables", scratch)
+    return union_by_name(
+        _receipt(spark, folder, editions[folder]).select(F.lit(year).alias("edition"), "*")
+        for year, folder in folders.items()
+    )
+
 
+def publish_minority_editions(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
+    """Publish editions 2017 and 2019 on the Black and other groups, highlighting Massachusetts."""
+    subject = {"groups": (BLACK, OTHER_RACES), "highlights": ("Massachusetts",)}
+    return publish_editions(spark, source, output, (2017, 2019), **subject)
+
+
+def publish_chart(spark: SparkSession, source: str, output: str | None, chart: Chart) -> DataFrame:
+    """Publish one table and return its typed rows."""
+    folders = {output_folder(spark, output): [chart]}
+    return chart.build(_publish(spark, source, folders, chart.name, work_folder(spark)))
+
+
+def _publish(
+    spark: SparkSession, source: str, folders: Mapping[str, Sequence[Chart]], job: str, scratch: str
+) -> DecodedFeeds:
+    """Decode what all the charts need, then write each folder's charts and findings."""
+    needed = [feed for tables in folders.values() for feed in feeds_of(tables)]
+    documents = documents_at(spark, source, (feed.layout.kind for feed in needed))
+    decoded = decode_feeds(spark, documents, needed, scratch)
+    writes = []
+    for folder, tables in folders.items():
+        findings = files.join(folder, "findings", job)
+        writes.append(partial(decoded.write_findings, feeds_of(tables), findings))
+        for chart in tables:
+            writes.append(partial(write_csv, chart.build(decoded), files.join(folder, chart.name)))
+    run_together(spark, writes)
+    return decoded
+
+
+def _receipt(spark: SparkSession, folder: str, tables: Sequence[Chart]) -> DataFrame:
     written = union_by_name(
-        read_csv(spark, files.join(output, chart.name), chart.schema).selectExpr(
-            f"'{chart.name}' AS table_name", "batch_id", f"{chart.measure} AS value"
+        read_csv(spark, files.join(folder, chart.name), chart.schema).selectExpr(
+            f"'{chart.name}' AS table_name",
+            "batch_id",
+            f"{chart.measure} AS value",
+            "highlight" if chart.name == "overall_trend" else "int(NULL) AS highlight",
         )
-        for chart in PUBLISHED_CHARTS
+        for chart in tables
     )
     return written.groupBy("table_name", "batch_id").agg(
         F.count("*").alias("n_rows"),
         F.count("value").alias("n_values"),
         F.sum("value").alias("value_sum"),
+        F.sum("highlight").alias("highlight_sum"),
     )
 
 
-def publish_chart(
-    spark: SparkSession, source: str, output: str | None, chart: Chart, **options: object
+def group_snapshot(
+    spark: SparkSession, source: str, output: str | None = None, edition: Edition = STANDARD_EDITION
 ) -> DataFrame:
-    """Publish one table and return its typed rows. The options go to the table's plan."""
-    decoded = decode_feeds(spark, documents_at(spark, source), chart.feeds, work_folder(spark))
-    table = chart.build(decoded, **options)
-    _write(spark, {chart.name: table}, decoded, output_folder(spark, output), chart.name)
-    return table
-
-
-def _write(
-    spark: SparkSession, tables: dict[str, DataFrame], decoded: DecodedFeeds, output: str, job: str
-) -> None:
-    findings = partial(decoded.write_findings, files.join(output, "findings", job))
-    run_together(spark, [partial(sink_csv, tables, output), findings])
-
-
-def group_snapshot(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish the 2018 uninsured count and rate per state for the White and Black groups."""
-    return publish_chart(spark, source, output, charts.GROUP_SNAPSHOT)
+    return publish_chart(spark, source, output, charts.group_snapshot(edition))
 
 
-def overall_trend(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def overall_trend(
+    spark: SparkSession, source: str, output: str | None = None, edition: Edition = STANDARD_EDITION
+) -> DataFrame:
     """Publish the uninsured count and rate per state and year, with two states highlighted."""
-    return publish_chart(spark, source, output, charts.OVERALL_TREND)
+    return publish_chart(spark, source, output, charts.overall_trend(edition))
 
 
 def county_snapshot(
-    spark: SparkSession, source: str, output: str | None = None, scope: Scope = "row"
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    scope: Scope = "row",
+    edition: Edition = STANDARD_EDITION,
 ) -> DataFrame:
     """Publish the 2018 uninsured rate per county.
 
     An unavailable estimate blanks its whole row or, with the ``cell`` scope, only the rate.
     """
-    return publish_chart(spark, source, output, charts.COUNTY_SNAPSHOT, scope=scope)
+    return publish_chart(spark, source, output, charts.county_snapshot(edition, scope))
 
 
 def age_estimates(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -101,23 +162,31 @@ def policy_dimension(spark: SparkSession, source: str, output: str | None = None
 
 
 def coverage_by_state(
-    spark: SparkSession, source: str, output: str | None = None, scope: Scope = "row"
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    scope: Scope = "row",
+    edition: Edition = STANDARD_EDITION,
 ) -> DataFrame:
     """Publish the coverage shares per state in 2008 and 2018, with expansion flag and state code.
 
     A censored military share drops its row or, with the ``cell`` scope, counts as 0.
     """
-    return publish_chart(spark, source, output, charts.COVERAGE_BY_STATE, scope=scope)
+    return publish_chart(spark, source, output, charts.coverage_by_state(edition, scope))
 
 
 def coverage_national(
-    spark: SparkSession, source: str, output: str | None = None, scope: Scope = "row"
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    scope: Scope = "row",
+    edition: Edition = STANDARD_EDITION,
 ) -> DataFrame:
     """Publish the national share per year and source of coverage, with a display order.
 
     A censored military share drops its year or, with the ``cell`` scope, counts as 0.
     """
-    return publish_chart(spark, source, output, charts.COVERAGE_NATIONAL, scope=scope)
+    return publish_chart(spark, source, output, charts.coverage_national(edition, scope))
 
 
 def rate_by_income_band(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -37,6 +37,12 @@ def header_positions(header: Column, names: Column) -> Column:
     return F.transform(names, lambda name: (F.array_position(header, name) - 1).cast("int"))
 
 
+def lacking(header: Column, needed: Column) -> Column:
+    """The problem of a header that lacks some needed names; null if it has them all."""
+    absent = F.nullif(F.array_join(F.array_except(needed, header), ", "), F.lit(""))
+    return F.concat(F.lit("lacks "), absent)
+
+
 def cell_at(position_sql: str) -> Column:
     """The cell of an unpacked record at a position from 0, null if it has none there."""
     return F.expr(f"get(_cells, {position_sql})")

@@ -5,11 +5,13 @@ In a folder of files, paths carry what the tables hold in columns::
     [<batch_id>/][<id>~]<report name>.csv
     [<batch_id>/][<id>~]<dataset>[_<request year>][.<http status>|.timeout].json
 
-Without a numbered folder the batch is 0, without an id the path is hashed to one, and without a
-status the response counts as answered. The time of fetching is that of the file's last change.
-Spark does not list files of zero bytes, so they count as absent.
+Every folder is a batch of its own. A numbered one in the source gives its number, the source itself
+is batch 0 unless it is numbered, and any other folder's path is hashed to a number. Without an id the
+file's path is hashed to one, and without a status the response counts as answered. The time of
+fetching is that of the file's last change; a file of zero bytes is dated 1970, before any real fetch.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +21,14 @@ from statpanel.storage import files
 HTTP_OK = 200
 
 _ID_PREFIX = r"\A(-?[0-9]+)~"
-_BATCH_FOLDER = r"/(-?[0-9]+)/[^/]*\z"
+_NUMBERED_FOLDER = r"/(-?[0-9]+)/[^/]*\z"
 _PAYLOAD_NAME = r"\A(.*?)(?:_([0-9]{4}))?(?:\.([0-9]{3}|timeout))?\.json\z"
 
 
+class NoDocumentsError(FileNotFoundError):
+    """Most likely the wrong folder was named; going on would replace good output with none."""
+
+
 def read_payloads(spark: SparkSession, source: str) -> DataFrame:
     """The saved responses of a source: its table if it has one, else its ``*.json`` files."""
     if files.exists(spark, table_path(source, PAYLOADS)):
@@ -58,26 +64,49 @@ def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
-    texts = spark.read.text(
-        str(folder), wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob
+    path = F.col("path")
+    name = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
+    parts, top = F.split(path, "/"), F.split(_uniform(F.lit(files.qualified(spark, folder))), "/")
+    below = F.slice(parts, F.size(top) + 1, F.greatest(F.size(parts) - F.size(top) - 1, F.lit(0)))
+    batch_id = F.coalesce(
+        F.when(F.size(below) <= 1, _number_in(path, _NUMBERED_FOLDER)),
+        F.when(F.size(below) == 0, 0).otherwise(F.xxhash64(below)),
     )
-    # Most likely the wrong folder, and going on would replace good output with empty tables.
-    if not texts.select().take(1):
-        raise FileNotFoundError(f"{folder} holds neither a document table nor any {glob} file")
-
-    path = F.col("_metadata.file_path")
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    # Counted from the epoch, so that the time is UTC whatever the session's time zone.
-    since_epoch = "unix_millis(_metadata.file_modification_time) * INTERVAL 1 MILLISECOND"
-    return texts.select(
+    return _file_texts(spark, folder, glob).select(
         F.coalesce(_number_in(name, _ID_PREFIX), F.xxhash64(path)).alias("id"),
-        F.coalesce(_number_in(path, _BATCH_FOLDER), F.lit(0)).alias("batch_id"),
+        batch_id.alias("batch_id"),
         F.regexp_replace(name, _ID_PREFIX, "").alias("name"),
-        F.expr(f"TIMESTAMP_NTZ '1970-01-01' + ({since_epoch}) AS fetched_at"),
+        # Counted from the epoch, so that the time is UTC whatever the session's time zone.
+        F.expr("TIMESTAMP_NTZ '1970-01-01' + changed * INTERVAL 1 MILLISECOND AS fetched_at"),
         "value",
     )
 
 
+def _file_texts(spark: SparkSession, folder: str, glob: str) -> DataFrame:
+    """The ``path``, the milliseconds at which it ``changed``, and the text of every matching file.
+
+    Spark lists files of zero bytes but does not scan them, so they are those listed and not scanned.
+    """
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=glob)
+    scan = reader.load(str(folder))
+    paths = files.listed_by(scan)
+    if not paths:
+        raise NoDocumentsError(f"{folder} holds neither a document table nor any {glob} file")
+    listed = spark.createDataFrame(pa.table({"path": paths})).select(_uniform(F.col("path")))
+    texts = scan.select(
+        _uniform(F.col("_metadata.file_path")),
+        F.unix_millis("modificationTime").alias("changed"),
+        F.col("content").cast("string").alias("value"),
+    )
+    empty = listed.join(texts.select("path"), "path", "left_anti")
+    return texts.union(empty.selectExpr("path", "0L", "''"))
+
+
+def _uniform(path: Column) -> Column:
+    """A path with one slash after its scheme, where Spark writes one or three."""
+    return F.regexp_replace(path, r"\A([^/]*)/+", "$1/").alias("path")
+
+
 def _number_in(text: Column, pattern: str) -> Column:
     return F.regexp_extract(text, pattern, 1).try_cast("bigint")
 

@@ -41,8 +41,9 @@ class Response(NamedTuple):
     body: str | None
 
 
-# Takes the request's row, the number of the attempt from 0, and the timeout in seconds.
-Sender = Callable[[Mapping[str, Any], int, float], Response]
+# Takes the request's row, the number of the attempt from 0, and the timeout in seconds. Returns
+# None if it can make no further attempt.
+Sender = Callable[[Mapping[str, Any], int, float], Response | None]
 
 
 @dataclass(frozen=True)
@@ -99,6 +100,8 @@ def attempts(request: Mapping[str, Any], send: Sender, policy: FetchPolicy) -> I
         if attempt:
             time.sleep(policy.first_wait_seconds * 2 ** (attempt - 1))
         response = send(request, attempt, policy.timeout_seconds)
+        if response is None:
+            return
         yield response
         if is_final(response):
             return

@@ -5,18 +5,20 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statpanel.domain import ESTIMATE_HEADERS
+from statpanel.domain import DATASET_HEADERS, ESTIMATE_HEADERS
+from statpanel.functions.columns import constant
 from statpanel.functions.json_table import is_json_table, parse_json_table
 from statpanel.sources.decoded import (
     cell_at,
     data_rows,
     header_positions,
+    lacking,
     text_array,
     unpack_records,
 )
 from statpanel.sources.documents import HTTP_OK, read_payloads, spread
 from statpanel.storage import files
-from statpanel.storage.parquet import write_table
+from statpanel.storage.parquet import materialize, write_table
 from statpanel.storage.workspace import output_folder
 
 FAILED = "failed"
@@ -44,18 +46,32 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
+def dataset_headers() -> Column:
+    """The headers that a response of its ``dataset`` should have; null for an unknown dataset."""
+    return constant(DATASET_HEADERS, "map<string, array<string>>")[F.col("dataset")]
+
+
 def decode_payloads(
-    payloads: DataFrame, columns: Mapping[str, str] = ESTIMATE_HEADERS
+    payloads: DataFrame, columns: Mapping[str, str] = ESTIMATE_HEADERS, needed: Column | None = None
 ) -> DataFrame:
     """Decode responses to text columns; ``columns`` maps each output name to its header.
 
     Cells bind by name to their own response's header, so its column order does not matter, and a
-    cell that it lacks is null. Headers are searched once per response, not once per row.
+    cell that it lacks is null. To lack one of the headers in ``needed`` is reported as a problem.
     """
-    positions = header_positions(F.get("records", 0), text_array(columns.values()))
-    bound = parse_payloads(payloads).withColumn("_at", positions)
+    return bind_records(parse_payloads(payloads), columns, needed)
+
+
+def bind_records(
+    parsed: DataFrame, columns: Mapping[str, str], needed: Column | None = None
+) -> DataFrame:
+    """Decode parsed responses. Headers are searched once per response, not once per row."""
+    header = F.get("records", 0)
+    by_header = {"_at": header_positions(header, text_array(columns.values()))}
+    if needed is not None:
+        by_header["problem"] = F.coalesce("problem", lacking(header, needed))
     cells = {name: cell_at(f"_at[{index}]") for index, name in enumerate(columns)}
-    rows = unpack_records(bound, F.col("records"), "records")
+    rows = unpack_records(parsed.withColumns(by_header), F.col("records"), "records")
     return rows.withColumns(cells).drop("_at", "_cells")
 
 
@@ -75,6 +91,8 @@ def scan_header_json(
     Unusable responses give no rows, and are written to ``set_aside`` with the reason.
     """
     payloads = spread(read_payloads(spark, source))
-    unusable = payloads.withColumn("problem", payload_problem()).where("problem IS NOT NULL")
-    write_table(unusable.hint("rebalance"), files.join(output_folder(spark, output), "set_aside"))
-    return data_rows(decode_payloads(payloads, columns)).select("payload_id", "row_no", *columns)
+    decoded = materialize(decode_payloads(payloads, columns))
+    unusable = decoded.where("row_no = 0").withColumnRenamed("rejected_text", "body")
+    set_aside = unusable.select(*payloads.columns, "problem").hint("rebalance")
+    write_table(set_aside, files.join(output_folder(spark, output), "set_aside"))
+    return data_rows(decoded).select("payload_id", "row_no", *columns)

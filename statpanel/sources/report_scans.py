@@ -48,7 +48,7 @@ def period_files(
 
     ``{year}`` in the pattern stands for four digits. Without ``periods``, any year counts.
     """
-    year = _year_in_name(pattern)
+    year = year_in_name(pattern)
     if periods is None:
         return reports.withColumn("year", year).where("year IS NOT NULL")
     # A list of names, unlike a pattern, is pushed down into the scan.
@@ -56,7 +56,7 @@ def period_files(
     return filter_any_of(reports, "file_name", names).withColumn("year", year)
 
 
-def _year_in_name(pattern: str) -> Column:
+def year_in_name(pattern: str = COVERAGE_FILE_PATTERN) -> Column:
     """The year of a report that is named like the pattern, else null."""
     if pattern.count(_YEAR) != 1:
         raise ValueError(f"the pattern {pattern!r} must hold {_YEAR} once")
@@ -66,7 +66,7 @@ def _year_in_name(pattern: str) -> Column:
 
 def missing_periods(reports: DataFrame, pattern: str, periods: Sequence[int]) -> DataFrame:
     """The years for which a batch has no report named like ``pattern``."""
-    found = F.collect_set(_year_in_name(pattern))
+    found = F.collect_set(year_in_name(pattern))
     lacking = F.array_except(constant(list(periods), "array<int>"), found)
     return reports.groupBy("batch_id").agg(F.explode(lacking).alias("year"))
 

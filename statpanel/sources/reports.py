@@ -6,16 +6,17 @@ is collected. A report must fit in one task, and a cell cannot span lines.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statpanel.domain import AGE_GROUP_HEADERS, LOCATION_HEADER
 from statpanel.functions.delimited import counted_lines, data_cells, header_names
-from statpanel.sources.decoded import cell_at, header_positions, text_array, unpack_records
+from statpanel.sources.decoded import cell_at, header_positions, lacking, text_array, unpack_records
 
 NO_HEADER = "no header"
+LAYOUT = "_layout"
 
 _PERIOD_HEADER = r"\A\p{L}+ [0-9]{4}\z"
 
@@ -45,6 +46,11 @@ def frame_reports(reports: DataFrame, frame: Frame = STATE_FRAME) -> DataFrame:
     return reports.withColumn("lines", lines).withColumn("header", header)
 
 
+def framed_records(frame: Frame = STATE_FRAME) -> Column:
+    """The cells of a framed report's header and data rows."""
+    return F.transform(F.slice("lines", 1, frame.rows + 1), data_cells)
+
+
 def report_lines(reports: DataFrame, frame: Frame = STATE_FRAME) -> DataFrame:
     """Every counted ``line`` of every report, notes included; the header has ``row_no`` 0."""
     lines = F.posexplode_outer(counted_lines("content", frame.skip)).alias("row_no", "line")
@@ -64,36 +70,39 @@ def report_cells(reports: DataFrame, frame: Frame = STATE_FRAME) -> DataFrame:
     )
 
 
-def decode_named(
-    reports: DataFrame, columns: Mapping[str, str], frame: Frame = STATE_FRAME
-) -> DataFrame:
-    """Decode reports to text columns; ``columns`` maps each output name to its header."""
-    wanted = text_array(columns.values())
-    bound = frame_reports(reports, frame).withColumn("_at", _positions(wanted))
-    cells = {name: cell_at(f"_at[{index}]") for index, name in enumerate(columns)}
-    return _finish(_unpack(bound, _lacking(wanted), frame).withColumns(cells))
+@dataclass(frozen=True, eq=False)
+class Binding:
+    """How the cells of one layout become the columns ``names``, in terms of a report's ``header``.
 
+    A data row gives one row for each of the ``slots``, which holds a ``_period`` and the position of
+    each column's cell. ``dating`` are further columns, derived from that period or the file's name.
+    """
 
-def decode_positional(
-    reports: DataFrame, names: Sequence[str], frame: Frame = STATE_FRAME
-) -> DataFrame:
-    """Decode reports whose header texts vary, naming their cells by position."""
+    names: Sequence[str]
+    slots: Column
+    problem: Column
+    dating: Mapping[str, Column] = field(default_factory=dict)
+
+
+def by_name(columns: Mapping[str, str], year: Column | None = None) -> Binding:
+    """A row per data row; ``columns`` maps each output name to its header."""
+    wanted, header = text_array(columns.values()), F.col("header")
+    slots = F.array(_slot(F.lit(None), header_positions(header, wanted)))
+    dating = {} if year is None else {"year": year}
+    return Binding(list(columns), slots, lacking(header, wanted), dating)
+
+
+def by_position(names: Sequence[str]) -> Binding:
+    """A row per data row of reports whose header texts vary."""
     width = F.size("header")
     problem = F.when(width != len(names), F.format_string(f"%d columns, not {len(names)}", width))
-    cells = {name: cell_at(str(index)) for index, name in enumerate(names)}
-    return _finish(_unpack(frame_reports(reports, frame), problem, frame).withColumns(cells))
+    return Binding(names, F.array(_slot(F.lit(None), F.lit(list(range(len(names)))))), problem)
 
 
-def decode_compound(
-    reports: DataFrame,
-    groups: Mapping[str, str] = AGE_GROUP_HEADERS,
-    ids: Mapping[str, str] = LOCATION_HEADER,
-    frame: Frame = STATE_FRAME,
-) -> DataFrame:
-    """Decode reports headed ``<year>__<group>`` to a row per ``year`` and a column per group.
-
-    Each report's own header decides its years.
-    """
+def by_year_and_group(
+    groups: Mapping[str, str] = AGE_GROUP_HEADERS, ids: Mapping[str, str] = LOCATION_HEADER
+) -> Binding:
+    """For headers ``<year>__<group>``: a row per ``year`` of the report, and a column per group."""
 
     def headers_of(year: Column) -> Column:
         return F.array(*(F.concat(year, F.lit(f"__{group}")) for group in groups.values()))
@@ -102,56 +111,98 @@ def decode_compound(
         return name.rlike(r"\A[0-9]{4}__") & F.substr(name, F.lit(7)).isin(*groups.values())
 
     years = F.transform(F.filter("header", is_compound), lambda name: F.substring(name, 1, 4))
-    decoded = _decode_by_period(reports, ids, years, headers_of, groups, frame)
-    return decoded.withColumn("year", F.col("period").cast("int")).drop("period")
+    binding = _periodic(ids, years, headers_of, groups)
+    return replace(binding, dating={"year": F.col("_period").try_cast("int")})
+
+
+def by_period(value_col: str, ids: Mapping[str, str] = LOCATION_HEADER) -> Binding:
+    """For headers ``<Month> <year>``: a row per ``period``, which is that header."""
+    periods = F.filter("header", lambda name: name.rlike(_PERIOD_HEADER))
+    return _periodic(ids, periods, lambda name: F.array(name), [value_col])
+
 
+@dataclass(frozen=True, eq=False)
+class Mixture:
+    """Reports of several layouts, decoded in one pass. Each case is a condition and its binding."""
 
-def decode_periods(
+    cases: Sequence[tuple[Column, Binding]]
+
+    def decode(self, reports: DataFrame, frame: Frame = STATE_FRAME) -> DataFrame:
+        """Decode to numbered text columns, with the number of each report's case in ``LAYOUT``."""
+        bindings = [binding for _, binding in self.cases]
+        layout = F.coalesce(*(F.when(applies, n) for n, (applies, _) in enumerate(self.cases)))
+
+        def of_layout(options: Iterable[Column]) -> Column:
+            return F.coalesce(*(F.when(F.col(LAYOUT) == n, x) for n, x in enumerate(options)))
+
+        framed = frame_reports(reports.withColumn(LAYOUT, layout), frame)
+        bound = framed.withColumn("_slots", of_layout(binding.slots for binding in bindings))
+        records = _unpack(bound, of_layout(binding.problem for binding in bindings), frame)
+        cells = {name: cell_at(f"get(_at, {n})") for n, name in enumerate(self._cell_columns())}
+        return (
+            records.select("*", F.expr("inline_outer(if(row_no > 0, _slots, NULL))"))
+            .withColumns(cells)
+            .drop("header", "_cells", "_slots", "_at")
+        )
+
+    def separate(self, decoded: DataFrame) -> list[DataFrame]:
+        """The decoded table of each case, under its own column names."""
+        cells = self._cell_columns()
+        return [
+            decoded.where(F.col(LAYOUT) == number)
+            .withColumns(dict(zip(binding.names, map(F.col, cells), strict=False)) | binding.dating)
+            .drop(LAYOUT, "_period", *cells)
+            for number, (_, binding) in enumerate(self.cases)
+        ]
+
+    def _cell_columns(self) -> list[str]:
+        return [f"_cell_{n}" for n in range(max(len(binding.names) for _, binding in self.cases))]
+
+
+def decode_reports(reports: DataFrame, binding: Binding, frame: Frame = STATE_FRAME) -> DataFrame:
+    """Decode reports of one layout to text columns."""
+    mixture = Mixture([(F.lit(True), binding)])
+    return mixture.separate(mixture.decode(reports, frame))[0]
+
+
+def decode_named(
+    reports: DataFrame, columns: Mapping[str, str], frame: Frame = STATE_FRAME
+) -> DataFrame:
+    """Decode reports to text columns; ``columns`` maps each output name to its header."""
+    return decode_reports(reports, by_name(columns), frame)
+
+
+def decode_compound(
     reports: DataFrame,
-    value_col: str,
+    groups: Mapping[str, str] = AGE_GROUP_HEADERS,
     ids: Mapping[str, str] = LOCATION_HEADER,
     frame: Frame = STATE_FRAME,
 ) -> DataFrame:
-    """Decode reports headed ``<Month> <year>`` to a row per ``period``, which is that header."""
-    periods = F.filter("header", lambda name: name.rlike(_PERIOD_HEADER))
-    return _decode_by_period(reports, ids, periods, lambda name: F.array(name), [value_col], frame)
+    """Decode reports headed ``<year>__<group>`` to a row per ``year`` and a column per group."""
+    return decode_reports(reports, by_year_and_group(groups, ids), frame)
 
 
-def _decode_by_period(
-    reports: DataFrame,
+def _periodic(
     ids: Mapping[str, str],
     periods: Column,
     headers_of: Callable[[Column], Column],
     measures: Iterable[str],
-    frame: Frame,
-) -> DataFrame:
-    """One row per data row and period; ``headers_of`` names a period's measure columns."""
+) -> Binding:
+    """A row per data row and period; ``headers_of`` names a period's measure columns."""
+    header, id_headers = F.col("header"), text_array(ids.values())
+    periods = F.array_distinct(periods)
 
     def slot(period: Column) -> Column:
-        return F.struct(period.alias("period"), _positions(headers_of(period)).alias("_of"))
-
-    id_headers = text_array(ids.values())
-    dated = frame_reports(reports, frame).withColumn("_periods", F.array_distinct(periods))
-    slots = F.transform("_periods", slot)
-    bound = dated.withColumns({"_at": _positions(id_headers), "_slots": slots})
-    wanted = F.concat(id_headers, F.flatten(F.transform("_periods", headers_of)))
-    problem = F.when(F.size("_periods") == 0, "no period columns").otherwise(_lacking(wanted))
-    rows = (
-        _unpack(bound, problem, frame)
-        .withColumns({name: cell_at(f"_at[{index}]") for index, name in enumerate(ids)})
-        .select("*", F.expr("inline_outer(if(row_no > 0, _slots, NULL))"))
-        .withColumns({name: cell_at(f"_of[{index}]") for index, name in enumerate(measures)})
-    )
-    return _finish(rows)
+        return _slot(period, header_positions(header, F.concat(id_headers, headers_of(period))))
 
+    wanted = F.concat(id_headers, F.flatten(F.transform(periods, headers_of)))
+    problem = F.when(F.size(periods) == 0, "no period columns").otherwise(lacking(header, wanted))
+    dating = {"period": F.col("_period")}
+    return Binding([*ids, *measures], F.transform(periods, slot), problem, dating)
 
-def _positions(names: Column) -> Column:
-    return header_positions(F.col("header"), names)
 
-
-def _lacking(wanted: Column) -> Column:
-    absent = F.nullif(F.array_join(F.array_except(wanted, "header"), ", "), F.lit(""))
-    return F.concat(F.lit("lacks "), absent)
+def _slot(period: Column, positions: Column) -> Column:
+    return F.struct(period.cast("string").alias("_period"), positions.alias("_at"))
 
 
 def _unpack(framed: DataFrame, header_problem: Column, frame: Frame) -> DataFrame:
@@ -162,9 +213,4 @@ def _unpack(framed: DataFrame, header_problem: Column, frame: Frame) -> DataFram
             "rejected_text": F.when(headless, F.col("content")),
         }
     )
-    records = F.transform(F.slice("lines", 1, frame.rows + 1), data_cells)
-    return unpack_records(judged, records, "content", "lines")
-
-
-def _finish(rows: DataFrame) -> DataFrame:
-    return rows.drop("header", "_cells", "_at", "_periods", "_slots", "_of")
+    return unpack_records(judged, framed_records(frame), "content", "lines")

@@ -2,15 +2,19 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import urlencode
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statpanel.domain import ESTIMATE_YEARS, SNAPSHOT_YEAR
-from statpanel.session import small_table
-from statpanel.sources.decoded import data_rows
-from statpanel.sources.documents import HTTP_OK, read_payloads
+from statpanel.functions.cells import whole_number
+from statpanel.functions.json_table import parse_json_table
+from statpanel.operators.combine import as_id_lookup
+from statpanel.session import run_together, small_table
+from statpanel.sources.decoded import data_rows, text_array
+from statpanel.sources.documents import read_payloads, spread
 from statpanel.sources.download import (
     DEFAULT_POLICY,
     REQUEST_KEY,
@@ -19,10 +23,10 @@ from statpanel.sources.download import (
     download,
     http_get,
 )
-from statpanel.sources.payloads import decode_payloads, payload_problem
+from statpanel.sources.payloads import bind_records, payload_problem
 from statpanel.sources.tables import PAYLOADS, read_table, table_path
 from statpanel.storage import files
-from statpanel.storage.parquet import write_table
+from statpanel.storage.parquet import materialize, write_table
 from statpanel.storage.workspace import checkpoint, output_folder
 
 # The US Census Bureau's public service for small-area health insurance estimates.
@@ -31,6 +35,9 @@ PUBLIC_ENDPOINT = "https://api.census.gov/data/timeseries/healthins/sahie"
 # What the service returns unasked at each geography level.
 UNREQUESTED = {"state": ("time", "state"), "county": ("time", "state", "county")}
 
+# The order in which the attempts at a request were made.
+IN_TURN = ("fetched_at", "payload_id")
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -78,22 +85,44 @@ def plan_requests(
     return small_table(spark, requests, schema)
 
 
-def request_outcomes(attempts: DataFrame) -> DataFrame:
-    """Per request: its attempts, the last status, and the ``body`` of the first usable attempt."""
-    turn = F.struct("fetched_at", "payload_id")
-    usable = F.col("usable")
-    return (
-        attempts.withColumn("usable", payload_problem().isNull())
-        .groupBy(*REQUEST_KEY)
-        .agg(
-            F.count("*").alias("n_attempts"),
-            F.max_by("http_status", turn).alias("last_status"),
-            F.bool_or(usable).alias("answered"),
-            F.min_by("body", F.when(usable, turn)).alias("body"),
-        )
+def request_outcomes(attempts: DataFrame, preference: Sequence[str] = IN_TURN) -> DataFrame:
+    """Per request: its attempts, the last status, and the ``payload_id`` that answers it, if any.
+
+    That is the first usable attempt by ``preference``. Bodies are judged where they are read, and
+    are neither sorted nor shuffled.
+    """
+    usable = F.col("problem").isNull()
+    return attempts.groupBy(*REQUEST_KEY).agg(
+        F.count("*").alias("n_attempts"),
+        F.max_by("http_status", F.struct(*IN_TURN)).alias("last_status"),
+        F.bool_or(usable).alias("answered"),
+        F.min_by("payload_id", F.when(usable, F.struct(*preference))).alias("payload_id"),
     )
 
 
+def _judged(attempts: DataFrame) -> DataFrame:
+    return attempts.withColumn("problem", payload_problem()).drop("body")
+
+
+def _outcomes_by_year(attempts: DataFrame, years: Sequence[int]) -> DataFrame:
+    """A request for all years is an attempt at each of them, behind those for that year alone."""
+    asked = F.lit(sorted(set(years)))
+    covered = F.when(F.col("all_years"), asked).otherwise(F.array("request_year"))
+    marked = _judged(attempts).withColumn("all_years", F.isnull("request_year"))
+    by_year = marked.withColumn("request_year", F.explode(covered))
+    return request_outcomes(by_year, ("all_years", *IN_TURN))
+
+
+def _decode_answers(attempts: DataFrame, outcomes: DataFrame, selection: Selection) -> DataFrame:
+    """Decode just the responses that answer a request, each with the ``years`` that it answers."""
+    years = F.collect_list("request_year").alias("years")
+    winners = outcomes.where("answered").groupBy("payload_id").agg(years)
+    answers = spread(attempts).join(as_id_lookup(winners, outcomes.count()), "payload_id")
+    nothing, headers = F.lit(None).cast("string"), selection.columns()
+    parsed = answers.withColumns({"records": parse_json_table("body"), "problem": nothing})
+    return bind_records(parsed.drop("body"), headers, needed=text_array(headers.values()))
+
+
 def scan_stat_api(
     spark: SparkSession,
     endpoint: str,
@@ -109,7 +138,11 @@ def scan_stat_api(
     A web address, or with ``live`` any other URL, is asked from the executors. Any other endpoint
     is a source of saved responses, whose attempts are gone through in the order they were made.
     Either way the first usable attempt answers a request, and its cells stay text. Requests without
-    one are listed in ``unanswered``, to tell a hole in the download from a hole in the data.
+    one are listed in ``unanswered``, to tell a hole in the download from a hole in the data, and
+    answers that lack a variable in ``incomplete``.
+
+    States can also be requested for all years at once. Such a saved response answers each asked year
+    that has no usable response of its own, with the rows of that ``time``.
     """
     by_age = any(name.startswith("AGE") for name in variables)
     dataset = "county" if geography == "county" else "age" if by_age else "race"
@@ -117,16 +150,24 @@ def scan_stat_api(
     if live or str(endpoint).startswith(("http://", "https://")):
         attempts = checkpoint(download(plan_requests(spark, endpoint, [selection]), policy))
     else:
-        asked = (F.col("dataset") == dataset) & F.col("request_year").isin(*years)
-        attempts = read_payloads(spark, endpoint).where(asked)
-
-    outcomes = request_outcomes(attempts)
-    unanswered = outcomes.where("NOT answered").drop("answered", "body")
-    write_table(unanswered, files.join(output_folder(spark, output), "unanswered"))
-
-    answers = outcomes.where("answered").withColumn("http_status", F.lit(HTTP_OK))
-    rows = data_rows(decode_payloads(answers, selection.columns()))
-    return rows.select("batch_id", "request_year", "row_no", *selection.columns())
+        asked = F.col("request_year").isin(*years)
+        if geography == "state":
+            asked |= F.isnull("request_year")
+        attempts = read_payloads(spark, endpoint).where((F.col("dataset") == dataset) & asked)
+
+    outcomes = checkpoint(_outcomes_by_year(attempts, years))
+    decoded = materialize(_decode_answers(attempts, outcomes, selection))
+    lists = {
+        "unanswered": outcomes.where("NOT answered").drop("answered", "payload_id"),
+        "incomplete": decoded.where("row_no = 0").select("payload_id", *REQUEST_KEY, "problem"),
+    }
+    output = output_folder(spark, output)
+    writes = (partial(write_table, df, files.join(output, name)) for name, df in lists.items())
+    run_together(spark, writes)
+
+    year = F.coalesce("request_year", whole_number("time", "int"))
+    rows = data_rows(decoded).where(F.array_contains("years", year))
+    return rows.select("batch_id", year.alias("request_year"), "row_no", *selection.columns())
 
 
 def save_responses(
@@ -142,8 +183,8 @@ def save_responses(
     requests = checkpoint(requests.withColumn("request", request))
 
     def saved_outcomes() -> DataFrame:
-        outcomes = request_outcomes(read_table(spark, output, PAYLOADS)).drop("body")
-        return outcomes.withColumn("request", request)
+        outcomes = request_outcomes(_judged(read_table(spark, output, PAYLOADS)))
+        return outcomes.drop("payload_id").withColumn("request", request)
 
     pending = requests
     if files.exists(spark, path):

@@ -8,6 +8,7 @@ PAYLOADS = "api_payloads"
 REPORTS = "report_files"
 COUNTY_ROWS = "county_rows"
 RACE_ROWS = "race_rows"
+RACE_COUNT_ROWS = "race_count_rows"
 POLICY_ROWS = "policy_rows"
 COVERAGE_ROWS = "coverage_rows"
 INCOME_ROWS = "income_rows"
@@ -47,6 +48,7 @@ SCHEMAS = {
         fetched_at timestamp_ntz
     """,
 }
+SCHEMAS[RACE_COUNT_ROWS] = SCHEMAS[RACE_ROWS]
 
 # These two gain columns with every period, so their schema is read from the files. Listed here are
 # the columns that are no measures.

@@ -1,6 +1,6 @@
 """Look at paths through Spark's own file system, so that HDFS, S3 and local disks all work."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -42,3 +42,9 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     system, target = resolve(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(target) or ()]
+
+
+def listed_by(scan: DataFrame) -> list[str]:
+    """The paths that Spark has listed for a scan. ``inputFiles`` would fetch them one by one."""
+    paths = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles())
+    return [] if paths.isEmpty() else paths.mkString("\n").split("\n")

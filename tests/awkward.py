@@ -79,6 +79,13 @@ class _Maker(Random):
         usual = STATES[CODES.index(row["state"]) % len(STATES)]
         return row | {"name": self.choice([usual] * 8 + [f"{usual} {row['state']}", "", None])}
 
+    def race_count_row(self) -> dict:
+        group = self.choice([domain.ALL_RACES, *domain.RACE_GROUPS, "all races"])
+        persons = self.cell(28, 32, None) if group == domain.ALL_RACES else self.cell(8, 12, None)
+        extremes = [str(2**63 - 1), str(-(2**63)), str(2**63)]
+        count = self.choice([persons] * 20 + extremes)
+        return self.estimate() | {"race_desc": group, "nui_pt": count}
+
     def policy_row(self) -> dict:
         location = self.choice(LOCATIONS)
         flag = "Yes" if location in STATES[:3] else "No" if location in STATES[3:5] else None
@@ -161,7 +168,7 @@ class _Maker(Random):
 
 
 def awkward_rows(seed: int = 0) -> dict[str, list[dict]]:
-    """The rows of all nine tables."""
+    """The rows of all ten tables."""
     make = _Maker(seed)
     payloads = [make.payload(payload_id) for payload_id in range(60)]
     repeats = [row | {"payload_id": 100 + i} for i, row in enumerate(make.choices(payloads, k=12))]
@@ -180,6 +187,7 @@ def awkward_rows(seed: int = 0) -> dict[str, list[dict]]:
             60, lambda: make.wide_row(AGE_COLUMNS, report=make.choice(domain.AGE_REPORTS))
         ),
         "limit_rows": make.landed(25, lambda: make.wide_row(LIMIT_COLUMNS)),
+        "race_count_rows": make.landed(1500, make.race_count_row),
     }
 
 

@@ -1,5 +1,7 @@
 """One small, complete download. Its places and figures are made up."""
 
+from pathlib import Path
+
 from statpanel import domain
 from tests.building import COUNTY_HEADER, COVERAGE_HEADER, RACE_HEADER, payload, report
 
@@ -45,3 +47,13 @@ def complete_download(batch_id: int = 1) -> dict[str, list[dict]]:
         "api_payloads": [payload(*response, batch_id=batch_id) for response in responses.items()],
         "report_files": [report(*export, batch_id=batch_id) for export in reports.items()],
     }
+
+
+def save_as_files(folder: Path, responses: bool = True) -> None:
+    """Write the download into a folder, as plain files."""
+    folder.mkdir(parents=True, exist_ok=True)
+    download = complete_download()
+    for export in download["report_files"]:
+        (folder / export["file_name"]).write_text(export["content"])
+    for response in download["api_payloads"] if responses else []:
+        (folder / f"{response['dataset']}_2018.json").write_text(response["body"])

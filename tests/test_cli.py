@@ -2,8 +2,9 @@ import pytest
 
 from statpanel import cli
 from statpanel.catalog import JOBS
+from statpanel.domain import BLACK, WHITE
 from statpanel.storage.csv import read_csv
-from tests.building import county, deliver
+from tests.building import RACE_HEADER, county, deliver, payload
 from tests.comparing import assert_rows
 from tests.downloads import complete_download
 
@@ -48,3 +49,11 @@ def test_a_stream_takes_its_pace_from_options(run, source, output):
         deliver(source, county_rows=[county("01001", year, 7.5)])
     run("stream_load_windows", source, output, "--max-files", 1)
     assert len(list((output / "weeks").glob("increment=*"))) == 2
+
+
+def test_another_year_and_other_groups_can_be_published(spark, run, source, output):
+    rows = [["North", "NO", "9", "4.5", "1", group, "2017", "01"] for group in (WHITE, BLACK)]
+    deliver(source, api_payloads=[payload("race", [RACE_HEADER, *rows])])
+    run("publish_chart_tables", source, output, "--year", 2017, "--groups", BLACK)
+    written = spark.read.csv(str(output / "group_snapshot"), header=True)
+    assert_rows(written.select("time", "race_cat_short"), [("2017", "Black")])

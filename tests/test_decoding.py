@@ -20,10 +20,11 @@ from statpanel.sources.payloads import decode_payloads, scan_header_json
 from statpanel.sources.report_scans import scan_period_files, scan_report_csv, scan_report_table
 from statpanel.sources.reports import (
     Frame,
+    by_period,
+    by_position,
     decode_compound,
     decode_named,
-    decode_periods,
-    decode_positional,
+    decode_reports,
     report_cells,
 )
 from tests.building import COVERAGE_HEADER, csv_line, deliver, payload, report
@@ -108,13 +109,17 @@ def test_a_byte_order_mark_is_no_part_of_the_header(spark, source):
     ("decode", "header", "problem"),
     [
         (lambda r: decode_named(r, {"a": "A", "b": "B", "c": "C"}), ["B"], "lacks A, C"),
-        (lambda r: decode_positional(r, ["a", "b"]), ["A", "B", "C"], "3 columns, not 2"),
+        (lambda r: decode_reports(r, by_position("ab")), ["A", "B", "C"], "3 columns, not 2"),
         (
             decode_compound,
             ["Location", "2008__Total", "2008__Adults 19-64"],
             "lacks 2008__Children 0-18",
         ),
-        (lambda r: decode_periods(r, "limit"), ["Location", "2008"], "no period columns"),
+        (
+            lambda r: decode_reports(r, by_period("limit")),
+            ["Location", "2008"],
+            "no period columns",
+        ),
     ],
 )
 def test_unfit_headers_are_reported(spark, source, decode, header, problem):

@@ -3,13 +3,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructType
 
 from statpanel import domain
-from statpanel.publishing import charts, jobs
-from statpanel.publishing.charts import PUBLISHED_CHARTS, Chart
+from statpanel.publishing import charts, feeds, jobs
+from statpanel.publishing.charts import Chart, feeds_of, published_charts
 from statpanel.publishing.feeds import decode_feeds, documents_at
 from statpanel.storage.csv import read_csv
-from tests.building import deliver, files_below
+from tests.building import deliver, files_below, payload, report
 from tests.comparing import assert_rows
-from tests.downloads import complete_download
+from tests.downloads import complete_download, save_as_files
 
 ADULTS, CHILDREN, TOTAL = domain.AGE_GROUP_HEADERS.values()
 NATIONAL_BY_AGE = [(2008, ADULTS, 2e6), (2008, CHILDREN, None), (2008, TOTAL, 2.5e6)]
@@ -48,17 +48,13 @@ EXPECTED = {
 def published(spark, tmp_path_factory):
     """The output of a whole run over a plain folder of files, with one response cut off."""
     source, output = tmp_path_factory.mktemp("files"), tmp_path_factory.mktemp("published")
-    download = complete_download()
-    for response in download["api_payloads"]:
-        (source / f"{response['dataset']}_2018.json").write_text(response["body"])
+    save_as_files(source)
     (source / "race_2017.json").write_text('[["NAME"')
-    for export in download["report_files"]:
-        (source / export["file_name"]).write_text(export["content"])
     jobs.publish_chart_tables(spark, source, output)
     return output
 
 
-@pytest.mark.parametrize("chart", PUBLISHED_CHARTS, ids=lambda chart: chart.name)
+@pytest.mark.parametrize("chart", published_charts(), ids=lambda chart: chart.name)
 def test_a_whole_run_writes_each_table(spark, published, chart):
     written = read_csv(spark, str(published / chart.name), chart.schema)
     assert_rows(written.drop("batch_id"), EXPECTED[chart.name])
@@ -77,10 +73,10 @@ def test_a_whole_run_reports_unusable_inputs_and_junk(spark, published):
 
 
 def test_every_table_has_its_declared_columns(spark, source, tmp_path):
-    every_chart = [chart for chart in vars(charts).values() if isinstance(chart, Chart)]
+    fixed = [chart for chart in vars(charts).values() if isinstance(chart, Chart)]
+    every_chart = [*published_charts(), *fixed]
     documents = documents_at(spark, deliver(source, **complete_download()))
-    feeds = [feed for chart in every_chart for feed in chart.feeds]
-    decoded = decode_feeds(spark, documents, feeds, str(tmp_path / "decoded"))
+    decoded = decode_feeds(spark, documents, feeds_of(every_chart), str(tmp_path / "decoded"))
     for chart in every_chart:
         declared = StructType.fromDDL(chart.schema)
         assert chart.build(decoded).schema.simpleString() == declared.simpleString()
@@ -110,3 +106,58 @@ def test_a_folder_without_documents_publishes_nothing(spark, tmp_path, output):
     with pytest.raises(FileNotFoundError):
         jobs.overall_trend(spark, tmp_path, output)
     assert not output.exists()
+
+
+def test_junk_and_absent_variables_are_reported_where_no_table_looks(spark, source, output):
+    race = [
+        ["NAME", "STABREV", "PCTUI_PT", "RACECAT", "RACE_DESC", "time", "state"],
+        ["North", "NO", "9.5", "2", domain.BLACK, "2,018", "01"],
+        ["North", "NO", "9.5%", "3", domain.OTHER_RACES, "2011", "01"],
+    ]
+    ages = [["Location", *(f"2008__{x}" for x in (ADULTS, CHILDREN, TOTAL))], ["North", 1, "n/a"]]
+    exports = [report(domain.AGE_FILES[0], ages)]
+    deliver(source, api_payloads=[payload("race", race)], report_files=exports)
+    assert_rows(jobs.publish_chart_tables(spark, source, output), [])
+    findings = spark.read.parquet(str(output / "findings" / "publish_chart_tables"))
+    assert_rows(
+        findings.select("row_no", "problem", "column_name", "text"),
+        [
+            (0, "lacks NUI_PT", None, None),
+            (1, "junk cell", "time", "2,018"),
+            (2, "junk cell", "pctui_pt", "9.5%"),
+            (1, "junk cell", "children", "n/a"),
+        ],
+    )
+
+
+def test_a_run_scans_each_table_once_and_only_its_own_county_year(
+    spark, source, monkeypatch, capsys
+):
+    store = feeds.store_table
+
+    def explain_and_store(df, *place, **options):
+        df.explain("formatted")
+        return store(df, *place, **options)
+
+    monkeypatch.setattr(feeds, "store_table", explain_and_store)
+    jobs.publish_chart_tables(spark, deliver(source, **complete_download()))
+    plans = capsys.readouterr().out
+    assert (plans.count("content:string"), plans.count("body:string")) == (1, 1)
+    jobs.county_snapshot(spark, source)
+    assert "EqualTo(request_year,2018)" in capsys.readouterr().out
+
+
+def test_editions_leave_each_other_alone_and_default_to_the_standard_one(spark, source, output):
+    deliver(source, **complete_download())
+    receipt = jobs.publish_editions(spark, source, output)
+    standard = receipt.select("edition", "table_name", "n_rows")
+    assert_rows(standard, [(2018, name, len(rows)) for name, rows in EXPECTED.items()])
+    before = files_below(output / "2018")
+
+    other = jobs.publish_editions(spark, source, output, [2009], highlights=["Isle", "Northland"])
+    chosen = other.where("table_name RLIKE 'snapshot|trend|coverage'")
+    assert_rows(
+        chosen.select("table_name", "n_rows", "highlight_sum"),
+        [("overall_trend", 3, 2), ("coverage_by_state", 2, None), ("coverage_national", 12, None)],
+    )
+    assert files_below(output / "2018") == before

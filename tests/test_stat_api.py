@@ -116,3 +116,34 @@ def test_a_scan_of_the_service_equals_a_scan_of_its_saved_responses(spark, tmp_p
     expected = [(0, 2009, 1, "1", "2009", "01")]
     assert_rows(scan_stat_api(spark, source, **asked), expected)
     assert_rows(scan_stat_api(spark, endpoint, **asked, live=True, policy=IMPATIENT), expected)
+
+
+def test_a_response_for_all_years_answers_those_without_their_own(spark, source, output):
+    def answer(name, *years):
+        return [["NAME", "time", "state"], *([name, str(year), "01"] for year in years)]
+
+    saved = [
+        payload("race", answer("all years", 2016, 2017, 2018), None, payload_id=1),
+        payload("race", answer("own", 2017), 2017, payload_id=2, fetched_at=day(1)),
+        payload("race", answer("refused", 2018), None, batch_id=2, http_status=500, payload_id=3),
+    ]
+    deliver(source, api_payloads=saved)
+    rows = scan_stat_api(spark, source, output, ["NAME", "PCTUI"], "state", [2017, 2018])
+    expected = [(2017, 1, "own", None), (2018, 3, "all years", None)]
+    assert_rows(rows.select("request_year", "row_no", "name", "pctui"), expected)
+    unanswered = spark.read.parquet(str(output / "unanswered"))
+    assert_rows(unanswered, [(2, "race", year, 1, 500) for year in (2017, 2018)])
+    incomplete = spark.read.parquet(str(output / "incomplete")).select("payload_id", "problem")
+    assert_rows(incomplete, [(1, "lacks PCTUI"), (2, "lacks PCTUI")])
+
+
+def test_the_state_scan_accounts_for_every_batch(spark, sample_source, output):
+    rows = scan_stat_api(spark, sample_source, output, geography="state", years=[2018])
+    saved = spark.read.parquet(f"{sample_source}/api_payloads.parquet")
+    assert_rows(rows.select("batch_id").distinct(), saved.select("batch_id").distinct().collect())
+
+
+def test_a_sender_without_a_further_response_ends_the_attempts():
+    replies = [Response(503, ""), None]
+    made = attempts({}, lambda request, attempt, timeout: replies[attempt], IMPATIENT)
+    assert list(made) == replies[:1]
