@@ -2,16 +2,25 @@
 
 from statpanel.analysis import county_comparisons, county_series, expansion, sketches, states
 from statpanel.maintenance import county_panel, coverage_panel, revisions
-from statpanel.models import child_rates, clusters, forecast, propensity, year_effects
+from statpanel.models import (
+    child_rates,
+    clusters,
+    forecast,
+    limit_effects,
+    propensity,
+    year_effects,
+)
 from statpanel.preparation import combining, layouts, reshaping, subsets, values
 from statpanel.publishing import incremental, jobs
-from statpanel.quality import cells, consistency, documents, locations
+from statpanel.quality import cells, consistency, documents, downloads, locations
 from statpanel.sources import payloads, report_scans, stat_api
 from statpanel.streaming import alerts, feeds, ingest
 
 JOBS = (
     # Publishing
     jobs.publish_chart_tables,
+    jobs.publish_editions,
+    jobs.publish_minority_editions,
     incremental.incremental_publish,
     incremental.export_stored_charts,
     jobs.group_snapshot,
@@ -42,6 +51,7 @@ JOBS = (
     revisions.county_revision_history,
     revisions.overall_trend_as_of,
     # Quality checks
+    downloads.download_findings,
     documents.payload_audit,
     documents.repeated_estimates,
     documents.report_frame_audit,
@@ -50,6 +60,7 @@ JOBS = (
     cells.validate_county_rows,
     consistency.share_sum_check,
     consistency.age_total_check,
+    consistency.race_total_check,
     consistency.national_vs_state_mean,
     consistency.county_state_reconciliation,
     consistency.county_panel_gaps,
@@ -83,6 +94,7 @@ JOBS = (
     forecast.forecast_county_rates,
     child_rates.impute_child_rates,
     propensity.expansion_propensity,
+    limit_effects.limit_coverage_regression,
     # Streams
     ingest.stream_payload_ingest,
     ingest.stream_report_ingest,

@@ -120,13 +120,15 @@ def fit_clusters(profiles: DataFrame, n_clusters: int, width: int) -> Clustering
     """
     starts = (_summarise(profiles, width, start, start) for start in _starts(profiles, n_clusters))
     current = min(starts, key=lambda clustering: clustering.squares)
-    for _ in range(MAX_PASSES if current.centres else 0):
+    if not current.centres:
+        return current
+    for _ in range(MAX_PASSES):
         seeds = _refill(profiles, current.centres, n_clusters)
         following = _summarise(profiles, width, _nearest(seeds)["cluster"], current.cluster)
         if following.moved <= SETTLED_SHARE and len(seeds) == len(current.centres):
-            break
+            return current
         current = following
-    return current
+    raise RuntimeError(f"the clusters did not settle in {MAX_PASSES} passes")
 
 
 def cluster_county_trends(

@@ -57,8 +57,8 @@ def fit_logistic(examples: DataFrame, width: int, penalty: float = PENALTY) -> n
         curvature = np.reshape(derivatives[width:], (width, width)) + ridge
         weights, step, least_loss = trial, np.linalg.solve(curvature, gradient), loss
         if np.abs(step).max() < 1e-7:
-            break
-    return weights - step
+            return weights - step
+    raise RuntimeError(f"the regression did not converge in {MAX_STEPS} steps")
 
 
 def _situations(spark: SparkSession, source: str) -> DataFrame:

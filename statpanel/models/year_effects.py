@@ -1,7 +1,9 @@
 """Explain each county rate as a lasting county level plus a nationwide year effect."""
 
+from itertools import groupby
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from statpanel.functions.columns import array_sum, constant
@@ -9,31 +11,35 @@ from statpanel.plans.current import county_histories, county_rates
 from statpanel.sources.tables import COUNTY_ROWS, read_table
 from statpanel.storage.workspace import checkpoint
 
-
-def _mean(array: str) -> Column:
-    return array_sum(array) / F.size(array)
+Effects = dict[str, dict[int, float]]
 
 
-def fit_year_effects(histories: DataFrame) -> dict[int, float]:
-    """The least-squares effect of each year, exactly and in one pass.
+def fit_year_effects(histories: DataFrame) -> Effects:
+    """The least-squares effect of each year in each ``series``, exactly and in one pass.
 
-    Measuring rates from their county's mean removes the county levels, which leaves one equation
-    per year. Counties rated in the same years add the same coefficients, so Spark first sums them
-    up by that pattern and then into a table of years by years, which is all that is collected.
+    A row of ``histories`` has the ``years`` and ``rates`` of one place. Measuring rates from their
+    place's mean removes the places' levels, which leaves one equation per year. Places rated in the
+    same years add the same coefficients, so Spark first sums them up by that pattern and then into
+    a table of years by years, which is all that is collected.
     """
     terms = (
-        histories.withColumn("mean_rate", _mean("rates"))
-        .selectExpr("years", "mean_rate", "inline(arrays_zip(years, rates)) AS (year, rate)")
-        .groupBy("years", "year")
+        histories.withColumn("mean_rate", array_sum("rates") / F.size("rates"))
+        .selectExpr("*", "inline(arrays_zip(years, rates)) AS (year, rate)")
+        .groupBy("series", "years", "year")
         .agg(F.count("*").alias("n"), F.expr("sum(rate - mean_rate) AS excess"))
-        .selectExpr("year", "n", "excess", "size(years) AS n_years", "explode(years) AS other")
-        .groupBy("year", "other")
+        .selectExpr("*", "size(years) AS n_years", "explode(years) AS other")
+        .groupBy("series", "year", "other")
         .agg(
             F.expr("sum(if(other = year, n, 0) - n / n_years) AS coefficient"),
             F.expr("sum(if(other = year, excess, 0)) AS excess"),
         )
         .collect()
     )
+    by_series = groupby(sorted(terms), key=lambda term: term.series)
+    return {series: _solve(list(own)) for series, own in by_series}
+
+
+def _solve(terms: list[Row]) -> dict[int, float]:
     index = {year: place for place, year in enumerate(sorted({term.year for term in terms}))}
     coefficients, excess = np.zeros((len(index), len(index))), np.zeros(len(index))
     for term in terms:
@@ -45,17 +51,31 @@ def fit_year_effects(histories: DataFrame) -> dict[int, float]:
     return dict(zip(index, (scaled / scale).tolist(), strict=True))
 
 
+def with_residuals(
+    histories: DataFrame, rates: str, effects: Effects, series: Column, out: str
+) -> DataFrame:
+    """Add the array ``out``: what the year effects and the place's own level leave of ``rates``."""
+    tables = [constant(own, "map<int, double>") for own in effects.values() or [{}]]
+    effect_of = F.map_from_arrays(F.lit(list(effects) or [""]), F.array(*tables))[series]
+    net = F.zip_with(rates, "years", lambda rate, year: rate - effect_of[year])
+    return (
+        histories.withColumn(out, net)
+        .withColumn("level", array_sum(out) / F.size(out))
+        .withColumn(out, F.zip_with(out, F.array_repeat("level", F.size(out)), lambda x, y: x - y))
+        .drop("level")
+    )
+
+
 def county_year_effects(spark: SparkSession, source: str) -> DataFrame:
     """Give each county rate the value expected from its county and its year, to spot outliers.
 
     Plain means by year would be biased by which counties happen to have gaps; this fit is not.
     """
     histories = checkpoint(county_histories(county_rates(read_table(spark, source, COUNTY_ROWS))))
-    effects = fit_year_effects(histories)
-    effect_of = constant(effects, "map<int, double>")
+    series = F.lit("uninsured")
+    effects = fit_year_effects(histories.withColumn("series", series))
     return (
-        histories.withColumn("effects", F.transform("years", lambda year: effect_of[year]))
-        .withColumn("level", _mean("rates") - _mean("effects"))
-        .selectExpr("*", "inline(arrays_zip(years, rates, effects)) AS (data_year, rate, effect)")
-        .selectExpr("geoid", "data_year", "rate", "level + effect AS expected_rate")
+        with_residuals(histories, "rates", effects, series, "rests")
+        .selectExpr("geoid", "inline(arrays_zip(years, rates, rests)) AS (data_year, rate, rest)")
+        .selectExpr("geoid", "data_year", "rate", "rate - rest AS expected_rate")
     )

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from statpanel.domain import (
     AGE_GROUPS,
+    ALL_RACES,
     ESTIMATE_YEARS,
     MAIN_SHARES,
     MEDICAID_COUNT_REPORT,
     NATIONAL,
+    RACE_GROUPS,
     SHARES,
 )
 from statpanel.functions.cells import denoised, is_censored, is_decimal, plain_decimal, whole_number
 from statpanel.functions.columns import all_present
-from statpanel.operators import current_rows, melt, union_by_name
+from statpanel.operators import current_rows, filter_any_of, melt, union_by_name
 from statpanel.plans.current import (
     COUNTY_KEY,
     COVERAGE_KEY,
@@ -23,7 +25,14 @@ from statpanel.plans.current import (
     all_races,
     yearly_age_figures,
 )
-from statpanel.sources.tables import AGE_ROWS, COUNTY_ROWS, COVERAGE_ROWS, RACE_ROWS, read_table
+from statpanel.sources.tables import (
+    AGE_ROWS,
+    COUNTY_ROWS,
+    COVERAGE_ROWS,
+    RACE_COUNT_ROWS,
+    RACE_ROWS,
+    read_table,
+)
 
 # How far six shares of three decimals may miss 1, and how much a censored share may hide.
 SHARE_TOLERANCE = 0.002
@@ -32,6 +41,9 @@ CENSORED_BELOW = 0.01
 # Head counts are published in hundreds.
 COUNT_TOLERANCE = 100
 
+# Three race groups and their total are each rounded to a whole person.
+RACE_TOLERANCE = 2
+
 
 def share_sum_check(spark: SparkSession, source: str) -> DataFrame:
     """Find locations and years whose coverage shares are ``incomplete``, ``over`` or ``under`` 1.
@@ -56,6 +68,33 @@ def share_sum_check(spark: SparkSession, source: str) -> DataFrame:
     return current.withColumn("problem", problem).where("problem IS NOT NULL")
 
 
+def race_total_check(spark: SparkSession, source: str) -> DataFrame:
+    """Find states and years whose race groups' uninsured counts miss the count for all races.
+
+    The groups' sum is ``over`` or ``under`` by more than rounding explains, or the comparison is
+    ``incomplete`` because a current count is absent, no whole number, or too large to add up.
+    """
+    rows = read_table(spark, source, RACE_COUNT_ROWS)
+    labelled = filter_any_of(rows, "race_desc", (ALL_RACES, *RACE_GROUPS))
+    counted = labelled.withColumn("persons", whole_number("nui_pt"))
+    is_total = F.col("race_desc") == ALL_RACES
+    part = F.when(~is_total, F.col("persons").cast("decimal(20)"))
+    group_sum = F.when(F.count(part) == len(RACE_GROUPS), F.sum(part)).try_cast("bigint")
+    sums = (
+        current_rows(counted, [*STATE_KEY, "race_desc"], "persons")
+        .groupBy(*STATE_KEY)
+        .agg(F.max(F.when(is_total, F.col("persons"))).alias("total"), group_sum.alias("group_sum"))
+    )
+    difference = F.try_subtract("group_sum", "total")
+    problem = (
+        F.when(difference.isNull(), "incomplete")
+        .when(difference > RACE_TOLERANCE, "over")
+        .when(difference < -RACE_TOLERANCE, "under")
+    )
+    judged = sums.withColumns({"difference": difference, "problem": problem})
+    return judged.where("problem IS NOT NULL")
+
+
 def age_total_check(spark: SparkSession, source: str) -> DataFrame:
     """Find published age totals that contradict their adult and child figures.
 

@@ -5,9 +5,11 @@ import pandas as pd
 import pytest
 
 from statpanel.domain import ESTIMATE_YEARS
+from statpanel.models import clusters, propensity
 from statpanel.models.child_rates import impute_child_rates
 from statpanel.models.clusters import cluster_county_trends
 from statpanel.models.forecast import RateModel, forecast_county_rates
+from statpanel.models.limit_effects import limit_coverage_regression
 from statpanel.models.propensity import expansion_propensity
 from statpanel.models.year_effects import county_year_effects
 from tests.awkward import awkward_rows
@@ -176,3 +178,44 @@ class TestPropensity:
     def test_one_label_alone_gives_no_scores(self, spark, source):
         scored = expansion_propensity(spark, self.states(source, ["Yes", "Yes", "No"]))
         assert_rows(scored.drop("location"), [(1, None), (1, None), (None, None)])
+
+
+def test_a_fit_that_runs_out_of_passes_fails(spark, sample_source, monkeypatch):
+    monkeypatch.setattr(clusters, "MAX_PASSES", 1)
+    monkeypatch.setattr(clusters, "SETTLED_SHARE", 0)
+    monkeypatch.setattr(propensity, "MAX_STEPS", 1)
+    for job in (cluster_county_trends, expansion_propensity):
+        with pytest.raises(RuntimeError, match="did not"):
+            job(spark, sample_source)
+
+
+def test_the_limit_regression_equals_a_fit_with_a_dummy_per_state_and_year(spark, any_source):
+    observed = query(
+        any_source,
+        """
+        SELECT location, data_year, source, plain_decimal(share) AS y, plain_decimal(cell) AS x
+        FROM (SELECT * FROM current_coverage)
+        UNPIVOT (share FOR source IN (employer, medicaid, uninsured))
+        JOIN (
+            SELECT location, cell, right(period, 4)::INT + (period LIKE 'dec%')::INT AS data_year
+            FROM (
+                FROM limit_rows
+                QUALIFY row_number() OVER (
+                    PARTITION BY location ORDER BY fetched_at DESC, row_id DESC
+                ) = 1
+            ) UNPIVOT (cell FOR period IN (COLUMNS('_20')))
+        ) USING (location, data_year)
+        WHERE location != 'United States'
+        """,
+    ).dropna()
+    expected = []
+    for source, rows in observed.groupby("source"):
+        levels = pd.get_dummies(rows[["location", "data_year"]].astype(str)).to_numpy(float)
+        design = np.column_stack([rows.x, levels])
+        fit = np.linalg.lstsq(design, rows.y, rcond=1e-10)[0]
+        x = rows.x - levels @ np.linalg.lstsq(levels, rows.x, rcond=1e-10)[0]
+        by_state = (x * (rows.y - design @ fit)).groupby(rows.location).sum()
+        std_error = np.linalg.norm(by_state) / (x @ x)
+        expected.append((source, len(rows), len(by_state), fit[0], std_error))
+    assert len(expected) == 3
+    assert_rows(limit_coverage_regression(spark, any_source), expected)
