@@ -78,17 +78,17 @@ class SubwordModel:
 
 
 class Bags(NamedTuple):
-    """A sparse matrix: how often each text holds each n-gram, per word."""
+    """A sparse matrix of how often each text holds each n-gram."""
 
     texts: np.ndarray
     grams: np.ndarray
-    shares: np.ndarray
+    frequencies: np.ndarray
 
 
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", training: Training = Training()
 ) -> SubwordModel:
-    """Fit the model on at most ``max_per_label`` texts of each label and ``max_text_bytes`` in all."""
+    """Fit the model on a sample of the labelled documents, within the bounds of ``training``."""
     bounds = training.max_per_label, training.max_text_bytes
     return fit(labelled_examples(docs, labels, label, *bounds), training)
 
@@ -127,8 +127,8 @@ def fit(examples: Examples, training: Training = Training()) -> SubwordModel:
     parameters = model.vectors, model.weights, model.bias
     means, squares = ([np.zeros_like(values) for values in parameters] for _ in range(2))
     for step in range(1, training.steps + 1):
-        gradients = _gradients(model, bags, examples.labels, training.weight_decay)
-        for values, gradient, mean, square in zip(parameters, gradients, means, squares, strict=True):
+        slopes = gradients(model, bags, examples.labels, training.weight_decay)
+        for values, gradient, mean, square in zip(parameters, slopes, means, squares, strict=True):
             mean += (1 - MOMENTUM) * (gradient - mean)
             square += (1 - SCALE_MOMENTUM) * (gradient**2 - square)
             scale = np.sqrt(square / (1 - SCALE_MOMENTUM**step)) + 1e-12
@@ -146,13 +146,13 @@ def _toxic_probability(model: SubwordModel, margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -(margins + model.bias @ CONTRAST)))
 
 
-def _gradients(
+def gradients(
     model: SubwordModel, bags: Bags, labels: np.ndarray, weight_decay: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The gradients of the summed loss for the vectors, the weights and the bias."""
-    margins = np.bincount(bags.texts, bags.shares * _margins(model)[bags.grams], len(labels))
+    margins = np.bincount(bags.texts, bags.frequencies * _margins(model)[bags.grams], len(labels))
     errors = _toxic_probability(model, margins) - labels
-    by_gram = np.bincount(bags.grams, bags.shares * errors[bags.texts], len(model.buckets))
+    by_gram = np.bincount(bags.grams, bags.frequencies * errors[bags.texts], len(model.buckets))
     return (
         np.outer(by_gram, model.weights @ CONTRAST) + weight_decay * model.vectors,
         np.outer(by_gram @ model.vectors, CONTRAST) + weight_decay * model.weights,
@@ -161,7 +161,7 @@ def _gradients(
 
 
 def _grams(words: pa.Array) -> Iterator[np.ndarray]:
-    """The n-grams of the words in parts, as two rows: the word's number, ascending, and a bucket."""
+    """The n-grams of the words in parts, as two rows: ascending word numbers, and buckets."""
     bare = pc.utf8_trim(pc.utf8_lower(words), OUTER_SIGNS)
     marked = pc.binary_join_element_wise("<", bare, ">", "")
     joined = "".join(marked.to_numpy(zero_copy_only=False)) + " " * GRAM_LENGTHS[-1]
@@ -193,27 +193,31 @@ def _count_in_texts(words: Words, holders: np.ndarray, grams: np.ndarray) -> Bag
     used = pa.ListArray.from_arrays(offsets, grams).take(words.codes)
     owners = np.repeat(owners_of(words.counts) << BUCKET_BITS, used.value_lengths())
     cells, counts = np.unique(owners | used.values.to_numpy(), return_counts=True)
-    texts, grams = np.divmod(cells, 1 << BUCKET_BITS)
-    return Bags(texts, grams, counts / np.maximum(words.counts, MIN_WORDS)[texts])
+    return Bags(*np.divmod(cells, 1 << BUCKET_BITS), counts)
 
 
 def _bags(texts: pa.Array, buckets: np.ndarray) -> Bags:
+    """The known n-grams of the texts, per word."""
     parts = []
     for rows in [slice(0, 0), *text_slices(texts, TRAINING_SLICE_BYTES)]:
         words = split_words(texts[rows])
-        part = _count_in_texts(words, *_known_grams(words.distinct, buckets))
-        parts.append(part._replace(texts=part.texts + rows.start))
+        owners, grams, counts = _count_in_texts(words, *_known_grams(words.distinct, buckets))
+        n_words = np.maximum(words.counts, MIN_WORDS)
+        parts.append(Bags(owners + rows.start, grams, counts / n_words[owners]))
     return Bags(*map(np.concatenate, zip(*parts, strict=True)))
 
 
 def _telling_buckets(examples: Examples) -> np.ndarray:
-    """The buckets that occur in clearly more of the toxic texts than their share suggests."""
-    holding = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+    """The buckets that the toxic texts hold clearly more often than their share suggests.
+
+    Repeats within a text count by their root: they are evidence, but not independent evidence.
+    """
+    holding = np.zeros((2, 1 << BUCKET_BITS), np.float32)
     for rows in text_slices(examples.texts, TRAINING_SLICE_BYTES):
         words = split_words(examples.texts[rows])
         bags = _count_in_texts(words, *np.hstack(list(_grams(words.distinct))))
         cells = examples.labels[rows][bags.texts] << BUCKET_BITS | bags.grams
-        np.add.at(holding.reshape(-1), cells, np.int32(1))
+        np.add.at(holding.reshape(-1), cells, np.sqrt(bags.frequencies, dtype=np.float32))
     seen = np.flatnonzero(holding[1])
     clean, toxic = holding[:, seen]
     toxic_share = (toxic.sum() + 1) / (holding.sum() + 2)
