@@ -15,9 +15,6 @@ from statpanel.storage.workspace import checkpoint
 # A Parquet file up to this size is often one row group, which only one task can read.
 MAX_ROW_GROUP_BYTES = 128 << 20
 
-# A list of up to this many ids is broadcast, as a hash table of some 64 MB. More are shuffled.
-MAX_BROADCAST_IDS = 2_000_000
-
 # Hashes are reduced to this many lots, so that a share of them can be picked by a comparison.
 N_LOTS = 1 << 48
 
@@ -51,11 +48,6 @@ def read_embeddings(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(table_path(source, "embeddings"))
 
 
-def broadcast_if_few(ids: DataFrame) -> DataFrame:
-    """Count a stored list of ids, and mark it for broadcasting if it is short enough."""
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
-
-
 def bounded_sample(df: DataFrame, key: str, size: int, n_rows: int) -> DataFrame:
     """At most ``size`` of the ``n_rows`` rows: those whose key hashes lowest, in any partitioning.
 

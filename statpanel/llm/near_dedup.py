@@ -1,8 +1,8 @@
 """Group near-duplicate texts: fast similarity sketches, banding, and exact verification.
 
 1. Texts with equal shingle sets are reduced to one, so any number of copies costs one aggregation.
-2. The bands of the sketches are buckets, and the least id in a bucket is its *pivot*. Each member is
-   verified against its pivots, which joins most of a group of near copies with linear work.
+2. The bands of the sketches are buckets, and the least id in a bucket is its *pivot*. Each member
+   is verified against its pivots, which joins most of a group of near copies with linear work.
 3. Members of a pivot that are still in different groups may yet resemble each other. All those
    pairs are verified too, in bounded tiles (see ``tiles``), so no bucket is ever capped.
 
@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statpanel.functions.columns import column
-from statpanel.llm.corpus import broadcast_if_few
 from statpanel.llm.sketching import band_keys, shingle_sets, similarity_sketches
 from statpanel.llm.tiles import BLOCK_SHINGLES, is_similar, links_among_members
 from statpanel.llm.words import map_texts, offsets_of
+from statpanel.operators.combine import as_id_lookup
 from statpanel.operators.components import connected_components
 from statpanel.storage.parquet import materialize
 
@@ -83,7 +83,8 @@ def find_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows of the documents that ``find_near_duplicates`` keeps, with all their columns."""
     surplus = materialize(find_near_duplicates(docs, similarity).where("NOT kept").select("doc_id"))
-    return docs.join(broadcast_if_few(surplus), "doc_id", "left_anti").select(*map(column, docs.columns))
+    kept = docs.join(as_id_lookup(surplus, surplus.count()), "doc_id", "left_anti")
+    return kept.select(*map(column, docs.columns))
 
 
 def _sketch(similarity: Similarity) -> Column:
@@ -115,7 +116,9 @@ def _one_per_set(sketched: DataFrame) -> DataFrame:
 def _members_by_pivot(originals: DataFrame) -> DataFrame:
     """Each ``doc_id`` with its ``n_shingles``, once for every other ``pivot`` of its buckets."""
     placed = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    buckets = placed.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
+    buckets = placed.groupBy("bucket").agg(
+        F.min("doc_id").alias("pivot"), F.count("*").alias("size")
+    )
     shared = materialize(buckets.where("size > 1").drop("size"))
     members = placed.join(shared, "bucket").where(F.col("doc_id") != F.col("pivot"))
     return members.select("pivot", "doc_id", "n_shingles").distinct()
@@ -128,8 +131,8 @@ def _sets_of_candidates(texts: DataFrame, members: DataFrame, shingle_words: int
         sets = shingle_sets(some_texts, shingle_words)
         return pa.ListArray.from_arrays(offsets_of(sets.sizes), sets.hashes.view(np.int64))
 
-    ids = members.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct()
-    needed = texts.join(broadcast_if_few(materialize(ids)), "doc_id", "left_semi").distinct()
+    ids = materialize(members.selectExpr("explode(array(pivot, doc_id)) AS doc_id").distinct())
+    needed = texts.join(as_id_lookup(ids, ids.count()), "doc_id", "left_semi").distinct()
     sets = needed.select("doc_id", map_texts(shingles, "array<bigint>").alias("shingles"))
     return sets.where(F.size("shingles") > 0)
 

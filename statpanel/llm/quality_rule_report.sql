@@ -2,12 +2,16 @@
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS body,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           [x FOR x IN string_split(body, chr(10)) IF regexp_matches(x, '[^\x20\x09-\x0D]')] AS lines
+           [x FOR x IN string_split(body, chr(10)) IF regexp_matches(x, '[^\x20\x09-\x0D]')]
+               AS lines
     FROM documents
+), numbered AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS first FROM split
 ), phrases AS (
-    SELECT doc_id, unnest(range(1, len(words) - 6)) AS first,
-           unnest([array_to_string(words[i:i + 7], ' ') FOR i IN range(1, len(words) - 6)]) AS phrase
-    FROM split
+    SELECT doc_id, first, string_agg(word, ' ') OVER eight AS phrase
+    FROM numbered
+    WINDOW eight AS (PARTITION BY doc_id ORDER BY first ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+    QUALIFY count(*) OVER eight = 8
 ), repeats AS (
     SELECT doc_id, first FROM phrases QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
 ), covered AS (

@@ -31,7 +31,7 @@ CHARACTER_CLASSES = ("[0-9]", "[a-z]", "[A-Z]", "[+/]")
 
 
 def randomness_p_value(token: Column) -> Column:
-    """How plausible it is that a token of base 64 characters is random: four tests, by Simes' rule."""
+    """The p-value of a token of base 64 characters: four tests, combined by Simes' rule."""
 
     def battery(spelled: Column, alphabet: Column) -> Column:
         size = F.length(alphabet)
@@ -48,7 +48,7 @@ def randomness_p_value(token: Column) -> Column:
 
     def combined(spelled: Column) -> Column:
         p_values = F.sort_array(bind(infer_alphabet(spelled), lambda x: battery(spelled, x)))
-        return bind(p_values, lambda p: F.array_min(F.transform(p, lambda x, i: x * F.size(p) / (i + 1))))
+        return bind(p_values, _simes)
 
     # The URL-safe form of base 64 differs only in its last two symbols.
     return bind(F.translate(token, "-_", "+/"), combined)
@@ -66,12 +66,15 @@ def rejection_limit(p_values: Column, rate: float) -> Column:
     return F.coalesce(F.array_max(rejected), F.lit(-1.0))
 
 
+def _simes(ascending: Column) -> Column:
+    return F.array_min(F.transform(ascending, lambda p, i: p * F.size(ascending) / (i + 1)))
+
+
 def _symbol_uniformity(token: Column, alphabet: Column) -> Column:
     """Pearson's chi-squared test that all symbols are equally frequent."""
     length, size = F.octet_length(token), F.octet_length(alphabet)
-    squares = F.transform(
-        F.split(alphabet, ""), lambda symbol: (length - F.octet_length(F.replace(token, symbol))) ** 2
-    )
+    symbols = F.split(alphabet, "")
+    squares = F.transform(symbols, lambda x: (length - F.octet_length(F.replace(token, x))) ** 2)
     return _chi_squared_tail(array_sum(squares) * size / length - length, size - 1)
 
 
@@ -116,7 +119,9 @@ def _normal_tail(z: Column) -> Column:
 
 def _chi_squared_tail(statistic: Column, freedom: Column) -> Column:
     """The upper tail of the chi-squared distribution, by Wilson and Hilferty's cube root."""
-    return bind(
-        2 / (9 * freedom),
-        lambda spread: _normal_tail((F.cbrt(4.5 * spread * statistic) - 1 + spread) / F.sqrt(spread)),
-    )
+
+    def as_normal(degrees: Column) -> Column:
+        variance = 2 / (9 * degrees)
+        return (F.cbrt(statistic / degrees) - 1 + variance) / F.sqrt(variance)
+
+    return _normal_tail(bind(freedom, as_normal))

@@ -20,7 +20,7 @@ from statpanel.llm.randomness import randomness_p_value, rejection_limit
 
 
 class Pattern(NamedTuple):
-    """A regular expression, the group at its end that is the secret, and that group's least length."""
+    """A regular expression, its last group, which is the secret, and that group's least length."""
 
     regex: str
     group: int = 0
@@ -29,7 +29,8 @@ class Pattern(NamedTuple):
 
 PATTERNS = {
     "assign": Pattern(
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)"""
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),

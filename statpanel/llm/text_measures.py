@@ -1,4 +1,4 @@
-"""Counts that describe a text, in Spark's own functions. Each takes the text and its bound words."""
+"""Counts that describe a text, in Spark's own functions. Each takes the text and its words."""
 
 from collections.abc import Callable
 

@@ -58,21 +58,22 @@ def links_among_members(
 def _without_loners(
     members: DataFrame, sets: DataFrame, min_percent: int, block_shingles: int
 ) -> DataFrame:
-    """Where a pivot's members exceed a block, drop those that share too little with all the others."""
+    """Where a pivot's members exceed a block, drop those that share too little with the others."""
     totals = members.groupBy("pivot").agg(F.sum("weight").alias("total"))
     crowded = materialize(totals.where(F.col("total") > block_shingles).select("pivot"))
     if crowded.isEmpty():
         return members
     crowd = members.join(crowded, "pivot", "left_semi")
     held = sets.join(crowd, "doc_id", "left_semi").select(
-        "doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+        "doc_id", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle")
     )
+    text = ["doc_id", "n_shingles"]
     holders = held.groupBy("shingle").agg(
-        F.count("*").alias("n_holders"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size")
+        F.count("*").alias("n_holders"), *(F.min(name).alias(name) for name in text)
     )
-    own = holders.where("n_holders = 1").groupBy("doc_id", "size").count()
-    loners = own.where(100 * F.col("count") > (100 - min_percent) * F.col("size").cast("long"))
-    rest = crowd.join(loners.toDF("doc_id", "n_shingles", "n_own"), ["doc_id", "n_shingles"], "left_anti")
+    own = holders.where("n_holders = 1").groupBy(text).count()
+    loners = own.where(f"100 * count > {100 - min_percent}L * n_shingles")
+    rest = crowd.join(loners, text, "left_anti")
     return members.join(crowded, "pivot", "left_anti").unionByName(rest)
 
 

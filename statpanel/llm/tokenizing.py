@@ -20,8 +20,9 @@ ADDED_TOKEN_MARK = b"\xff"
 
 # A byte-level vocabulary spells a visible Latin-1 byte as itself, and the others from U+0100 on.
 VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+OTHER_BYTES = [byte for byte in range(0x100) if byte not in VISIBLE_BYTES]
 BYTE_LETTERS = {byte: chr(byte) for byte in VISIBLE_BYTES} | {
-    byte: chr(0x100 + number) for number, byte in enumerate(sorted({*range(256)} - {*VISIBLE_BYTES}))
+    byte: chr(point) for point, byte in enumerate(OTHER_BYTES, 0x100)
 }
 
 # The steps of a word-level tokenizer: it lower-cases, and keeps contractions, runs of letters,

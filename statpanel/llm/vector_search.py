@@ -102,7 +102,8 @@ def build_index(
     quantizer = Quantizer(np.zeros(dimensions), rotation)
     sample = bounded_sample(usable, "vec_id", sample_size, n_rows).toArrow()["embedding"]
     if len(sample):
-        quantizer = Quantizer(np.median(quantizer.matrix(sample.combine_chunks()), axis=0), rotation)
+        centre = np.median(quantizer.matrix(sample.combine_chunks()), axis=0)
+        quantizer = Quantizer(centre, rotation)
 
     @F.arrow_udf(CODE)
     def code(embeddings: pa.Array) -> pa.Array:
@@ -135,7 +136,7 @@ def search(
         return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
 
     def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _Shard(quantizer, shard).search(block, k, confidence)
+        return Shard(quantizer, shard).search(block, k, confidence)
 
     blocks = asked.select("*", own(n_blocks).alias("block"), every(n_shards).alias("shard"))
     shards = index.rows.select("*", every(n_blocks).alias("block"), own(n_shards).alias("shard"))
@@ -145,7 +146,7 @@ def search(
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-class _Shard:
+class Shard:
     """One block of the index, inside a task."""
 
     def __init__(self, quantizer: Quantizer, rows: pa.Table) -> None:
@@ -187,7 +188,7 @@ class _Shard:
         asking, found, scores = asking[contends], self._ids[rows[contends]], scores[contends]
         order = np.lexsort((found, -scores, asking))
         best = order[np.arange(len(order)) - asking.searchsorted(asking) < k]
-        return pa.table({"query_id": ids[asking[best]], "vec_id": found[best], "score": scores[best]})
+        return pa.table({"query_id": ids[asking], "vec_id": found, "score": scores}).take(best)
 
     def _bars(self, queries: np.ndarray, estimates: np.ndarray, k: int) -> np.ndarray:
         """A score that ``k`` rows besides the query's own reach, from those that promise most."""

@@ -31,7 +31,7 @@ class Words(NamedTuple):
 
 
 def split_words(texts: pa.Array) -> Words:
-    """Split texts at ASCII white space. Work on a word is then done once, however often it occurs."""
+    """Split texts at ASCII white space, so that each different word is worked on only once."""
     parts = pc.ascii_split_whitespace(texts)
     is_word = pc.binary_length(parts.values).to_numpy() > 0
     encoded = parts.values.filter(is_word).dictionary_encode()
