@@ -28,7 +28,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects, which includes those without words."""
+    """Drop the documents that the quality classifier rejects, such as those without words."""
     scored = score_quality(docs, quality_model(spark, sf_dir))
     return scored.where(F.col("score") >= THRESHOLD).select(*DOCUMENT_COLUMNS)
 
