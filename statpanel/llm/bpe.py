@@ -42,7 +42,10 @@ TOKEN_BYTES = 8
 def encode(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     """Add ``token_ids``: the ids that the tokenizers library gives ``text``, with none added.
 
-    A null text is an empty one. Texts of any length are encoded whole, and each row by itself.
+    A null text is an empty one. Texts of any length are encoded whole, and of overlapping equal
+    pairs the leftmost merges. Each row gives one row, so repeated rows agree and an empty table
+    stays empty. Other columns stay, but for an earlier ``token_ids``.
+
     Raises ``ValueError`` for a tokenizer that is no plain byte-level BPE.
     """
     ids = map_texts(BpeEncoder(tokenizer), "array<int>", ENCODING_SLICE_BYTES)

@@ -1,9 +1,9 @@
 """Remove boilerplate: lines that many different sites show. Only Spark's own functions are used.
 
 Each task sketches the sites of every line hash in a HyperLogLog, and the aggregation merges those
-sketches, so a line on a third of all pages still sends one small row per task. A sketch far from the
-threshold decides its line; the lines near it get an exact distinct count. Texts are shuffled once,
-by document. The joins on line hashes move narrow rows, in a form whose hot keys Spark splits.
+sketches, so a line on a third of all pages still sends one small row per task. A sketch far from
+the threshold decides its line; the lines near it get an exact distinct count. Texts are shuffled
+once, by document. The joins on line hashes move narrow rows, in a form whose hot keys Spark splits.
 """
 
 import math
@@ -36,7 +36,9 @@ def remove_boilerplate(
 
     Lines end at ``\\n`` and are compared without outer white space. Blank lines always stay, and so
     does a null text. A null site counts as no site, though its documents are cleaned too. Repeats
-    within a site count once, and repeated rows get the same result.
+    within a site count once. Texts of any length are read whole. Each row gives one row, so
+    repeated rows agree and an empty table stays empty. Other columns stay, but for an earlier
+    ``n_removed_lines``.
 
     With ``spare_first``, a line stays in the document with the least ``doc_id`` that has it. An
     article that many sites mirror then survives once.

@@ -6,8 +6,9 @@
 3. Members of a pivot that are still in different groups may yet resemble each other. All those
    pairs are verified too, in bounded tiles (see ``tiles``), so no bucket is ever capped.
 
-Every link is confirmed on the full sets. With the default 32 bands of four coordinates, a pair right
-at the threshold shares no bucket about once in 200,000 times, and a more similar one far less often.
+Every link is confirmed on the full sets. With the default 32 bands of four coordinates, a pair
+right at the threshold shares no bucket about once in 200,000 times, and a more similar one far less
+often.
 """
 
 from dataclasses import dataclass
@@ -50,10 +51,11 @@ def find_near_duplicates(
     """Give every row its ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     Texts are linked if the Jaccard similarity of their shingle sets reaches ``min_percent``. A
-    component is named after the least id that links reach, and that document is kept. A text shorter
-    than a shingle is one shingle. Null texts, texts without words and rows with a null id are linked
-    with nothing and kept. Rows that share an id are one document, linked through any of its texts.
-    Texts of any length are read whole, and other columns are ignored.
+    component is named after the least id that links reach, and that document is kept. A text
+    shorter than a shingle is one shingle. Null texts, texts without words and rows with a null id
+    are linked with nothing and kept. Rows that share an id are one document, linked through any of
+    its texts. Texts of any length are read whole, other columns are ignored, and an empty table
+    gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = texts.select("doc_id", _sketch(similarity).alias("sketch"))

@@ -1,7 +1,7 @@
 """Score the quality of texts by a vote of their nearest labelled neighbours.
 
-A text is a bag of hashed terms: its words, the shapes of its words (``Aa,``, ``A!!``, ``|``), how far
-back each word last stood, and its length. Latent semantic analysis of a bounded labelled sample
+A text is a bag of hashed terms: its words, the shapes of its words (``Aa,``, ``A!!``, ``|``), how
+far back each word last stood, and its length. Latent semantic analysis of a bounded labelled sample
 reduces the TF-IDF weights to a few dimensions. The sample's vectors are broadcast, and each task
 multiplies blocks of documents with all of them, so the cosines are exact and no text is shuffled.
 """
@@ -77,7 +77,8 @@ def score_quality(docs: DataFrame, model: NeighbourModel, neighbours: int = 7) -
 
     Examples that tie with the last neighbour vote too. A null text or one without words scores 0.
     Any other scores 0.5 if no example resembles it, as with a model that had none. Texts of any
-    length are read whole, and each row by itself.
+    length are read whole. Each row gives one row, so repeated rows agree and an empty table stays
+    empty. Other columns stay, but for an earlier ``score``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 

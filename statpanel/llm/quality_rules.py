@@ -65,7 +65,9 @@ def apply_quality_rules(
 
     ``failed_rule`` is the first rule of the cascade that rejects the text. If several would, it
     depends on the measured order; ``kept`` does not. A null text is an empty one, with no words.
-    Texts of any length are measured whole, and each row by itself.
+    Texts of any length are measured whole, and one right at a limit passes. Each row gives one row,
+    so repeated rows agree and an empty table stays empty. Other columns stay, unless an added one
+    has their name.
     """
     estimates = estimate_rules(docs, rules, report=report, sample_size=sample_size)
     ordered = cascade_order(estimates)

@@ -113,7 +113,7 @@ def _two_sided(z: Column) -> Column:
 
 
 def _normal_tail(z: Column) -> Column:
-    """The upper tail of the normal distribution, by Page's logistic approximation (1977)."""
+    """The upper tail of the normal distribution, by a logistic curve that is within 0.0002."""
     return bind(z, lambda x: 1 / (1 + F.exp(1.5976 * x + 0.070566 * x**3)))
 
 

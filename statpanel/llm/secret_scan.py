@@ -55,9 +55,11 @@ PLACEHOLDER = "[SECRET]"
 def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of every secret in ``text``.
 
-    Positions count code points from 0, and the end is exclusive. Spans are ordered by start and then
-    as in ``KINDS``. Those of the patterns may overlap; a ``random`` span inside another is left out.
-    A null or empty text has none. Texts of any length are scanned whole, and each row by itself.
+    Positions count code points from 0, and the end is exclusive. Spans are ordered by start and
+    then as in ``KINDS``. Those of the patterns may overlap; a ``random`` span inside another is
+    left out. A null or empty text has none. Texts of any length are scanned whole. Each row gives
+    one row, so repeated rows agree and an empty table stays empty. Other columns stay, but for an
+    earlier ``secrets``.
     """
     spans = bind(text_or_empty(), lambda text: _secret_spans(text, false_discovery_rate))
     return with_fields(docs, ["secrets"], F.struct(spans))
@@ -110,7 +112,8 @@ def _matches(text: Column, pattern: Pattern) -> Column:
     regex = F.lit(pattern.regex)
 
     def span(value: Column, end: Column) -> Column:
-        return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+        start = end - F.length(value)
+        return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
 
     def located(hits: Column) -> Column:
         gaps = F.slice(F.split(text, pattern.regex), 1, F.size(hits))

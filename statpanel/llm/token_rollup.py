@@ -60,9 +60,11 @@ class TokenRollup:
     ) -> bool:
         """Apply a batch, unless its number has been committed. Returns whether it was new.
 
-        ``counts`` are rows of ``count_tokens``. They insert documents or revise them, which may move
-        them to another group; a null source or language is a group too. Of several rows for one
-        document the largest count holds. Rows without a ``doc_id`` cannot be tracked and are ignored.
+        ``counts`` are rows of ``count_tokens``. They insert documents or revise them, which may
+        move them to another group; a null source or language is a group too. Of several rows for
+        one document the largest count holds. Rows without a ``doc_id`` cannot be tracked and are
+        ignored, as are other columns. A batch without rows is committed and leaves the totals as
+        they are.
 
         ``deleted`` lists ``doc_id`` values to remove under every tokenizer, even if ``counts`` has
         them. Unknown ones have no effect.

@@ -97,7 +97,8 @@ def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
     """Add ``score``: the model's probability that ``text`` is toxic.
 
     A null text is an empty one, which scores like any text without a known n-gram. A model trained
-    on nothing scores 0.5. Texts of any length are read whole, and each row by itself.
+    on nothing scores 0.5. Texts of any length are read whole. Each row gives one row, so repeated
+    rows agree and an empty table stays empty. Other columns stay, but for an earlier ``score``.
     """
     scores = map_texts(lambda texts: pa.array(predict(model, texts)), "double")
     return docs.withColumn("score", scores)

@@ -76,8 +76,8 @@ class VectorIndex:
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """One ``embedding`` of doubles per ``vec_id``: the greatest, if the id is repeated.
 
-    Rows with a null id, and vectors that are null, zero or hold a null or non-finite component, take
-    no part.
+    Rows with a null id, and vectors that are null, zero or hold a null or non-finite component,
+    take no part. Other columns are ignored.
     """
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     is_finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
@@ -122,8 +122,9 @@ def search(
 ) -> DataFrame:
     """The ``k`` indexed vectors with the largest inner product found for each usable query.
 
-    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``. Ties go to the smaller
-    ``vec_id``, and the vector with the query's own id is no candidate.
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``. Ties go to the
+    smaller ``vec_id``, and the vector with the query's own id is no candidate. With fewer than
+    ``k`` candidates all are returned, so an empty index gives no rows.
     """
     asked, quantizer = materialize(usable_vectors(queries)), index.quantizer
     block_rows = max(1, block_components // max(len(quantizer.centre), MIN_CODE_BITS // 4))

@@ -1,92 +1,91 @@
-"""Build\u0020small\u0020corpora\u0020for\u0020tests.\u0020All\u0020words,\u0020sites\u0020and\u0020credentials\u0020here\u0020are\u0020made\u0020up."""
+"""Build small corpora for tests. All words, sites and credentials here are made up."""
 
-import\u0020random
-from\u0020collections.abc\u0020import\u0020Iterable,\u0020Iterator,\u0020Sequence
-from\u0020contextlib\u0020import\u0020contextmanager
-from\u0020pathlib\u0020import\u0020Path
+import random
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from pathlib import Path
 
-import\u0020pyarrow\u0020as\u0020pa
-import\u0020pyarrow.parquet\u0020as\u0020pq
-from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
-from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from\u0020statpanel.session\u0020import\u0020small_table
+from statpanel.session import small_table
 
-DOCUMENTS\u0020=\u0020"doc_id\u0020bigint,\u0020text\u0020string,\u0020lang\u0020string,\u0020source\u0020string,\u0020n_chars\u0020bigint"
-SYLLABLES\u0020=\u0020"ba\u0020de\u0020fi\u0020go\u0020hu\u0020ja\u0020ke\u0020li\u0020mo\u0020nu\u0020pa\u0020re\u0020si\u0020to\u0020vu\u0020än\u0020ço\u0020ñe".split()
+DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+SYLLABLES = "ba de fi go hu ja ke li mo nu pa re si to vu än ço ñe".split()
 
-#\u0020Names\u0020that\u0020the\u0020operators\u0020use\u0020inside\u0020or\u0020return,\u0020and\u0020one\u0020that\u0020needs\u0020quoting.
-CLASHING_NAMES\u0020=\u0020"""
-\u0020\u0020\u0020\u0020score\u0020kept\u0020secrets\u0020token_ids\u0020decoded\u0020n_tokens\u0020tokenizer\u0020failed_rule\u0020n_words\u0020n_removed_lines\u0020line
-\u0020\u0020\u0020\u0020number\u0020numbers\u0020site\u0020text_hash\u0020line_hash\u0020sketch\u0020digest\u0020pivot\u0020component\u0020label\u0020start\u0020code\u0020doc\u0020a.b
+# Names that the operators use inside or return, and one that needs quoting.
+CLASHING_NAMES = """
+    score kept secrets token_ids decoded n_tokens tokenizer failed_rule n_words n_removed_lines line
+    number numbers site text_hash line_hash sketch digest pivot component label start code doc a.b
 """.split()
 
 
-def\u0020prose(seed:\u0020int,\u0020n_words:\u0020int)\u0020->\u0020str:
-\u0020\u0020\u0020\u0020"""Words\u0020without\u0020any\u0020repetition\u0020to\u0020speak\u0020of."""
-\u0020\u0020\u0020\u0020draw\u0020=\u0020random.Random(seed)
-\u0020\u0020\u0020\u0020return\u0020"\u0020".join("".join(draw.choices(SYLLABLES,\u0020k=draw.randint(1,\u00204)))\u0020for\u0020_\u0020in\u0020range(n_words))
+def prose(seed: int, n_words: int) -> str:
+    """Words without any repetition to speak of."""
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choices(SYLLABLES, k=draw.randint(1, 4))) for _ in range(n_words))
 
 
-ODD_TEXTS\u0020=\u0020[
-\u0020\u0020\u0020\u0020None,
-\u0020\u0020\u0020\u0020"",
-\u0020\u0020\u0020\u0020"\u0020\t\r\n\x0b\x0c\u0020",
-\u0020\u0020\u0020\u0020"one",
-\u0020\u0020\u0020\u0020"\n\nTwo\u0020\u0020words\r\n",
-\u0020\u0020\u0020\u0020"no\u00a0break and\x1cother\x85spaces\u0020\x00\u0020stay",
-\u0020\u0020\u0020\u0020"İstanbul\u0020ΟΔΟΣ\u0020ǅ\u0020ß\u0020e\u0301\u0020\u0301\u0020漢字かな\u0020🙂👍🏽\u0020½\u0020²\u0020µ",
-\u0020\u0020\u0020\u0020"x"\u0020*\u002030_000,
-\u0020\u0020\u0020\u0020prose(0,\u002060_000),
+ODD_TEXTS = [
+    None,
+    "",
+    " \t\r\n\x0b\x0c ",
+    "one",
+    "\n\nTwo  words\r\n",
+    "no\xa0break and\x1cother\x85spaces \x00 stay",
+    "İstanbul ΟΔΟΣ ǅ ß e\u0301 \u0301 漢字かな 🙂👍🏽 ½ ² µ",
+    "x" * 30_000,
+    prose(0, 60_000),
 ]
 
 
-def\u0020documents(
-\u0020\u0020\u0020\u0020spark:\u0020SparkSession,
-\u0020\u0020\u0020\u0020texts:\u0020Sequence[str\u0020|\u0020None],
-\u0020\u0020\u0020\u0020ids:\u0020Iterable[int\u0020|\u0020None]\u0020|\u0020None\u0020=\u0020None,
-\u0020\u0020\u0020\u0020sources:\u0020Iterable[str\u0020|\u0020None]\u0020|\u0020None\u0020=\u0020None,
-)\u0020->\u0020DataFrame:
-\u0020\u0020\u0020\u0020"""A\u0020documents\u0020table\u0020of\u0020these\u0020texts,\u0020numbered\u0020from\u00200\u0020and\u0020from\u0020one\u0020source\u0020unless\u0020told\u0020otherwise."""
-\u0020\u0020\u0020\u0020ids\u0020=\u0020range(len(texts))\u0020if\u0020ids\u0020is\u0020None\u0020else\u0020ids
-\u0020\u0020\u0020\u0020sources\u0020=\u0020["site"]\u0020*\u0020len(texts)\u0020if\u0020sources\u0020is\u0020None\u0020else\u0020sources
-\u0020\u0020\u0020\u0020rows\u0020=\u0020[
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(doc_id,\u0020text,\u0020"en",\u0020source,\u0020None\u0020if\u0020text\u0020is\u0020None\u0020else\u0020len(text))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020doc_id,\u0020text,\u0020source\u0020in\u0020zip(ids,\u0020texts,\u0020sources,\u0020strict=True)
-\u0020\u0020\u0020\u0020]
-\u0020\u0020\u0020\u0020return\u0020small_table(spark,\u0020rows,\u0020DOCUMENTS).coalesce(2)
+def documents(
+    spark: SparkSession,
+    texts: Sequence[str | None],
+    ids: Iterable[int | None] | None = None,
+    sources: Iterable[str | None] | None = None,
+) -> DataFrame:
+    """A documents table of these texts, by default numbered from 0 and from one source."""
+    ids = range(len(texts)) if ids is None else ids
+    sources = ["site"] * len(texts) if sources is None else sources
+    rows = [
+        (doc_id, text, "en", source, None if text is None else len(text))
+        for doc_id, text, source in zip(ids, texts, sources, strict=True)
+    ]
+    return small_table(spark, rows, DOCUMENTS).coalesce(2)
 
 
-def\u0020with_clashing_columns(df:\u0020DataFrame)\u0020->\u0020DataFrame:
-\u0020\u0020\u0020\u0020"""The\u0020rows\u0020with\u0020many\u0020more\u0020columns,\u0020each\u0020holding\u0020its\u0020own\u0020name."""
-\u0020\u0020\u0020\u0020return\u0020df.select("*",\u0020*(F.lit(name).alias(name)\u0020for\u0020name\u0020in\u0020CLASHING_NAMES))
+def with_clashing_columns(df: DataFrame) -> DataFrame:
+    """The rows with many more columns, each holding its own name."""
+    return df.select("*", *(F.lit(name).alias(name) for name in CLASHING_NAMES))
 
 
-def\u0020by_id(df:\u0020DataFrame,\u0020column:\u0020str)\u0020->\u0020list:
-\u0020\u0020\u0020\u0020"""One\u0020column's\u0020values,\u0020in\u0020the\u0020order\u0020of\u0020the\u0020ids."""
-\u0020\u0020\u0020\u0020return\u0020df.select("doc_id",\u0020column).toArrow().sort_by("doc_id")[column].to_pylist()
+def by_id(df: DataFrame, column: str) -> list:
+    """One column's values, in the order of the ids."""
+    return df.select("doc_id", column).toArrow().sort_by("doc_id")[column].to_pylist()
 
 
-def\u0020write_source(folder:\u0020Path,\u0020**tables:\u0020DataFrame)\u0020->\u0020str:
-\u0020\u0020\u0020\u0020"""Store\u0020the\u0020tables\u0020as\u0020a\u0020source."""
-\u0020\u0020\u0020\u0020folder.mkdir(exist_ok=True)
-\u0020\u0020\u0020\u0020for\u0020name,\u0020df\u0020in\u0020tables.items():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020pq.write_table(pa.table(df.toArrow()),\u0020folder\u0020/\u0020f"{name}.parquet")
-\u0020\u0020\u0020\u0020return\u0020str(folder)
+def write_source(folder: Path, **tables: DataFrame) -> str:
+    """Store the tables as a source."""
+    folder.mkdir(exist_ok=True)
+    for name, df in tables.items():
+        pq.write_table(df.toArrow(), folder / f"{name}.parquet")
+    return str(folder)
 
 
-def\u0020plan_of(df:\u0020DataFrame)\u0020->\u0020str:
-\u0020\u0020\u0020\u0020"""The\u0020physical\u0020plan,\u0020as\u0020it\u0020ran\u0020if\u0020the\u0020rows\u0020have\u0020been\u0020collected."""
-\u0020\u0020\u0020\u0020return\u0020df._jdf.queryExecution().executedPlan().toString()
+def plan_of(df: DataFrame) -> str:
+    """The physical plan, as it ran if the rows have been collected."""
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager
-def\u0020settings(spark:\u0020SparkSession,\u0020values:\u0020dict[str,\u0020str])\u0020->\u0020Iterator[None]:
-\u0020\u0020\u0020\u0020"""Apply\u0020Spark\u0020settings\u0020that\u0020are\u0020otherwise\u0020unset,\u0020within\u0020the\u0020block."""
-\u0020\u0020\u0020\u0020for\u0020key,\u0020value\u0020in\u0020values.items():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spark.conf.set(key,\u0020value)
-\u0020\u0020\u0020\u0020try:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020yield
-\u0020\u0020\u0020\u0020finally:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020key\u0020in\u0020values:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spark.conf.unset(key)
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Apply Spark settings that are otherwise unset, within the block."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
