@@ -6,8 +6,8 @@ text asks for the keys that one insertion, deletion or replacement would lead to
 is a true match. There are no candidates to verify, and a key can be reduced to its best name before
 the join, however many names resemble each other.
 
-The work per text grows with the square of its length. So texts and names take part only if the other
-side has one whose length is within one of theirs, which loses no match.
+The work per text grows with the square of its length. So texts and names take part only if the
+other side has one whose length is within one of theirs, which loses no match.
 """
 
 from pyspark.sql import Column, DataFrame

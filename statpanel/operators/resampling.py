@@ -48,10 +48,11 @@ def bootstrap_means(
 ) -> DataFrame:
     """Per group: its size ``n``, its ``mean``, and the percentile interval ``low`` to ``high``.
 
-    ``unit`` identifies a row within its group. A resample draws ``n`` rows with replacement. That is
-    one multinomial draw over the group's shards, then one over the value counts within each shard,
-    so it is the plain bootstrap at every size and rows are never multiplied by the replicates. Draws
-    are seeded by group and shard, so neither partitioning nor a retried task changes the result.
+    ``unit`` identifies a row within its group. A resample draws ``n`` rows with replacement. That
+    is one multinomial draw over the group's shards, then one over the value counts within each
+    shard, so it is the plain bootstrap at every size and rows are never multiplied by the
+    replicates. Draws are seeded by group and shard, so neither partitioning nor a retried task
+    changes the result.
     """
     n_shards = df.groupBy(*keys).agg(F.ceil(F.count(value) / rows_per_shard).alias("_shards"))
     placed = join_lookup(df.where(F.isnotnull(value)), n_shards, keys).select(

@@ -9,9 +9,9 @@ A run takes three steps, and each leaves an increment with the run's number:
 A batch's rows are those of the last published run that built it. A run that was stopped is
 invisible to readers, and the next call finishes it, skipping the tables that are complete.
 
-A batch has changed if its fingerprint has: a hash over its documents' ids and times of fetching, and
-the edition. So a file that is added, downloaded again or removed rebuilds its batch. A batch that
-has left the source altogether stays published.
+A batch has changed if its fingerprint has: a hash over its documents' ids and times of fetching,
+and the edition. So a file that is added, downloaded again or removed rebuilds its batch. A batch
+that has left the source altogether stays published.
 """
 
 import json

@@ -6,9 +6,10 @@ In a folder of files, paths carry what the tables hold in columns::
     [<batch_id>/][<id>~]<dataset>[_<request year>][.<http status>|.timeout].json
 
 Every folder is a batch of its own. A numbered one in the source gives its number, the source itself
-is batch 0 unless it is numbered, and any other folder's path is hashed to a number. Without an id the
-file's path is hashed to one, and without a status the response counts as answered. The time of
-fetching is that of the file's last change; a file of zero bytes is dated 1970, before any real fetch.
+is batch 0 unless it is numbered, and any other folder's path is hashed to a number. Without an id
+the file's path is hashed to one, and without a status the response counts as answered. The time of
+fetching is that of the file's last change; a file of zero bytes is dated 1970, before any real
+fetch.
 """
 
 import pyarrow as pa
@@ -85,7 +86,8 @@ def _read_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
 def _file_texts(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     """The ``path``, the milliseconds at which it ``changed``, and the text of every matching file.
 
-    Spark lists files of zero bytes but does not scan them, so they are those listed and not scanned.
+    Spark lists files of zero bytes but does not scan them, so they are those listed and not
+    scanned.
     """
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=glob)
     scan = reader.load(str(folder))

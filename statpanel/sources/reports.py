@@ -74,8 +74,9 @@ def report_cells(reports: DataFrame, frame: Frame = STATE_FRAME) -> DataFrame:
 class Binding:
     """How the cells of one layout become the columns ``names``, in terms of a report's ``header``.
 
-    A data row gives one row for each of the ``slots``, which holds a ``_period`` and the position of
-    each column's cell. ``dating`` are further columns, derived from that period or the file's name.
+    A data row gives one row for each of the ``slots``, which holds a ``_period`` and the position
+    of each column's cell. ``dating`` are further columns, derived from that period or the file's
+    name.
     """
 
     names: Sequence[str]

@@ -141,8 +141,8 @@ def scan_stat_api(
     one are listed in ``unanswered``, to tell a hole in the download from a hole in the data, and
     answers that lack a variable in ``incomplete``.
 
-    States can also be requested for all years at once. Such a saved response answers each asked year
-    that has no usable response of its own, with the rows of that ``time``.
+    States can also be requested for all years at once. Such a saved response answers each asked
+    year that has no usable response of its own, with the rows of that ``time``.
     """
     by_age = any(name.startswith("AGE") for name in variables)
     dataset = "county" if geography == "county" else "age" if by_age else "race"
