@@ -80,13 +80,16 @@ def _widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> Dat
     possible = materialize(spread.where(F.col("estimate") >= min_sites - doubt))
 
     is_certain = F.col("estimate") >= min_sites + doubt
+    # Grouped by the join's own key, the count would stay in the join's tasks, and Spark could then
+    # not split a hot line. Grouped by a struct, each task sends on only its distinct sites.
     confirmed = (
         lines.join(possible.where(~is_certain), "line_hash")
-        .groupBy("line_hash", "first_doc_id")
+        .select(F.struct("line_hash", "first_doc_id").alias("line"), "site")
+        .groupBy("line")
         .agg(F.count_distinct("site").alias("n_sites"))
         .where(F.col("n_sites") >= min_sites)
     )
-    return possible.where(is_certain).drop("estimate").unionByName(confirmed.drop("n_sites"))
+    return possible.where(is_certain).drop("estimate").unionByName(confirmed.select("line.*"))
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

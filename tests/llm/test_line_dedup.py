@@ -64,7 +64,8 @@ def test_the_job_equals_its_sql(spark, sample_source, source):
         assert_matches_sql(cleaned, tables, statement("texts_without_boilerplate"))
 
 
-def test_a_line_on_most_pages_is_split_over_tasks_without_python(spark):
+@pytest.mark.parametrize(("min_sites", "n_joins"), [(3, 1), (7, 2)], ids=["certain", "doubtful"])
+def test_a_line_on_most_pages_is_split_over_tasks_without_python(spark, min_sites, n_joins):
     text = F.concat_ws("\n", F.lit("Menu"), F.when(F.col("id") < 2000, F.col("id") % 100))
     docs = spark.range(40_000, numPartitions=8).select(
         F.col("id").alias("doc_id"), text.alias("text"), (F.col("id") % 7).alias("source")
@@ -75,6 +76,7 @@ def test_a_line_on_most_pages_is_split_over_tasks_without_python(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, scaled_down):
-        cleaned = remove_boilerplate(docs)
+        cleaned = remove_boilerplate(docs, min_sites=min_sites)
         assert {row.text for row in cleaned.collect()} == {""}
-    assert "skew=true" in plan_of(cleaned) and not re.search("Python|Arrow", plan_of(cleaned))
+    assert plan_of(cleaned).count("Join(skew=true) [line_hash") == n_joins
+    assert not re.search("Python|Arrow", plan_of(cleaned))
