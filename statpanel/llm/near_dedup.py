@@ -83,10 +83,21 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of the documents that ``find_near_duplicates`` keeps, with all their columns."""
-    surplus = materialize(find_near_duplicates(docs, similarity).where("NOT kept").select("doc_id"))
-    kept = docs.join(as_id_lookup(surplus, surplus.count()), "doc_id", "left_anti")
-    return kept.select(*map(column, docs.columns))
+    """The documents that ``find_near_duplicates`` keeps, with all their columns.
+
+    Of rows that repeat an id and its text, one stays. Only those rows are grouped for that.
+    """
+    verdicts = find_near_duplicates(docs, similarity).where("doc_id IS NOT NULL")
+    counted = verdicts.groupBy("doc_id", "kept").count()
+    affected = materialize(counted.where("NOT kept OR count > 1"))
+    n_affected = affected.count()
+
+    def matched(ids: DataFrame, how: str) -> DataFrame:
+        rows = docs.join(as_id_lookup(ids.select("doc_id"), n_affected), "doc_id", how)
+        return rows.select(*map(column, docs.columns))
+
+    repeated = matched(affected.where("kept"), "left_semi")
+    return matched(affected, "left_anti").union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def _sketch(similarity: Similarity) -> Column:

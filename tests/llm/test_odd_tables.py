@@ -57,7 +57,6 @@ OPERATORS = {
         lambda docs, _: score_quality(docs, train_quality_model(docs, labels_of(docs))),
         {"score": (1.0, 0.0)},
     ),
-    "drop_near_duplicates": (lambda docs, _: drop_near_duplicates(docs), {}),
 }
 
 
@@ -81,3 +80,7 @@ def test_an_operator_keeps_every_row_and_all_other_columns(docs, tokenizer, name
 def test_every_row_is_packed(docs, tokenizer):
     expected = [(row.doc_id, 3 if row.text else 1) for row in docs.collect()]
     assert_rows(pack_documents(docs, tokenizer).select("doc_id", "length"), expected)
+
+
+def test_of_repeated_rows_one_survives_deduplication(docs):
+    assert_rows(drop_near_duplicates(docs), docs.distinct().collect())
