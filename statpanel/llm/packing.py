@@ -1,11 +1,12 @@
 """Pack tokenized documents into training sequences, online and in bounded space.
 
-Each partition keeps a fixed number of windows open. A piece goes into the window that it fills best;
-if none has room, the fullest is emitted and a new one opened. The windows still open at the end are
-the only rows that are shuffled: those of a few partitions are merged and packed again, longest piece
-first. A document is cut only if it is longer than a sequence.
+Each partition keeps a fixed number of windows open. A piece goes into the window that it fills
+best; if none has room, the fullest is emitted and a new one opened. The windows still open at the
+end are the only rows that are shuffled: they are hashed into groups of bounded size, and each group
+is packed again, longest piece first. A document is cut only if it is longer than a sequence.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from itertools import count, islice
@@ -27,8 +28,8 @@ SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 1
 OPEN_WINDOWS = 128
 
-# The leftovers of so many partitions meet in one task, which bounds that task.
-PARTITIONS_PER_MERGE = 8
+# About so many leftover windows meet in one task, which bounds that task.
+WINDOWS_PER_MERGE = 256
 
 # Ids are stored as little-endian unsigned 32-bit numbers, which a trainer can map into memory.
 TOKEN = np.dtype("<u4")
@@ -42,7 +43,7 @@ PLACEMENTS = pa.schema(
         "tokens": pa.binary(),
         "sequence_id": pa.int64(),
         "offset": pa.int64(),
-        "merge_group": pa.int32(),
+        "is_leftover": pa.bool_(),
     }
 )
 ROWS_PER_BATCH = 1024
@@ -98,10 +99,12 @@ def pack_documents(
 
     Returns a row per piece: ``doc_id``, its ``start`` and ``length`` among the document's
     ``doc_tokens`` ids, those ids as the bytes ``tokens``, and its ``sequence_id`` and ``offset``. A
-    sequence's pieces lie side by side from offset 0. A null or empty text is the end id alone. Every
-    row is packed, also a repeated one or one with a null id; other columns are ignored.
+    sequence's pieces lie side by side from offset 0. A null or empty text is the end id alone.
+    Every row is packed, also a repeated one or one with a null id. Of equally good windows, the
+    last one used takes a piece. Other columns are ignored, and an empty table gives no pieces.
 
-    The first pass is stored in the shared folder, so a lost executor cannot change any placement.
+    Placements depend on how the rows are partitioned. The first pass is stored in the shared
+    folder, so a lost executor cannot make them disagree.
     """
     if min(sequence_length, open_windows) < 1:
         raise ValueError("sequence_length and open_windows must be positive")
@@ -112,22 +115,24 @@ def pack_documents(
         windows, ids = OpenWindows(sequence_length, open_windows), _sequence_ids(2 * partition)
         pieces = _pieces(batches, encoder, sequence_length, end_id)
         yield from _placements(windows.fill(pieces), ids)
-        yield from _placements(windows.leftovers(), ids, partition // PARTITIONS_PER_MERGE)
+        yield from _placements(windows.leftovers(), ids, is_leftover=True)
 
     def merge_leftovers(rows: pa.Table) -> pa.Table:
         ids = _sequence_ids(2 * rows["merge_group"][0].as_py() + 1)
         order = [("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")]
         pieces = [Piece(**row) for row in rows.sort_by(order).select(Piece._fields).to_pylist()]
-        windows = OpenWindows(sequence_length, open_windows * PARTITIONS_PER_MERGE)
+        windows = OpenWindows(sequence_length, limit=len(pieces))
         sequences = [*windows.fill(pieces), *windows.leftovers()]
         return pa.Table.from_batches(_placements(sequences, ids), PLACEMENTS)
 
     schema = from_arrow_schema(PLACEMENTS)
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     placed = materialize(texts.mapInArrow(pack_partition, schema))
-    leftovers = placed.where("merge_group IS NOT NULL").groupBy("merge_group")
-    merged = leftovers.applyInArrow(merge_leftovers, schema)
-    return placed.where("merge_group IS NULL").unionByName(merged).drop("merge_group")
+    leftovers = placed.where("is_leftover")
+    n_groups = math.ceil(leftovers.where("offset = 0").count() / WINDOWS_PER_MERGE) or 1
+    grouped = leftovers.withColumn("merge_group", F.pmod(F.hash("sequence_id"), F.lit(n_groups)))
+    merged = grouped.groupBy("merge_group").applyInArrow(merge_leftovers, schema)
+    return placed.where("NOT is_leftover").unionByName(merged).drop("is_leftover")
 
 
 def assemble_sequences(
@@ -172,13 +177,13 @@ def _pieces(
 
 
 def _placements(
-    sequences: Iterable[list[Piece]], ids: Iterator[int], merge_group: int | None = None
+    sequences: Iterable[list[Piece]], ids: Iterator[int], is_leftover: bool = False
 ) -> Iterator[pa.RecordBatch]:
     def placed() -> Iterator[tuple]:
         for pieces in sequences:
             sequence_id, offset = next(ids), 0
             for piece in pieces:
-                yield *piece, sequence_id, offset, merge_group
+                yield *piece, sequence_id, offset, is_leftover
                 offset += piece.length
 
     rows = placed()
