@@ -48,8 +48,7 @@ def encode(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
 
     Raises ``ValueError`` for a tokenizer that is no plain byte-level BPE.
     """
-    ids = map_texts(BpeEncoder(tokenizer), "array<int>", ENCODING_SLICE_BYTES)
-    return docs.withColumn("token_ids", ids)
+    return map_texts(docs, "token_ids", BpeEncoder(tokenizer), "array<int>", ENCODING_SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statpanel.functions.columns import column
@@ -58,8 +58,7 @@ def find_near_duplicates(
     gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = texts.select("doc_id", _sketch(similarity).alias("sketch"))
-    sketched = materialize(sketches.select("doc_id", "sketch.*"))
+    sketched = materialize(_sketches(texts, similarity))
     linkable = sketched.where("doc_id IS NOT NULL AND n_shingles > 0")
     originals = materialize(_one_per_set(linkable))
     copied = originals.where("n_copies > 1").selectExpr("digest", "doc_id AS original")
@@ -100,8 +99,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return matched(affected, "left_anti").union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
-def _sketch(similarity: Similarity) -> Column:
-    """A text's number of shingles, a digest of their set, and its buckets."""
+def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's number of shingles, a digest of their set, and its buckets."""
 
     def sketch(texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, similarity.shingle_words)
@@ -114,7 +113,8 @@ def _sketch(similarity: Similarity) -> Column:
         }
         return pa.record_batch(fields).to_struct_array()
 
-    return map_texts(sketch, "struct<n_shingles: bigint, digest: binary, buckets: array<bigint>>")
+    dtype = "struct<n_shingles: bigint, digest: binary, buckets: array<bigint>>"
+    return map_texts(docs, "sketch", sketch, dtype).select("doc_id", "sketch.*")
 
 
 def _one_per_set(sketched: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ def _sets_of_candidates(texts: DataFrame, members: DataFrame, shingle_words: int
 
     ids = materialize(members.selectExpr("explode(array(pivot, doc_id)) AS doc_id").distinct())
     needed = texts.join(as_id_lookup(ids, ids.count()), "doc_id", "left_semi").distinct()
-    sets = needed.select("doc_id", map_texts(shingles, "array<bigint>").alias("shingles"))
+    sets = map_texts(needed, "shingles", shingles, "array<bigint>").drop("text")
     return sets.where(F.size("shingles") > 0)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from statpanel.llm.bpe import ENCODING_SLICE_BYTES, BpeEncoder
 from statpanel.llm.tokenizing import TokenizerFile
-from statpanel.llm.words import text_slices, valid_text
+from statpanel.llm.words import send_small_batches, text_slices, valid_text
 from statpanel.storage.parquet import materialize
 
 SEQUENCE_LENGTH = 2048
@@ -116,6 +116,7 @@ def pack_documents(
         pieces = _pieces(batches, encoder, sequence_length, end_id)
         yield from _placements(windows.fill(pieces), ids)
         yield from _placements(windows.leftovers(), ids, is_leftover=True)
+        pa.default_memory_pool().release_unused()
 
     def merge_leftovers(rows: pa.Table) -> pa.Table:
         ids = _sequence_ids(2 * rows["merge_group"][0].as_py() + 1)
@@ -125,6 +126,7 @@ def pack_documents(
         sequences = [*windows.fill(pieces), *windows.leftovers()]
         return pa.Table.from_batches(_placements(sequences, ids), PLACEMENTS)
 
+    send_small_batches(docs.sparkSession)
     schema = from_arrow_schema(PLACEMENTS)
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     placed = materialize(texts.mapInArrow(pack_partition, schema))

@@ -85,7 +85,7 @@ def score_quality(docs: DataFrame, model: NeighbourModel, neighbours: int = 7) -
     def scores(texts: pa.Array) -> pa.Array:
         return pa.array(vote(NeighbourModel(**shared.value), texts, neighbours))
 
-    return docs.withColumn("score", map_texts(scores, "double"))
+    return map_texts(docs, "score", scores, "double")
 
 
 def fit(examples: Examples, dimensions: int) -> NeighbourModel:

@@ -31,8 +31,8 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     def lengths(texts: pa.Array) -> pa.Array:
         return encoder(texts).value_lengths().cast(pa.int64())
 
-    n_tokens = map_texts(lengths, "bigint", ENCODING_SLICE_BYTES)
-    return docs.withColumns({"tokenizer": F.lit(tokenizer.version), "n_tokens": n_tokens})
+    versioned = docs.withColumn("tokenizer", F.lit(tokenizer.version))
+    return map_texts(versioned, "n_tokens", lengths, "bigint", ENCODING_SLICE_BYTES)
 
 
 class TokenRollup:

@@ -100,8 +100,7 @@ def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
     on nothing scores 0.5. Texts of any length are read whole. Each row gives one row, so repeated
     rows agree and an empty table stays empty. Other columns stay, but for an earlier ``score``.
     """
-    scores = map_texts(lambda texts: pa.array(predict(model, texts)), "double")
-    return docs.withColumn("score", scores)
+    return map_texts(docs, "score", lambda texts: pa.array(predict(model, texts)), "double")
 
 
 def predict(model: SubwordModel, texts: pa.Array) -> np.ndarray:

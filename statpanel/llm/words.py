@@ -8,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # What a row counts for beyond its own size, so that a slice of empty texts is bounded too.
 ROW_BYTES = 2048
@@ -87,16 +88,31 @@ def valid_text(text: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(text), F.lit("")))
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python about one slice at a time, unless the user has chosen a size.
+
+    Spark's own batches of texts reach 64 MB, and each is held three times outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def map_texts(
-    function: Callable[[pa.Array], pa.Array], dtype: str, slice_bytes: int = SLICE_BYTES
-) -> Column:
-    """A column that a function of a slice of texts computes from ``text``."""
+    docs: DataFrame,
+    name: str,
+    function: Callable[[pa.Array], pa.Array],
+    dtype: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """Add the column that a function of a slice of texts computes from ``text``."""
 
     @F.arrow_udf(dtype)
     def from_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for rows in text_slices(texts, slice_bytes):
                 yield function(texts[rows])
+        pa.default_memory_pool().release_unused()
 
+    send_small_batches(docs.sparkSession)
     # Otherwise Spark would copy the call into a later filter, and so run it twice.
-    return from_texts.asNondeterministic()(valid_text())
+    return docs.withColumn(name, from_texts.asNondeterministic()(valid_text()))
