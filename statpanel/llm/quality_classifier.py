@@ -35,6 +35,10 @@ SHORT_DISTANCES = (1, 2, 8)
 # What a word's shape keeps of it, besides signs.
 SHAPE_CLASSES = {r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+": "a", r"[\p{Lu}\p{Lt}]+": "A", r"\p{N}+": "0"}
 
+# Fitting shares its process's memory with the whole sample, so it takes small slices.
+FITTING_SLICE_BYTES = 1 << 20
+POWER_ITERATIONS = 6
+
 # So many documents are multiplied with the labelled vectors at once.
 BLOCK_ROWS = 128
 
@@ -89,13 +93,18 @@ def score_quality(docs: DataFrame, model: NeighbourModel, neighbours: int = 7) -
 
 
 def fit(examples: Examples, dimensions: int) -> NeighbourModel:
-    """Find the leading singular directions of the examples' TF-IDF matrix."""
+    """Find the leading singular subspace of the examples' TF-IDF matrix, by power iteration."""
     texts = examples.texts
-    weights = np.vstack([term_weights(texts[rows]) for rows in [slice(0), *text_slices(texts)]])
-    rarity = 1 + np.log((1 + len(weights)) / (1 + np.count_nonzero(weights, axis=0)))
-    _, directions = np.linalg.eigh(weights.T @ weights * np.outer(rarity, rarity))
-    projection = rarity[:, None] * directions[:, -dimensions:]
-    return NeighbourModel(projection, _unit_rows(weights @ projection), examples.labels)
+    slices = [slice(0), *text_slices(texts, FITTING_SLICE_BYTES)]
+    parts = [term_weights(texts[rows]).astype(np.float32) for rows in slices]
+    n_holding = sum(np.count_nonzero(part, axis=0) for part in parts)
+    rarity = 1 + np.log((1 + len(texts)) / (1 + n_holding[:, None]))
+    projection = np.random.default_rng(0).normal(size=(len(rarity), dimensions))
+    for _ in range(POWER_ITERATIONS):
+        stretched = rarity * sum(part.T @ (part @ projection) for part in parts)
+        projection = rarity * np.linalg.qr(stretched).Q
+    vectors = _unit_rows(np.vstack([part @ projection for part in parts]))
+    return NeighbourModel(projection, vectors, examples.labels)
 
 
 def vote(model: NeighbourModel, texts: pa.Array, neighbours: int) -> np.ndarray:
