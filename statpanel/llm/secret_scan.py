@@ -40,13 +40,16 @@ PATTERNS = {
 RANDOM = "random"
 KINDS = (*PATTERNS, RANDOM)
 
+# Every assignment has such a sign, which is much quicker to look for than the keywords.
+ASSIGNMENT_SIGN = r"""[:=](?<=(?i:password|passwd|secret|token|key|["'\x20]).)"""
+
 # Runs of base 64 characters are tested, and so are the runs of letters and digits inside them,
 # because a key often follows a prefix or stands in a path.
 MIN_TOKEN_LENGTH = 20
-CANDIDATES = [
+BASE64_RUN, BASE62_RUN = (
     Pattern(f"(?<!{symbol}){symbol}{{{MIN_TOKEN_LENGTH},}}")
-    for symbol in ("[A-Za-z0-9+/_-]", "[A-Za-z0-9]")
-]
+    for symbol in (r"[\w+/-]", r"\p{Alnum}")
+)
 
 FALSE_DISCOVERY_RATE = 0.05
 PLACEHOLDER = "[SECRET]"
@@ -83,28 +86,39 @@ def redact_secrets(
 
 
 def _secret_spans(text: Column, rate: float) -> Column:
-    candidates = F.array_distinct(F.concat(*(_matches(text, pattern) for pattern in CANDIDATES)))
-    found = [_matches(text, pattern) for pattern in PATTERNS.values()]
-    found.append(bind(candidates, lambda tokens: _random_tokens(tokens, rate)))
+    """All but assignments lie in long runs of base 64 characters, so only those are searched."""
+
+    def around(runs: Column) -> Column:
+        def in_runs(pattern: Pattern) -> Column:
+            return F.flatten(F.transform(runs, lambda x: _matches(x["value"], pattern, x["start"])))
+
+        assigning = F.when(text.rlike(ASSIGNMENT_SIGN), text).otherwise("")
+        candidates = F.concat(runs, F.flatten(F.transform(runs, _shorter_runs)))
+        return F.concat(
+            ranked(bind(assigning, lambda x: _matches(x, PATTERNS["assign"])), "assign"),
+            ranked(in_runs(PATTERNS["access"]), "access"),
+            ranked(in_runs(PATTERNS["hex"]), "hex"),
+            ranked(bind(candidates, lambda tokens: _random_tokens(tokens, rate)), RANDOM),
+        )
 
-    def ranked(matches: Column, rank: int) -> Column:
+    def ranked(matches: Column, kind: str) -> Column:
         """Spans that sort by their start, the longest first."""
         return F.transform(
             matches,
             lambda x: F.struct(
                 x["start"].alias("start"),
                 (-x["end"]).alias("negated_end"),
-                F.lit(rank).alias("rank"),
+                F.lit(KINDS.index(kind)).alias("rank"),
                 x["end"].alias("end"),
             ),
         )
 
-    spans = F.sort_array(F.concat(*(ranked(matches, rank) for rank, matches in enumerate(found))))
+    spans = F.sort_array(bind(_matches(text, BASE64_RUN), around))
     return _named_in_order(bind(spans, _without_covered_random_spans))
 
 
-def _matches(text: Column, pattern: Pattern) -> Column:
-    """The ``start``, ``end`` and ``value`` of the pattern's secrets.
+def _matches(text: Column, pattern: Pattern, offset: Column | int = 0) -> Column:
+    """The ``start``, ``end`` and ``value`` of the pattern's secrets in a text at ``offset``.
 
     Spark gives no positions for all matches, so they are added up from the lengths of the matches
     and of the gaps between them.
@@ -112,6 +126,7 @@ def _matches(text: Column, pattern: Pattern) -> Column:
     regex = F.lit(pattern.regex)
 
     def span(value: Column, end: Column) -> Column:
+        end = offset + end
         start = end - F.length(value)
         return F.struct(start.alias("start"), end.alias("end"), value.alias("value"))
 
@@ -126,6 +141,12 @@ def _matches(text: Column, pattern: Pattern) -> Column:
     return F.filter(spans, lambda x: x["end"] - x["start"] >= pattern.min_length)
 
 
+def _shorter_runs(run: Column) -> Column:
+    """The long runs of letters and digits inside a run of base 64, other than that run itself."""
+    inner = _matches(run["value"], BASE62_RUN, run["start"])
+    return F.filter(inner, lambda x: x["end"] - x["start"] < run["end"] - run["start"])
+
+
 def _random_tokens(tokens: Column, rate: float) -> Column:
     """The tokens that are not dismissed as structured."""
 

@@ -96,3 +96,10 @@ def test_the_scan_is_one_pass_in_the_jvm_even_under_a_filter(spark, sample_sourc
     plan = plan_of(found.where("size(secrets) > 0"))
     assert not re.search("Python|Arrow|Exchange", plan)
     assert plan.count("AKIA") == plan_of(found).count("AKIA")
+
+
+def test_secrets_inside_a_longer_run_keep_their_place_in_the_text(spark):
+    path = f"🙂 a/very/long/folder/name/{ACCESS}/and/some/other/{HEX}/then/one/more/{KEY}/readme"
+    [found] = by_id(find_secrets(documents(spark, [path])), "secrets")
+    secrets = [(span["kind"], path[span["start"] : span["end"]]) for span in found]
+    assert secrets == [("access", ACCESS), ("hex", HEX), ("random", KEY)]
