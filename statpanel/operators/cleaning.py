@@ -72,12 +72,12 @@ def sentinel_to_null(
     df: DataFrame,
     col: str,
     token: str = NOT_AVAILABLE,
-    scope: Scope = "cell",
+    scope: Scope | Column = "cell",
     keep: str | Iterable[str] = (),
 ) -> DataFrame:
     """Where the column is exactly ``token``, null that cell or its whole row; the row stays.
 
-    The columns in ``keep`` are spared by the row scope.
+    The columns in ``keep`` are spared by the row scope. A column may give each row its own scope.
     """
     return _overwrite_hits(df, col, token, None, scope, name_list(keep))
 
@@ -87,31 +87,34 @@ def replace_censored(
     col: str,
     token: str = CENSORED,
     value: float = 0,
-    scope: Scope = "cell",
+    scope: Scope | Column = "cell",
     keep: str | Iterable[str] = (),
 ) -> DataFrame:
     """Where the column is exactly ``token``, set that cell or its whole row to ``value``.
 
     Each column keeps its type, so text takes the value as text. The columns in ``keep`` are spared
-    by the row scope.
+    by the row scope. A column may give each row its own scope.
     """
     return _overwrite_hits(df, col, token, value, scope, name_list(keep))
 
 
 def _overwrite_hits(
-    df: DataFrame, col: str, token: str, value: object, scope: Scope, keep: list[str]
+    df: DataFrame, col: str, token: str, value: object, scope: Scope | Column, keep: list[str]
 ) -> DataFrame:
-    check_scope(scope)
     require_columns(df, [col, *keep])
-    targets = [col] if scope == "cell" else [name for name in df.columns if name not in keep]
+    targets = {"cell": [col], "row": [name for name in df.columns if name not in keep]}
+    if not isinstance(scope, Column):
+        check_scope(scope)
+        targets = {scope: targets[scope]}
     hit = column(col).cast("string") == token
+
+    def overwritten(name: str) -> Column:
+        in_scope = F.lit(scope).isin([own for own, names in targets.items() if name in names])
+        replacement = F.lit(value).cast(df.schema[name].dataType)
+        return F.when(hit & in_scope, replacement).otherwise(column(name))
+
     # One projection, so that every column is judged against the row as it came in.
-    return df.withColumns(
-        {
-            name: F.when(hit, F.lit(value).cast(df.schema[name].dataType)).otherwise(column(name))
-            for name in targets
-        }
-    )
+    return df.withColumns({name: overwritten(name) for names in targets.values() for name in names})
 
 
 def fill_missing(

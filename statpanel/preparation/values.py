@@ -1,10 +1,10 @@
 """Clean the cells of the landed tables, and derive values from them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statpanel.domain import MEASURE_TYPES, OTHER_SHARES, POLICY_COUNTS, SHARES
 from statpanel.operators import (
-    add_literal,
     case_map,
     cast_numeric,
     fill_missing,
@@ -13,13 +13,13 @@ from statpanel.operators import (
     sentinel_to_null,
     split_to_columns,
     string_prefix,
-    union_by_name,
 )
 from statpanel.plans.coverage import with_other_share
 from statpanel.plans.estimates import HIGHLIGHTS, SHORT_LABEL_LENGTH
 from statpanel.sources.tables import COUNTY_ROWS, COVERAGE_ROWS, POLICY_ROWS, RACE_ROWS, read_table
 
 SCOPES = ("cell", "row")
+SCOPED_KEY = ("scope", "row_id")
 
 
 def typed_county_measures(spark: SparkSession, source: str, strict: bool = False) -> DataFrame:
@@ -34,21 +34,15 @@ def typed_county_measures(spark: SparkSession, source: str, strict: bool = False
 def blanked_county_rates(spark: SparkSession, source: str) -> DataFrame:
     """Turn unavailable county rates into nulls, once in their cell and once across their row."""
     columns = ["row_id", "name", "geoid", "nui_pt", "pctui_pt", "data_year", "state"]
-    counties = read_table(spark, source, COUNTY_ROWS).select(*columns)
-    return union_by_name(
-        add_literal(sentinel_to_null(counties, "pctui_pt", scope=s, keep="row_id"), "scope", s)
-        for s in SCOPES
-    ).select("scope", *columns)
+    counties = _in_each_scope(read_table(spark, source, COUNTY_ROWS).select(*columns))
+    return sentinel_to_null(counties, "pctui_pt", scope=F.col("scope"), keep=SCOPED_KEY)
 
 
 def uncensored_shares(spark: SparkSession, source: str) -> DataFrame:
     """Zero censored military shares, once in their cell and once across their row; add Other."""
     ids = ["row_id", "location", "data_year"]
-    coverage = read_table(spark, source, COVERAGE_ROWS).select(*ids, *SHARES)
-    replaced = union_by_name(
-        add_literal(replace_censored(coverage, "military", scope=s, keep="row_id"), "scope", s)
-        for s in SCOPES
-    )
+    coverage = _in_each_scope(read_table(spark, source, COVERAGE_ROWS).select(*ids, *SHARES))
+    replaced = replace_censored(coverage, "military", scope=F.col("scope"), keep=SCOPED_KEY)
     shares = ["employer", "medicaid", "military", "uninsured", "other"]
     return with_other_share(replaced).select("scope", *ids, *shares)
 
@@ -88,3 +82,8 @@ def county_name_parts(spark: SparkSession, source: str) -> DataFrame:
     """Split county names like ``Lake County, OR`` into the county and what follows its comma."""
     counties = read_table(spark, source, COUNTY_ROWS).select("row_id", "name")
     return split_to_columns(counties, "name", ", ", ["county_name", "qualifier"])
+
+
+def _in_each_scope(rows: DataFrame) -> DataFrame:
+    """Every row once per ``scope``, from a single scan."""
+    return rows.select(F.explode(F.lit(list(SCOPES))).alias("scope"), "*")

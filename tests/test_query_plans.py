@@ -50,6 +50,11 @@ def test_jobs_stay_in_the_jvm_and_shuffle_no_more_than_needed(
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("job", [values.blanked_county_rates, values.uncensored_shares])
+def test_both_scopes_come_from_one_scan(spark, sample_source, plan_of, job):
+    assert nodes(plan_of(job(spark, sample_source)), "Scan parquet") == 1
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_source, plan_of):
     filtered = plan_of(subsets.whole_population_rows(spark, sample_source))
     assert re.search(r"PushedFilters: .*\(race_desc,All Races\)", filtered)
