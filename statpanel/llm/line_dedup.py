@@ -2,8 +2,9 @@
 
 Each task sketches the sites of every line hash in a HyperLogLog, and the aggregation merges those
 sketches, so a line on a third of all pages still sends one small row per task. A sketch far from
-the threshold decides its line; the lines near it get an exact distinct count. Texts are shuffled
-once, by document. The joins on line hashes move narrow rows, in a form whose hot keys Spark splits.
+the threshold decides its line; the lines near it get an exact distinct count. The joins on line
+hashes move narrow rows, in a form whose hot keys Spark splits. Texts are never sorted, and are
+shuffled, once, only if the numbers of the lines to remove are too many to broadcast.
 """
 
 import math
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from statpanel.functions.columns import quoted
 from statpanel.llm.expressions import WHITE_SPACE, bind
+from statpanel.operators.combine import as_id_lookup
 from statpanel.storage.parquet import materialize
 
 MIN_SITES = 5
@@ -23,6 +25,28 @@ SKETCH_BITS = 10
 # An estimate within so many standard errors of the threshold is checked exactly.
 DOUBTFUL_ERRORS = 6
 
+# In a hash table, a document's entry takes the room of so many ids, besides its line numbers.
+IDS_PER_ENTRY = 4
+
+
+def find_boilerplate(
+    docs: DataFrame,
+    *,
+    site: str = "source",
+    min_sites: int = MIN_SITES,
+    spare_first: bool = False,
+    sketch_bits: int = SKETCH_BITS,
+) -> DataFrame:
+    """The ``numbers``, from 0, of the lines that ``remove_boilerplate`` takes from each text.
+
+    A text is named by ``doc_id`` and ``text_hash``, and has no row if it loses nothing.
+    """
+    lines = materialize(_line_occurrences(docs, site))
+    removed = lines.join(_widespread_lines(lines, min_sites, sketch_bits), "line_hash")
+    if spare_first:
+        removed = removed.where(~F.col("doc_id").eqNullSafe(F.col("first_doc_id")))
+    return removed.groupBy("doc_id", "text_hash").agg(F.collect_set("number").alias("numbers"))
+
 
 def remove_boilerplate(
     docs: DataFrame,
@@ -43,11 +67,13 @@ def remove_boilerplate(
     With ``spare_first``, a line stays in the document with the least ``doc_id`` that has it. An
     article that many sites mirror then survives once.
     """
-    lines = materialize(_line_occurrences(docs, site))
-    removed = lines.join(_widespread_lines(lines, min_sites, sketch_bits), "line_hash")
-    if spare_first:
-        removed = removed.where(~F.col("doc_id").eqNullSafe(F.col("first_doc_id")))
-    removals = removed.groupBy("doc_id", "text_hash").agg(F.collect_set("number").alias("numbers"))
+    found = materialize(
+        find_boilerplate(
+            docs, site=site, min_sites=min_sites, spare_first=spare_first, sketch_bits=sketch_bits
+        )
+    )
+    size = found.agg(F.sum(F.size("numbers") + IDS_PER_ENTRY)).first()[0]
+    removals = as_id_lookup(found, size or 0)
 
     text, numbers = F.col("doc.text"), F.col("removal.numbers")
     is_same = F.expr("doc.doc_id <=> removal.doc_id AND xxhash64(doc.text) = removal.text_hash")

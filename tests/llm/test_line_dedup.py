@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from statpanel.llm.jobs import texts_without_boilerplate
-from statpanel.llm.line_dedup import remove_boilerplate
+from statpanel.llm.line_dedup import find_boilerplate, remove_boilerplate
+from statpanel.operators import combine
 from statpanel.sqlspec import statement
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.texts import ODD_TEXTS, by_id, documents, plan_of, settings, write_source
@@ -78,5 +79,20 @@ def test_a_line_on_most_pages_is_split_over_tasks_without_python(spark, min_site
     with settings(spark, scaled_down):
         cleaned = remove_boilerplate(docs, min_sites=min_sites)
         assert {row.text for row in cleaned.collect()} == {""}
-    assert plan_of(cleaned).count("Join(skew=true) [line_hash") == n_joins
-    assert not re.search("Python|Arrow", plan_of(cleaned))
+        found = find_boilerplate(docs, min_sites=min_sites)
+        assert len(found.collect()) == 40_000
+    assert plan_of(found).count("Join(skew=true) [line_hash") == n_joins
+    assert not re.search("Python|Arrow", plan_of(found) + plan_of(cleaned))
+
+
+@pytest.mark.parametrize(("bound", "join"), [(100, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
+def test_texts_are_never_sorted_and_only_few_removals_are_broadcast(
+    spark, pages, monkeypatch, bound, join
+):
+    monkeypatch.setattr(combine, "MAX_BROADCAST_IDS", bound)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        cleaned = remove_boilerplate(pages, min_sites=3)
+        removed = {row.doc_id: row.n_removed_lines for row in cleaned.collect()}
+    assert removed == dict(enumerate([2, 0, 0, 1, 1, 0, 1, 0]))
+    assert join in plan_of(cleaned)
+    assert "Sort" not in plan_of(cleaned)
