@@ -47,10 +47,13 @@ def join_lookup(
     on: str | Iterable[str],
     cols: str | Iterable[str] | None = None,
     how: JoinType = "inner",
+    *,
+    rebalance: bool = True,
 ) -> DataFrame:
     """Attach the columns ``cols`` of ``dim`` (default: all) to the rows with the same key.
 
-    A null key matches nothing, and a key that ``dim`` repeats multiplies its rows.
+    A null key matches nothing, and a key that ``dim`` repeats multiplies its rows. Turn
+    ``rebalance`` off if ``dim`` comes straight from a scan: a small one is then not shuffled.
     """
     keys = name_list(on)
     if cols is not None:
@@ -58,7 +61,7 @@ def join_lookup(
     # Spark splits a hot key only if both sides come straight from a shuffle. A lookup table that
     # was just grouped by the key would be joined in place, so it is first released from that
     # partitioning. This also lets Spark see its true size before it chooses a broadcast.
-    return df.join(dim.hint("rebalance"), keys, how)
+    return df.join(dim.hint("rebalance") if rebalance else dim, keys, how)
 
 
 def join_crosswalk(

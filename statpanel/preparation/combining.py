@@ -28,7 +28,8 @@ def coverage_with_policy(spark: SparkSession, source: str) -> DataFrame:
     coverage = state_rows(read_table(spark, source, COVERAGE_ROWS))
     policy = fill_missing(state_rows(read_table(spark, source, POLICY_ROWS)), cols=attached)
     policy = rename_columns(policy, {"row_id": "policy_row_id"})
-    return join_lookup(coverage, policy, "location", ["policy_row_id", *attached]).select(
+    wanted = ["policy_row_id", *attached]
+    return join_lookup(coverage, policy, "location", wanted, rebalance=False).select(
         "row_id", "location", "data_year", "policy_row_id", *attached
     )
 

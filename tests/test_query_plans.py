@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from statpanel.analysis import county_comparisons, county_series, states
 from statpanel.maintenance.revisions import overall_trend_as_of
 from statpanel.operators import join_lookup
-from statpanel.preparation import layouts, reshaping, subsets, values
+from statpanel.preparation import combining, layouts, reshaping, subsets, values
 from statpanel.quality.locations import unmatched_locations
 from statpanel.sources.documents import read_payloads, read_reports, spread
 from statpanel.sources.payloads import decode_payloads
@@ -35,6 +35,7 @@ def nodes(plan: str, name: str) -> int:
         (reshaping.age_figures_by_year, 0),
         (reshaping.limits_by_period, 0),
         (values.typed_county_measures, 0),
+        (combining.coverage_with_policy, 0),
         (overall_trend_as_of, 1),
         (unmatched_locations, 1),
         (county_series.county_year_over_year, 2),
