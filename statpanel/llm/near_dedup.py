@@ -84,15 +84,15 @@ def find_near_duplicates(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The documents that ``find_near_duplicates`` keeps, with all their columns.
 
-    Of rows that repeat an id and its text, one stays. Only those rows are grouped for that.
+    Of rows that repeat an id and its text, one stays. Only those rows are grouped for that, and
+    their ids are sized apart from the duplicates', so that finding a few costs no second shuffle.
     """
     verdicts = find_near_duplicates(docs, similarity).where("doc_id IS NOT NULL")
     counted = verdicts.groupBy("doc_id", "kept").count()
     affected = materialize(counted.where("NOT kept OR count > 1"))
-    n_affected = affected.count()
 
     def matched(ids: DataFrame, how: str) -> DataFrame:
-        rows = docs.join(as_id_lookup(ids.select("doc_id"), n_affected), "doc_id", how)
+        rows = docs.join(as_id_lookup(ids.select("doc_id"), ids.count()), "doc_id", how)
         return rows.select(*map(column, docs.columns))
 
     repeated = matched(affected.where("kept"), "left_semi")

@@ -14,7 +14,7 @@ from statpanel.llm.tiles import MEMBER_SHINGLES, links_among_members
 from statpanel.session import small_table
 from statpanel.sqlspec import statement
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.llm.texts import ODD_TEXTS, documents, prose
+from tests.llm.texts import ODD_TEXTS, documents, plan_of, prose
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -92,3 +92,11 @@ def test_sketches_are_full_and_agree_as_often_as_the_sets_overlap(size):
     assert (sketches != UNFILLED).all()
     assert agreement.mean() == pytest.approx(0.75, abs=0.01)
     assert agreement.std() <= 1.15 * np.sqrt(0.75 * 0.25 / 128)
+
+
+def test_texts_are_shuffled_once_if_the_duplicates_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("statpanel.operators.combine.MAX_BROADCAST_IDS", 3)
+    texts = [*[prose(0, 30)] * 8, *[prose(1, 30)] * 2]
+    kept = drop_near_duplicates(documents(spark, texts, ids=[*range(9), 8]))
+    assert plan_of(kept).count("ShuffledHashJoin") == 1
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 8]
