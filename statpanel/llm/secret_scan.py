@@ -55,7 +55,12 @@ FALSE_DISCOVERY_RATE = 0.05
 PLACEHOLDER = "[SECRET]"
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
+def find_secrets(
+    docs: DataFrame,
+    false_discovery_rate: float = FALSE_DISCOVERY_RATE,
+    *,
+    whole_matches: bool = False,
+) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of every secret in ``text``.
 
     Positions count code points from 0, and the end is exclusive. Spans are ordered by start and
@@ -63,8 +68,10 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     left out. A null or empty text has none. Texts of any length are scanned whole. Each row gives
     one row, so repeated rows agree and an empty table stays empty. Other columns stay, but for an
     earlier ``secrets``.
+
+    The span of an assignment is its value or, with ``whole_matches``, starts at its keyword.
     """
-    spans = bind(text_or_empty(), lambda text: _secret_spans(text, false_discovery_rate))
+    spans = bind(text_or_empty(), lambda x: _secret_spans(x, false_discovery_rate, whole_matches))
     return with_fields(docs, ["secrets"], F.struct(spans))
 
 
@@ -85,7 +92,7 @@ def redact_secrets(
     return docs.withColumn("text", F.coalesce(bind(text_or_empty(), redacted), "text"))
 
 
-def _secret_spans(text: Column, rate: float) -> Column:
+def _secret_spans(text: Column, rate: float, whole: bool = False) -> Column:
     """All but assignments lie in long runs of base 64 characters, so only those are searched."""
 
     def around(runs: Column) -> Column:
@@ -95,7 +102,7 @@ def _secret_spans(text: Column, rate: float) -> Column:
         assigning = F.when(text.rlike(ASSIGNMENT_SIGN), text).otherwise("")
         candidates = F.concat(runs, F.flatten(F.transform(runs, _shorter_runs)))
         return F.concat(
-            ranked(bind(assigning, lambda x: _matches(x, PATTERNS["assign"])), "assign"),
+            ranked(bind(assigning, lambda x: _matches(x, PATTERNS["assign"], whole=whole)), "assign"),
             ranked(in_runs(PATTERNS["access"]), "access"),
             ranked(in_runs(PATTERNS["hex"]), "hex"),
             ranked(bind(candidates, lambda tokens: _random_tokens(tokens, rate)), RANDOM),
@@ -117,11 +124,13 @@ def _secret_spans(text: Column, rate: float) -> Column:
     return _named_in_order(bind(spans, _without_covered_random_spans))
 
 
-def _matches(text: Column, pattern: Pattern, offset: Column | int = 0) -> Column:
+def _matches(
+    text: Column, pattern: Pattern, offset: Column | int = 0, whole: bool = False
+) -> Column:
     """The ``start``, ``end`` and ``value`` of the pattern's secrets in a text at ``offset``.
 
     Spark gives no positions for all matches, so they are added up from the lengths of the matches
-    and of the gaps between them.
+    and of the gaps between them. With ``whole``, each secret is widened to its match.
     """
     regex = F.lit(pattern.regex)
 
@@ -135,10 +144,14 @@ def _matches(text: Column, pattern: Pattern, offset: Column | int = 0) -> Column
         steps = F.zip_with(gaps, hits, lambda gap, hit: F.length(gap) + F.length(hit))
         ends = bind(steps, lambda x: running(x, operator.add))
         values = F.regexp_extract_all(text, regex, pattern.group) if pattern.group else hits
-        return F.when(F.size(hits) > 0, F.zip_with(values, ends, span)).otherwise(F.array())
 
-    spans = bind(F.regexp_extract_all(text, regex, 0), located)
-    return F.filter(spans, lambda x: x["end"] - x["start"] >= pattern.min_length)
+        def long_enough(secrets: Column) -> Column:
+            spans = F.zip_with(hits if whole else secrets, ends, span)
+            return F.filter(spans, lambda _, i: F.length(F.get(secrets, i)) >= pattern.min_length)
+
+        return F.when(F.size(hits) > 0, bind(values, long_enough)).otherwise(F.array())
+
+    return bind(F.regexp_extract_all(text, regex, 0), located)
 
 
 def _shorter_runs(run: Column) -> Column:

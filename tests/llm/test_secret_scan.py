@@ -24,7 +24,7 @@ FRAGMENTS = [
 
 def base_spans(text: str | None) -> list[str]:
     found = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(BRUTE_FORCE)
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -45,6 +45,13 @@ def test_the_report_equals_a_plain_regex_scan(spark, source):
             assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans)
 
 
+def test_an_assignment_is_reported_from_its_keyword_and_judged_by_its_value(spark, source):
+    docs = documents(spark, ['🙂 Token = "abcdef"', "password=abcde", f"api_key:{HEX}"])
+    report = secret_report(spark, write_source(source, documents=docs))
+    assert by_id(report, "spans") == ["assign:2:17", "", "assign:0:32,hex:8:32"]
+    assert by_id(find_secrets(docs), "secrets")[0] == [{"kind": "assign", "start": 11, "end": 17}]
+
+
 def test_random_keys_of_every_encoding_are_found_and_longer_ones_more_surely(spark):
     draw = random.Random(2)
     base62 = string.ascii_letters + string.digits
