@@ -185,7 +185,7 @@ def decode_feeds(
         if kind == RESPONSES:
             return {ESTIMATES: store_table(decode_payloads(wanted, needed=dataset_headers()), path)}
         mixture = reports.Mixture([(selects, layout.binding()) for layout, selects in own.items()])
-        stored = store_table(mixture.decode(wanted), path, partition_by=reports.LAYOUT)
+        stored = store_table(mixture.decode(wanted), path, reports.LAYOUT, n_values=len(own))
         return dict(zip(own, mixture.separate(stored), strict=True))
 
     kinds = dict.fromkeys(layout.kind for layout in chosen)

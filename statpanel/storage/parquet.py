@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame
 
+from statpanel.session import default_settings
 from statpanel.storage import files
 from statpanel.storage.workspace import checkpoint, work_folder
 
 # Spark writes this file into a folder last, once everything else in it is complete.
 COMPLETE_MARK = "_SUCCESS"
 
+# Every open file buffers one row group, so a task that writes several at once keeps them small.
+SIDE_BY_SIDE_ROW_GROUP_BYTES = 16 << 20
+
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Overwrite the table at ``path``, with one folder per value of ``partition_by`` if given."""
@@ -19,9 +23,31 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
     )
 
 
-def store_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Overwrite the table at ``path`` and return the stored rows."""
-    write_table(df, path, partition_by)
+def _write_side_by_side(df: DataFrame, path: str, partition_by: str, n_values: int) -> None:
+    """Keep a file open in each folder, where Spark would sort a task's rows to write one by one."""
+    # Spark goes back to sorting as soon as a task reaches this number of open files.
+    writers = {"spark.sql.maxConcurrentOutputFileWriters": str(n_values + 1)}
+    with default_settings(df.sparkSession, writers):
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .option("parquet.block.size", SIDE_BY_SIDE_ROW_GROUP_BYTES)
+            .parquet(path, partitionBy=partition_by)
+        )
+
+
+def store_table(
+    df: DataFrame, path: str, partition_by: str | None = None, n_values: int | None = None
+) -> DataFrame:
+    """Overwrite the table at ``path`` and return the stored rows.
+
+    If ``partition_by`` has few values, give their number as ``n_values``. A task then needs no
+    more memory for more rows.
+    """
+    if partition_by is None or n_values is None:
+        write_table(df, path, partition_by)
+    else:
+        _write_side_by_side(df, path, partition_by, n_values)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
