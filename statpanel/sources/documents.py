@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statpanel.sources.tables import PAYLOADS, REPORTS, read_table, table_path
-from statpanel.storage import files
+from statpanel.storage import files, mounted
 
 HTTP_OK = 200
 
@@ -86,6 +86,19 @@ def _read_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
 def _file_texts(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     """The ``path``, the milliseconds at which it ``changed``, and the text of every matching file.
 
+    The executors list a local or mounted folder themselves. Any other path needs Spark's reader,
+    which holds the list of files on the driver.
+    """
+    read = mounted.read_texts if mounted.is_folder(spark, folder) else _scanned_texts
+    texts = read(spark, folder, glob)
+    if texts is None:
+        raise NoDocumentsError(f"{folder} holds neither a document table nor any {glob} file")
+    return texts
+
+
+def _scanned_texts(spark: SparkSession, folder: str, glob: str) -> DataFrame | None:
+    """The files as Spark's reader finds them, or None if there are none.
+
     Spark lists files of zero bytes but does not scan them, so they are those listed and not
     scanned.
     """
@@ -93,7 +106,7 @@ def _file_texts(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     scan = reader.load(str(folder))
     paths = files.listed_by(scan)
     if not paths:
-        raise NoDocumentsError(f"{folder} holds neither a document table nor any {glob} file")
+        return None
     listed = spark.createDataFrame(pa.table({"path": paths})).select(_uniform(F.col("path")))
     texts = scan.select(
         _uniform(F.col("_metadata.file_path")),

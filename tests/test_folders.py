@@ -9,8 +9,11 @@ from statpanel.publishing.charts import Edition
 from statpanel.publishing.incremental import incremental_publish
 from statpanel.quality.downloads import download_findings
 from statpanel.sources.documents import read_reports
+from statpanel.sources.report_scans import scan_period_files
+from tests.building import report
 from tests.comparing import assert_rows
 from tests.downloads import save_as_files
+from tests.observing import events_of, task_figures
 
 
 def test_empty_files_are_reported(spark, source, output):
@@ -35,6 +38,38 @@ def test_every_file_is_read_once_whatever_its_name(spark, tmp_path):
     assert_rows(found, list(contents.items()))
 
 
+def test_more_files_send_no_more_to_the_driver(spark, tmp_path):
+    def bytes_sent(years: range) -> int:
+        folder = tmp_path / f"since-{years[0]}"
+        for batch in range(40):
+            (folder / str(batch)).mkdir(parents=True)
+            for year in years:
+                export = report(f"coverage_by_state_{year}.csv", [["Location"], ["Northland"]])
+                (folder / str(batch) / export["file_name"]).write_text(export["content"])
+
+        def scan() -> None:
+            assert scan_period_files(spark, folder, periods=years).count() == 40 * len(years)
+
+        events = events_of(spark, scan, tmp_path / f"events-{years[0]}")
+        return sum(task_figures(events, "Result Size"))
+
+    assert bytes_sent(range(1920, 2020)) < 1.2 * bytes_sent(range(2018, 2020))
+
+
+def test_a_folder_and_a_pattern_give_the_same_ids_times_and_texts(spark, tmp_path):
+    folder = tmp_path / "dé jà"
+    shown = ["a.csv", "7/3~b.csv", "7/deep/er/c.csv", "x y%/d #?;&'^|\u00a0.csv", "_k=v/e.csv"]
+    passed_over = ["_f.csv", ".g.csv", "_temporary/h.csv", ".git/i.csv", "7/j.CSV", "7/k.txt"]
+    for name in shown + passed_over:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(b"\xef\xbb\xbfmade up\r\n\xff" + name.encode())
+    (folder / "7" / "empty.csv").touch()
+    (folder / "8").symlink_to(folder / "7" / "deep")
+    walked = sorted(read_reports(spark, folder).collect())
+    assert len(walked) == len(shown) + 2
+    assert walked == sorted(read_reports(spark, tmp_path / "d*").collect())
+
+
 def test_a_folder_of_reports_alone_publishes_the_tables_that_need_no_response(spark, source):
     save_as_files(source, responses=False)
     assert jobs.publish_chart_tables(spark, source).count() == 5
