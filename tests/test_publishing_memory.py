@@ -16,3 +16,12 @@ def test_the_full_run_holds_no_decoded_reports_in_memory(spark, source, output,
         spark, lambda: jobs.publish_chart_tables(spark, source, output), tmp_path
     )
     assert used == {0}
+
+
+def test_editions_hold_no_decoded_reports_in_memory(spark, source, output, tmp_path):
+    save_as_files(source)
+    used = memory_of_decoding(
+        spark, lambda: jobs.publish_minority_editions(spark, source, output), tmp_path
+    )
+    assert used == {0}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
