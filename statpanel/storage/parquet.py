@@ -1,5 +1,8 @@
 """Write plain Parquet tables."""
 
+from contextlib import nullcontext
+from threading import Lock
+
 from pyspark.sql import DataFrame
 
 from statpanel.session import default_settings
@@ -12,22 +15,27 @@ COMPLETE_MARK = "_SUCCESS"
 # Every open file buffers one row group, so a task that writes several at once keeps them small.
 SIDE_BY_SIDE_ROW_GROUP_BYTES = 16 << 20
 
+# The limit on open files is a setting of the whole session. A partitioned write that is planned
+# under it fails if it is gone when the write starts, so such writes take turns.
+_PARTITIONED_WRITE = Lock()
+
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Overwrite the table at ``path``, with one folder per value of ``partition_by`` if given."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        .parquet(path, partitionBy=partition_by)
-    )
+    with nullcontext() if partition_by is None else _PARTITIONED_WRITE:
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .parquet(path, partitionBy=partition_by)
+        )
 
 
 def _write_side_by_side(df: DataFrame, path: str, partition_by: str, n_values: int) -> None:
     """Keep a file open in each folder, where Spark would sort a task's rows to write one by one."""
     # Spark goes back to sorting as soon as a task reaches this number of open files.
     writers = {"spark.sql.maxConcurrentOutputFileWriters": str(n_values + 1)}
-    with default_settings(df.sparkSession, writers):
+    with _PARTITIONED_WRITE, default_settings(df.sparkSession, writers):
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "static")

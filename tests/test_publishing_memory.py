@@ -1,6 +1,12 @@
 """Decoded rows stream to their files, so a task needs no more memory for more reports."""
 
+from threading import Event
+
+from pyspark.sql import DataFrameWriter
+
 from statpanel.publishing import jobs
+from statpanel.session import run_together
+from statpanel.storage.parquet import store_table
 from tests.downloads import save_as_files
 from tests.observing import events_of, task_figures
 
@@ -25,3 +31,30 @@ def test_editions_hold_no_decoded_reports_in_memory(spark, source, output, tmp_p
     )
     assert used == {0}
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_overlapping_writes_keep_their_limits_on_open_files(spark, tmp_path, monkeypatch):
+    rows = spark.range(6).selectExpr("id", "id % 2 AS k")
+    write, limits = DataFrameWriter.parquet, []
+    first_began, second_began, first_ended = Event(), Event(), Event()
+
+    def held_write(writer, path, **options):
+        began, awaited = (
+            (first_began, second_began) if path.endswith("first") else (second_began, first_ended)
+        )
+        began.set()
+        awaited.wait(2 if began is first_began else 60)
+        limits.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None))
+        write(writer, path, **options)
+
+    def first():
+        store_table(rows, str(tmp_path / "first"), "k", n_values=2)
+        first_ended.set()
+
+    def second():
+        first_began.wait(60)
+        store_table(rows, str(tmp_path / "second"), "k", n_values=5)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", held_write)
+    run_together(spark, [first, second])
+    assert limits == ["3", "6"]
