@@ -56,14 +56,19 @@ def _coded_by_trend(plan: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 
 def _age_report(report: str) -> Feed:
-    return Feed(feeds.AGES, (f"{report}.csv",))
+    return Feed(feeds.AGES, (f"{report}.csv",), only={"location": [domain.NATIONAL]})
 
 
-def _coverage_reports(years: Iterable[int]) -> Feed:
-    return Feed(feeds.COVERAGE, tuple(domain.COVERAGE_FILE_PATTERN.format(year=x) for x in years))
+def _coverage_reports(years: Iterable[int], **only: Sequence[object]) -> Feed:
+    names = tuple(domain.COVERAGE_FILE_PATTERN.format(year=x) for x in years)
+    return Feed(feeds.COVERAGE, names, only=only)
 
 
-_RACE = Feed(feeds.ESTIMATES, ("race",))
+def _race_estimates(**only: Sequence[object]) -> Feed:
+    return Feed(feeds.ESTIMATES, ("race",), only=only)
+
+
+_ALL_RACES = _race_estimates(race_desc=[domain.ALL_RACES])
 _POLICY = Feed(feeds.POLICY, (domain.POLICY_FILE,))
 _RACE_SCHEMA = """
     batch_id bigint, name string, stabrev string, number_uninsured bigint,
@@ -75,7 +80,7 @@ def group_snapshot(edition: Edition) -> Chart:
     """The edition's race groups in its year."""
     return Chart(
         name="group_snapshot",
-        feeds=(_RACE,),
+        feeds=(_race_estimates(race_desc=edition.groups, time=[edition.year]),),
         plan=partial(plans.group_snapshot, year=edition.year, groups=edition.groups),
         measure="percent_uninsured",
         schema=f"{_RACE_SCHEMA}, race_cat_short string",
@@ -87,7 +92,7 @@ def overall_trend(edition: Edition) -> Chart:
     codes = {state: code for code, state in enumerate(edition.highlights, 1)}
     return Chart(
         name="overall_trend",
-        feeds=(_RACE,),
+        feeds=(_ALL_RACES,),
         plan=partial(plans.overall_trend, highlights=codes),
         measure="percent_uninsured",
         schema=f"{_RACE_SCHEMA}, highlight int",
@@ -113,7 +118,7 @@ def coverage_by_state(edition: Edition, scope: Scope = "row") -> Chart:
     years = (edition.base_year, edition.year)
     return Chart(
         name="coverage_by_state",
-        feeds=(_coverage_reports(years), _POLICY, _RACE),
+        feeds=(_coverage_reports(years), _POLICY, _ALL_RACES),
         plan=_coded_by_trend(partial(plans.coverage_by_state, years=years, scope=scope)),
         measure="uninsured",
         schema="""
@@ -125,9 +130,10 @@ def coverage_by_state(edition: Edition, scope: Scope = "row") -> Chart:
 
 def coverage_national(edition: Edition, scope: Scope = "row") -> Chart:
     """The national shares from the base year through the year after the edition's."""
+    years = range(edition.base_year, edition.year + 2)
     return Chart(
         name="coverage_national",
-        feeds=(_coverage_reports(range(edition.base_year, edition.year + 2)),),
+        feeds=(_coverage_reports(years, location=[domain.NATIONAL]),),
         plan=partial(plans.coverage_national, scope=scope),
         measure="percent",
         schema="batch_id bigint, year int, source string, percent double, color_order int",
@@ -137,7 +143,7 @@ def coverage_national(edition: Edition, scope: Scope = "row") -> Chart:
 # These tables are the same in every edition.
 RATE_BY_INCOME_BAND = Chart(
     name="rate_by_income_band",
-    feeds=(Feed(feeds.INCOME, (domain.INCOME_FILE,)), _POLICY, _RACE),
+    feeds=(Feed(feeds.INCOME, (domain.INCOME_FILE,)), _POLICY, _ALL_RACES),
     plan=_coded_by_trend(plans.rate_by_income_band),
     measure="percent",
     schema="""

@@ -156,6 +156,11 @@ class Mixture:
             for number, (_, binding) in enumerate(self.cases)
         ]
 
+    def cells_of(self, number: int) -> dict[str, Column]:
+        """The numbered column in which ``decode`` puts each of a case's own columns."""
+        _, binding = self.cases[number]
+        return dict(zip(binding.names, map(F.col, self._cell_columns()), strict=False))
+
     def _cell_columns(self) -> list[str]:
         return [f"_cell_{n}" for n in range(max(len(binding.names) for _, binding in self.cases))]
 
