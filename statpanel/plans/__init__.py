@@ -15,6 +15,7 @@ from statpanel.plans.coverage import (
     coverage_national,
     policy_dimension,
     rate_by_income_band,
+    state_lookup,
 )
 from statpanel.plans.eligibility import eligibility_history
 from statpanel.plans.estimates import age_estimates, county_snapshot, group_snapshot, overall_trend
@@ -32,5 +33,6 @@ __all__ = [
     "policy_dimension",
     "rate_by_income_band",
     "state_age_panel",
+    "state_lookup",
     "uninsured_rate_by_age",
 ]

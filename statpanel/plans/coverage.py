publish_editions: work out state flags and codes once per run

Symptom: The coverage and income tables of every edition each rebuilt the same state codes from the race estimates, and joined the expansion flags again.
Evidence: At ten times sf0.1, those four tables took 28 of the run's 53 stages and 37 of its 40 MB of shuffle, and read 4.0 million rows.
Fix: Flags and codes are joined once into a lookup in the run's scratch folder, and each table makes one join with it. The stored lookup grows with the batches, so it is never broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1661 -> 1476 s, shuffle 0.45 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 5.76 -> 3.50 GB, longest task 34 -> 45 s, peak JVM execution memory of a task 105 -> 70 MB; at 6 GB of input CPU 6671 -> 5376 s, shuffle 2.60 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 35.47 -> 20.81 GB, longest task 65 -> 77 s, peak JVM execution memory of a task 168 -> 126 MB; with hot keys, at 1 GB of input CPU 1680 -> 1365 s, shuffle 0.57 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 3.33 GB, longest task 31 -> 40 s, peak JVM execution memory of a task 106 -> 70 MB.

@@ -40,6 +40,8 @@ SOURCE_LABELS = {share: SHARE_HEADERS[share] for share in MAIN_SHARES} | {"other
 # The order in which charts stack the sources.
 COLOR_ORDER = {"Medicaid": 1, "Employer": 2, "Other": 3, "Uninsured": 4}
 
+_PLACE = ["batch_id", "location"]
+
 
 def with_other_share(coverage: DataFrame) -> DataFrame:
     """Type the six shares and add ``other``, the sum of the three small ones."""
@@ -61,18 +63,27 @@ def policy_dimension(report: DataFrame, national: str = NATIONAL) -> DataFrame:
     return fill_missing(cast_numeric(states, dict.fromkeys(POLICY_COUNTS, "bigint")))
 
 
-def _with_flag_and_code(states: DataFrame, policy: DataFrame, trend: DataFrame) -> DataFrame:
-    """Attach the expansion flag, and the ``name`` and ``state`` code that maps are drawn by."""
-    place = ["batch_id", "location"]
-    flags = fill_missing(policy, cols="expanded_medicaid")
-    flagged = join_lookup(states, flags, place, "expanded_medicaid")
-    return join_crosswalk(flagged, trend, place, ["batch_id", "name"], "state", keep_right_key=True)
+def state_lookup(policy: DataFrame, trend: DataFrame) -> DataFrame:
+    """Each location's expansion flag, and the ``name`` and ``state`` code that maps are drawn by.
+
+    To share it between tables, store it and give it to their plans as ``policy``, without a trend.
+    """
+    flags = fill_missing(policy, cols="expanded_medicaid").select(*_PLACE, "expanded_medicaid")
+    return join_crosswalk(flags, trend, _PLACE, ["batch_id", "name"], "state", keep_right_key=True)
+
+
+def _with_flag_and_code(states: DataFrame, policy: DataFrame, trend: DataFrame | None) -> DataFrame:
+    """Attach the state lookup. Without a trend, ``policy`` is that lookup, as stored."""
+    if trend is None:
+        # It grows with the reports, but packs so well that its file size would invite a broadcast.
+        return join_lookup(states, policy.hint("merge"), _PLACE, rebalance=False)
+    return join_lookup(states, state_lookup(policy, trend), _PLACE)
 
 
 def coverage_by_state(
     coverage: DataFrame,
     policy: DataFrame,
-    trend: DataFrame,
+    trend: DataFrame | None = None,
     years: Sequence[int] = COMPARED_YEARS,
     scope: Scope = "row",
     national: str = NATIONAL,
@@ -96,7 +107,7 @@ def coverage_national(
 def rate_by_income_band(
     income: DataFrame,
     policy: DataFrame,
-    trend: DataFrame,
+    trend: DataFrame | None = None,
     bands: Mapping[str, str] = INCOME_BAND_HEADERS,
     national: str = NATIONAL,
 ) -> DataFrame:

@@ -11,6 +11,8 @@ from statpanel.operators.cleaning import Scope
 from statpanel.plans.estimates import HIGHLIGHTS
 from statpanel.publishing import feeds
 from statpanel.publishing.feeds import DecodedFeeds, Feed
+from statpanel.storage import files
+from statpanel.storage.parquet import store_table
 
 
 @dataclass(frozen=True)
@@ -32,27 +34,44 @@ STANDARD_EDITION = Edition()
 
 @dataclass(frozen=True)
 class Chart:
-    """A published table. ``plan`` takes the rows of the ``feeds``; ``measure`` is what is drawn."""
+    """A published table. ``plan`` takes the rows of the ``feeds``; ``measure`` is what is drawn.
+
+    The plan of a ``coded`` table also takes the states' expansion flags and codes.
+    """
 
     name: str
     feeds: tuple[Feed, ...]
     plan: Callable[..., DataFrame]
     measure: str
     schema: str
+    coded: bool = False
 
-    def build(self, decoded: DecodedFeeds) -> DataFrame:
-        """The table's rows."""
-        return self.plan(*map(decoded.rows, self.feeds))
+    def build(self, decoded: DecodedFeeds, lookup: DataFrame | None = None) -> DataFrame:
+        """The table's rows. A coded table uses the stored state ``lookup`` if there is one."""
+        inputs = [decoded.rows(feed) for feed in self.feeds]
+        if self.coded:
+            inputs += _policy_and_trend(decoded) if lookup is None else [lookup]
+        return self.plan(*inputs)
 
 
 def feeds_of(charts: Iterable[Chart]) -> list[Feed]:
-    """The feeds of all the charts."""
-    return [feed for chart in charts for feed in chart.feeds]
+    """The feeds of all the charts, and those of the flags and codes that they look up."""
+    needed = []
+    for chart in charts:
+        needed += (*chart.feeds, _POLICY, _ALL_RACES) if chart.coded else chart.feeds
+    return needed
+
+
+def shared_lookup(charts: Iterable[Chart], decoded: DecodedFeeds, folder: str) -> DataFrame | None:
+    """The state lookup, stored in ``folder``; None unless several of the charts need it."""
+    if sum(chart.coded for chart in charts) < 2:
+        return None
+    lookup = plans.state_lookup(*_policy_and_trend(decoded))
+    return store_table(lookup, files.join(folder, "state_lookup"))
 
 
-def _coded_by_trend(plan: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Adapt a plan that takes its state codes from the trend table to the race estimates."""
-    return lambda report, policy, race: plan(report, policy, plans.overall_trend(race))
+def _policy_and_trend(decoded: DecodedFeeds) -> list[DataFrame]:
+    return [decoded.rows(_POLICY), plans.overall_trend(decoded.rows(_ALL_RACES))]
 
 
 def _age_report(report: str) -> Feed:
@@ -118,8 +137,9 @@ def coverage_by_state(edition: Edition, scope: Scope = "row") -> Chart:
     years = (edition.base_year, edition.year)
     return Chart(
         name="coverage_by_state",
-        feeds=(_coverage_reports(years), _POLICY, _ALL_RACES),
-        plan=_coded_by_trend(partial(plans.coverage_by_state, years=years, scope=scope)),
+        feeds=(_coverage_reports(years),),
+        plan=partial(plans.coverage_by_state, years=years, scope=scope),
+        coded=True,
         measure="uninsured",
         schema="""
             batch_id bigint, location string, employer double, medicaid double, uninsured double,
@@ -143,8 +163,9 @@ def coverage_national(edition: Edition, scope: Scope = "row") -> Chart:
 # These tables are the same in every edition.
 RATE_BY_INCOME_BAND = Chart(
     name="rate_by_income_band",
-    feeds=(Feed(feeds.INCOME, (domain.INCOME_FILE,)), _POLICY, _ALL_RACES),
-    plan=_coded_by_trend(plans.rate_by_income_band),
+    feeds=(Feed(feeds.INCOME, (domain.INCOME_FILE,)),),
+    plan=plans.rate_by_income_band,
+    coded=True,
     measure="percent",
     schema="""
         batch_id bigint, location string, income_level string, percent double,

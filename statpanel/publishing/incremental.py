@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 
 from statpanel.operators import current_rows, filter_equals, join_lookup, union_by_name
 from statpanel.operators.combine import as_id_lookup
-from statpanel.publishing.charts import STANDARD_EDITION, Chart, Edition, feeds_of, published_charts
+from statpanel.publishing.charts import (
+    STANDARD_EDITION,
+    Chart,
+    Edition,
+    feeds_of,
+    published_charts,
+    shared_lookup,
+)
 from statpanel.publishing.feeds import DOCUMENT_KINDS, Documents, decode_feeds, documents_at
 from statpanel.session import run_together
 from statpanel.storage import files
@@ -82,15 +89,16 @@ class ChartStore:
     def build_tables(self, run: int, documents: Documents, charts: Sequence[Chart]) -> None:
         """Write the run's findings, and its rows of those charts that do not have them yet."""
         needed = feeds_of(charts)
+        missing = [chart for chart in charts if run not in self._stored(chart).increments()]
         with scratch_folder(self.spark) as scratch:
             decoded = decode_feeds(self.spark, self._documents_of(run, documents), needed, scratch)
+            lookup = shared_lookup(missing, decoded, scratch)
 
             def write(chart: Chart) -> None:
-                if run not in self._stored(chart).increments():
-                    self._stored(chart).write(chart.build(decoded), run)
+                self._stored(chart).write(chart.build(decoded, lookup), run)
 
             findings = files.join(self.path, "findings", f"run={run}")
-            writers = (partial(write, chart) for chart in charts)
+            writers = (partial(write, chart) for chart in missing)
             run_together(self.spark, [partial(decoded.write_findings, needed, findings), *writers])
 
     def finish_run(self, run: int, documents: Documents) -> int:

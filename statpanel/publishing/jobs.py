@@ -92,15 +92,18 @@ def _publish(
     spark: SparkSession, source: str, folders: Mapping[str, Sequence[Chart]], job: str, scratch: str
 ) -> DecodedFeeds:
     """Decode what all the charts need, then write each folder's charts and findings."""
-    needed = [feed for tables in folders.values() for feed in feeds_of(tables)]
+    every_chart = [chart for tables in folders.values() for chart in tables]
+    needed = feeds_of(every_chart)
     documents = documents_at(spark, source, (feed.layout.kind for feed in needed))
     decoded = decode_feeds(spark, documents, needed, scratch)
+    lookup = charts.shared_lookup(every_chart, decoded, scratch)
     writes = []
     for folder, tables in folders.items():
         findings = files.join(folder, "findings", job)
         writes.append(partial(decoded.write_findings, feeds_of(tables), findings))
         for chart in tables:
-            writes.append(partial(write_csv, chart.build(decoded), files.join(folder, chart.name)))
+            rows = chart.build(decoded, lookup)
+            writes.append(partial(write_csv, rows, files.join(folder, chart.name)))
     run_together(spark, writes)
     return decoded
 

@@ -68,3 +68,40 @@ def test_null_repeated_and_odd_rows_reach_their_tables_and_findings(spark, sourc
     assert_rows(
         findings.select("row_no", "column_name", "text"), [(3, "nui_pt", "1,204"), *twice * 2]
     )
+
+
+def test_editions_work_out_the_state_codes_once(spark, source, output, tmp_path):
+    deliver(source, **complete_download())
+    events = events_of(
+        spark, lambda: jobs.publish_minority_editions(spark, source, output), tmp_path / "log"
+    )
+    started = [event for event in events if event["Event"].endswith("SQLExecutionStart")]
+    plans = [event["physicalPlanDescription"] for event in started]
+    assert sum("HashAggregate" in plan for plan in plans) == 1
+    coded = [plan for plan in plans if "state_lookup" in plan and "HashAggregate" not in plan]
+    assert len(coded) == 4
+    assert not any("Broadcast" in plan for plan in coded)
+
+
+def test_a_shared_lookup_treats_null_and_repeated_keys_like_a_table_of_its_own(
+    spark, source, output
+):
+    codes = [("North", "01"), ("North", "01"), ("North", "02"), ("East", None), (None, "03")]
+    race = [[name, "XX", "7", "9.5", "0", domain.ALL_RACES, "2018", code] for name, code in codes]
+    policy = [list("abcdef"), ["North", "Yes"], ["North", None], ["East", "No"], [None, "No"]]
+    shares = [[place, *[0.125] * 6] for place in ("North", "North", "East", "West", None)]
+    reports = {
+        domain.POLICY_FILE: policy,
+        domain.COVERAGE_FILES[0]: [COVERAGE_HEADER, *shares],
+        domain.INCOME_FILE: [["Location", *domain.INCOME_BAND_HEADERS.values()], *shares],
+    }
+    exports = [report(*export, batch_id=batch) for export in reports.items() for batch in (1, 2)]
+    deliver(source, api_payloads=[payload("race", [RACE_HEADER, *race])], report_files=exports)
+    jobs.publish_chart_tables(spark, source, output)
+
+    charts = {chart.name: chart for chart in published_charts()}
+    for name, n_rows in [("coverage_by_state", 8), ("rate_by_income_band", 32)]:
+        shared = read_csv(spark, str(output / name), charts[name].schema)
+        alone = jobs.publish_chart(spark, source, None, charts[name])
+        for rows in (shared, alone):
+            assert assert_matches_sql(rows, source, statement(name)) == n_rows
