@@ -1,9 +1,10 @@
 """Write plain Parquet tables."""
 
-from contextlib import nullcontext
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from statpanel.session import default_settings
 from statpanel.storage import files
@@ -13,14 +14,14 @@ from statpanel.storage.workspace import checkpoint, work_folder
 COMPLETE_MARK = "_SUCCESS"
 
 # Every open file buffers one row group, so a task that writes several at once keeps them small.
-SIDE_BY_SIDE_ROW_GROUP_BYTES = 16 << 20
+SIDE_BY_SIDE_ROW_GROUP_BYTES = 8 << 20
 
 # The limit on open files is a setting of the whole session. A partitioned write that is planned
 # under it fails if it is gone when the write starts, so such writes take turns.
 _PARTITIONED_WRITE = Lock()
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_table(df: DataFrame, path: str, partition_by: str | list[str] | None = None) -> None:
     """Overwrite the table at ``path``, with one folder per value of ``partition_by`` if given."""
     with nullcontext() if partition_by is None else _PARTITIONED_WRITE:
         (
@@ -31,31 +32,44 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
         )
 
 
-def _write_side_by_side(df: DataFrame, path: str, partition_by: str, n_values: int) -> None:
-    """Keep a file open in each folder, where Spark would sort a task's rows to write one by one."""
+@contextmanager
+def side_by_side(spark: SparkSession, n_values: int) -> Iterator[None]:
+    """One turn of partitioned writing, in which a task may keep ``n_values`` files open."""
     # Spark goes back to sorting as soon as a task reaches this number of open files.
     writers = {"spark.sql.maxConcurrentOutputFileWriters": str(n_values + 1)}
-    with _PARTITIONED_WRITE, default_settings(df.sparkSession, writers):
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .option("parquet.block.size", SIDE_BY_SIDE_ROW_GROUP_BYTES)
-            .parquet(path, partitionBy=partition_by)
-        )
+    with _PARTITIONED_WRITE, default_settings(spark, writers):
+        yield
+
+
+def _write_side_by_side(df: DataFrame, path: str, partition_by: str | list[str]) -> None:
+    """Keep a file open in each folder, where Spark would sort a task's rows to write one by one."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("parquet.block.size", SIDE_BY_SIDE_ROW_GROUP_BYTES)
+        .parquet(path, partitionBy=partition_by)
+    )
 
 
 def store_table(
-    df: DataFrame, path: str, partition_by: str | None = None, n_values: int | None = None
+    df: DataFrame,
+    path: str,
+    partition_by: str | list[str] | None = None,
+    n_values: int | None = None,
+    *,
+    own_turn: bool = True,
 ) -> DataFrame:
     """Overwrite the table at ``path`` and return the stored rows.
 
     If ``partition_by`` has few values, give their number as ``n_values``. A task then needs no
-    more memory for more rows.
+    more memory for more rows. Several such writes can run at once inside one ``side_by_side``
+    block, with ``own_turn`` off.
     """
     if partition_by is None or n_values is None:
         write_table(df, path, partition_by)
     else:
-        _write_side_by_side(df, path, partition_by, n_values)
+        with side_by_side(df.sparkSession, n_values) if own_turn else nullcontext():
+            _write_side_by_side(df, path, partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

@@ -105,3 +105,15 @@ def test_a_shared_lookup_treats_null_and_repeated_keys_like_a_table_of_its_own(
         alone = jobs.publish_chart(spark, source, None, charts[name])
         for rows in (shared, alone):
             assert assert_matches_sql(rows, source, statement(name)) == n_rows
+
+
+def test_the_findings_and_each_dataset_read_only_their_own_rows(spark, source, output, tmp_path):
+    download = complete_download()
+    # In among each other, so that no file's statistics could tell the datasets apart.
+    deliver(source, **download | {"api_payloads": download["api_payloads"] * 20})
+    events = events_of(
+        spark, lambda: jobs.publish_chart_tables(spark, source, output), tmp_path / "log"
+    )
+    assert rows_read(events, str(output / "findings")) == 20 * 1
+    assert rows_read(events, str(output / "county_snapshot")) == 20 * 2
+    assert rows_read(events, str(output / "overall_trend")) <= 20 * 4
