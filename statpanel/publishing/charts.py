@@ -62,12 +62,18 @@ def feeds_of(charts: Iterable[Chart]) -> list[Feed]:
     return needed
 
 
-def shared_lookup(charts: Iterable[Chart], decoded: DecodedFeeds, folder: str) -> DataFrame | None:
-    """The state lookup, stored in ``folder``; None unless several of the charts need it."""
-    if sum(chart.coded for chart in charts) < 2:
+def shared_lookup(
+    charts: Iterable[Chart], decoded: DecodedFeeds, folder: str, trend: DataFrame | None = None
+) -> DataFrame | None:
+    """The state lookup, stored in ``folder``; None if the charts do as well without that.
+
+    Given a ``trend`` table that is built already, the codes come from it and need no responses.
+    """
+    n_coded = sum(chart.coded for chart in charts)
+    if n_coded == 0 or (n_coded == 1 and trend is None):
         return None
-    lookup = plans.state_lookup(*_policy_and_trend(decoded))
-    return store_table(lookup, files.join(folder, "state_lookup"))
+    inputs = _policy_and_trend(decoded) if trend is None else [decoded.rows(_POLICY), trend]
+    return store_table(plans.state_lookup(*inputs), files.join(folder, "state_lookup"))
 
 
 def _policy_and_trend(decoded: DecodedFeeds) -> list[DataFrame]:

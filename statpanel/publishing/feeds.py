@@ -18,7 +18,7 @@ from statpanel.domain import (
     SHARES,
 )
 from statpanel.functions.cells import is_junk, parse_number
-from statpanel.operators import union_by_name
+from statpanel.operators import filter_any_of, union_by_name
 from statpanel.plans.estimates import ESTIMATE_TYPES
 from statpanel.session import run_together, small_table
 from statpanel.sources import reports
@@ -29,6 +29,7 @@ from statpanel.sources.report_scans import SHARE_COLUMNS, year_in_name
 from statpanel.sources.tables import PAYLOADS, REPORTS, SCHEMAS
 from statpanel.storage import files
 from statpanel.storage.parquet import side_by_side, store_table, write_table
+from statpanel.storage.workspace import checkpoint
 
 JUNK_CELL = "junk cell"
 
@@ -141,11 +142,14 @@ class DecodedFeeds:
         """The stored data rows of a feed, as text. Some may be there for another table's sake."""
         return data_rows(self.tables[feed.layout]).where(feed.selects()).drop(TROUBLED)
 
-    def write_findings(self, feeds: Iterable[Feed], path: str) -> None:
+    def write_findings(
+        self, feeds: Iterable[Feed], path: str, keep: Sequence[DocumentKind] = ()
+    ) -> None:
         """Write what was wrong with the feeds, with a ``problem`` and the offending ``text``.
 
         Documents that are unusable or lack a column have ``row_no`` 0. A junk cell has its row, its
         ``column_name`` and, in a report, its ``period``. Every row is checked, published or not.
+        Of the findings already at ``path``, those on the kinds of document in ``keep`` stay.
         """
         chosen = _selections(feeds)
         suspects = union_by_name(
@@ -155,6 +159,11 @@ class DecodedFeeds:
         dtypes = sorted({dtype for layout in chosen for dtype in layout.numbers.values()})
         junk = reduce(or_, ((F.col("dtype") == dtype) & is_junk("text", dtype) for dtype in dtypes))
         findings = suspects.where(F.expr("row_no = 0") | junk).drop("dtype")
+        if keep:
+            earlier = findings.sparkSession.read.schema(findings.schema).parquet(path)
+            kept = filter_any_of(earlier, "input_table", [kind.table for kind in keep])
+            # Copied first, since the write replaces the files that they come from.
+            findings = findings.union(checkpoint(kept))
         # Findings are rare; unbalanced, every task would write a nearly empty file.
         write_table(findings.hint("rebalance"), path)
 

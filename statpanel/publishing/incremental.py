@@ -7,7 +7,8 @@ A run takes three steps, and each leaves an increment with the run's number:
 3. ``batches/`` lists those batches. This last write publishes the run, for all ten tables at once.
 
 A batch's rows are those of the last published run that built it. A run that was stopped is
-invisible to readers, and the next call finishes it, skipping the tables that are complete.
+invisible to readers, and the next call finishes it, skipping the tables that are complete. It does
+not decode the responses, or the reports, again if their tables and findings are all there.
 
 A batch has changed if its fingerprint has: a hash over its documents' ids and times of fetching,
 and the edition. So a file that is added, downloaded again or removed rebuilds its batch. A batch
@@ -16,7 +17,7 @@ that has left the source altogether stays published.
 
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,14 +30,23 @@ from statpanel.publishing.charts import (
     Chart,
     Edition,
     feeds_of,
+    overall_trend,
     published_charts,
     shared_lookup,
 )
-from statpanel.publishing.feeds import DOCUMENT_KINDS, Documents, decode_feeds, documents_at
+from statpanel.publishing.feeds import (
+    DOCUMENT_KINDS,
+    RESPONSES,
+    DocumentKind,
+    Documents,
+    decode_feeds,
+    documents_at,
+)
 from statpanel.session import run_together
 from statpanel.storage import files
 from statpanel.storage.csv import sink_csv
 from statpanel.storage.increments import INCREMENT, AppendTable
+from statpanel.storage.parquet import COMPLETE_MARK
 from statpanel.storage.workspace import checkpoint, output_folder, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -88,18 +98,29 @@ class ChartStore:
 
     def build_tables(self, run: int, documents: Documents, charts: Sequence[Chart]) -> None:
         """Write the run's findings, and its rows of those charts that do not have them yet."""
-        needed = feeds_of(charts)
-        missing = [chart for chart in charts if run not in self._stored(chart).increments()]
+        done = {x.name: x for x in self.charts if run in self._stored(x).increments()}
+        missing = [chart for chart in charts if chart.name not in done]
+        findings = files.join(self.path, "findings", f"run={run}")
+        checked = files.exists(self.spark, files.join(findings, COMPLETE_MARK))
+        if checked and not missing:
+            return
+        settled = self._used_up_by(done) if checked else []
+        needed = [x for x in feeds_of([*done.values(), *missing]) if x.layout.kind not in settled]
+
         with scratch_folder(self.spark) as scratch:
             decoded = decode_feeds(self.spark, self._documents_of(run, documents), needed, scratch)
-            lookup = shared_lookup(missing, decoded, scratch)
+            trend = None
+            if RESPONSES in settled:
+                trend = self._stored(overall_trend(self.edition)).read_increments([run])
+            # The findings go first, so that complete ones cover every table that is complete.
+            check = partial(decoded.write_findings, needed, findings, keep=settled)
+            look_up = partial(shared_lookup, missing, decoded, scratch, trend)
+            _, lookup = run_together(self.spark, [check, look_up])
 
             def write(chart: Chart) -> None:
                 self._stored(chart).write(chart.build(decoded, lookup), run)
 
-            findings = files.join(self.path, "findings", f"run={run}")
-            writers = (partial(write, chart) for chart in missing)
-            run_together(self.spark, [partial(decoded.write_findings, needed, findings), *writers])
+            run_together(self.spark, [partial(write, chart) for chart in missing])
 
     def finish_run(self, run: int, documents: Documents) -> int:
         """Build what the run still lacks, and publish it."""
@@ -133,6 +154,12 @@ class ChartStore:
     def _stored(self, chart: Chart) -> AppendTable:
         return self._table(f"tables/{chart.name}", chart.schema)
 
+    def _used_up_by(self, tables: Container[str]) -> list[DocumentKind]:
+        """The kinds of document from which only the named tables are made."""
+        others = [chart for chart in self.charts if chart.name not in tables]
+        wanted = {feed.layout.kind for chart in others for feed in chart.feeds}
+        return [kind for kind in DOCUMENT_KINDS if kind not in wanted]
+
     def _last_builds(self, runs: list[int]) -> DataFrame:
         return current_rows(self.batches.read_increments(runs), "batch_id", order=[INCREMENT])
 

@@ -1,9 +1,12 @@
 """A run reads back only the decoded rows that it needs. All places and figures are made up."""
 
+import pytest
+
 from statpanel import domain
 from statpanel.publishing import jobs
 from statpanel.publishing.charts import published_charts
-from statpanel.publishing.incremental import incremental_publish
+from statpanel.publishing.feeds import documents_at
+from statpanel.publishing.incremental import ChartStore, incremental_publish
 from statpanel.sqlspec import statement
 from statpanel.storage.csv import read_csv
 from tests.building import COVERAGE_HEADER, RACE_HEADER, deliver, payload, report
@@ -117,3 +120,40 @@ def test_the_findings_and_each_dataset_read_only_their_own_rows(spark, source, o
     assert rows_read(events, str(output / "findings")) == 20 * 1
     assert rows_read(events, str(output / "county_snapshot")) == 20 * 2
     assert rows_read(events, str(output / "overall_trend")) <= 20 * 4
+
+
+@pytest.mark.parametrize(
+    ("before_stop", "findings_cut_off", "decoded_again"),
+    [
+        (slice(0, 4), False, {"content"}),
+        (slice(2, 10), False, {"body"}),
+        (slice(0, 10), False, set()),
+        (slice(0, 3), True, {"body", "content"}),
+    ],
+)
+def test_a_restart_decodes_only_what_is_unfinished_and_keeps_every_finding(
+    spark, source, output, tmp_path, before_stop, findings_cut_off, decoded_again
+):
+    nameless = [RACE_HEADER, [None, None, None, None, "0", domain.ALL_RACES, None, "01"]]
+    odd = {
+        "api_payloads": [payload("race", nameless), payload("county", [], body=None)] * 2,
+        "report_files": [report(domain.POLICY_FILE, [], content=None, file_id=-1)] * 2,
+    }
+    deliver(source, **complete_download())
+    documents = documents_at(spark, deliver(source, **odd))
+    store = ChartStore(spark, str(output))
+    store.build_tables(store.begin_run(documents), documents, store.charts[before_stop])
+    if findings_cut_off:
+        (output / "findings" / "run=1" / "_SUCCESS").unlink()
+
+    events = events_of(spark, lambda: store.finish_run(1, documents), tmp_path / "log")
+    read = {text for text in ("body", "content") if rows_read(events, f"{text}:string")}
+    assert read == decoded_again
+    assert_rows(store.status(), [(1, 26, 1, 72)])
+    for chart in store.charts:
+        if chart.coded:
+            assert_matches_sql(store.table(chart), source, statement(chart.name))
+    assert_rows(
+        spark.read.parquet(str(output / "findings")).select("input_name", "problem"),
+        [("race", "junk cell"), *[("county", "malformed"), (domain.POLICY_FILE, "no header")] * 2],
+    )
